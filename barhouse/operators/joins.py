@@ -1,0 +1,71 @@
+"""A join that stays balanced when a few keys hold most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barhouse.operators.sizing import fits_broadcast
+from barhouse.sources.scratch import stage
+
+ROWS_PER_TASK = 1_000_000
+
+# A key outside this many busiest holds under 1/10,000 of the rows and needs no special care.
+_MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_TASK = 100
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``_parts`` each needs.
+
+    Counts are estimated from a sample, as they only decide where rows are processed. The result
+    is staged and has at most 10,000 rows, so it is safe to broadcast.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    return stage(
+        rows.select(*key)
+        .sample(fraction, seed=0)
+        .groupBy(*key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
+
+    A lookup that passes the size check is broadcast. Otherwise each hot key is cut into parts of
+    about ``rows_per_task`` rows, and its lookup rows are copied to every part. A row's part is
+    a hash of its values, so a retried task sends it to the same place; collapse exact copies
+    first, as they all share a part. ``how`` is ``inner`` or any of the left joins.
+    """
+    key = list(key)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    hot = hot_keys(rows, key, rows_per_task)
+    if hot.isEmpty():
+        return rows.join(lookup, key, how)
+
+    parts = F.coalesce("_parts", F.lit(1))
+    salted_rows = (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
+        .drop("_parts")
+    )
+    copied_lookup = (
+        lookup.join(F.broadcast(hot), key, "left")
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .drop("_parts")
+    )
+    return salted_rows.join(copied_lookup, [*key, "_part"], how).drop("_part")
