@@ -65,7 +65,7 @@ def watchlist_correlations(
     listed = spread_join(members(watchlist), histories.select("ticker"), ["ticker"], "left_semi")
     pairs = stage(_list_mates(listed, block_size))
 
-    dates = bars.select("trade_date").distinct().count()
+    dates = histories.select(F.explode("days")).distinct().count()
     batches = pairs.count() * dates // _CELLS_PER_BATCH + 1
     batched = pairs.withColumn("batch", F.pmod(F.xxhash64(*_PAIR), F.lit(batches)))
     needed = (

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import series
 from barhouse.operators.models import return_rows
-from barhouse.operators.ranking import top_per_group
+from barhouse.operators.ranking import sorted_report, top_per_group
 from barhouse.schemas import BAR_KEY
 
 
 def top_daily_gainers(bars: DataFrame, count: int = 3, min_pct: float = 5) -> DataFrame:
     """Each date's largest open-to-close gains of at least ``min_pct``, to two decimals."""
-    gain = F.round(series.relative_change(F.col("close"), F.col("open")) * 100, 2)
-    gainers = bars.select(*BAR_KEY, gain.alias("returns")).where(F.col("returns") >= min_pct)
+    gain = series.relative_change(F.col("close"), F.col("open")) * 100
+    # Decimal rounding is slow, so bars that are nowhere near the threshold go first.
+    gainers = (
+        bars.where(gain > min_pct - 0.01)
+        .select(*BAR_KEY, F.round(gain, 2).alias("returns"))
+        .where(F.col("returns") >= min_pct)
+    )
     leaders = top_per_group(gainers, ["trade_date"], [F.desc("returns"), "ticker"], count, "rank")
     return leaders.orderBy("trade_date", "rank")
 
@@ -27,7 +32,7 @@ def numbered_history(bars: DataFrame) -> DataFrame:
 def _volume_days(bars: DataFrame, order: Column, count: int) -> DataFrame:
     volumes = bars.select(*BAR_KEY, "volume")
     days = top_per_group(volumes, ["ticker"], [order, "trade_date"], count, "rank")
-    return days.orderBy("ticker", "rank")
+    return sorted_report(days, "ticker", "rank")
 
 
 def highest_volume_days(bars: DataFrame, count: int = 3) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barhouse.functions import series
 from barhouse.functions.clock import year_month
 from barhouse.operators.models import return_rows
+from barhouse.operators.ranking import sorted_report
 from barhouse.schemas import BAR_KEY
 
 # A daily return outside these bounds is far more often a split than a price move.
@@ -27,7 +28,7 @@ def _compounded_by_month(bars: DataFrame) -> DataFrame:
 
 def monthly_returns(bars: DataFrame) -> DataFrame:
     """Each ticker's daily returns compounded per month. A fall to zero is skipped."""
-    return _compounded_by_month(bars).orderBy("ticker", "year_month")
+    return sorted_report(_compounded_by_month(bars), "ticker", "year_month")
 
 
 def monthly_returns_pivot(bars: DataFrame, months: Mapping[str, str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import series
 from barhouse.operators.models import by_momentum, return_rows
+from barhouse.operators.ranking import sorted_report
 from barhouse.schemas import BAR_KEY
 
 SCREENER_COLUMNS = (
@@ -49,7 +50,8 @@ class BreakoutScreen:
 STANDARD_SCREEN = BreakoutScreen()
 
 
-def _latest_date(rows: DataFrame) -> Column:
+def latest_date(rows: DataFrame) -> Column:
+    """The last trade date of any ticker, as a scalar subquery."""
     return rows.agg(F.max("trade_date")).scalar()
 
 
@@ -61,7 +63,7 @@ def best_breakouts(mart_day: DataFrame, screen: BreakoutScreen = STANDARD_SCREEN
 
 def daily_screener(mart: DataFrame, screen: BreakoutScreen = STANDARD_SCREEN) -> DataFrame:
     """The best breakouts on the mart's latest date."""
-    return best_breakouts(mart.where(F.col("trade_date") == _latest_date(mart)), screen)
+    return best_breakouts(mart.where(F.col("trade_date") == latest_date(mart)), screen)
 
 
 def _last_day_indicators(bars: DataFrame) -> DataFrame:
@@ -103,26 +105,17 @@ def _last_day_indicators(bars: DataFrame) -> DataFrame:
 
 
 def trading_signals(
-    bars: DataFrame,
-    day: date | None = None,
-    max_drawdown_pct: float = 5,
-    min_volume_ratio: float = 1.5,
+    bars: DataFrame, day: date | Column, max_drawdown_pct: float = 5, min_volume_ratio: float = 1.5
 ) -> DataFrame:
     """Tickers above their 20 day average, near their peak and on high volume, busiest first.
 
-    ``day`` defaults to the latest date of any ticker. Percentages are tested as they are shown,
-    to two decimals.
+    Percentages are tested as they are shown, to two decimals.
     """
-    wanted = _latest_date(bars) if day is None else F.lit(day)
-    known = bars if day is None else bars.where(F.col("trade_date") <= wanted)
-    return (
-        _last_day_indicators(known)
-        .where(
-            (F.col("trade_date") == wanted)
-            & F.isnotnull("vol_30_pct")
-            & (F.col("pct_from_m20") > 0)
-            & (F.col("drawdown") > -max_drawdown_pct)
-            & (F.col("vol_ratio") > min_volume_ratio)
-        )
-        .orderBy(F.desc("vol_ratio"), "ticker")
+    signals = _last_day_indicators(bars.where(F.col("trade_date") <= day)).where(
+        (F.col("trade_date") == day)
+        & F.isnotnull("vol_30_pct")
+        & (F.col("pct_from_m20") > 0)
+        & (F.col("drawdown") > -max_drawdown_pct)
+        & (F.col("vol_ratio") > min_volume_ratio)
     )
+    return sorted_report(signals, F.desc("vol_ratio"), "ticker")

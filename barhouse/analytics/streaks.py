@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import series
 from barhouse.operators.models import return_rows
+from barhouse.operators.ranking import sorted_report
+
+# The smallest move, in percent, that does not show as 0.00 at two decimals.
+_VISIBLE_PCT = 0.005
 
 
 def streaks(rows: DataFrame, condition: Column) -> DataFrame:
@@ -32,12 +36,12 @@ def streaks(rows: DataFrame, condition: Column) -> DataFrame:
 
 def _long_streaks(rows: DataFrame, condition: Column, min_length: int) -> DataFrame:
     found = streaks(rows, condition).where(F.col("streak_length") >= min_length)
-    return found.orderBy("ticker", "start_date")
+    return sorted_report(found, "ticker", "start_date")
 
 
 def down_streaks(bars: DataFrame, min_length: int = 5) -> DataFrame:
     """Runs of falling closes. A fall that shows as 0.00% is flat and ends the run."""
-    falls = F.round(F.col("daily_return") * 100, 2) < 0
+    falls = F.col("daily_return") * 100 <= -_VISIBLE_PCT
     return _long_streaks(return_rows(bars), falls, min_length)
 
 
@@ -55,9 +59,6 @@ def rising_volume_streaks(bars: DataFrame, min_length: int = 3) -> DataFrame:
 
 def longest_win_streak(bars: DataFrame) -> DataFrame:
     """Each ticker's longest run of higher closes. Tickers that never rose are absent."""
-    return (
-        streaks(return_rows(bars), F.col("close") > F.col("prev_close"))
-        .groupBy("ticker")
-        .agg(F.max("streak_length").alias("max_streak"))
-        .orderBy(F.desc("max_streak"), "ticker")
-    )
+    wins = streaks(return_rows(bars), F.col("close") > F.col("prev_close"))
+    longest = wins.groupBy("ticker").agg(F.max("streak_length").alias("max_streak"))
+    return sorted_report(longest, F.desc("max_streak"), "ticker")

@@ -1,7 +1,7 @@
 """Choose one row per key.
 
-These are aggregations, not windows: each map task keeps only its own best row for a key, so a
-key with billions of rows sends one row per task through the shuffle.
+Wherever a key may be hot this is an aggregation: each map task keeps only its own best row, so
+a key with billions of rows sends one row per task through the shuffle.
 """
 
 from __future__ import annotations
@@ -9,11 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import hot_keys
 from barhouse.schemas import BAR_KEY
 
+# Eighty years of sessions. A ticker with more rows than this consists mostly of repeats.
+_MAX_ROWS_PER_TICKER = 20_000
+
 
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
@@ -44,6 +48,23 @@ def current_bars(prices: DataFrame) -> DataFrame:
     return keep_last(prices, BAR_KEY, ["run_ts"])
 
 
+def current_bars_by_ticker(
+    prices: DataFrame, rows_per_ticker: int = _MAX_ROWS_PER_TICKER
+) -> DataFrame:
+    """The rows of :func:`current_bars`, already partitioned by ticker and sorted by date.
+
+    Windows over a ticker's history then share this one shuffle and sort. Tickers with more than
+    about ``rows_per_ticker`` rows are pre-aggregated, so that none of them floods a task.
+    """
+    hot = hot_keys(prices, ["ticker"], rows_per_ticker)
+    if hot is not None:
+        thinned = current_bars(prices.join(hot, "ticker", "left_semi"))
+        prices = prices.join(hot, "ticker", "left_anti").unionByName(thinned)
+    by_load = Window.partitionBy("ticker").orderBy("trade_date", "run_ts")
+    superseded = F.lead("trade_date").over(by_load).eqNullSafe(F.col("trade_date"))
+    return prices.withColumn("_current", ~superseded).where("_current").drop("_current")
+
+
 def loaded_before(prices: DataFrame, instant: datetime) -> DataFrame:
     """The rows that the price table had received before ``instant``."""
     return prices.where(F.col("run_ts") < F.lit(instant))

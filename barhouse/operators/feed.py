@@ -12,7 +12,7 @@ from barhouse.functions import validity
 from barhouse.functions.clock import NEW_YORK, Exchange, utc_date, year_month
 from barhouse.operators.dedupe import keep_first, keep_last
 from barhouse.operators.joins import spread_join
-from barhouse.operators.watchlists import only_watched, symbols
+from barhouse.operators.watchlists import symbols
 from barhouse.schemas import BAR_FIELDS, BAR_KEY
 from barhouse.sources.scratch import stage
 
@@ -45,7 +45,11 @@ def is_final(exchange: Exchange = NEW_YORK) -> Column:
 def scan_bars(bars: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The non-empty bars of watched tickers dated in ``[start, end)``, each ``bar_id`` once."""
     in_range = bars.where((F.col("trade_date") >= start) & (F.col("trade_date") < end))
-    return only_watched(drop_empty_bars(in_range).drop("run_id").distinct(), watchlist)
+    usable = drop_empty_bars(in_range).drop("run_id")
+    watched = spread_join(
+        usable.distinct(), symbols(watchlist), ["ticker"], "left_semi", sample_from=usable
+    )
+    return watched.select(*usable.columns)
 
 
 def latest_bar(bars: DataFrame) -> DataFrame:

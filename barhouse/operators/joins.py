@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.sizing import fits_broadcast
-from barhouse.sources.scratch import stage
 
 ROWS_PER_TASK = 1_000_000
 
@@ -17,14 +16,14 @@ _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The keys with too many rows for one task, and the number of ``_parts`` each needs.
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys with too many rows for one task and the ``_parts`` each needs, if there are any.
 
-    Counts are estimated from a sample, as they only decide where rows are processed. The result
-    is staged and has at most 10,000 rows, so it is safe to broadcast.
+    Counts are estimated from a sample, as they only decide where rows are processed, never
+    what the result is. At most 10,000 keys are returned, marked for broadcast.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    return stage(
+    busiest = (
         rows.select(*key)
         .sample(fraction, seed=0)
         .groupBy(*key)
@@ -32,7 +31,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFra
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"))
         .limit(_MAX_HOT_KEYS)
+        .toArrow()
     )
+    return F.broadcast(rows.sparkSession.createDataFrame(busiest)) if len(busiest) else None
 
 
 def spread_join(
@@ -41,30 +42,34 @@ def spread_join(
     key: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise each hot key is cut into parts of
     about ``rows_per_task`` rows, and its lookup rows are copied to every part. A row's part is
     a hash of its values, so a retried task sends it to the same place; collapse exact copies
-    first, as they all share a part. ``how`` is ``inner`` or any of the left joins.
+    first, as they all share a part.
+
+    ``how`` is ``inner`` or any of the left joins. If ``rows`` is costly to compute, hot keys can
+    be sought in ``sample_from``, an earlier form of it.
     """
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot = hot_keys(rows, key, rows_per_task)
-    if hot.isEmpty():
+    hot = hot_keys(rows if sample_from is None else sample_from, key, rows_per_task)
+    if hot is None:
         return rows.join(lookup, key, how)
 
     parts = F.coalesce("_parts", F.lit(1))
     salted_rows = (
-        rows.join(F.broadcast(hot), key, "left")
+        rows.join(hot, key, "left")
         .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
         .drop("_parts")
     )
     copied_lookup = (
-        lookup.join(F.broadcast(hot), key, "left")
+        lookup.join(hot, key, "left")
         .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .drop("_parts")
     )

@@ -18,11 +18,6 @@ def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return batch.join(stored, list(key), "left_anti").withColumn("action", F.lit(INSERT))
 
 
-def dropped_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is not in the batch, with ``action`` set to delete."""
-    return stored.join(batch, list(key), "left_anti").withColumn("action", F.lit(DELETE))
-
-
 def matched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each row of a batch with unique keys, and what merging it would do.
 
@@ -48,6 +43,12 @@ def changed_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return matched_rows(stored, batch, key).where("changed").drop("changed")
 
 
+def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inserts, updates and deletes that turn the ``stored`` rows into the ``wanted`` ones."""
+    deletes = stored.join(wanted, list(key), "left_anti").withColumn("action", F.lit(DELETE))
+    return changed_rows(stored, wanted, key).drop("old").unionByName(deletes)
+
+
 def _new_and_old(order: Sequence[str]) -> tuple[Column, Column]:
     return F.struct(*order), F.struct(*(F.col("old")[name].alias(name) for name in order))
 
@@ -64,11 +65,6 @@ def is_earlier(*order: str) -> Column:
     return new < old
 
 
-def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The state after an upsert: batch rows replace every stored row of their key."""
-    return stored.join(batch, list(key), "left_anti").unionByName(batch)
-
-
 def with_actions(table: DataFrame, merged: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table's rows with the ``action`` that a merge took on each, ``keep`` if none."""
     return table.join(merged.select(*key, "action"), list(key), "left").fillna({"action": KEEP})

@@ -86,8 +86,9 @@ def failed_prices(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     checks = {DUPLICATE_CHECK: F.col("key_repeats"), **_price_checks()}
     failed_tests = F.array_compact(F.array(*(F.when(c, name) for name, c in checks.items())))
+    marked = spread_join(distinct, repeated_keys, BAR_KEY, "left", sample_from=prices)
     return (
-        with_session_flag(spread_join(distinct, repeated_keys, BAR_KEY, "left"), holidays)
+        with_session_flag(marked, holidays)
         .where(any_of(checks.values()))
         .select(*distinct.columns, failed_tests.alias("failed_tests"))
     )

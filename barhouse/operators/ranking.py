@@ -27,6 +27,15 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def sorted_report(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result that is much smaller than the work behind it.
+
+    A global sort reads its input twice, to sample it and to move it. Staging saves doing that
+    work twice.
+    """
+    return stage(rows).orderBy(*order)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

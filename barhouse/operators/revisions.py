@@ -23,12 +23,11 @@ def price_revision_history(prices: DataFrame, rows_per_task: int = 50_000) -> Da
         *key, F.col("run_ts").alias("valid_from"), F.struct(*BAR_FIELDS).alias("bar")
     )
     hot = hot_keys(loads, key, rows_per_task)
-    if hot.isEmpty():
+    if hot is None:
         versions = _versions_by_window(loads)
     else:
-        versions = _versions_by_window(loads.join(F.broadcast(hot), key, "left_anti")).unionByName(
-            _versions_by_position(loads.join(F.broadcast(hot), key, "left_semi"))
-        )
+        usual, crowded = loads.join(hot, key, "left_anti"), loads.join(hot, key, "left_semi")
+        versions = _versions_by_window(usual).unionByName(_versions_by_position(crowded))
     return versions.select("*", "bar.*").select(*REVISIONS.names)
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import spread_join
-
 
 def _entries(watchlist: DataFrame) -> DataFrame:
     return watchlist.where(F.isnotnull("tickers")).withColumnRenamed("tickers", "ticker")
@@ -23,8 +21,8 @@ def members(watchlist: DataFrame) -> DataFrame:
 
 
 def only_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows whose ticker is on some list."""
-    return spread_join(rows, symbols(watchlist), ["ticker"], "left_semi").select(*rows.columns)
+    """The rows whose ticker is on some list. Reduce hot tickers to a few rows first."""
+    return rows.join(symbols(watchlist), "ticker", "left_semi")
 
 
 def symbol_counts(watchlist: DataFrame) -> DataFrame:

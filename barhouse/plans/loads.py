@@ -113,9 +113,5 @@ def _store(
 def _report_skipped(warehouse: Warehouse, skipped: DataFrame, loads: DataFrame) -> None:
     """Store the skipped tickers, and withdraw those that a repeated load has now been served."""
     table = warehouse.skipped_tickers
-    if table.is_new():
-        table.replace(skipped)
-        return
-    skipped = table.upsert(skipped)
     reported = table.read_near(loads).join(loads, "run_ts", "left_semi")
-    table.apply(merge.dropped_rows(reported, skipped, table.key))
+    table.apply(merge.differences(reported, skipped, table.key))

@@ -67,7 +67,7 @@ def _merge_fact(
 def refresh_metrics(warehouse: Warehouse) -> None:
     """Merge the metrics that new, late and corrected bars have changed."""
     table, backlog = warehouse.metrics, warehouse.metrics_backlog
-    if backlog.covers_everything() or table.latest() is None:
+    if backlog.covers_everything() or table.read().isEmpty():
         builds.build_metrics(warehouse, warehouse.fact.read())
         return
     start = _first_change(backlog)
@@ -87,7 +87,7 @@ def refresh_mart(warehouse: Warehouse) -> None:
     rank but are not in the mart, mostly of tickers still warming up, are recomputed too.
     """
     table, backlog = warehouse.mart, warehouse.mart_backlog
-    if backlog.covers_everything() or table.latest() is None:
+    if backlog.covers_everything() or table.read().isEmpty():
         builds.build_mart(warehouse, warehouse.fact.read())
         return
     start = _first_change(backlog)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.operators.dedupe import current_bars
+from barhouse.operators.dedupe import current_bars, current_bars_by_ticker
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.inputs import Inputs
 from barhouse.sources.scratch import new_folder
@@ -16,6 +16,11 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(Inputs(spark, data_dir).prices)
 
 
+def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bars, laid out for queries that walk through each ticker's whole history."""
+    return current_bars_by_ticker(Inputs(spark, data_dir).prices)
+
+
 def scratch_warehouse(spark: SparkSession, strict_mart: bool = False) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, new_folder(spark, "warehouse"), strict_mart)

@@ -17,7 +17,7 @@ from barhouse.analytics import (
     streaks,
     volume,
 )
-from barhouse.queries.common import read_bars
+from barhouse.queries.common import read_bars, read_histories
 from barhouse.sources.inputs import Inputs
 
 # The months of the side-by-side report, and the heading of each.
@@ -31,32 +31,32 @@ def top_daily_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's bars numbered in date order."""
-    return rankings.numbered_history(read_bars(spark, data_dir))
+    return rankings.numbered_history(read_histories(spark, data_dir))
 
 
 def highest_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's three busiest days."""
-    return rankings.highest_volume_days(read_bars(spark, data_dir))
+    return rankings.highest_volume_days(read_histories(spark, data_dir))
 
 
 def lowest_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's three quietest days among those with a volume."""
-    return rankings.lowest_volume_days(read_bars(spark, data_dir))
+    return rankings.lowest_volume_days(read_histories(spark, data_dir))
 
 
 def most_volatile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most volatile ticker of each month."""
-    return rankings.most_volatile_monthly(read_bars(spark, data_dir))
+    return rankings.most_volatile_monthly(read_histories(spark, data_dir))
 
 
 def most_volatile_monthly_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most volatile ticker of each month among those with fifteen trading days in it."""
-    return rankings.most_volatile_monthly_robust(read_bars(spark, data_dir))
+    return rankings.most_volatile_monthly_robust(read_histories(spark, data_dir))
 
 
 def top_trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tickers that gained most over their last forty days."""
-    return rankings.top_trailing_returns(read_bars(spark, data_dir))
+    return rankings.top_trailing_returns(read_histories(spark, data_dir))
 
 
 def moving_average_recent(
@@ -68,99 +68,99 @@ def moving_average_recent(
 
 def moving_average_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7 day average close, null until seven bars exist."""
-    return rolling.moving_average_strict(read_bars(spark, data_dir))
+    return rolling.moving_average_strict(read_histories(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the 10 day average crosses the 50 day average."""
-    return rolling.moving_average_crossovers(read_bars(spark, data_dir))
+    return rolling.moving_average_crossovers(read_histories(spark, data_dir))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 and 26 day exponential averages, their difference and its signal line."""
-    return sequential.exponential_averages(read_bars(spark, data_dir))
+    return sequential.exponential_averages(read_histories(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 day volatility from whatever history exists."""
-    return rolling.rolling_volatility(read_bars(spark, data_dir))
+    return rolling.rolling_volatility(read_histories(spark, data_dir))
 
 
 def rolling_volatility_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 day volatility, null until thirty returns exist."""
-    return rolling.rolling_volatility_strict(read_bars(spark, data_dir))
+    return rolling.rolling_volatility_strict(read_histories(spark, data_dir))
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's fall from the ticker's highest close so far."""
-    return drawdowns.drawdown(read_bars(spark, data_dir))
+    return drawdowns.drawdown(read_histories(spark, data_dir))
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fall of five percent or more from a peak, with its trough and recovery."""
-    return drawdowns.drawdown_episodes(read_bars(spark, data_dir))
+    return drawdowns.drawdown_episodes(read_histories(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which volume exceeds twice its 20 day average."""
-    return volume.volume_spikes(read_bars(spark, data_dir))
+    return volume.volume_spikes(read_histories(spark, data_dir))
 
 
 def volume_spikes_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which volume exceeds 1.85 times a full 20 day average."""
-    return volume.volume_spikes_strict(read_bars(spark, data_dir))
+    return volume.volume_spikes_strict(read_histories(spark, data_dir))
 
 
 def volume_spike_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the volume ratio over all tickers."""
-    return volume.volume_spike_percentiles(read_bars(spark, data_dir))
+    return volume.volume_spike_percentiles(read_histories(spark, data_dir))
 
 
 def approx_spike_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the volume ratio per month and overall."""
-    return volume.approx_spike_percentiles(read_bars(spark, data_dir))
+    return volume.approx_spike_percentiles(read_histories(spark, data_dir))
 
 
 def rising_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that end three days of strictly increasing volume."""
-    return volume.rising_volume_days(read_bars(spark, data_dir))
+    return volume.rising_volume_days(read_histories(spark, data_dir))
 
 
 def rising_volume_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more rises in volume."""
-    return streaks.rising_volume_streaks(read_bars(spark, data_dir))
+    return streaks.rising_volume_streaks(read_histories(spark, data_dir))
 
 
 def down_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more falling days."""
-    return streaks.down_streaks(read_bars(spark, data_dir))
+    return streaks.down_streaks(read_histories(spark, data_dir))
 
 
 def big_move_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of four or more days that each move over two percent."""
-    return streaks.big_move_streaks(read_bars(spark, data_dir))
+    return streaks.big_move_streaks(read_histories(spark, data_dir))
 
 
 def longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's longest run of higher closes."""
-    return streaks.longest_win_streak(read_bars(spark, data_dir))
+    return streaks.longest_win_streak(read_histories(spark, data_dir))
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's compounded return per calendar month."""
-    return returns.monthly_returns(read_bars(spark, data_dir))
+    return returns.monthly_returns(read_histories(spark, data_dir))
 
 
 def monthly_returns_pivot(
     spark: SparkSession, data_dir: str, months: Mapping[str, str] = REPORT_MONTHS
 ) -> DataFrame:
     """Each ticker's returns for a few months side by side."""
-    return returns.monthly_returns_pivot(read_bars(spark, data_dir), months)
+    return returns.monthly_returns_pivot(read_histories(spark, data_dir), months)
 
 
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly candles."""
-    return candles.period_candles(read_bars(spark, data_dir))
+    return candles.period_candles(read_histories(spark, data_dir))
 
 
 def intraday_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.learning import breakouts, styles, suspects, volatility
-from barhouse.queries.common import read_bars
+from barhouse.queries.common import read_histories
 from barhouse.sources.scratch import new_folder
 
 TEST_FROM = date(2026, 4, 1)
@@ -18,7 +18,7 @@ def breakout_outcome_model(
 ) -> DataFrame:
     """Each breakout candidate's estimated chance of closing higher five days later."""
     model_dir = model_dir or new_folder(spark, "model")
-    return breakouts.breakout_outcome_model(read_bars(spark, data_dir), test_from, model_dir)
+    return breakouts.breakout_outcome_model(read_histories(spark, data_dir), test_from, model_dir)
 
 
 def volatility_forecast(
@@ -26,14 +26,14 @@ def volatility_forecast(
 ) -> DataFrame:
     """A forecast of the next twenty days' volatility, beside the trailing and the actual one."""
     model_dir = model_dir or new_folder(spark, "model")
-    return volatility.volatility_forecast(read_bars(spark, data_dir), test_from, model_dir)
+    return volatility.volatility_forecast(read_histories(spark, data_dir), test_from, model_dir)
 
 
 def ticker_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers in five styles by typical move, tendency to rise and liquidity."""
-    return styles.ticker_style_clusters(read_bars(spark, data_dir))
+    return styles.ticker_style_clusters(read_histories(spark, data_dir))
 
 
 def suspect_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score per bar for how likely it is to be a vendor error, with the main reason."""
-    return suspects.suspect_bar_scores(read_bars(spark, data_dir))
+    return suspects.suspect_bar_scores(read_histories(spark, data_dir))

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics import breadth, comovement, portfolios, returns, similarity
 from barhouse.operators.models import unranked_mart
-from barhouse.queries.common import read_bars
+from barhouse.queries.common import read_bars, read_histories
 from barhouse.sources.inputs import Inputs
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's advances, declines, new highs, volume spikes and breakouts."""
-    return breadth.market_breadth(unranked_mart(read_bars(spark, data_dir)))
+    return breadth.market_breadth(unranked_mart(read_histories(spark, data_dir)))
 
 
 def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each ticker follows the whole market."""
-    return returns.ticker_beta(read_bars(spark, data_dir))
+    return returns.ticker_beta(read_histories(spark, data_dir))
 
 
 def similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +33,16 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist's monthly return as an equal-weight portfolio."""
     watchlist = Inputs(spark, data_dir).watchlist
-    return portfolios.watchlist_monthly_returns(read_bars(spark, data_dir), watchlist)
+    return portfolios.watchlist_monthly_returns(read_histories(spark, data_dir), watchlist)
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two tickers that share a watchlist."""
     watchlist = Inputs(spark, data_dir).watchlist
-    return comovement.watchlist_correlations(read_bars(spark, data_dir), watchlist)
+    return comovement.watchlist_correlations(read_histories(spark, data_dir), watchlist)
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched tickers that chains of high correlation make the same bet."""
     watchlist = Inputs(spark, data_dir).watchlist
-    return comovement.comovement_clusters(read_bars(spark, data_dir), watchlist)
+    return comovement.comovement_clusters(read_histories(spark, data_dir), watchlist)

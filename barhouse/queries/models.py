@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.plans import builds
-from barhouse.queries.common import read_bars, scratch_warehouse
+from barhouse.queries.common import read_histories, scratch_warehouse
 from barhouse.sources.inputs import Inputs
 
 
@@ -21,14 +21,14 @@ def fact_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's daily return and its 10, 20 and 50 day moving averages."""
     warehouse = scratch_warehouse(spark)
-    builds.build_metrics(warehouse, read_bars(spark, data_dir))
+    builds.build_metrics(warehouse, read_histories(spark, data_dir))
     return warehouse.metrics.read()
 
 
 def mart_stock_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum, volatility, volume and breakout features per bar, with a daily momentum rank."""
     warehouse = scratch_warehouse(spark)
-    builds.build_mart(warehouse, read_bars(spark, data_dir))
+    builds.build_mart(warehouse, read_histories(spark, data_dir))
     return warehouse.mart.read()
 
 

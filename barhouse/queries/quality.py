@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barhouse.operators import calendar, quality, splits
 from barhouse.plans import upkeep
 from barhouse.queries import models
-from barhouse.queries.common import read_bars, scratch_warehouse
+from barhouse.queries.common import read_histories, scratch_warehouse
 from barhouse.sources.inputs import Inputs
 
 
@@ -41,4 +41,4 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme day-to-day jumps, and whether an announced split explains each."""
     notices = Inputs(spark, data_dir).split_notices
-    return splits.price_jump_audit(read_bars(spark, data_dir), notices)
+    return splits.price_jump_audit(read_histories(spark, data_dir), notices)

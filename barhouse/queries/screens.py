@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barhouse.analytics import backtests, portfolios, screens, sequential
 from barhouse.operators.models import latest_mart_day
 from barhouse.operators.revisions import price_revision_history, prices_as_of
-from barhouse.queries.common import read_bars
+from barhouse.queries.common import read_histories
 from barhouse.sources.inputs import Inputs
 
 
 def daily_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's twenty strongest breakouts that volume confirms."""
-    return screens.best_breakouts(latest_mart_day(read_bars(spark, data_dir)))
+    return screens.best_breakouts(latest_mart_day(read_histories(spark, data_dir)))
 
 
 def screener_as_of(
@@ -28,37 +28,38 @@ def screener_as_of(
 
 def watchlist_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screener run separately for every watchlist."""
-    mart_day = latest_mart_day(read_bars(spark, data_dir))
+    mart_day = latest_mart_day(read_histories(spark, data_dir))
     return portfolios.watchlist_screener(mart_day, Inputs(spark, data_dir).watchlist)
 
 
 def trading_signals_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the latest day, the tickers above their average, near their peak and on high volume."""
-    return screens.trading_signals(read_bars(spark, data_dir))
+    day = screens.latest_date(Inputs(spark, data_dir).prices)
+    return screens.trading_signals(read_histories(spark, data_dir), day)
 
 
 def trading_signals_on_date(
     spark: SparkSession, data_dir: str, day: date = date(2026, 2, 19)
 ) -> DataFrame:
     """The trend, drawdown and volume screen on a past date."""
-    return screens.trading_signals(read_bars(spark, data_dir), day)
+    return screens.trading_signals(read_histories(spark, data_dir), day)
 
 
 def screener_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screener's picks on every past date, and what each did afterwards."""
-    return backtests.screener_backtest(read_bars(spark, data_dir))
+    return backtests.screener_backtest(read_histories(spark, data_dir))
 
 
 def screener_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How 48 settings of the screener's thresholds would have done."""
-    return backtests.screener_threshold_sweep(read_bars(spark, data_dir))
+    return backtests.screener_threshold_sweep(read_histories(spark, data_dir))
 
 
 def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the returns that followed each tenth of the momentum ranking."""
-    return backtests.momentum_decile_returns(read_bars(spark, data_dir))
+    return backtests.momentum_decile_returns(read_histories(spark, data_dir))
 
 
 def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breakouts traded with a ten percent trailing stop, one position per ticker at a time."""
-    return sequential.trailing_stop_trades(read_bars(spark, data_dir))
+    return sequential.trailing_stop_trades(read_histories(spark, data_dir))

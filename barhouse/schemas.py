@@ -99,6 +99,7 @@ FEED_HEALTH = _schema(
     incomplete_bars=_LONG,
     complete_bars=_LONG,
 )
+SEEN_TRADES = _extended(TRADE_TICKS, candle_start=_INSTANT)
 MINUTE_CANDLES = _schema(
     ticker=_STRING, candle_start=_INSTANT, **_PRICES, volume=_LONG, trades=_LONG, late_trades=_LONG
 )

@@ -5,19 +5,30 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
+from functools import cached_property
+from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from barhouse.functions.clock import utc_date, utc_second_of_day
 from barhouse.operators import merge
+from barhouse.operators.sizing import fits_broadcast
 from barhouse.schemas import BAR_KEY
 from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
 from barhouse.sources.scratch import stage
 
+# A partition is named by the leading digits of a UTC hour such as 2026062214.
+_GRAIN_DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
+
+_Number = TypeVar("_Number", int, Column)
+
+
+def _digits(year: _Number, month: _Number, day: _Number, hour: _Number | int) -> _Number:
+    return ((year * 100 + month) * 100 + day) * 100 + hour
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,24 +52,32 @@ class Table:
     followers: tuple[Backlog, ...] = ()
 
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
-        """The rows dated in ``[since, before)``. A table that was never written has none."""
-        rows = self._scan()
-        partition, dated = F.col(self.grain), F.col(self.dated_by)
+        """All rows, or for a table dated by day those in ``[since, before)``.
+
+        Only the partitions in that range are listed. A table that was never written is empty.
+        """
+        partitions, in_range = self._partitions(), F.lit(True)
         if since is not None:
-            rows = rows.where((partition >= self._partition_of(F.lit(since))) & (dated >= since))
+            partitions = [name for name in partitions if name >= self._partition_of(since)]
+            in_range &= F.col(self.dated_by) >= since
         if before is not None:
-            rows = rows.where((partition <= self._partition_of(F.lit(before))) & (dated < before))
-        return rows.drop(self.grain)
+            partitions = [name for name in partitions if name <= self._partition_of(before)]
+            in_range &= F.col(self.dated_by) < before
+        return self._scan(partitions).where(in_range)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
-        """The rows of the partitions that ``batch`` falls in: all that could share its keys."""
-        partitions = batch.select(self._partition_of(F.col(self.dated_by))).distinct().collect()
-        return self._read_partitions([partition for (partition,) in partitions])
+        """The stored rows within the partitions and the time span that ``batch`` covers."""
+        dated = F.col(self.dated_by)
+        bounds = F.min(dated).alias("start"), F.max(dated).alias("end")
+        spans = batch.where(dated.isNotNull()).groupBy(self._partition).agg(*bounds).toArrow()
+        partitions, starts, ends = (column.to_pylist() for column in spans.columns)
+        rows = self._scan(set(partitions).intersection(self._partitions()))
+        return rows.where(dated.between(min(starts), max(ends))) if partitions else rows
 
     def latest(self) -> date | None:
-        """The highest ``dated_by`` value, read from the last partition that has rows."""
+        """The last date in the table, read from the last partition that has rows."""
         for partition in reversed(self._partitions()):
-            latest = self._read_partitions([partition]).agg(F.max(self.dated_by)).first()[0]
+            latest = self._scan([partition]).agg(F.max(self.dated_by)).first()[0]
             if latest is not None:
                 return latest
         return None
@@ -77,13 +96,12 @@ class Table:
         """Make the part of the table dated ``since`` or later hold exactly ``rows``."""
         for backlog in self.followers:
             backlog.note_everything()
-        latest = self.latest()
-        if latest is None or latest < since:
+        if self.read(since).isEmpty():
             self._write(rows, "append")
             return
-        first = self.spark.range(1).select(self._partition_of(F.lit(since))).first()[0]
-        earlier = self._read_partitions([first]).where(F.col(self.dated_by) < since)
-        partitions = [partition for partition in self._partitions() if partition >= first]
+        first = self._partition_of(since)
+        partitions = [name for name in self._partitions() if name >= first]
+        earlier = self._scan(partitions[:1]).where(F.col(self.dated_by) < since)
         self._overwrite(earlier.unionByName(rows), partitions)
 
     def upsert(self, batch: DataFrame, update_if: Column | None = None) -> DataFrame:
@@ -92,46 +110,54 @@ class Table:
         ``update_if`` limits the updates; it can see the stored values in the struct ``old``.
         Returns the rows that were taken, as :func:`merge.matched_rows` describes them.
         """
-        batch = stage(batch.select(*self.schema.names))
-        if self.is_new():
-            self.replace(batch)
-            return merge.matched_rows(files.no_rows(self.spark, self.schema), batch, self.key)
-        taken = merge.matched_rows(self.read_near(batch), batch, self.key)
+        taken = merge.matched_rows(*self._merge_sides(batch), self.key)
         if update_if is not None:
             taken = taken.where((F.col("action") == merge.INSERT) | update_if)
-        taken = stage(taken)
-        self._commit(taken.where("changed"))
-        return taken
+        return self.apply(taken, only=F.col("changed"))
 
     def insert_missing(self, batch: DataFrame) -> None:
         """Add the batch rows whose key is new, and change no stored row."""
-        if self.is_new():
-            self.replace(batch)
-            return
-        batch = stage(batch.select(*self.schema.names))
-        self.apply(merge.new_rows(self.read_near(batch), batch, self.key))
+        self.apply(merge.new_rows(*self._merge_sides(batch), self.key))
+
+    def apply(self, changes: DataFrame, only: Column | None = None) -> DataFrame:
+        """Insert, update or delete each row as its ``action`` says, or ``only`` some of them.
 
-    def apply(self, changes: DataFrame) -> DataFrame:
-        """Write rows that carry an ``action``, and return a copy that stays readable."""
+        Returns the rows in a form that stays readable although the table has changed.
+        """
+        wanted = F.lit(True) if only is None else only
+        if self.is_new():
+            self.replace(changes.where(wanted & (F.col("action") != merge.DELETE)))
+            return changes
         changes = stage(changes)
-        self._commit(changes)
+        self._commit(changes.where(wanted))
         return changes
 
+    def _merge_sides(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that a batch could match, and the batch."""
+        batch = batch.select(*self.schema.names)
+        if self.is_new():
+            return self.read(), batch
+        batch = stage(batch)
+        stored = self.read_near(batch)
+        if fits_broadcast(batch):
+            stored = stored.join(F.broadcast(batch), list(self.key), "left_semi")
+        return stored, batch
+
     def _commit(self, changes: DataFrame) -> None:
-        partition = self._partition_of(F.col(self.dated_by))
         only_inserts = F.bool_and(F.col("action") == merge.INSERT)
-        touched = changes.groupBy(partition).agg(only_inserts).collect()
+        touched = changes.groupBy(self._partition).agg(only_inserts).collect()
         if not touched:
             return
         for backlog in self.followers:
             backlog.note(changes)
 
         arriving = changes.where(F.col("action") != merge.DELETE).select(*self.schema.names)
-        rewritten = [name for name, grows_only in touched if not grows_only]
-        in_rewritten = partition.isin(rewritten)
+        rewritten = {name for name, grows_only in touched if not grows_only}
+        rewritten.intersection_update(self._partitions())
+        in_rewritten = self._partition.isin(rewritten)
         if rewritten:
             outdated = changes.where(F.col("action") != merge.INSERT)
-            kept = self._read_partitions(rewritten).join(outdated, list(self.key), "left_anti")
+            kept = self._scan(rewritten).join(outdated, list(self.key), "left_anti")
             self._overwrite(kept.unionByName(arriving.where(in_rewritten)), rewritten)
         if len(rewritten) < len(touched):
             self._write(arriving.where(~in_rewritten), "append")
@@ -142,7 +168,7 @@ class Table:
         Spark skips a partition that receives no rows. Such a partition still has its old
         files afterwards, and is then overwritten with an empty result.
         """
-        folders = [f"{self.path}/{self.grain}={partition}" for partition in partitions]
+        folders = [self._folder(partition) for partition in partitions]
         old_files = [files.any_child(self.spark, folder) for folder in folders]
         self._write(rows, "overwrite")
         for folder, old_file in zip(folders, old_files):
@@ -154,7 +180,7 @@ class Table:
         (
             rows.select(*self.schema.names)
             .to(self.schema)
-            .withColumn(self.grain, self._partition_of(F.col(self.dated_by)))
+            .withColumn(self.grain, self._partition)
             .hint("rebalance", self.grain)
             .sortWithinPartitions(self.grain, self.dated_by)
             .write.mode(mode)
@@ -163,25 +189,29 @@ class Table:
             .parquet(self.path)
         )
 
-    def _partition_of(self, moment: Column) -> Column:
-        """A number like 202606, 20260622 or 2026062214, in UTC; 0 for an undated row."""
-        is_instant = isinstance(self.schema[self.dated_by].dataType, TimestampType)
-        day = utc_date(moment) if is_instant else moment
-        number = F.year(day).cast("long") * 100 + F.month(day)
-        if self.grain != "month":
-            number = number * 100 + F.dayofmonth(day)
-        if self.grain == "hour":
-            number = number * 100 + F.floor(utc_second_of_day(moment) / 3600)
-        return F.coalesce(number, F.lit(0))
+    @cached_property
+    def _partition(self) -> Column:
+        """A row's partition. Undated rows go to that of the earliest possible date."""
+        moment = F.col(self.dated_by)
+        day, hour = moment, 0
+        if isinstance(self.schema[self.dated_by].dataType, TimestampType):
+            day, hour = utc_date(moment), F.floor(utc_second_of_day(moment) / 3600)
+        digits = _digits(F.year(day).cast("long"), F.month(day), F.dayofmonth(day), hour)
+        earliest = F.lit(self._partition_of(date.min))
+        return F.greatest(F.floor(digits / _GRAIN_DIVISORS[self.grain]), earliest)
+
+    def _partition_of(self, day: date) -> int:
+        return _digits(day.year, day.month, day.day, 0) // _GRAIN_DIVISORS[self.grain]
 
     def _partitions(self) -> list[int]:
         prefix = f"{self.grain}="
         names = files.list_names(self.spark, self.path)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(self.grain, LongType())])
-        return files.read_or_empty(self.spark, self.path, schema)
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.grain}={partition}"
 
-    def _read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        return self._scan().where(F.col(self.grain).isin(list(partitions))).drop(self.grain)
+    def _scan(self, partitions: Collection[int]) -> DataFrame:
+        if not partitions:
+            return files.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, partitions))

@@ -44,7 +44,8 @@ def take_ticks(warehouse: LiveWarehouse, ticks: DataFrame) -> None:
         return
     levels = warehouse.breakout_levels.read(since=first_day).where(F.col("valid_after") < last_day)
     hits = (
-        spread_join(valid_trades(ticks).withColumn("trade_date", day), levels, ["ticker"])
+        spread_join(valid_trades(ticks), levels, ["ticker"], sample_from=ticks)
+        .withColumn("trade_date", day)
         .where(
             (F.col("trade_date") > F.col("valid_after"))
             & (F.col("trade_date") <= F.col("valid_through"))

@@ -7,16 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barhouse.analytics.candles import minute_candles, valid_trades
+from barhouse.analytics.candles import MINUTE, minute_candles, valid_trades
+from barhouse.functions.clock import floor_to
+from barhouse.operators.joins import spread_join
 from barhouse.schemas import TRADE_TICKS
 from barhouse.streaming.arrivals import Arrivals
 from barhouse.streaming.tables import LiveWarehouse
 
 
 def take_ticks(warehouse: LiveWarehouse, ticks: DataFrame) -> None:
-    """Store the trades not seen before, then merge the candles of the hours they fall in."""
+    """Store the trades not seen before, then rebuild the candles that the batch touches."""
+    key = warehouse.minute_candles.key
+    ticks = ticks.withColumn("candle_start", floor_to("traded_at", MINUTE))
     warehouse.trades.insert_missing(valid_trades(ticks))
-    warehouse.minute_candles.upsert(minute_candles(warehouse.trades.read_near(ticks)))
+    touched = ticks.select(*key).distinct()
+    trades = spread_join(warehouse.trades.read_near(ticks), touched, key, "left_semi")
+    warehouse.minute_candles.upsert(minute_candles(trades))
 
 
 def stream_minute_candles(warehouse: LiveWarehouse, arrivals: Arrivals) -> StreamingQuery:

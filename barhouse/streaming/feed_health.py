@@ -24,7 +24,7 @@ _COUNTED_DEFECTS = {
 
 
 def take_vendor_bars(warehouse: LiveWarehouse, bars: DataFrame) -> None:
-    """Remember the bars not seen before, then count the days they fall in afresh.
+    """Remember the bars not seen before, then count the hours they span afresh.
 
     Counting again, instead of adding, is what makes a repeated bar or batch harmless.
     """

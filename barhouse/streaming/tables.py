@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -21,22 +22,17 @@ class LiveWarehouse(Warehouse):
         super().__init__(spark, root, strict_mart)
         self.prices = replace(self.prices, schema=schemas.LIVE_PRICES)
         self.fact = replace(self.fact, schema=schemas.STOCK_PRICES)
-        self.seen_bars = self._table(
-            "progress/seen_bars", schemas.SEEN_BARS, key=("bar_id",), dated_by="hour_start", grain="day"
-        )
-        self.feed_health = self._table(
-            "reports/feed_health", schemas.FEED_HEALTH, key=("hour_start",), dated_by="hour_start"
-        )
-        self.trades = self._table(
-            "trades", schemas.TRADE_TICKS, key=("trade_id",), dated_by="traded_at", grain="hour"
-        )
-        self.minute_candles = self._table(
-            "minute_candles",
-            schemas.MINUTE_CANDLES,
-            key=("ticker", "candle_start"),
-            dated_by="candle_start",
-            grain="hour",
+
+        by_hour = partial(self._table, dated_by="hour_start")
+        self.seen_bars = by_hour("seen_bars", schemas.SEEN_BARS, key=("bar_id",), grain="day")
+        self.feed_health = by_hour("reports/feed_health", schemas.FEED_HEALTH, key=("hour_start",))
+
+        by_minute = partial(self._table, dated_by="candle_start", grain="hour")
+        self.trades = by_minute("trades", schemas.SEEN_TRADES, key=("trade_id",))
+        self.minute_candles = by_minute(
+            "minute_candles", schemas.MINUTE_CANDLES, key=("ticker", "candle_start")
         )
+
         self.breakout_levels = self._table(
             "breakout_levels",
             schemas.BREAKOUT_LEVELS,
