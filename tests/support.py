@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from pathlib import Path
 
@@ -36,6 +37,27 @@ def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(values: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings that the test session does not otherwise set."""
+    conf = SparkSession.active().conf
+    for name, value in values.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*_args, **_kwargs):
+    raise Stopped
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
