@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.clock import NEW_YORK, Exchange, floor_to
+from barhouse.operators.trades import TRADE_ORDER, valid_trades
 from barhouse.schemas import PRICE_FIELDS
 
-TRADE_ORDER = ("traded_at", "trade_id")
 MINUTE = timedelta(minutes=1)
 
 # A trade that the venue publishes more than this long after it happened is late.
@@ -43,12 +43,6 @@ def period_candles(bars: DataFrame, periods: Sequence[str] = ("week", "month"))
     )
 
 
-def valid_trades(ticks: DataFrame) -> DataFrame:
-    """Each trade once, if it has a ticker, a positive price and a positive size."""
-    valid = F.isnotnull("ticker") & (F.col("price") > 0) & (F.col("shares") > 0)
-    return ticks.where(valid).distinct()
-
-
 def _candles(trades: DataFrame, width: timedelta, *extras: Column) -> DataFrame:
     order = F.struct(*TRADE_ORDER)
     return trades.groupBy("ticker", floor_to("traded_at", width).alias("candle_start")).agg(

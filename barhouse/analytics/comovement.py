@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import kernels
 from barhouse.operators.components import connected_components
-from barhouse.operators.joins import spread_join
+from barhouse.operators.joins import fan_out, spread_join
 from barhouse.operators.models import return_rows
 from barhouse.operators.pairing import TILE, with_tiles
-from barhouse.operators.watchlists import members, symbols
+from barhouse.operators.watchlists import members, only_watched
 from barhouse.sources.scratch import stage
 
 _PAIR = ("ticker_a", "ticker_b")
@@ -21,45 +21,44 @@ _CELLS_PER_BATCH = 2_000_000
 
 def _histories(bars: DataFrame, watchlist: DataFrame, min_days: int) -> DataFrame:
     """Each watched ticker's known returns in one row, whose length the calendar bounds."""
-    point = F.struct(F.unix_date("trade_date").alias("days"), F.col("daily_return").alias("returns"))
+    day = F.unix_date("trade_date").alias("days")
     return (
         return_rows(bars)
         .where(F.isnotnull("daily_return"))
         .groupBy("ticker")
-        .agg(F.collect_list(point).alias("points"))
+        .agg(F.collect_list(F.struct(day, F.col("daily_return").alias("returns"))).alias("points"))
         .where(F.size("points") >= min_days)
         .select("ticker", "points.days", "points.returns")
-        .join(symbols(watchlist), "ticker", "left_semi")
+        .transform(only_watched, watchlist)
     )
 
 
 def _list_mates(listed: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that share a list, and on how many. A long list is spread over many tiles."""
-    tiled = with_tiles(listed, ["list_id"], block_size)
+    """The pairs that share a list, with their number of lists and one tile as their ``home``."""
+    tile = ["list_id", *TILE]
+    tiled = fan_out(with_tiles(listed, ["list_id"], block_size), *tile)
     left, right = (
         tiled.withColumnsRenamed({"ticker": f"ticker_{side}", "block": f"block_{side}"})
         for side in "ab"
     )
-    in_own_tile = (F.least("block_a", "block_b") == F.col("low_block")) & (
-        F.greatest("block_a", "block_b") == F.col("high_block")
-    )
+    in_own_tile = (F.col("block_a") != F.col("block_b")) | (F.col(TILE[0]) == F.col(TILE[1]))
     return (
-        left.join(right.hint("shuffle_hash"), ["list_id", *TILE])
+        left.join(right.hint("shuffle_hash"), tile)
         .where(in_own_tile & (F.col("ticker_a") < F.col("ticker_b")))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_lists"))
+        .agg(F.count("*").alias("shared_lists"), F.min(F.xxhash64(*tile)).alias("home"))
     )
 
 
 def watchlist_correlations(
-    bars: DataFrame, watchlist: DataFrame, min_days: int = 60, block_size: int = 500
+    bars: DataFrame, watchlist: DataFrame, min_days: int = 60, block_size: int = 50
 ) -> DataFrame:
     """The correlation of daily returns for each two tickers that share a watchlist.
 
     A pair needs ``min_days`` dates in common, on which neither side is flat. The pairs are the
-    report itself, so a list's share of it grows with the square of its length. They are dealt
-    into equal batches by hash, which spreads a ticker that is on every list, and each batch
-    receives a ticker's history once.
+    report itself, so a list's share of it grows with the square of its length. Lists are cut
+    into small tiles, which are dealt into batches of bounded size. That spreads both a very long
+    list and a ticker that is on every list, and a batch receives each history only once.
     """
     histories = stage(_histories(bars, watchlist, min_days))
     listed = spread_join(members(watchlist), histories.select("ticker"), ["ticker"], "left_semi")
@@ -67,9 +66,10 @@ def watchlist_correlations(
 
     dates = histories.select(F.explode("days")).distinct().count()
     batches = pairs.count() * dates // _CELLS_PER_BATCH + 1
-    batched = pairs.withColumn("batch", F.pmod(F.xxhash64(*_PAIR), F.lit(batches)))
+    batched = pairs.withColumn("batch", F.pmod("home", F.lit(batches))).drop("home")
     needed = (
-        batched.select(F.col("batch").alias("wanted_by"), F.explode(F.array(*_PAIR)).alias("ticker"))
+        batched.select("batch", F.explode(F.array(*_PAIR)))
+        .toDF("wanted_by", "ticker")
         .distinct()
         .join(histories, "ticker")
     )

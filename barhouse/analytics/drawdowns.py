@@ -23,25 +23,29 @@ def drawdown_episodes(bars: DataFrame, min_fall_pct: float = 5) -> DataFrame:
     is still running has no ``recovery_date``. Bars without a positive close are ignored.
     """
     at_peak = F.col("close") >= F.col("rolling_max")
-    under_water = (
+    peak_date = F.max(F.when(at_peak, F.col("trade_date"))).over(series.rows_so_far())
+    # One row per distinct close of an episode leaves the trough without ties.
+    levels = (
         drawdown(bars.where(F.col("close") > 0))
-        .withColumns(
-            {
-                "peak_date": F.max(F.when(at_peak, F.col("trade_date"))).over(series.rows_so_far()),
-                "next_date": series.later("trade_date"),
-            }
-        )
+        .withColumns({"peak_date": peak_date, "next_date": series.later("trade_date")})
         .where(~at_peak)
+        .groupBy("ticker", "peak_date", "rolling_max", "close", "drawdown")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.max_by("next_date", "trade_date").alias("next_date"),
+            F.count("*").alias("bars"),
+        )
     )
     return (
-        under_water.groupBy("ticker", "peak_date")
+        levels.groupBy("ticker", "peak_date")
         .agg(
             F.max("rolling_max").alias("peak_close"),
-            F.min(F.struct("close", "trade_date"))["trade_date"].alias("trough_date"),
+            F.min_by("first_date", "close").alias("trough_date"),
             F.min("close").alias("trough_close"),
             F.min("drawdown").alias("max_drawdown"),
-            F.count("*").alias("bars_under_water"),
-            F.max_by("next_date", "trade_date").alias("recovery_date"),
+            F.sum("bars").alias("bars_under_water"),
+            F.max_by("next_date", "last_date").alias("recovery_date"),
         )
         .where(F.col("max_drawdown") <= -min_fall_pct)
     )

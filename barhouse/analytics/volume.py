@@ -55,7 +55,7 @@ def volume_spike_percentiles(
 
 
 def approx_spike_percentiles(
-    bars: DataFrame, percentiles: Mapping[str, float] = PERCENTILES, accuracy: int = 10_000
+    bars: DataFrame, percentiles: Mapping[str, float] = PERCENTILES, accuracy: int = 4_000
 ) -> DataFrame:
     """Estimated percentiles of the volume ratio per month and for period ``all``.
 

@@ -33,13 +33,14 @@ def ticker_traits(bars: DataFrame, min_returns: int = 50) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, groups: int, total_spread: float) -> KMeansModel:
-    fits = []
+    fits = {}
     for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=groups, seed=seed, initSteps=4, maxIter=50, tol=1e-2).fit(points))
-        summary = fits[-1].summary
-        if len(fits[-1].clusterCenters()) == groups and summary.trainingCost <= total_spread / 2:
+        fit = KMeans(k=groups, seed=seed, initSteps=4, maxIter=50, tol=1e-2).fit(points)
+        unused_groups = groups - sum(size > 0 for size in fit.summary.clusterSizes)
+        fits[unused_groups, fit.summary.trainingCost] = fit
+        if not unused_groups and fit.summary.trainingCost <= total_spread / 2:
             break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+    return fits[min(fits)]
 
 
 def ticker_style_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
@@ -48,17 +49,18 @@ def ticker_style_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
     Clusters are numbered from 1 in the order of their first ticker.
     """
     traits = stage(ticker_traits(bars))
+    spreads = (F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)) for trait in TRAITS)
     tickers, means, deviations = traits.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
+        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*spreads)
     ).first()
-    if not any(deviations):
-        return traits.withColumn("cluster", F.lit(1))
-
     standardised = [
         (F.col(trait) - mean) / deviation
         for trait, mean, deviation in zip(TRAITS, means, deviations)
-        if deviation > 0
+        if deviation
     ]
+    if not standardised:
+        return traits.withColumn("cluster", F.lit(1))
+
     points = traits.withColumn("features", feature_vector(standardised))
     assigned = _best_fit(points, groups, tickers * len(standardised)).transform(points)
 

@@ -29,8 +29,9 @@ def _parsed(frames: DataFrame) -> DataFrame:
 
 
 def _number(member: str, field: str) -> Column:
-    """A field's value if it is a JSON number. Text keeps its quotes, so it fails the cast."""
-    return F.to_json(F.try_variant_get(member, f"$.{field}", "variant")).try_cast("double")
+    """A field's value if it is a JSON number. A number written as text starts with a quote."""
+    text = F.to_json(F.try_variant_get(member, f"$.{field}", "variant"))
+    return F.when(text.rlike(r"^-?\d"), text.try_cast("double"))
 
 
 def unreadable_frames(frames: DataFrame) -> DataFrame:

@@ -16,6 +16,14 @@ _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
 
 
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that Spark will not merge.
+
+    Adaptive execution goes by the size of a join's input, and would give them too few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys with too many rows for one task and the ``_parts`` each needs, if there are any.
 
@@ -73,4 +81,5 @@ def spread_join(
         .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .drop("_parts")
     )
-    return salted_rows.join(copied_lookup, [*key, "_part"], how).drop("_part")
+    salted_key = [*key, "_part"]
+    return fan_out(salted_rows, *salted_key).join(copied_lookup, salted_key, how).drop("_part")

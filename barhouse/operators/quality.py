@@ -25,6 +25,20 @@ RETURN_BOUNDS = {"return_20d": (-1, 5), "return_50d": (-1, 10)}
 _DRIFT_TOLERANCE = 1e-6
 
 
+def _is_stale(today: date, max_age_days: int) -> Column:
+    is_fresh = F.max("trade_date") >= today - timedelta(days=max_age_days)
+    return F.when(is_fresh, 0).otherwise(1).cast("long").alias(FRESHNESS_CHECK)
+
+
+def _repeated_keys() -> Column:
+    return F.count_if(F.col("count") > 1).alias(DUPLICATE_CHECK)
+
+
+def _as_results(totals: DataFrame) -> DataFrame:
+    """Turn one row with a failure count per test into one row per test."""
+    return totals.unpivot([], None, "test_name", "failures")
+
+
 def run_checks(
     rows: DataFrame, row_checks: Mapping[str, Column], today: date, max_age_days: int = MAX_AGE_DAYS
 ) -> DataFrame:
@@ -34,18 +48,16 @@ def run_checks(
     always added: the number of keys that repeat, and whether the table is stale or empty.
     """
     per_key = rows.groupBy(*BAR_KEY).agg(
-        F.count("*").alias("copies"),
+        F.count("*").alias("count"),
         *(F.count_if(fails).alias(name) for name, fails in row_checks.items()),
     )
-    is_fresh = F.max("trade_date") >= today - timedelta(days=max_age_days)
     totals = per_key.agg(
-        F.count_if(F.col("copies") > 1).alias(DUPLICATE_CHECK),
+        _repeated_keys(),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_checks),
-        F.when(is_fresh, 0).otherwise(1).cast("long").alias(FRESHNESS_CHECK),
-    )
-    return totals.unpivot([], None, "test_name", "failures").withColumn(
-        "status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL")
+        _is_stale(today, max_age_days),
     )
+    status = F.when(F.col("failures") == 0, "PASS").otherwise("FAIL")
+    return _as_results(totals).withColumn("status", status)
 
 
 def _mart_checks() -> dict[str, Column]:
@@ -57,10 +69,39 @@ def _mart_checks() -> dict[str, Column]:
 
 
 def quality_report(mart: DataFrame, today: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
-    """Check the mart for repeated keys, nulls, absurd returns, bad volumes and staleness."""
+    """The five checks below in one pass over the mart, each marked as passed or failed."""
     return run_checks(mart, _mart_checks(), today, max_age_days)
 
 
+def _row_check(mart: DataFrame, name: str) -> DataFrame:
+    return _as_results(mart.agg(F.count_if(_mart_checks()[name]).alias(name)))
+
+
+def duplicate_check(mart: DataFrame) -> DataFrame:
+    """Count the keys that occur more than once, not their surplus rows."""
+    return _as_results(mart.groupBy(*BAR_KEY).count().agg(_repeated_keys()))
+
+
+def null_check(mart: DataFrame) -> DataFrame:
+    """Count the rows without a ticker, a date or a close."""
+    return _row_check(mart, "null_check")
+
+
+def valid_values(mart: DataFrame) -> DataFrame:
+    """Count the rows with a return outside :data:`RETURN_BOUNDS`. An unknown return passes."""
+    return _row_check(mart, "valid_values")
+
+
+def volume_check(mart: DataFrame) -> DataFrame:
+    """Count the rows with a volume of zero or less. An unknown volume passes."""
+    return _row_check(mart, "volume_check")
+
+
+def data_is_up_to_date(mart: DataFrame, today: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+    """Count one failure if the mart is empty or its last date is too long ago."""
+    return _as_results(mart.agg(_is_stale(today, max_age_days)))
+
+
 def _price_checks() -> dict[str, Column]:
     high, low = F.col("high"), F.col("low")
     outside_range = any_of((F.col(c) > high) | (F.col(c) < low) for c in ("open", "close"))

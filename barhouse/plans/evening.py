@@ -14,16 +14,16 @@ from barhouse.plans.loads import daily_load
 from barhouse.plans.refresh import refresh_models
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
 
 def check_mart(warehouse: Warehouse, today: date) -> DataFrame:
     """Run the quality checks on the stored mart, file the report under ``today`` and return it."""
-    reports = warehouse.quality_reports
-    report = quality_report(warehouse.mart.read(), today)
-    reports.upsert(report.withColumn("checked_on", F.lit(today)))
-    return reports.read(since=today).where(F.col("checked_on") == today).drop("checked_on")
+    report = stage(quality_report(warehouse.mart.read(), today))
+    warehouse.quality_reports.upsert(report.withColumn("checked_on", F.lit(today)))
+    return report
 
 
 def screen_mart(warehouse: Warehouse, screen: BreakoutScreen = STANDARD_SCREEN) -> DataFrame:

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.operators import calendar, quality, splits
+from barhouse.operators import calendar, quality, reconcile, splits
+from barhouse.operators.models import unranked_mart
 from barhouse.plans import upkeep
 from barhouse.queries import models
-from barhouse.queries.common import read_histories, scratch_warehouse
+from barhouse.queries.common import read_bars, read_histories, scratch_warehouse
 from barhouse.sources.inputs import Inputs
 
 
@@ -18,6 +19,33 @@ def quality_report(spark: SparkSession, data_dir: str, today: date = date(2026,
     return quality.quality_report(models.mart_stock_features(spark, data_dir), today)
 
 
+def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of keys that repeat in the mart."""
+    return quality.duplicate_check(unranked_mart(read_histories(spark, data_dir)))
+
+
+def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of mart rows without a ticker, a date or a close."""
+    return quality.null_check(unranked_mart(read_histories(spark, data_dir)))
+
+
+def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of mart rows with an unbelievable 20 or 50 day return."""
+    return quality.valid_values(unranked_mart(read_histories(spark, data_dir)))
+
+
+def volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of mart rows with a volume of zero or less."""
+    return quality.volume_check(unranked_mart(read_histories(spark, data_dir)))
+
+
+def data_is_up_to_date(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 7, 3)
+) -> DataFrame:
+    """One failure if the mart's last date is more than three days before ``today``."""
+    return quality.data_is_up_to_date(unranked_mart(read_histories(spark, data_dir)), today)
+
+
 def price_quality_report(
     spark: SparkSession, data_dir: str, today: date = date(2026, 7, 6)
 ) -> DataFrame:
@@ -42,3 +70,20 @@ def price_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme day-to-day jumps, and whether an announced split explains each."""
     notices = Inputs(spark, data_dir).split_notices
     return splits.price_jump_audit(read_histories(spark, data_dir), notices)
+
+
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched symbols that are stale, unknown or mistyped, with the symbol probably meant."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile.watchlist_audit(inputs.watchlist, inputs.prices)
+
+
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose downloads after the close disagree on the close or the volume."""
+    return reconcile.feed_disagreements(Inputs(spark, data_dir).vendor_bars)
+
+
+def trade_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and day, whether the venue's trades lie within the stored bar's range."""
+    ticks = Inputs(spark, data_dir).trade_ticks
+    return reconcile.trade_range_audit(ticks, read_bars(spark, data_dir))

@@ -1,9 +1,3 @@
 WITH target AS (WITH bars AS ($earlier_fact) $metrics_of_bars),
-batch AS (
-    WITH bars AS (
-        FROM ($extended_fact)
-        WHERE (trade_date + 50 < (SELECT max(trade_date) FROM target)) IS NOT TRUE
-    )
-    $metrics_of_bars
-)
+batch AS (WITH bars AS ($lookback_slice) $metrics_of_bars)
 $upserted

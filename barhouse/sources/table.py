@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from barhouse.functions.clock import utc_date, utc_second_of_day
 from barhouse.operators import merge
-from barhouse.operators.sizing import fits_broadcast
+from barhouse.operators.sizing import fits_broadcast, fits_one_task
 from barhouse.schemas import BAR_KEY
 from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
@@ -137,9 +138,8 @@ class Table:
         batch = batch.select(*self.schema.names)
         if self.is_new():
             return self.read(), batch
-        batch = stage(batch)
         stored = self.read_near(batch)
-        if fits_broadcast(batch):
+        if fits_broadcast(batch) and not fits_one_task(stored):
             stored = stored.join(F.broadcast(batch), list(self.key), "left_semi")
         return stored, batch
 
@@ -177,17 +177,19 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing splits a large partition over many tasks and gives a small one one file.
-        (
+        laid_out = (
             rows.select(*self.schema.names)
             .to(self.schema)
             .withColumn(self.grain, self._partition)
             .hint("rebalance", self.grain)
             .sortWithinPartitions(self.grain, self.dated_by)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.grain)
-            .parquet(self.path)
         )
+        # Under the default attempt id, an append would also commit files left by a killed job.
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        laid_out.write.mode(mode).options(**options).partitionBy(self.grain).parquet(self.path)
 
     @cached_property
     def _partition(self) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import merge
 from barhouse.sources import scratch
-from tests.support import data_files, frame, price, tuples, utc
+from tests.support import data_files, frame, price, settings, tuples, utc
 
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2026, 1, 5), date(2026, 2, 2), date(2026, 2, 27)
 
@@ -86,6 +86,21 @@ def test_a_failed_write_raises_and_leaves_the_table_as_it_was(table):
     assert closes(table.read()) == [1, 2, 2, 3]
 
 
+def test_an_append_does_not_pick_up_what_a_killed_job_left_behind(table):
+    batch = frame([price("CCC", FEBRUARY, 4.0)])
+    batch.write.parquet(f"{table.path}/_temporary/0/task_0001_m_000000/month=202602")
+    table.insert_missing(batch)
+    assert closes(table.read()) == [1, 2, 2, 3, 4]
+
+
+def test_a_large_partition_is_written_by_many_tasks(spark, warehouse):
+    bar = frame([price("AAA", JANUARY, 1.0)]).first().asDict()
+    rows = spark.range(20_000, numPartitions=8).withColumns({k: F.lit(v) for k, v in bar.items()})
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        warehouse.prices.replace(rows.withColumn("ticker", F.col("id").cast("string")))
+    assert len(data_files(f"{warehouse.prices.path}/month=202601")) == 8
+
+
 def test_a_scratch_scope_frees_its_own_files_only(spark):
     kept = scratch.stage(spark.range(3))
     with scratch.scratch_scope(spark):
