@@ -87,17 +87,17 @@ def watchlist_correlations(
 
 
 def comovement_clusters(
-    bars: DataFrame, watchlist: DataFrame, min_correlation: float = 0.8
+    prices: DataFrame, correlations: DataFrame, min_correlation: float = 0.8
 ) -> DataFrame:
-    """Group tickers that a chain of highly correlated list mates connects: they are one bet.
+    """Group the tickers in ``prices`` that a chain of high ``correlations`` makes one bet.
 
     A cluster is named after its first ticker. A ticker without links is a cluster of one.
     """
-    links = watchlist_correlations(bars, watchlist).where(F.col("correlation") >= min_correlation)
-    followers = connected_components(links.select(*_PAIR)).toDF("ticker", "cluster_ticker")
+    links = correlations.where(F.col("correlation") >= min_correlation).select(*_PAIR)
+    followers = connected_components(links).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = (
-        bars.select("ticker")
+        prices.select("ticker")
         .distinct()
         .join(followers, "ticker", "left")
         .withColumn("cluster_ticker", F.coalesce("cluster_ticker", "ticker"))

@@ -110,7 +110,8 @@ def return_factors(bars: DataFrame, count: int = 3, max_move: float = 0.2) -> Da
     """
     dates = latest_dates(bars, WINDOW_DAYS)
     width = len(dates)
-    limited = F.transform("vector", lambda r: F.least(F.greatest(r, F.lit(-max_move)), F.lit(max_move)))
+    limit = F.lit(max_move)
+    limited = F.transform("vector", lambda move: F.least(F.greatest(move, -limit), limit))
     cells = (
         return_vectors(bars, dates)
         .select(limited.alias("vector"))

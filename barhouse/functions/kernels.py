@@ -40,7 +40,8 @@ def exponential_averages(batches: Batches, fast: int, slow: int, signal: int) ->
 
     for rows in _whole_tickers(batches):
         tickers = rows["ticker"].ne(rows["ticker"].shift()).cumsum().to_numpy()
-        averages = {f"ema_{n}": smoothed(rows["close"].to_numpy(), tickers, n) for n in (fast, slow)}
+        closes = rows["close"].to_numpy()
+        averages = {f"ema_{span}": smoothed(closes, tickers, span) for span in (fast, slow)}
         macd = averages[f"ema_{fast}"] - averages[f"ema_{slow}"]
         yield rows.assign(**averages, macd=macd, macd_signal=smoothed(macd, tickers, signal))
 
@@ -96,7 +97,7 @@ def correlate_pairs(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFram
 
 
 def sign_buckets(batches: Batches, planes: np.ndarray) -> Batches:
-    """Standardise each ``vector`` and, per band of planes, read the sides it lies on as a number."""
+    """Standardise each ``vector``, and number its bucket in each band by the sides it lies on."""
     bands, bits, width = planes.shape
     for rows in batches:
         vectors = np.stack(rows["vector"].to_list())

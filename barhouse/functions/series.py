@@ -81,6 +81,11 @@ def compounded(returns: Column | str) -> Column:
     return F.expm1(F.sum(F.log1p(returns)))
 
 
+def typical_size(value: Column | str, frame: WindowSpec) -> Column:
+    """A mean absolute value taken on square roots, so that a rare outlier barely moves it."""
+    return F.avg(F.sqrt(F.abs(value))).over(frame) ** 2
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

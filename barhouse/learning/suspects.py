@@ -36,8 +36,8 @@ def _isolation(value: Column, before: Column, after: Column) -> Column:
 
 
 def _typical_step(name: str) -> Column:
-    root_steps = F.sqrt(F.abs(F.col(name) - F.col(f"{name}_before")))
-    return F.greatest(F.avg(root_steps).over(series.all_rows()) ** 2, F.lit(_MIN_SCALE))
+    step = F.col(name) - F.col(f"{name}_before")
+    return F.greatest(series.typical_size(step, series.all_rows()), F.lit(_MIN_SCALE))
 
 
 def measure_bars(bars: DataFrame) -> DataFrame:

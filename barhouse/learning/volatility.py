@@ -47,7 +47,7 @@ def examples(bars: DataFrame, test_from: date) -> DataFrame:
     }
     described = (
         with_returns(bars)
-        .withColumn("typical_move", F.avg(F.sqrt(F.abs("daily_return"))).over(series.rows_so_far()) ** 2)
+        .withColumn("typical_move", series.typical_size("daily_return", series.rows_so_far()))
         .withColumns({**past, "actual": actual, "known_on": series.later("trade_date", HORIZON)})
     )
     inputs = [*map(F.col, past), _limited(F.col("vol_20d"))]
@@ -70,7 +70,9 @@ def train(training_rows: DataFrame, model_dir: str) -> None:
     Each pass is a least-squares fit that weighs a row by the inverse of its last error, starting
     from a forecast of zero. Plain least squares would chase the few enormous targets.
     """
-    learner = LinearRegression(labelCol="actual", weightCol="weight", solver="normal", regParam=1e-9)
+    learner = LinearRegression(
+        labelCol="actual", weightCol="weight", solver="normal", regParam=1e-9
+    )
     error = F.greatest(F.abs(F.col("actual") - F.col("prediction")), F.lit(_MIN_RESIDUAL))
     fitted = training_rows.withColumn("prediction", F.lit(0.0))
     for _ in range(_REWEIGHTINGS):

@@ -36,6 +36,11 @@ def sorted_report(rows: DataFrame, *order: Column | str) -> DataFrame:
     return stage(rows).orderBy(*order)
 
 
+def needs_slices(rows: DataFrame) -> bool:
+    """Whether :func:`with_position` must split groups, which leaves the rows sorted by group."""
+    return not fits_one_task(rows)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
@@ -44,7 +49,7 @@ def with_position(
     ``order`` should end in a tie-break: rows that tie cannot be spread over tasks. With no
     ``group`` the whole input is numbered.
     """
-    if not group or not fits_one_task(rows):
+    if not group or needs_slices(rows):
         return position_by_slices(rows, group, order)
     ordered = Window.partitionBy(*group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

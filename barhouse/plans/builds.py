@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from barhouse.operators import models
 from barhouse.operators.dedupe import current_bars
+from barhouse.operators.ranking import needs_slices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.splits import split_adjusted_prices
 from barhouse.plans.warehouse import Warehouse
@@ -26,7 +27,8 @@ def build_metrics(warehouse: Warehouse, fact: DataFrame) -> None:
 
 def build_mart(warehouse: Warehouse, fact: DataFrame) -> None:
     """Store the feature mart of all bars in ``fact``."""
-    warehouse.mart.replace(models.mart_stock_features(fact, warehouse.strict_mart))
+    mart = models.mart_stock_features(fact, warehouse.strict_mart)
+    warehouse.mart.replace(mart, in_date_order=needs_slices(fact))
     warehouse.mart_backlog.clear()
 
 

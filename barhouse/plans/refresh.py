@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
+from barhouse.operators.ranking import needs_slices
 from barhouse.plans import builds
 from barhouse.plans.warehouse import Warehouse
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
@@ -102,7 +103,8 @@ def refresh_mart(warehouse: Warehouse) -> None:
         F.isnull("since") | (F.col("trade_date") < F.col("since"))
     )
     merged = still_valid.select(*FEATURES.names).union(fresh.select(*FEATURES.names))
-    table.replace_since(start, models.rank_into_mart(merged, warehouse.strict_mart))
+    ranked = models.rank_into_mart(merged, warehouse.strict_mart)
+    table.replace_since(start, ranked, in_date_order=needs_slices(merged))
     backlog.clear()
 
 

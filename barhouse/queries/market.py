@@ -44,5 +44,5 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched tickers that chains of high correlation make the same bet."""
-    watchlist = Inputs(spark, data_dir).watchlist
-    return comovement.comovement_clusters(read_histories(spark, data_dir), watchlist)
+    correlations = watchlist_correlations(spark, data_dir)
+    return comovement.comovement_clusters(Inputs(spark, data_dir).prices, correlations)

@@ -1,6 +1,7 @@
 SELECT run_id, ticker, if(all_empty, 'empty', 'no_data') AS reason
 FROM (
-    SELECT DISTINCT tickers AS ticker, unnest((SELECT list(DISTINCT run_id) FROM vendor_bars)) AS run_id
+    SELECT DISTINCT tickers AS ticker,
+        unnest((SELECT list(DISTINCT run_id) FROM vendor_bars)) AS run_id
     FROM watchlist WHERE tickers IS NOT NULL
 )
 LEFT JOIN (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
 from barhouse.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 # A partition is named by the leading digits of a UTC hour such as 2026062214.
 _GRAIN_DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
 
@@ -87,23 +90,26 @@ class Table:
         """True until the first row has been written."""
         return not self._partitions()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Create the table, or make it hold exactly ``rows``, which may be read from it."""
+    def replace(self, rows: DataFrame, in_date_order: bool = False) -> None:
+        """Create the table, or make it hold exactly ``rows``, which may be read from it.
+
+        Rows that come ``in_date_order`` are written as they lie, without another shuffle.
+        """
         for backlog in self.followers:
             backlog.note_everything()
-        self._overwrite(rows, self._partitions())
+        self._overwrite(rows, self._partitions(), in_date_order)
 
-    def replace_since(self, since: date, rows: DataFrame) -> None:
+    def replace_since(self, since: date, rows: DataFrame, in_date_order: bool = False) -> None:
         """Make the part of the table dated ``since`` or later hold exactly ``rows``."""
         for backlog in self.followers:
             backlog.note_everything()
         if self.read(since).isEmpty():
-            self._write(rows, "append")
+            self._write(rows, "append", in_date_order)
             return
         first = self._partition_of(since)
         partitions = [name for name in self._partitions() if name >= first]
         earlier = self._scan(partitions[:1]).where(F.col(self.dated_by) < since)
-        self._overwrite(earlier.unionByName(rows), partitions)
+        self._overwrite(earlier.unionByName(rows), partitions, in_date_order)
 
     def upsert(self, batch: DataFrame, update_if: Column | None = None) -> DataFrame:
         """Insert new keys and let the other batch rows replace all stored rows of their key.
@@ -145,14 +151,15 @@ class Table:
 
     def _commit(self, changes: DataFrame) -> None:
         only_inserts = F.bool_and(F.col("action") == merge.INSERT)
-        touched = changes.groupBy(self._partition).agg(only_inserts).collect()
+        touched = changes.groupBy(self._partition).agg(only_inserts, F.count("*")).collect()
+        logger.info("%s: %d rows change", self.path, sum(rows for _, _, rows in touched))
         if not touched:
             return
         for backlog in self.followers:
             backlog.note(changes)
 
         arriving = changes.where(F.col("action") != merge.DELETE).select(*self.schema.names)
-        rewritten = {name for name, grows_only in touched if not grows_only}
+        rewritten = {name for name, grows_only, _ in touched if not grows_only}
         rewritten.intersection_update(self._partitions())
         in_rewritten = self._partition.isin(rewritten)
         if rewritten:
@@ -162,7 +169,9 @@ class Table:
         if len(rewritten) < len(touched):
             self._write(arriving.where(~in_rewritten), "append")
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, partitions: Collection[int], in_date_order: bool = False
+    ) -> None:
         """Replace the existing ``partitions`` by ``rows``.
 
         Spark skips a partition that receives no rows. Such a partition still has its old
@@ -170,26 +179,26 @@ class Table:
         """
         folders = [self._folder(partition) for partition in partitions]
         old_files = [files.any_child(self.spark, folder) for folder in folders]
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", in_date_order)
         for folder, old_file in zip(folders, old_files):
             if old_file is not None and files.exists(self.spark, old_file):
                 files.write_empty(self.spark, folder, self.schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing splits a large partition over many tasks and gives a small one one file.
-        laid_out = (
-            rows.select(*self.schema.names)
-            .to(self.schema)
-            .withColumn(self.grain, self._partition)
-            .hint("rebalance", self.grain)
-            .sortWithinPartitions(self.grain, self.dated_by)
+    def _write(self, rows: DataFrame, mode: str, in_date_order: bool = False) -> None:
+        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.withColumn(self.grain, self._partition)
+        if not in_date_order:
+            # Rebalancing splits a large partition over many tasks and gives a small one one file.
+            rows = rows.hint("rebalance", self.grain)
+        (
+            rows.sortWithinPartitions(self.grain, self.dated_by)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            # Under the default id, an append would also commit the files left by a killed job.
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+            .partitionBy(self.grain)
+            .parquet(self.path)
         )
-        # Under the default attempt id, an append would also commit files left by a killed job.
-        options = {
-            "partitionOverwriteMode": "dynamic",
-            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
-        }
-        laid_out.write.mode(mode).options(**options).partitionBy(self.grain).parquet(self.path)
 
     @cached_property
     def _partition(self) -> Column:

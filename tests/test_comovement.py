@@ -18,7 +18,7 @@ def bars_with_returns(returns):
     return [bar for n, row in enumerate(closes) for bar in history(row.tolist(), f"T{n:03}")]
 
 
-def test_correlations_do_not_depend_on_tiles_or_batches(spark, messy_data, monkeypatch, large_inputs):
+def test_tiles_and_batches_change_no_correlation(spark, messy_data, monkeypatch, large_inputs):
     monkeypatch.setattr(comovement, "_CELLS_PER_BATCH", 1000)
     found = comovement.watchlist_correlations(
         read_bars(spark, messy_data), Inputs(spark, messy_data).watchlist, block_size=2

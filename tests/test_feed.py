@@ -52,8 +52,8 @@ def test_only_json_numbers_under_the_exact_field_names_are_values():
          "": {"Close": -0.1, "Low": [1], "High": {"High": 1}},
          "TEXT": "{\\"Open\\": 1}", "LIST": [{"Open": 1}], "NULL": null, "BARE": {"Open": null}}
     """
-    bars = frames.unpivot_bars(vendor_frames([payload])).drop("frame_id", "trade_date", "fetched_at")
-    assert tuples(bars) == [
+    bars = frames.unpivot_bars(vendor_frames([payload]))
+    assert tuples(bars.drop("frame_id", "trade_date", "fetched_at")) == [
         ("", None, None, None, -0.1, None),
         ("A.b", 150.0, None, None, None, 1.2345678901234568e22),
     ]

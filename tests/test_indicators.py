@@ -41,7 +41,8 @@ TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
 
 def test_loose_and_strict_windows_warm_up_differently():
     bars = frame(RAMP)
-    assert column(rolling.moving_average_strict(bars), "7day_moving_average")[:7] == [None] * 6 + [103]
+    averages = column(rolling.moving_average_strict(bars), "7day_moving_average")
+    assert averages[:7] == [None] * 6 + [103]
     loose = column(rolling.rolling_volatility(bars), "daily_volatility")
     strict = column(rolling.rolling_volatility_strict(bars), "daily_volatility")
     assert len(loose) == 50

@@ -116,7 +116,13 @@ def test_planted_errors_get_the_highest_scores_and_a_split_does_not():
     assert len(scores) == len(rows)
     ranking = sorted(range(len(rows)), key=lambda index: -scores[index][2])
     top_percent = set(ranking[: len(rows) // 100])
-    planted = {100: "close_spike", 400: "long_wick", 700: "odd_volume", 1000: "stale_copy", 1300: "odd_open"}
+    planted = {
+        100: "close_spike",
+        400: "long_wick",
+        700: "odd_volume",
+        1000: "stale_copy",
+        1300: "odd_open",
+    }
     assert {index: scores[index][3] for index in planted} == planted
     assert planted.keys() <= top_percent
     assert 1600 not in top_percent

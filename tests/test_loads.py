@@ -42,11 +42,15 @@ BARS = [
 WATCHLIST = [(1, name) for name in ("AAA", "AAA", "BROKEN", "EMPTY", "ABSENT")]
 
 
+def landed(spark, folder, bars, runs=RUNS):
+    write_inputs(folder, vendor_bars=bars, load_runs=runs, watchlist=WATCHLIST)
+    return Inputs(spark, str(folder))
+
+
 @pytest.fixture
 def inputs(spark, tmp_path, warehouse):
     warehouse.prices.replace(frame([price("AAA", STORED_DAY, 1.0)] * 2))
-    folder = write_inputs(tmp_path / "in", vendor_bars=BARS * 2, load_runs=RUNS, watchlist=WATCHLIST)
-    return Inputs(spark, folder)
+    return landed(spark, tmp_path / "in", BARS * 2)
 
 
 def stored(warehouse):
@@ -67,9 +71,8 @@ def test_a_daily_load_stores_reports_and_rejects_once(warehouse, inputs):
 
 def test_a_late_file_withdraws_a_skipped_ticker(spark, tmp_path, warehouse, inputs):
     loads.daily_load(warehouse, inputs, 1)
-    landed = [*BARS, vendor_bar(10, "ABSENT", NEW_DAY, 3.0)]
-    later = write_inputs(tmp_path / "later", vendor_bars=landed, load_runs=RUNS, watchlist=WATCHLIST)
-    loads.daily_load(warehouse, Inputs(spark, later), 1)
+    later = landed(spark, tmp_path / "later", [*BARS, vendor_bar(10, "ABSENT", NEW_DAY, 3.0)])
+    loads.daily_load(warehouse, later, 1)
     assert tuples(warehouse.skipped_tickers.read(), "ticker") == [("EMPTY",)]
 
 
@@ -97,8 +100,8 @@ def test_a_backfill_overwrites_newer_rows_and_can_be_repeated(warehouse, inputs)
 def test_a_catch_up_that_stops_between_partitions_is_completed(warehouse, inputs, monkeypatch):
     write = Table._write
 
-    def stop_before_appending(table, rows, mode):
-        (stop if mode == "append" else write)(table, rows, mode)
+    def stop_before_appending(table, rows, mode, *layout):
+        (stop if mode == "append" else write)(table, rows, mode, *layout)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "_write", stop_before_appending)
@@ -152,18 +155,14 @@ def test_the_evening_job_survives_a_stop_before_each_step(spark, tmp_path, wareh
     today = session(52)
     warehouse.prices.replace(frame(history([100.0 + n for n in range(52)], volumes=[0] * 52)))
     builds.build_models(warehouse)
-    folder = write_inputs(
-        tmp_path / "in",
-        vendor_bars=[vendor_bar(1, "AAA", today, 200.0)],
-        load_runs=[(1, evening_of(today), "schedule")],
-        watchlist=WATCHLIST,
-    )
-    for module, step in [(refresh, "refresh_fact"), (refresh, "refresh_mart"), (evening, "check_mart")]:
+    runs = [(1, evening_of(today), "schedule")]
+    inputs = landed(spark, tmp_path / "in", [vendor_bar(1, "AAA", today, 200.0)], runs)
+    for step in [(refresh, "refresh_fact"), (refresh, "refresh_mart"), (evening, "check_mart")]:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(module, step, stop)
-            evening.run_evening(warehouse, Inputs(spark, folder), 1, today)
+            patch.setattr(*step, stop)
+            evening.run_evening(warehouse, inputs, 1, today)
 
-    picks = evening.run_evening(warehouse, Inputs(spark, folder), 1, today)
-    assert tuples(picks, "ticker", "trade_date", "close", "failed_checks") == [("AAA", today, 200, 1)]
+    picks = evening.run_evening(warehouse, inputs, 1, today)
+    assert tuples(picks, "trade_date", "close", "failed_checks") == [(today, 200, 1)]
     assert warehouse.metrics.read().count() == 53
     assert ("volume_check", 1) in tuples(warehouse.quality_reports.read(), "test_name", "failures")

@@ -5,7 +5,17 @@ from barhouse.analytics import screens
 from barhouse.operators import models
 from barhouse.operators.dedupe import current_bars
 from barhouse.queries.common import read_bars
-from tests.support import MONDAY, assert_same_rows, column, frame, history, price, session, tuples, utc
+from tests.support import (
+    MONDAY,
+    assert_same_rows,
+    column,
+    frame,
+    history,
+    price,
+    session,
+    tuples,
+    utc,
+)
 
 RAMP = history([100.0 + n for n in range(52)], volumes=[1000] * 51 + [2000])
 

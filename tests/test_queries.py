@@ -13,6 +13,33 @@ from tests.support import assert_same_rows, run_sql, sample_data, write_inputs
 
 STATEMENTS = sql.statements()
 
+# Learned results, with the SQL for those of their columns that the data alone decides.
+PARTLY_STATED = {
+    "breakout_outcome_model": "breakout_outcomes",
+    "volatility_forecast": "volatility_outcomes",
+    "ticker_style_clusters": "ticker_traits",
+}
+
+# Reports that come sorted. A leading minus means descending.
+SORT_ORDERS = {
+    "top_daily_gainers": "trade_date rank",
+    "numbered_history": "ticker trade_date",
+    "highest_volume_days": "ticker rank",
+    "lowest_volume_days": "ticker rank",
+    "most_volatile_monthly": "yr mo",
+    "most_volatile_monthly_robust": "yr mo",
+    "top_trailing_returns": "-cum_return ticker",
+    "down_streaks": "ticker start_date",
+    "big_move_streaks": "ticker start_date",
+    "rising_volume_streaks": "ticker start_date",
+    "longest_win_streak": "-max_streak",
+    "monthly_returns": "ticker year_month",
+    "daily_screener": "-return_20d ticker",
+    "close_to_screener": "-return_20d ticker",
+    "trading_signals_latest": "-vol_ratio",
+    "trading_signals_on_date": "-vol_ratio",
+}
+
 
 @pytest.fixture(scope="module")
 def folders(messy_data, tmp_path_factory):
@@ -28,7 +55,8 @@ def results(request, spark, folders):
         with scratch_scope(spark):
             return QUERIES[name](spark, folders[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "results" in test.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -40,8 +68,16 @@ def test_query(results, folders, name, data):
     result = results[name, data].result()
     if name in STATEMENTS:
         assert_same_rows(result, run_sql(STATEMENTS[name], folders[data]))
+    elif name in PARTLY_STATED:
+        expected = run_sql(sql.statement(PARTLY_STATED[name]), folders[data])
+        assert_same_rows(result.select(expected.column_names), expected)
     elif data == "empty":
         assert result.num_rows == 0
+
+    if name in SORT_ORDERS:
+        keys = SORT_ORDERS[name].split()
+        order = [(key.lstrip("-"), "descending" if "-" in key else "ascending") for key in keys]
+        assert result == result.sort_by(order)
     if data == "sample":
         assert result.num_rows > 0
 

@@ -62,4 +62,5 @@ def test_date_ranges_reach_the_scan(spark, plan_of, name):
 
 @pytest.mark.parametrize("name", ["top_daily_gainers", "screener_backtest", "watchlist_screener"])
 def test_leaders_are_cut_down_before_the_shuffle(spark, plan_of, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_data("sf0.001"))))
+    plan = plan_of(QUERIES[name](spark, sample_data("sf0.001")))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)

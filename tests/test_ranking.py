@@ -33,7 +33,7 @@ def test_positions_match_a_plain_sort_with_a_hot_group_ties_and_nulls(either_siz
 
     source = frame(rows, "team string, value double, id long")
     numbered = with_position(source, ["team"], [F.desc_nulls_last("value"), "id"])
-    assert {n: (p, size) for n, p, size in tuples(numbered, "id", "position", "group_size")} == expected
+    assert {row.id: (row.position, row.group_size) for row in numbered.collect()} == expected
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 1000])

@@ -107,7 +107,8 @@ def test_emptied_models_are_loaded_in_full(built):
 
 def test_a_lookback_refresh_drifts_and_an_exact_one_repairs_it(built):
     def wrong_values():
-        return lookback.audit_metrics(built).agg(F.sum("wrong_returns"), F.sum("wrong_ma_50")).first()
+        audit = lookback.audit_metrics(built)
+        return audit.agg(F.sum("wrong_returns"), F.sum("wrong_ma_50")).first()
 
     lookback.refresh_metrics(built)
     assert all(wrong_values())

@@ -55,7 +55,9 @@ class FailingArrivals(Arrivals):
         ("stream_breakout_alerts", "trade_ticks", start_alerts, "breakout_alerts"),
     ],
 )
-def test_shuffled_repeated_and_replayed_files(spark, tmp_path, messy_data, query, source, start, table):
+def test_shuffled_repeated_and_replayed_files(
+    spark, tmp_path, messy_data, query, source, start, table
+):
     live = LiveWarehouse(spark, str(tmp_path / "live"))
     folder, progress = tmp_path / "arrivals", str(tmp_path / "progress")
     folder.mkdir()

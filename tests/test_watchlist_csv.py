@@ -8,11 +8,12 @@ from barhouse.sources.watchlist_csv import read_watchlist_csv, write_watchlist_c
 from tests.support import frame, tuples
 
 AWKWARD_TEXT = st.text('aＺ ,"\'\\#\t\r\n\0\ufeff\u2028', max_size=6)
+KNOWN_TRAPS = ["tickers", "list_id,tickers", "", None, " ", "N/A", "null", '""', "a\r\nb"]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | AWKWARD_TEXT, min_size=150, max_size=150))
-@example(["tickers", "list_id,tickers", "", None, " ", "N/A", "null", '""', "a\r\nb", "x" * 100_000])
+@example([*KNOWN_TRAPS, "x" * 100_000])
 def test_entries_survive_the_files_exactly(spark, entries):
     rows = list(enumerate(entries))
     folder = new_folder(spark, "watchlist")
