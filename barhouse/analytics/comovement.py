@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import kernels
 from barhouse.operators.components import connected_components
-from barhouse.operators.joins import fan_out, spread_join
 from barhouse.operators.models import return_rows
 from barhouse.operators.pairing import TILE, with_tiles
+from barhouse.operators.skew import fan_out, spread_join
 from barhouse.operators.watchlists import members, only_watched
 from barhouse.sources.scratch import stage
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barhouse.analytics.screens import STANDARD_SCREEN, BreakoutScreen
 from barhouse.functions import series
 from barhouse.functions.clock import year_month
-from barhouse.operators.joins import spread_join
 from barhouse.operators.models import by_momentum, return_rows
 from barhouse.operators.ranking import top_per_group
+from barhouse.operators.skew import spread_join
 from barhouse.operators.watchlists import members
 from barhouse.schemas import BAR_KEY
 

@@ -11,6 +11,7 @@ from barhouse.functions import series
 from barhouse.functions.clock import year_month
 from barhouse.operators.ranking import quantile_by_position, with_position
 from barhouse.schemas import BAR_KEY
+from barhouse.sources.scratch import stage
 
 PERCENTILES = {"median": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
@@ -46,7 +47,7 @@ def volume_spike_percentiles(
 ) -> DataFrame:
     """One row with exact percentiles of all volume ratios, found by a distributed sort."""
     ratios = volume_ratios(bars).select("volume_spike_ratio", F.hash("ticker").alias("tie_break"))
-    return with_position(ratios, [], ratios.columns).agg(
+    return with_position(stage(ratios), [], ratios.columns).agg(
         *(
             quantile_by_position("volume_spike_ratio", fraction).alias(name)
             for name, fraction in percentiles.items()

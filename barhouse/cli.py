@@ -56,6 +56,10 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
             default = getattr(STANDARD_SCREEN, parameter)
             flag = f"--{parameter.replace('_', '-')}"
             add(flag, type=type(default), default=default, help=f"default: {default}")
+        case "statement":
+            add("statement", help="for example: SELECT max(trade_date) FROM mart_stock_features")
+        case "model_dir":
+            add("--model-dir", required=True, help="folder in which the model was saved")
         case "name":
             add("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
             parser.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in QUERIES.items())

@@ -6,14 +6,17 @@ import inspect
 import typing
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics.screens import BreakoutScreen
+from barhouse.learning import breakouts, volatility
 from barhouse.operators.dedupe import current_bars_by_ticker
 from barhouse.plans import builds, evening, loads, lookback, refresh, upkeep
 from barhouse.plans.warehouse import Warehouse
 from barhouse.queries.catalog import QUERIES
+from barhouse.schemas import BAR_KEY
 from barhouse.sources.inputs import Inputs
 from barhouse.streaming import alerts, candles, feed_health, prices
 from barhouse.streaming.arrivals import Arrivals
@@ -133,6 +136,31 @@ def run_evening(warehouse: Warehouse, inputs: Inputs, run_id: int, today: date)
     return evening.run_evening(warehouse, inputs, run_id, today)
 
 
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a Spark SQL query on the price table and the three models."""
+    warehouse.create_views()
+    return warehouse.spark.sql(statement)
+
+
+def score_breakouts(warehouse: Warehouse, model_dir: str) -> DataFrame:
+    """Apply a saved outcome model to the breakout candidates of the latest date."""
+    return _score_latest_day(warehouse, breakouts, model_dir).select(*BAR_KEY, "probability")
+
+
+def forecast_volatility(warehouse: Warehouse, model_dir: str) -> DataFrame:
+    """Apply a saved volatility model to the latest date."""
+    scored = _score_latest_day(warehouse, volatility, model_dir)
+    return scored.select(*BAR_KEY, "vol_20d", "forecast")
+
+
+def _score_latest_day(warehouse: Warehouse, model: ModuleType, model_dir: str) -> DataFrame:
+    latest = warehouse.fact.latest()
+    if latest is None:
+        raise ValueError(f"{warehouse.root} has no fact table yet.")
+    rows = model.examples(warehouse.fact.read(), test_from=latest)
+    return model.score(rows.where(rows["trade_date"] == latest), model_dir)
+
+
 def stream_load(live: LiveWarehouse, arrivals: Arrivals, inputs: Inputs) -> None:
     """Keep a live price table current as vendor files land."""
     prices.stream_load(live, arrivals, lambda: inputs.watchlist).awaitTermination()
@@ -198,6 +226,9 @@ COMMANDS = (
     check_mart,
     screen,
     run_evening,
+    sql,
+    score_breakouts,
+    forecast_volatility,
     stream_load,
     stream_features,
     stream_feed_health,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import spread_join
+from barhouse.operators.skew import spread_join
 from barhouse.sources.scratch import stage
 
 

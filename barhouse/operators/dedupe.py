@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import hot_keys
+from barhouse.operators.skew import split_off_hot
 from barhouse.schemas import BAR_KEY
 
 # Eighty years of sessions. A ticker with more rows than this consists mostly of repeats.
@@ -56,13 +56,11 @@ def current_bars_by_ticker(
     Windows over a ticker's history then share this one shuffle and sort. Tickers with more than
     about ``rows_per_ticker`` rows are pre-aggregated, so that none of them floods a task.
     """
-    hot = hot_keys(prices, ["ticker"], rows_per_ticker)
-    if hot is not None:
-        thinned = current_bars(prices.join(hot, "ticker", "left_semi"))
-        prices = prices.join(hot, "ticker", "left_anti").unionByName(thinned)
+    usual, hot = split_off_hot(prices, ["ticker"], rows_per_ticker)
+    thinned = usual if hot is None else usual.unionByName(current_bars(hot))
     by_load = Window.partitionBy("ticker").orderBy("trade_date", "run_ts")
     superseded = F.lead("trade_date").over(by_load).eqNullSafe(F.col("trade_date"))
-    return prices.withColumn("_current", ~superseded).where("_current").drop("_current")
+    return thinned.withColumn("_current", ~superseded).where("_current").drop("_current")
 
 
 def loaded_before(prices: DataFrame, instant: datetime) -> DataFrame:

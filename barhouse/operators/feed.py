@@ -11,7 +11,7 @@ from barhouse import schemas
 from barhouse.functions import validity
 from barhouse.functions.clock import NEW_YORK, Exchange, utc_date, year_month
 from barhouse.operators.dedupe import keep_first, keep_last
-from barhouse.operators.joins import spread_join
+from barhouse.operators.skew import spread_join
 from barhouse.operators.watchlists import symbols
 from barhouse.schemas import BAR_FIELDS, BAR_KEY
 from barhouse.sources.scratch import stage

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.validity import any_of
 from barhouse.operators.calendar import with_session_flag
-from barhouse.operators.joins import spread_join
+from barhouse.operators.skew import split_off_hot
 from barhouse.schemas import BAR_FIELDS, BAR_KEY, PRICE_FIELDS
 
 DUPLICATE_CHECK = "duplicate_check"
@@ -39,28 +39,13 @@ def _as_results(totals: DataFrame) -> DataFrame:
     return totals.unpivot([], None, "test_name", "failures")
 
 
-def run_checks(
-    rows: DataFrame, row_checks: Mapping[str, Column], today: date, max_age_days: int = MAX_AGE_DAYS
-) -> DataFrame:
-    """``test_name, failures, status`` for a table of bars, from one scan.
-
-    ``row_checks`` maps a test's name to the condition under which a row fails it. Two tests are
-    always added: the number of keys that repeat, and whether the table is stale or empty.
-    """
-    per_key = rows.groupBy(*BAR_KEY).agg(
-        F.count("*").alias("count"),
-        *(F.count_if(fails).alias(name) for name, fails in row_checks.items()),
-    )
-    totals = per_key.agg(
-        _repeated_keys(),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_checks),
-        _is_stale(today, max_age_days),
-    )
+def _as_report(totals: DataFrame) -> DataFrame:
     status = F.when(F.col("failures") == 0, "PASS").otherwise("FAIL")
     return _as_results(totals).withColumn("status", status)
 
 
 def _mart_checks() -> dict[str, Column]:
+    """Per test, the condition under which a mart row fails it."""
     return {
         "null_check": any_of(F.isnull(name) for name in (*BAR_KEY, "close")),
         "valid_values": any_of(~F.col(c).between(*bounds) for c, bounds in RETURN_BOUNDS.items()),
@@ -69,8 +54,14 @@ def _mart_checks() -> dict[str, Column]:
 
 
 def quality_report(mart: DataFrame, today: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
-    """The five checks below in one pass over the mart, each marked as passed or failed."""
-    return run_checks(mart, _mart_checks(), today, max_age_days)
+    """The five checks below in one scan of the mart, as ``test_name, failures, status``."""
+    checks = _mart_checks()
+    per_key = mart.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("count"),
+        *(F.count_if(fails).alias(name) for name, fails in checks.items()),
+    )
+    failures = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in checks)
+    return _as_report(per_key.agg(_repeated_keys(), *failures, _is_stale(today, max_age_days)))
 
 
 def _row_check(mart: DataFrame, name: str) -> DataFrame:
@@ -103,6 +94,7 @@ def data_is_up_to_date(mart: DataFrame, today: date, max_age_days: int = MAX_AGE
 
 
 def _price_checks() -> dict[str, Column]:
+    """Per test, the condition under which a price row fails it."""
     high, low = F.col("high"), F.col("low")
     outside_range = any_of((F.col(c) > high) | (F.col(c) < low) for c in ("open", "close"))
     return {
@@ -114,25 +106,43 @@ def _price_checks() -> dict[str, Column]:
     }
 
 
-def price_quality_report(prices: DataFrame, holidays: DataFrame, today: date) -> DataFrame:
-    """Check the raw price table as it is stored. A row may fail several tests."""
-    return run_checks(with_session_flag(prices, holidays), _price_checks(), today)
+def _with_repeat_flag(prices: DataFrame, rows_per_task: int) -> DataFrame:
+    """Add ``key_repeats``. A hot key repeats for certain, so its rows are not even shuffled."""
+    usual, hot = split_off_hot(prices, BAR_KEY, rows_per_task)
+    flagged = usual.withColumn("key_repeats", F.count("*").over(Window.partitionBy(*BAR_KEY)) > 1)
+    if hot is not None:
+        flagged = flagged.unionByName(hot.withColumn("key_repeats", F.lit(True)))
+    return flagged
 
 
-def failed_prices(prices: DataFrame, holidays: DataFrame) -> DataFrame:
+def failed_prices(prices: DataFrame, holidays: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
     """Each distinct price row that fails a test, with its ``copies`` and ``failed_tests``."""
-    distinct = prices.groupBy(*prices.columns).agg(F.count("*").alias("copies"))
-    repeated_keys = (
-        prices.groupBy(*BAR_KEY).agg((F.count("*") > 1).alias("key_repeats")).where("key_repeats")
-    )
     checks = {DUPLICATE_CHECK: F.col("key_repeats"), **_price_checks()}
     failed_tests = F.array_compact(F.array(*(F.when(c, name) for name, c in checks.items())))
-    marked = spread_join(distinct, repeated_keys, BAR_KEY, "left", sample_from=prices)
+    flagged = with_session_flag(_with_repeat_flag(prices, rows_per_task), holidays)
     return (
-        with_session_flag(marked, holidays)
-        .where(any_of(checks.values()))
-        .select(*distinct.columns, failed_tests.alias("failed_tests"))
+        flagged.where(any_of(checks.values()))
+        .groupBy(*flagged.columns)
+        .agg(F.count("*").alias("copies"))
+        .select(*prices.columns, "copies", failed_tests.alias("failed_tests"))
+    )
+
+
+def price_quality_report(prices: DataFrame, failed: DataFrame, today: date) -> DataFrame:
+    """Sum up the :func:`failed_prices` of a price table per test, and check that it is fresh."""
+
+    def if_failed(name: str, value: Column) -> Column:
+        return F.when(F.array_contains("failed_tests", name), value)
+
+    totals = failed.agg(
+        F.count_distinct(if_failed(DUPLICATE_CHECK, F.struct(*BAR_KEY))).alias(DUPLICATE_CHECK),
+        *(
+            F.coalesce(F.sum(if_failed(name, F.col("copies"))), F.lit(0)).alias(name)
+            for name in _price_checks()
+        ),
     )
+    is_stale = prices.agg(_is_stale(today, MAX_AGE_DAYS)).scalar()
+    return _as_report(totals.withColumn(FRESHNESS_CHECK, is_stale))
 
 
 def drift_audit(stored: DataFrame, expected: DataFrame, counters: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import spread_join
 from barhouse.operators.sizing import fits_one_task
 from barhouse.sources.scratch import stage
 
@@ -21,7 +20,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task before the shuffle, so a large group stays spread.
+    Spark applies a limit of up to 1,000 in every map task before the shuffle, so a large group
+    never gathers in one place.
     """
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
@@ -66,28 +66,28 @@ def position_by_slices(
 ) -> DataFrame:
     """Sort into even slices, number each on its own, and shift by the size of earlier slices.
 
-    Slice borders come from a random sample, so the slices are staged before they are read twice.
+    This is for a bounded number of groups, such as dates. The shifts are broadcast: there is at
+    most one per group plus one per shuffle partition, however many rows there are. Slice borders
+    come from a random sample, so the slices are staged before they are read twice.
     """
     numbered = stage(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_piece", F.struct(*group, "_slice"))
-
-    whole = Window.partitionBy(*(F.col("_piece")[name] for name in group))
-    rows_before = F.sum("rows").over(whole.orderBy("_piece._slice")) - F.col("rows")
-    shifts = stage(
-        numbered.groupBy("_piece")
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    whole = Window.partitionBy(*group)
+    rows_before = F.sum("rows").over(whole.orderBy("_slice")) - F.col("rows")
+    shifts = (
+        numbered.groupBy(*group, "_slice")
         .agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
         .select(
-            "_piece",
+            F.struct(*group, "_slice").alias("_piece"),
             (rows_before + 1 - F.col("first_serial")).alias("_shift"),
             F.sum("rows").over(whole).alias("group_size"),
         )
     )
-    return spread_join(numbered, shifts, ["_piece"]).select(
+    same_piece = F.struct(*group, "_slice") == F.col("_piece")
+    return numbered.join(F.broadcast(shifts), same_piece).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size"
     )
 

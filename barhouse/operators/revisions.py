@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.joins import hot_keys
 from barhouse.operators.ranking import position_by_slices
+from barhouse.operators.skew import split_off_hot
 from barhouse.schemas import BAR_FIELDS, BAR_KEY, FACT, REVISIONS
 
 
@@ -18,16 +18,13 @@ def price_revision_history(prices: DataFrame, rows_per_task: int = 50_000) -> Da
     A bar normally has a few loads and one window finds its versions. A bar that was loaded more
     than ``rows_per_task`` times is spread over tasks instead.
     """
-    key = list(BAR_KEY)
     loads = prices.select(
-        *key, F.col("run_ts").alias("valid_from"), F.struct(*BAR_FIELDS).alias("bar")
+        *BAR_KEY, F.col("run_ts").alias("valid_from"), F.struct(*BAR_FIELDS).alias("bar")
     )
-    hot = hot_keys(loads, key, rows_per_task)
-    if hot is None:
-        versions = _versions_by_window(loads)
-    else:
-        usual, crowded = loads.join(hot, key, "left_anti"), loads.join(hot, key, "left_semi")
-        versions = _versions_by_window(usual).unionByName(_versions_by_position(crowded))
+    usual, hot = split_off_hot(loads, BAR_KEY, rows_per_task)
+    versions = _versions_by_window(usual)
+    if hot is not None:
+        versions = versions.unionByName(_versions_by_position(hot))
     return versions.select("*", "bar.*").select(*REVISIONS.names)
 
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Keeping tasks balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -44,6 +44,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFra
     return F.broadcast(rows.sparkSession.createDataFrame(busiest)) if len(busiest) else None
 
 
+def split_off_hot(
+    rows: DataFrame, key: Sequence[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = hot_keys(rows, key, rows_per_task)
+    if hot is None:
+        return rows, None
+    return rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -13,7 +13,7 @@ from barhouse.functions import validity
 from barhouse.operators import feed, merge
 from barhouse.operators.calendar import last_completed_session
 from barhouse.operators.dedupe import keep_last
-from barhouse.operators.joins import spread_join
+from barhouse.operators.skew import spread_join
 from barhouse.operators.watchlists import only_watched
 from barhouse.plans.warehouse import Warehouse
 from barhouse.schemas import BAR_KEY, RESUME_POINT

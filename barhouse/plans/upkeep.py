@@ -44,7 +44,7 @@ def check_prices(
 ) -> DataFrame:
     """Copy the price rows that fail a test to quarantine, and return the count per test."""
     warehouse.failed_prices.replace(quality.failed_prices(prices, holidays))
-    return quality.price_quality_report(prices, holidays, today)
+    return quality.price_quality_report(prices, warehouse.failed_prices.read(), today)
 
 
 def fill_gaps(warehouse: Warehouse, bars: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,11 @@ class Warehouse:
             dated_by="checked_on",
         )
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query prices and models, as they are now, by their folder names."""
+        for table in (self.prices, self.fact, self.metrics, self.mart):
+            table.read().createOrReplaceTempView(posixpath.basename(table.path))
+
     def _table(self, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 

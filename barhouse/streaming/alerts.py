@@ -13,8 +13,8 @@ from barhouse.functions import series
 from barhouse.functions.clock import NEW_YORK
 from barhouse.operators import merge
 from barhouse.operators.dedupe import keep_first
-from barhouse.operators.joins import spread_join
 from barhouse.operators.models import BASELINE_SPAN, BREAKOUT_SHARE
+from barhouse.operators.skew import spread_join
 from barhouse.operators.trades import TRADE_ORDER, valid_trades
 from barhouse.schemas import BAR_KEY, BREAKOUT_ALERTS, TRADE_TICKS
 from barhouse.streaming.arrivals import Arrivals

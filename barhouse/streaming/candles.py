@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.analytics.candles import MINUTE, minute_candles
 from barhouse.functions.clock import floor_to
-from barhouse.operators.joins import spread_join
+from barhouse.operators.skew import spread_join
 from barhouse.operators.trades import valid_trades
 from barhouse.schemas import TRADE_TICKS
 from barhouse.streaming.arrivals import Arrivals

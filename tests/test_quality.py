@@ -40,7 +40,7 @@ def test_freshness_counts_calendar_days(day, failures):
     assert dict(tuples(report, "test_name", "failures"))["data_is_up_to_date"] == failures
 
 
-def test_failing_prices_are_quarantined_with_their_tests(warehouse, either_size):
+def test_failing_prices_are_quarantined_with_their_tests(warehouse):
     prices = [
         price("GOOD", MONDAY, 1.0),
         *[price("TWICE", MONDAY, 1.0)] * 2,

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse.operators.dedupe import current_bars, current_bars_by_ticker
-from barhouse.operators.joins import hot_keys, spread_join
 from barhouse.operators.pairing import with_tiles
+from barhouse.operators.quality import failed_prices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.sizing import fits_broadcast, fits_one_task
+from barhouse.operators.skew import hot_keys, spread_join
+from barhouse.schemas import MARKET_HOLIDAYS
 from tests.support import (
     MONDAY,
     assert_same_rows,
@@ -84,6 +86,13 @@ def test_a_bar_with_very_many_loads_gets_the_same_versions(reloaded_bar):
     assert spread.count() == 4 + 360
 
 
+def test_all_loads_of_a_hot_bar_fail_the_duplicate_check(reloaded_bar):
+    holidays = frame([], MARKET_HOLIDAYS)
+    failed = failed_prices(reloaded_bar, holidays, rows_per_task=50).collect()
+    assert sum(row.copies for row in failed) == 1201
+    assert all("duplicate_check" in row.failed_tests for row in failed)
+
+
 def test_tiles_are_small_and_bring_each_pair_together_once(either_size):
     rows = [(1, f"T{n}") for n in range(120)] + [(2, "T1"), (2, "T2")]
     tiles = defaultdict(list)
