@@ -79,6 +79,11 @@ def purge(warehouse: Warehouse) -> None:
     upkeep.purge_duplicates(warehouse)
 
 
+def recover(warehouse: Warehouse) -> None:
+    """Make batch or live tables readable again after a job was killed while writing."""
+    LiveWarehouse(warehouse.spark, warehouse.root).recover()
+
+
 def build_models(warehouse: Warehouse) -> None:
     """Rebuild fact, metrics and mart from the price table."""
     builds.build_models(warehouse)
@@ -215,6 +220,7 @@ COMMANDS = (
     fill_gaps,
     restate,
     purge,
+    recover,
     build_models,
     build_revisions,
     adjust_for_splits,

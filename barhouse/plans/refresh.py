@@ -6,23 +6,15 @@ just enough earlier bars to fill the longest window.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
 from barhouse.plans import builds
+from barhouse.plans.stale import StaleTickers, is_affected
 from barhouse.plans.warehouse import Warehouse
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
-from barhouse.sources.backlog import Backlog
-from barhouse.sources.scratch import stage
-from barhouse.sources.table import Table
-
-# Twice the bars needed, in calendar days, is enough history for a ticker that trades daily.
-_USUAL_LOOKBACK = timedelta(days=2 * models.HISTORY_NEEDED)
 
 
 def refresh_models(
@@ -44,40 +36,37 @@ def refresh_fact(
     are updated only if ``corrections`` is set. Returns the rows written, with their ``action``
     and, for corrections, the ``old`` values.
     """
-    if prices is not None:
-        return _merge_fact(warehouse.fact, prices, corrections)
+    fact, backlog = warehouse.fact, warehouse.fact_backlog
 
-    backlog = warehouse.fact_backlog
-    if backlog.covers_everything() or warehouse.fact.is_new():
-        since = None
+    def take_in(source: DataFrame, stored: DataFrame) -> DataFrame:
+        compare = merge.changed_rows if corrections else merge.new_rows
+        return fact.apply(compare(stored, models.fact_stock_daily(current_bars(source)), BAR_KEY))
+
+    if prices is not None:
+        return take_in(prices, fact.read())
+    if backlog.covers_everything() or fact.read().isEmpty():
+        changes = take_in(warehouse.prices.read(), fact.read())
+    elif backlog.first_change() is None:
+        return take_in(warehouse.prices.read().limit(0), fact.read())
     else:
-        since = _first_change(backlog) or date.max
-    changes = _merge_fact(warehouse.fact, warehouse.prices.read(since), corrections, since)
+        stale = StaleTickers(backlog.entries())
+        changes = take_in(stale.affected(warehouse.prices), stale.affected(fact))
     backlog.clear()
     return changes
 
 
-def _merge_fact(
-    fact: Table, prices: DataFrame, corrections: bool, since: date | None = None
-) -> DataFrame:
-    compare = merge.changed_rows if corrections else merge.new_rows
-    bars = models.fact_stock_daily(current_bars(prices))
-    return fact.apply(compare(fact.read(since), bars, BAR_KEY))
-
-
 def refresh_metrics(warehouse: Warehouse) -> None:
     """Merge the metrics that new, late and corrected bars have changed."""
-    table, backlog = warehouse.metrics, warehouse.metrics_backlog
-    if backlog.covers_everything() or table.read().isEmpty():
-        builds.build_metrics(warehouse, warehouse.fact.read())
+    fact, metrics, backlog = warehouse.fact, warehouse.metrics, warehouse.metrics_backlog
+    if backlog.covers_everything() or metrics.read().isEmpty():
+        builds.build_metrics(warehouse, fact.read())
         return
-    start = _first_change(backlog)
-    if start is None:
+    if backlog.first_change() is None:
         return
 
-    history = _history(warehouse.fact, _per_ticker(backlog.entries()))
-    fresh = _from_first_change(models.with_metrics(history)).select(*METRICS.names)
-    table.apply(merge.changed_rows(table.read(start), fresh, BAR_KEY).drop("old"))
+    stale = StaleTickers(backlog.entries())
+    fresh = models.with_metrics(stale.history(fact)).where(is_affected()).select(*METRICS.names)
+    metrics.apply(merge.changed_rows(stale.affected(metrics), fresh, BAR_KEY).drop("old"))
     backlog.clear()
 
 
@@ -87,53 +76,18 @@ def refresh_mart(warehouse: Warehouse) -> None:
     Other tickers' stored features are reused, and only their rank can move. Rows that take a
     rank but are not in the mart, mostly of tickers still warming up, are recomputed too.
     """
-    table, backlog = warehouse.mart, warehouse.mart_backlog
-    if backlog.covers_everything() or table.read().isEmpty():
-        builds.build_mart(warehouse, warehouse.fact.read())
+    fact, mart, backlog = warehouse.fact, warehouse.mart, warehouse.mart_backlog
+    if backlog.covers_everything() or mart.read().isEmpty():
+        builds.build_mart(warehouse, fact.read())
         return
-    start = _first_change(backlog)
+    start = backlog.first_change()
     if start is None:
         return
 
-    stored = table.read(start)
-    unlisted = warehouse.fact.read(start).join(stored, list(BAR_KEY), "left_anti")
-    stale = _per_ticker(backlog.entries().union(unlisted.select(*BAR_KEY)))
-    fresh = _from_first_change(models.with_features(_history(warehouse.fact, stale)))
-    still_valid = stored.join(stale, "ticker", "left").where(
-        F.isnull("since") | (F.col("trade_date") < F.col("since"))
-    )
-    merged = still_valid.select(*FEATURES.names).union(fresh.select(*FEATURES.names))
+    unlisted = fact.read(start).join(mart.read(start), list(BAR_KEY), "left_anti")
+    stale = StaleTickers(backlog.entries().union(unlisted.select(*BAR_KEY)))
+    fresh = models.with_features(stale.history(fact)).where(is_affected())
+    merged = stale.unaffected(mart).select(*FEATURES.names).union(fresh.select(*FEATURES.names))
     ranked = models.rank_into_mart(merged, warehouse.strict_mart)
-    table.replace_since(start, ranked, in_date_order=needs_slices(merged))
+    mart.replace_since(start, ranked, in_date_order=needs_slices(merged))
     backlog.clear()
-
-
-def _first_change(backlog: Backlog) -> date | None:
-    return backlog.entries().agg(F.min("since")).first()[0]
-
-
-def _per_ticker(entries: DataFrame) -> DataFrame:
-    return stage(entries.groupBy("ticker").agg(F.min("since").alias("since")))
-
-
-def _from_first_change(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("trade_date") >= F.col("since"))
-
-
-def _history(fact: Table, stale: DataFrame) -> DataFrame:
-    """The stale tickers' bars with their ``since`` date, reaching far enough back from it.
-
-    Recent partitions serve the typical ticker. Older bars enter the shuffle only for tickers
-    that lack enough closes there: young or thinly traded ones, and those with an old late bar.
-    """
-    typical_since = stale.agg(F.percentile_approx("since", 0.5)).first()[0]
-    horizon = typical_since - _USUAL_LOOKBACK
-    recent = fact.read(since=horizon).join(stale, "ticker")
-    served = (
-        recent.where(F.col("trade_date") < F.col("since"))
-        .groupBy("ticker")
-        .agg(F.count("close").alias("closes"))
-        .where(F.col("closes") >= models.HISTORY_NEEDED)
-    )
-    unserved = stage(stale.join(served, "ticker", "left_anti"))
-    return recent.unionByName(fact.read(before=horizon).join(unserved, "ticker"))

@@ -75,6 +75,12 @@ class Warehouse:
         for table in (self.prices, self.fact, self.metrics, self.mart):
             table.read().createOrReplaceTempView(posixpath.basename(table.path))
 
+    def recover(self) -> None:
+        """Make every table readable again after an application was killed while writing."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.recover()
+
     def _table(self, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 

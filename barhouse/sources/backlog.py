@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,10 @@ class Backlog:
         """``ticker, since``: one row per ticker and noted change."""
         return files.read_or_empty(self.spark, self.path, BACKLOG)
 
+    def first_change(self) -> date | None:
+        """The earliest trade date noted, if any."""
+        return self.entries().agg(F.min("since")).first()[0]
+
     def clear(self) -> None:
         """Record that the derived table is up to date."""
         files.write_empty(self.spark, self.path, BACKLOG)

@@ -41,6 +41,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    system, location = locate(spark, source)
+    if exists(spark, target) or not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

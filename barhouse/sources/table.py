@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -34,13 +35,18 @@ def _digits(year: _Number, month: _Number, day: _Number, hour: _Number | int) ->
     return ((year * 100 + month) * 100 + day) * 100 + hour
 
 
+class InterruptedWrite(RuntimeError):
+    """A table lacks a partition that a write had not yet swapped in."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with one partition per month, day or hour of ``dated_by``.
 
     A merge appends to the partitions that only gain rows, rewrites those in which a row changes
     and leaves the others alone. Spark swaps files in only after every task has succeeded, so a
-    failed write raises and leaves the table as it was. The swap itself is not atomic: use one
+    failed write raises and leaves the table as it was. The swap itself is not atomic, and a table
+    caught in the middle of one raises :class:`InterruptedWrite` rather than miss rows. Use one
     writer at a time, and read the table afresh after a write.
 
     All rows of a key must share their ``dated_by`` value. The ``followers`` are the backlogs of
@@ -139,6 +145,14 @@ class Table:
         self._commit(changes.where(wanted))
         return changes
 
+    def recover(self) -> None:
+        """Put back the partitions that an application was swapping in when it was killed.
+
+        Call this only while nothing else writes to the table, then run the killed job again.
+        """
+        for folder in self._stranded(files.list_names(self.spark, self.path)):
+            files.move(self.spark, folder, f"{self.path}/{posixpath.basename(folder)}")
+
     def _merge_sides(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that a batch could match, and the batch."""
         batch = batch.select(*self.schema.names)
@@ -215,10 +229,23 @@ class Table:
         return _digits(day.year, day.month, day.day, 0) // _GRAIN_DIVISORS[self.grain]
 
     def _partitions(self) -> list[int]:
-        prefix = f"{self.grain}="
         names = files.list_names(self.spark, self.path)
+        if self._stranded(names):
+            raise InterruptedWrite(f"{self.path} is halfway through a write; run 'recover'.")
+        prefix = f"{self.grain}="
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def _stranded(self, names: Collection[str]) -> list[str]:
+        """Partitions that Spark has fully written but that the table's ``names`` lack."""
+        staged = (f"{self.path}/{name}" for name in names if name.startswith(".spark-staging-"))
+        return [
+            f"{folder}/{name}"
+            for folder in staged
+            if files.exists(self.spark, f"{folder}/_SUCCESS")
+            for name in files.list_names(self.spark, folder)
+            if name.startswith(f"{self.grain}=") and name not in names
+        ]
+
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.grain}={partition}"
 

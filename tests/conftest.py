@@ -8,6 +8,8 @@ from barhouse.session import get_session
 from tests import messy_market
 from tests.support import settings, write_inputs
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
@@ -19,7 +21,7 @@ def spark():
             # Far from both UTC and New York, to show that no result depends on it.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

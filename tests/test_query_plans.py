@@ -49,9 +49,11 @@ def test_the_mart_shuffles_by_ticker_and_by_date_and_reads_four_columns(spark, p
     assert "ReadSchema: struct<ticker:string,trade_date:date,close:double,volume:bigint>" in plan
 
 
-def test_a_large_mart_has_no_window_over_a_whole_date(spark, plan_of, large_inputs):
+def test_a_large_mart_gathers_only_slice_counts_per_date(spark, plan_of, large_inputs):
     plan = plan_of(models.mart_stock_features(Inputs(spark, sample_data("sf0.001")).prices))
-    assert "windowspecdefinition(trade_date" not in plan
+    gathered = re.findall(r"^\(\d+\) (?:Window|\w*Exchange)\nInput .*", plan, re.MULTILINE)
+    assert gathered and not any("ticker" in step for step in gathered)
+    assert "row_number" not in plan
 
 
 @pytest.mark.parametrize("name", ["scan_bars", "moving_average_recent"])

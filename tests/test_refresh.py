@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse.operators import models
+from barhouse.operators.dedupe import current_bars, loaded_before
 from barhouse.plans import builds, lookback, refresh
+from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.backlog import Backlog
+from barhouse.sources.inputs import Inputs
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -48,7 +51,7 @@ def built(warehouse):
 def assert_equals_rebuild(warehouse):
     fact = warehouse.fact.read()
     assert_same_rows(warehouse.metrics.read(), models.stock_daily_metrics(fact))
-    assert_same_rows(warehouse.mart.read(), models.mart_stock_features(fact))
+    assert_same_rows(warehouse.mart.read(), models.mart_stock_features(fact, warehouse.strict_mart))
 
 
 def model_files(warehouse):
@@ -76,6 +79,20 @@ def test_an_old_late_bar_moves_later_features_and_other_tickers_ranks(built, eit
     assert untouched < model_files(built)
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_mix_of_new_late_and_corrected_bars_equals_a_rebuild(spark, tmp_path, messy_data, strict):
+    warehouse = Warehouse(spark, str(tmp_path), strict)
+    prices, cut = Inputs(spark, messy_data).prices, utc("2026-06-29T00:00")
+    warehouse.prices.replace(loaded_before(prices, cut))
+    refresh.refresh_models(warehouse)
+
+    arrived = current_bars(prices.where(F.col("run_ts") >= cut))
+    warehouse.prices.upsert(arrived.union(frame([price("SILENT", session(100), 0.0, run_ts=cut)])))
+    refresh.refresh_models(warehouse, corrections=True)
+    assert_same_rows(warehouse.fact.read(), current_bars(warehouse.prices.read()).drop("run_ts"))
+    assert_equals_rebuild(warehouse)
+
+
 def test_corrections_are_ignored_unless_asked_for_and_can_remove_mart_rows(built):
     mart_rows = built.mart.read().count()
     correction = frame([price("DAILY", session(120), None, run_ts=utc("2030-01-01T00:00"))])

@@ -68,7 +68,7 @@ def test_a_hot_key_is_joined_in_many_tasks(large_inputs, skewed, lookup):
 
 
 def test_input_of_unknown_size_counts_as_large(spark, lookup):
-    unknown = spark.sparkContext.parallelize([(1,)]).toDF("id long")
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id long")
     assert fits_one_task(lookup) and fits_broadcast(lookup)
     assert not fits_one_task(unknown) and not fits_broadcast(unknown)
 

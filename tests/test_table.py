@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import merge
 from barhouse.sources import scratch
+from barhouse.sources.table import InterruptedWrite
 from tests.support import data_files, frame, price, settings, tuples, utc
 
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2026, 1, 5), date(2026, 2, 2), date(2026, 2, 27)
@@ -93,6 +94,17 @@ def test_an_append_does_not_pick_up_what_a_killed_job_left_behind(table):
     assert closes(table.read()) == [1, 2, 2, 3, 4]
 
 
+def test_a_swap_that_was_killed_is_noticed_and_can_be_recovered(table):
+    staging = Path(table.path, ".spark-staging-1")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(table.path, "month=202601").rename(staging / "month=202601")
+    with pytest.raises(InterruptedWrite):
+        table.read()
+    table.recover()
+    assert closes(table.read()) == [1, 2, 2, 3]
+
+
 def test_a_large_partition_is_written_by_many_tasks(spark, warehouse):
     bar = frame([price("AAA", JANUARY, 1.0)]).first().asDict()
     rows = spark.range(20_000, numPartitions=8).withColumns({k: F.lit(v) for k, v in bar.items()})
