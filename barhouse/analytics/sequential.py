@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions import kernels
-from barhouse.operators.models import unranked_mart
+from barhouse.functions import kernels, series
+from barhouse.operators.models import in_mart, with_features
 from barhouse.schemas import BAR_KEY
 
 _BAR_COLUMNS = "ticker string, trade_date date, close double"
@@ -38,18 +38,17 @@ def trailing_stop_trades(bars: DataFrame, stop_share: float = 0.9) -> DataFrame:
 
     A ticker holds one position at a time. A trade that is still open has no exit or return.
     """
-    signals = (
-        unranked_mart(bars)
-        .where(F.col("is_breakout_candidate") == 1)
-        .groupBy("ticker")
-        .agg(F.collect_list("trade_date").alias("signal_dates"))
-    )
-    is_signal = F.array_contains("signal_dates", F.col("trade_date"))
+    # Features skip the bar after a null close, yet it can hit a stop. So the null bar, which they
+    # keep, stands in for it, and prices and signals come from a single pass over the history.
+    priced = F.when(F.isnotnull("close"), F.struct("trade_date", "close"))
+    next_priced = F.expr("lead(priced) IGNORE NULLS").over(series.by_date())
+    is_signal = in_mart() & (F.col("is_breakout_candidate") == 1)
     path = (
-        bars.where(F.col("close") > 0)
-        .repartition("ticker")
-        .join(signals, "ticker")
-        .select(*BAR_KEY, "close", is_signal.alias("is_signal"))
+        bars.withColumn("priced", priced)
+        .withColumn("bar", F.coalesce("priced", next_priced))
+        .transform(with_features)
+        .select("ticker", "bar.trade_date", "bar.close", is_signal.alias("is_signal"))
+        .where(F.col("close") > 0)
     )
     trades = _in_date_order(path).mapInPandas(
         partial(kernels.trailing_stop_trades, stop_share=stop_share),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import series
 from barhouse.functions.clock import NEW_YORK, Exchange, is_weekday
+from barhouse.operators.dedupe import current_bars_by_ticker
 from barhouse.schemas import BAR_KEY
 
 
@@ -97,7 +98,7 @@ def absent_sessions(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     day = F.col("trade_date")
     at_either_end = F.isnull(series.earlier(day)) | F.isnull(series.later(day))
     neighbours = (
-        with_session_flag(prices.select(*BAR_KEY).distinct(), holidays)
+        with_session_flag(current_bars_by_ticker(prices).select(*BAR_KEY), holidays)
         .withColumn("bounds_gaps", F.col("is_session") | at_either_end)
         .where("bounds_gaps")
         .withColumn("previous", series.earlier(day))

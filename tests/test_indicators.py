@@ -168,3 +168,9 @@ def test_trailing_stops_match_a_row_by_row_walk(spark, messy_data, batches):
         with settings(batches):
             found = tuples(sequential.trailing_stop_trades(read_bars(spark, data)))
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_the_bar_after_null_closes_can_hit_the_stop():
+    bars = frame(RAMP + history([None, None, 100.0, 200.0], start=52))
+    trades = sequential.trailing_stop_trades(bars)
+    assert tuples(trades, "entry_date", "exit_date", "bars_held") == [(session(51), session(54), 1)]
