@@ -54,6 +54,21 @@ def split_off_hot(
     return rows.join(hot, list(key), "left_anti"), rows.join(hot, list(key), "left_semi")
 
 
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An anti-join that never shuffles the rows of a hot key, even if they are exact copies."""
+    key = list(key)
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), key, "left_anti")
+    hot = hot_keys(rows, key, rows_per_task)
+    if hot is None:
+        return rows.join(unwanted, key, "left_anti")
+    usual = rows.join(hot, key, "left_anti").join(unwanted, key, "left_anti")
+    hot_unwanted = F.broadcast(unwanted.join(hot, key, "left_semi").select(*key).distinct())
+    return usual.unionByName(rows.join(hot, key, "left_semi").join(hot_unwanted, key, "left_anti"))
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -76,10 +76,13 @@ class Warehouse:
             table.read().createOrReplaceTempView(posixpath.basename(table.path))
 
     def recover(self) -> None:
-        """Make every table readable again after an application was killed while writing."""
+        """Make every table readable again after an application was killed while writing.
+
+        Call this only while nothing else is writing, then run the killed job again.
+        """
         for table in vars(self).values():
             if isinstance(table, Table):
-                table.recover()
+                table.partitions.recover()
 
     def _table(self, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)

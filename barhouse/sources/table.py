@@ -1,56 +1,37 @@
-"""Parquet tables that are partitioned by time and changed by merges."""
+"""Stored tables that are replaced whole or changed by merges."""
 
 from __future__ import annotations
 
 import logging
-import posixpath
-import secrets
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from barhouse.functions.clock import utc_date, utc_second_of_day
 from barhouse.operators import merge
 from barhouse.operators.sizing import fits_broadcast, fits_one_task
+from barhouse.operators.skew import without_keys
 from barhouse.schemas import BAR_KEY
-from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
+from barhouse.sources.partitions import Grain, Partitions
 from barhouse.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-# A partition is named by the leading digits of a UTC hour such as 2026062214.
-_GRAIN_DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
-
-_Number = TypeVar("_Number", int, Column)
-
-
-def _digits(year: _Number, month: _Number, day: _Number, hour: _Number | int) -> _Number:
-    return ((year * 100 + month) * 100 + day) * 100 + hour
-
-
-class InterruptedWrite(RuntimeError):
-    """A table lacks a partition that a write had not yet swapped in."""
-
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with one partition per month, day or hour of ``dated_by``.
+    """A keyed Parquet table, partitioned by the time in ``dated_by``.
 
     A merge appends to the partitions that only gain rows, rewrites those in which a row changes
-    and leaves the others alone. Spark swaps files in only after every task has succeeded, so a
-    failed write raises and leaves the table as it was. The swap itself is not atomic, and a table
-    caught in the middle of one raises :class:`InterruptedWrite` rather than miss rows. Use one
-    writer at a time, and read the table afresh after a write.
+    and leaves the others alone. Use one writer at a time, and read the table afresh after a
+    write. All rows of a key must share their ``dated_by`` value.
 
-    All rows of a key must share their ``dated_by`` value. The ``followers`` are the backlogs of
-    tables derived from this one, and hear of each change before it is written.
+    The ``followers`` are the backlogs of tables derived from this one, and hear of each change
+    before it is written.
     """
 
     spark: SparkSession
@@ -58,64 +39,66 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = BAR_KEY
     dated_by: str = "trade_date"
-    grain: Literal["month", "day", "hour"] = "month"
+    grain: Grain = "month"
     followers: tuple[Backlog, ...] = ()
 
-    def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
-        """All rows, or for a table dated by day those in ``[since, before)``.
+    @cached_property
+    def partitions(self) -> Partitions:
+        """The table's files."""
+        return Partitions(self.spark, self.path, self.schema, self.dated_by, self.grain)
 
-        Only the partitions in that range are listed. A table that was never written is empty.
-        """
-        partitions, in_range = self._partitions(), F.lit(True)
+    def is_new(self) -> bool:
+        """True until the first row has been written. A new table reads as empty."""
+        return not self.partitions.labels()
+
+    def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        """All rows, or for a table dated by day those in ``[since, before)``."""
+        labels, in_range = self.partitions.labels(), F.lit(True)
         if since is not None:
-            partitions = [name for name in partitions if name >= self._partition_of(since)]
+            labels = [label for label in labels if label >= self.partitions.label_of(since)]
             in_range &= F.col(self.dated_by) >= since
         if before is not None:
-            partitions = [name for name in partitions if name <= self._partition_of(before)]
+            labels = [label for label in labels if label <= self.partitions.label_of(before)]
             in_range &= F.col(self.dated_by) < before
-        return self._scan(partitions).where(in_range)
+        return self.partitions.read(labels).where(in_range)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows within the partitions and the time span that ``batch`` covers."""
         dated = F.col(self.dated_by)
-        bounds = F.min(dated).alias("start"), F.max(dated).alias("end")
-        spans = batch.where(dated.isNotNull()).groupBy(self._partition).agg(*bounds).toArrow()
-        partitions, starts, ends = (column.to_pylist() for column in spans.columns)
-        rows = self._scan(set(partitions).intersection(self._partitions()))
-        return rows.where(dated.between(min(starts), max(ends))) if partitions else rows
+        by_partition = batch.where(dated.isNotNull()).groupBy(self.partitions.label)
+        spans = by_partition.agg(F.min(dated), F.max(dated)).toArrow()
+        labels, starts, ends = (column.to_pylist() for column in spans.columns)
+        rows = self.partitions.read(set(labels).intersection(self.partitions.labels()))
+        return rows.where(dated.between(min(starts), max(ends))) if labels else rows
 
     def latest(self) -> date | None:
         """The last date in the table, read from the last partition that has rows."""
-        for partition in reversed(self._partitions()):
-            latest = self._scan([partition]).agg(F.max(self.dated_by)).first()[0]
+        for label in reversed(self.partitions.labels()):
+            latest = self.partitions.read([label]).agg(F.max(self.dated_by)).first()[0]
             if latest is not None:
                 return latest
         return None
 
-    def is_new(self) -> bool:
-        """True until the first row has been written."""
-        return not self._partitions()
-
     def replace(self, rows: DataFrame, in_date_order: bool = False) -> None:
         """Create the table, or make it hold exactly ``rows``, which may be read from it.
 
         Rows that come ``in_date_order`` are written as they lie, without another shuffle.
         """
-        for backlog in self.followers:
-            backlog.note_everything()
-        self._overwrite(rows, self._partitions(), in_date_order)
+        self._note_everything()
+        rows = rows if in_date_order else self.partitions.gather(rows)
+        self.partitions.overwrite(self.partitions.labels(), rows)
 
     def replace_since(self, since: date, rows: DataFrame, in_date_order: bool = False) -> None:
         """Make the part of the table dated ``since`` or later hold exactly ``rows``."""
-        for backlog in self.followers:
-            backlog.note_everything()
+        self._note_everything()
+        rows = rows if in_date_order else self.partitions.gather(rows)
         if self.read(since).isEmpty():
-            self._write(rows, "append", in_date_order)
+            self.partitions.append(rows)
             return
-        first = self._partition_of(since)
-        partitions = [name for name in self._partitions() if name >= first]
-        earlier = self._scan(partitions[:1]).where(F.col(self.dated_by) < since)
-        self._overwrite(earlier.unionByName(rows), partitions, in_date_order)
+        first = self.partitions.label_of(since)
+        labels = [label for label in self.partitions.labels() if label >= first]
+        earlier = self.partitions.read(labels[:1]).where(F.col(self.dated_by) < since)
+        self.partitions.overwrite(labels, earlier.unionByName(rows))
 
     def upsert(self, batch: DataFrame, update_if: Column | None = None) -> DataFrame:
         """Insert new keys and let the other batch rows replace all stored rows of their key.
@@ -145,13 +128,9 @@ class Table:
         self._commit(changes.where(wanted))
         return changes
 
-    def recover(self) -> None:
-        """Put back the partitions that an application was swapping in when it was killed.
-
-        Call this only while nothing else writes to the table, then run the killed job again.
-        """
-        for folder in self._stranded(files.list_names(self.spark, self.path)):
-            files.move(self.spark, folder, f"{self.path}/{posixpath.basename(folder)}")
+    def _note_everything(self) -> None:
+        for backlog in self.followers:
+            backlog.note_everything()
 
     def _merge_sides(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that a batch could match, and the batch."""
@@ -164,92 +143,23 @@ class Table:
         return stored, batch
 
     def _commit(self, changes: DataFrame) -> None:
-        only_inserts = F.bool_and(F.col("action") == merge.INSERT)
-        touched = changes.groupBy(self._partition).agg(only_inserts, F.count("*")).collect()
-        logger.info("%s: %d rows change", self.path, sum(rows for _, _, rows in touched))
+        partitions, action = self.partitions, F.col("action")
+        summary = F.bool_and(action == merge.INSERT).alias("grows_only"), F.count("*").alias("rows")
+        touched = changes.groupBy(partitions.label.alias("label")).agg(*summary).collect()
+        logger.info("%s: %d rows change", self.path, sum(part["rows"] for part in touched))
         if not touched:
             return
         for backlog in self.followers:
             backlog.note(changes)
 
-        arriving = changes.where(F.col("action") != merge.DELETE).select(*self.schema.names)
-        rewritten = {name for name, grows_only, _ in touched if not grows_only}
-        rewritten.intersection_update(self._partitions())
-        in_rewritten = self._partition.isin(rewritten)
+        rewritten = {part["label"] for part in touched if not part["grows_only"]}
+        rewritten.intersection_update(partitions.labels())
+        in_rewritten = partitions.label.isin(rewritten)
+        arriving = changes.where(action != merge.DELETE).select(*self.schema.names)
         if rewritten:
-            outdated = changes.where(F.col("action") != merge.INSERT)
-            kept = self._scan(rewritten).join(outdated, list(self.key), "left_anti")
-            self._overwrite(kept.unionByName(arriving.where(in_rewritten)), rewritten)
+            outdated = changes.where(action != merge.INSERT)
+            kept = without_keys(partitions.read(rewritten), outdated, self.key)
+            merged = kept.unionByName(arriving.where(in_rewritten))
+            partitions.overwrite(rewritten, partitions.gather(merged))
         if len(rewritten) < len(touched):
-            self._write(arriving.where(~in_rewritten), "append")
-
-    def _overwrite(
-        self, rows: DataFrame, partitions: Collection[int], in_date_order: bool = False
-    ) -> None:
-        """Replace the existing ``partitions`` by ``rows``.
-
-        Spark skips a partition that receives no rows. Such a partition still has its old
-        files afterwards, and is then overwritten with an empty result.
-        """
-        folders = [self._folder(partition) for partition in partitions]
-        old_files = [files.any_child(self.spark, folder) for folder in folders]
-        self._write(rows, "overwrite", in_date_order)
-        for folder, old_file in zip(folders, old_files):
-            if old_file is not None and files.exists(self.spark, old_file):
-                files.write_empty(self.spark, folder, self.schema)
-
-    def _write(self, rows: DataFrame, mode: str, in_date_order: bool = False) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        rows = rows.withColumn(self.grain, self._partition)
-        if not in_date_order:
-            # Rebalancing splits a large partition over many tasks and gives a small one one file.
-            rows = rows.hint("rebalance", self.grain)
-        (
-            rows.sortWithinPartitions(self.grain, self.dated_by)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            # Under the default id, an append would also commit the files left by a killed job.
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .partitionBy(self.grain)
-            .parquet(self.path)
-        )
-
-    @cached_property
-    def _partition(self) -> Column:
-        """A row's partition. Undated rows go to that of the earliest possible date."""
-        moment = F.col(self.dated_by)
-        day, hour = moment, 0
-        if isinstance(self.schema[self.dated_by].dataType, TimestampType):
-            day, hour = utc_date(moment), F.floor(utc_second_of_day(moment) / 3600)
-        digits = _digits(F.year(day).cast("long"), F.month(day), F.dayofmonth(day), hour)
-        earliest = F.lit(self._partition_of(date.min))
-        return F.greatest(F.floor(digits / _GRAIN_DIVISORS[self.grain]), earliest)
-
-    def _partition_of(self, day: date) -> int:
-        return _digits(day.year, day.month, day.day, 0) // _GRAIN_DIVISORS[self.grain]
-
-    def _partitions(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        if self._stranded(names):
-            raise InterruptedWrite(f"{self.path} is halfway through a write; run 'recover'.")
-        prefix = f"{self.grain}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
-    def _stranded(self, names: Collection[str]) -> list[str]:
-        """Partitions that Spark has fully written but that the table's ``names`` lack."""
-        staged = (f"{self.path}/{name}" for name in names if name.startswith(".spark-staging-"))
-        return [
-            f"{folder}/{name}"
-            for folder in staged
-            if files.exists(self.spark, f"{folder}/_SUCCESS")
-            for name in files.list_names(self.spark, folder)
-            if name.startswith(f"{self.grain}=") and name not in names
-        ]
-
-    def _folder(self, partition: int) -> str:
-        return f"{self.path}/{self.grain}={partition}"
-
-    def _scan(self, partitions: Collection[int]) -> DataFrame:
-        if not partitions:
-            return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, partitions))
+            partitions.append(partitions.gather(arriving.where(~in_rewritten)))

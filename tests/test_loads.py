@@ -7,7 +7,7 @@ import pytest
 from barhouse.plans import builds, evening, loads, refresh, upkeep
 from barhouse.schemas import MARKET_HOLIDAYS, VENDOR_BARS, VENDOR_FRAMES
 from barhouse.sources.inputs import Inputs
-from barhouse.sources.table import Table
+from barhouse.sources.partitions import Partitions
 from tests.support import (
     Stopped,
     data_files,
@@ -98,13 +98,8 @@ def test_a_backfill_overwrites_newer_rows_and_can_be_repeated(warehouse, inputs)
 
 
 def test_a_catch_up_that_stops_between_partitions_is_completed(warehouse, inputs, monkeypatch):
-    write = Table._write
-
-    def stop_before_appending(table, rows, mode, *layout):
-        (stop if mode == "append" else write)(table, rows, mode, *layout)
-
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_write", stop_before_appending)
+        patch.setattr(Partitions, "append", stop)
         loads.catch_up(warehouse, inputs)
     assert stored(warehouse) == [(STORED_DAY, 2, 2)]
 

@@ -12,7 +12,7 @@ from barhouse.operators.pairing import with_tiles
 from barhouse.operators.quality import failed_prices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.sizing import fits_broadcast, fits_one_task
-from barhouse.operators.skew import hot_keys, spread_join
+from barhouse.operators.skew import hot_keys, spread_join, without_keys
 from barhouse.schemas import MARKET_HOLIDAYS
 from tests.support import (
     MONDAY,
@@ -59,6 +59,12 @@ def test_spread_join_equals_a_plain_join(either_size, skewed, lookup, how):
     assert_same_rows(joined, skewed.join(lookup, "ticker", how))
 
 
+def test_removing_keys_equals_a_plain_anti_join_even_for_copies(either_size, skewed, lookup):
+    copies = skewed.select("ticker")
+    kept = without_keys(copies, lookup, ["ticker"], rows_per_task=100)
+    assert_same_rows(kept, copies.join(lookup, "ticker", "left_anti"))
+
+
 def test_a_hot_key_is_joined_in_many_tasks(large_inputs, skewed, lookup):
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(plain):

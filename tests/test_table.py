@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import merge
 from barhouse.sources import scratch
-from barhouse.sources.table import InterruptedWrite
+from barhouse.sources.partitions import InterruptedWrite
 from tests.support import data_files, frame, price, settings, tuples, utc
 
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2026, 1, 5), date(2026, 2, 2), date(2026, 2, 27)
@@ -101,7 +101,7 @@ def test_a_swap_that_was_killed_is_noticed_and_can_be_recovered(table):
     Path(table.path, "month=202601").rename(staging / "month=202601")
     with pytest.raises(InterruptedWrite):
         table.read()
-    table.recover()
+    table.partitions.recover()
     assert closes(table.read()) == [1, 2, 2, 3]
 
 
