@@ -11,7 +11,7 @@ from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.splits import split_adjusted_prices
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import Warehouse, frees_scratch
 
 
 def build_fact(warehouse: Warehouse, prices: DataFrame) -> None:
@@ -25,6 +25,7 @@ def build_metrics(warehouse: Warehouse, fact: DataFrame) -> None:
     warehouse.metrics_backlog.clear()
 
 
+@frees_scratch
 def build_mart(warehouse: Warehouse, fact: DataFrame) -> None:
     """Store the feature mart of all bars in ``fact``."""
     mart = models.mart_stock_features(fact, warehouse.strict_mart)
@@ -40,6 +41,7 @@ def build_models(warehouse: Warehouse) -> None:
     build_mart(warehouse, warehouse.fact.read())
 
 
+@frees_scratch
 def build_revisions(warehouse: Warehouse, prices: DataFrame) -> None:
     """Store every version of each bar in ``prices``."""
     warehouse.revisions.replace(price_revision_history(prices))

@@ -15,7 +15,7 @@ from barhouse.operators.calendar import last_completed_session
 from barhouse.operators.dedupe import keep_last
 from barhouse.operators.skew import spread_join
 from barhouse.operators.watchlists import only_watched
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, RESUME_POINT
 from barhouse.sources import files
 from barhouse.sources.inputs import Inputs
@@ -41,6 +41,7 @@ def next_daily_run(prices: DataFrame, runs: DataFrame) -> int | None:
     return None if run is None else run["run_id"]
 
 
+@frees_scratch
 def daily_load(warehouse: Warehouse, inputs: Inputs, run_id: int) -> None:
     """Load what one run downloaded for its session. Repeating the run changes nothing."""
     run = inputs.load_runs.where(F.col("run_id") == run_id)
@@ -49,6 +50,7 @@ def daily_load(warehouse: Warehouse, inputs: Inputs, run_id: int) -> None:
     _load_runs(warehouse, inputs, run)
 
 
+@frees_scratch
 def catch_up(warehouse: Warehouse, inputs: Inputs) -> None:
     """Apply every run that started after the newest stored row, in one merge.
 
@@ -62,6 +64,7 @@ def catch_up(warehouse: Warehouse, inputs: Inputs) -> None:
     files.write_empty(spark, progress, RESUME_POINT)
 
 
+@frees_scratch
 def backfill_date(warehouse: Warehouse, inputs: Inputs, day: date, loaded_at: datetime) -> None:
     """Load each watched ticker's latest download for ``day``, be it a session or not."""
     run_ts = F.lit(loaded_at).alias("run_ts")

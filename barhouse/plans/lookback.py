@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import merge, models, quality
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.table import Table
 
@@ -45,6 +45,7 @@ def lookback_slice(source: Table, target: Table, days: int, bootstrap: bool = Tr
     return source.read() if bootstrap else source.read().limit(0)
 
 
+@frees_scratch
 def refresh_metrics(warehouse: Warehouse, days: int = METRICS_LOOKBACK_DAYS) -> None:
     """Upsert the metrics of the lookback slice, computed as if no earlier bar existed."""
     recent = lookback_slice(warehouse.fact, warehouse.metrics, days)
@@ -52,6 +53,7 @@ def refresh_metrics(warehouse: Warehouse, days: int = METRICS_LOOKBACK_DAYS) ->
     warehouse.metrics.upsert(models.stock_daily_metrics(recent))
 
 
+@frees_scratch
 def refresh_mart(warehouse: Warehouse, lookback: MartLookback = CHAINED) -> None:
     """Upsert the mart of the lookback slice. A stored row keeps its ``prev_close``."""
     mart = warehouse.mart

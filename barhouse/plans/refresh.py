@@ -13,7 +13,7 @@ from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
 from barhouse.plans import builds
 from barhouse.plans.stale import StaleTickers, is_affected
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
 
 
@@ -55,6 +55,7 @@ def refresh_fact(
     return changes
 
 
+@frees_scratch
 def refresh_metrics(warehouse: Warehouse) -> None:
     """Merge the metrics that new, late and corrected bars have changed."""
     fact, metrics, backlog = warehouse.fact, warehouse.metrics, warehouse.metrics_backlog
@@ -70,6 +71,7 @@ def refresh_metrics(warehouse: Warehouse) -> None:
     backlog.clear()
 
 
+@frees_scratch
 def refresh_mart(warehouse: Warehouse) -> None:
     """Merge the features of changed tickers into the mart and rank the affected dates again.
 

@@ -11,7 +11,7 @@ from barhouse.functions import validity
 from barhouse.operators import feed, frames, merge, quality
 from barhouse.operators.calendar import absent_sessions
 from barhouse.operators.dedupe import current_bars, keep_last
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_FIELDS, BAR_KEY
 from barhouse.sources.scratch import stage
 
@@ -33,6 +33,7 @@ def upsert_prices(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     return warehouse.prices.upsert(feed.freshest_prices(bars))
 
 
+@frees_scratch
 def validate_feed(warehouse: Warehouse, bars: DataFrame) -> None:
     """File every vendor bar once, as accepted or in quarantine."""
     warehouse.accepted_bars.insert_missing(bars.where(validity.is_storable()).distinct())
@@ -66,6 +67,7 @@ def read_frames(warehouse: Warehouse, vendor_frames: DataFrame) -> DataFrame:
     return frames.unpivot_bars(vendor_frames)
 
 
+@frees_scratch
 def restate_history(warehouse: Warehouse, vendor_frames: DataFrame) -> None:
     """Overwrite stored bars with their last complete download, and quarantine incomplete ones."""
     bars = stage(read_frames(warehouse, vendor_frames))

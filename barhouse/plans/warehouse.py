@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import posixpath
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
 from barhouse.sources.backlog import Backlog
+from barhouse.sources.scratch import scratch_scope
 from barhouse.sources.table import Table
 
+_Arguments = ParamSpec("_Arguments")
+
 
 class Warehouse:
     """The tables under one root folder. Each comes into being when it is first written.
@@ -89,3 +94,17 @@ class Warehouse:
 
     def _backlog(self, name: str) -> Backlog:
         return Backlog(self.spark, f"{self.root}/progress/{name}_backlog")
+
+
+Job = Callable[Concatenate[Warehouse, _Arguments], None]
+
+
+def frees_scratch(job: Job[_Arguments]) -> Job[_Arguments]:
+    """Mark a job whose results all end up in tables, so that its scratch files can go with it."""
+
+    @wraps(job)
+    def run(warehouse: Warehouse, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> None:
+        with scratch_scope(warehouse.spark):
+            job(warehouse, *args, **kwargs)
+
+    return run

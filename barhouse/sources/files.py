@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's direct children; none if the folder is absent."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
-
-
-def any_child(spark: SparkSession, folder: str) -> str | None:
-    """The path of one child of an existing folder, if it has any."""
-    system, location = locate(spark, folder)
-    children = system.listStatus(location)
-    return children[0].getPath().toString() if len(children) else None
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, fetched from the JVM one at a time."""
+    system, location = locate(spark, pattern)
+    return (status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -62,13 +62,14 @@ class Partitions:
         """The partition in which a day begins."""
         return _digits(day.year, day.month, day.day, 0) // _DIVISORS[self.grain]
 
-    def labels(self) -> list[int]:
-        """The existing partitions, oldest first."""
-        names = files.list_names(self.spark, self.path)
-        if self._stranded(names):
-            raise InterruptedWrite(f"{self.path} is halfway through a write; run 'recover'.")
-        prefix = f"{self.grain}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def labels(self, among: Collection[int] | None = None) -> list[int]:
+        """The existing partitions, or those of ``among`` that exist, oldest first."""
+        wanted = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
+        return sorted(int(folder.rpartition("=")[2]) for folder in self._existing(wanted))
+
+    def any_exists(self) -> bool:
+        """Whether there is at least one partition."""
+        return any(self._existing("*"))
 
     def read(self, labels: Collection[int]) -> DataFrame:
         """The rows of some existing partitions. The files of the others are not even listed."""
@@ -92,7 +93,7 @@ class Partitions:
         files afterwards, and is then overwritten with an empty result.
         """
         folders = [self._folder(label) for label in labels]
-        old_files = [files.any_child(self.spark, folder) for folder in folders]
+        old_files = [next(files.matching(self.spark, f"{folder}/*"), None) for folder in folders]
         self._write(rows, "overwrite")
         for folder, old_file in zip(folders, old_files):
             if old_file is not None and files.exists(self.spark, old_file):
@@ -100,8 +101,8 @@ class Partitions:
 
     def recover(self) -> None:
         """Put back the partitions that an application was swapping in when it was killed."""
-        for folder in self._stranded(files.list_names(self.spark, self.path)):
-            files.move(self.spark, folder, f"{self.path}/{posixpath.basename(folder)}")
+        for staged, target in self._stranded():
+            files.move(self.spark, staged, target)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
@@ -117,16 +118,18 @@ class Partitions:
             .parquet(self.path)
         )
 
-    def _stranded(self, names: Collection[str]) -> list[str]:
-        """Partitions that Spark has fully written but that the folder's ``names`` lack."""
-        staged = (f"{self.path}/{name}" for name in names if name.startswith(".spark-staging-"))
-        return [
-            f"{folder}/{name}"
-            for folder in staged
-            if files.exists(self.spark, f"{folder}/_SUCCESS")
-            for name in files.list_names(self.spark, folder)
-            if name.startswith(f"{self.grain}=") and name not in names
-        ]
-
-    def _folder(self, label: int) -> str:
+    def _existing(self, pattern: str) -> Iterator[str]:
+        if any(self._stranded()):
+            raise InterruptedWrite(f"{self.path} is halfway through a write; run 'recover'.")
+        return files.matching(self.spark, self._folder(pattern))
+
+    def _stranded(self) -> Iterator[tuple[str, str]]:
+        """Each partition that Spark has fully written but the folder lacks, and its place."""
+        for marker in files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            for staged in files.matching(self.spark, f"{posixpath.dirname(marker)}/{self.grain}=*"):
+                target = f"{self.path}/{posixpath.basename(staged)}"
+                if not files.exists(self.spark, target):
+                    yield staged, target
+
+    def _folder(self, label: int | str) -> str:
         return f"{self.path}/{self.grain}={label}"

@@ -49,7 +49,7 @@ class Table:
 
     def is_new(self) -> bool:
         """True until the first row has been written. A new table reads as empty."""
-        return not self.partitions.labels()
+        return not self.partitions.any_exists()
 
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """All rows, or for a table dated by day those in ``[since, before)``."""
@@ -68,7 +68,7 @@ class Table:
         by_partition = batch.where(dated.isNotNull()).groupBy(self.partitions.label)
         spans = by_partition.agg(F.min(dated), F.max(dated)).toArrow()
         labels, starts, ends = (column.to_pylist() for column in spans.columns)
-        rows = self.partitions.read(set(labels).intersection(self.partitions.labels()))
+        rows = self.partitions.read(self.partitions.labels(among=labels))
         return rows.where(dated.between(min(starts), max(ends))) if labels else rows
 
     def latest(self) -> date | None:
@@ -152,8 +152,7 @@ class Table:
         for backlog in self.followers:
             backlog.note(changes)
 
-        rewritten = {part["label"] for part in touched if not part["grows_only"]}
-        rewritten.intersection_update(partitions.labels())
+        rewritten = partitions.labels([part["label"] for part in touched if not part["grows_only"]])
         in_rewritten = partitions.label.isin(rewritten)
         arriving = changes.where(action != merge.DELETE).select(*self.schema.names)
         if rewritten:

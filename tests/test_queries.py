@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -84,3 +86,8 @@ def test_query(results, folders, name, data):
 
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(QUERIES)
