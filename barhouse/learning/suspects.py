@@ -35,11 +35,26 @@ def _isolation(value: Column, before: Column, after: Column) -> Column:
     return (F.abs(value - before) + F.abs(value - after) - F.abs(before - after)) / 2
 
 
+def _spike(name: str) -> Column:
+    """A value's isolation from the bars around it.
+
+    With one neighbour, as for the newest bar, a move may yet turn out to last and counts half.
+    """
+    value, before, after = F.col(name), F.col(f"{name}_before"), F.col(f"{name}_after")
+    one_sided = F.abs(value - F.coalesce(before, after)) / 2
+    return F.coalesce(_isolation(value, before, after), one_sided)
+
+
 def _typical_step(name: str) -> Column:
     step = F.col(name) - F.col(f"{name}_before")
     return F.greatest(series.typical_size(step, series.all_rows()), F.lit(_MIN_SCALE))
 
 
+def _binned(value: Column) -> Column:
+    index = F.floor(F.log1p(F.greatest(value, F.lit(0.0))) * _BINS_PER_LOG_UNIT)
+    return F.least(index, F.lit(_BINS - 1)).cast("int")
+
+
 def measure_bars(bars: DataFrame) -> DataFrame:
     """Each bar's bin for each measure. What cannot be measured falls in the lowest bin."""
     prices = F.struct(*PRICE_FIELDS)
@@ -54,33 +69,40 @@ def measure_bars(bars: DataFrame) -> DataFrame:
 
     opening, high, low, close = map(F.col, PRICE_FIELDS)
     wick = F.greatest(high - F.greatest(opening, close), F.least(opening, close) - low)
-    volume_gap = _isolation(F.col("volume"), F.col("volume_before"), F.col("volume_after"))
-    step, close_before = F.col("price_step"), F.col("close_before")
     values = {
-        "close_spike": _isolation(close, close_before, F.col("close_after")) / step,
-        "odd_open": _isolation(opening, close_before, close) / step,
-        "long_wick": wick / step,
-        "odd_volume": volume_gap / F.col("volume_step"),
+        "close_spike": _spike("close") / F.col("price_step"),
+        "odd_open": _isolation(opening, F.col("close_before"), close) / F.col("price_step"),
+        "long_wick": wick / F.col("price_step"),
+        "odd_volume": _spike("volume") / F.col("volume_step"),
         "stale_copy": F.col("repeats").cast("double"),
     }
+    return in_context.select(*BAR_KEY, *(_binned(values[name]).alias(name) for name in MEASURES))
+
 
-    def binned(value: Column) -> Column:
-        index = F.floor(F.log1p(F.greatest(value, F.lit(0.0))) * _BINS_PER_LOG_UNIT)
-        return F.least(index, F.lit(_BINS - 1)).cast("int")
+def _rarities(counts: np.ndarray) -> np.ndarray:
+    """Observed rarity per bin, raised in the far tail to what an exponential tail would give.
 
-    return in_context.select(*BAR_KEY, *(binned(values[name]).alias(name) for name in MEASURES))
+    The far tail is where the errors themselves are. Continuing the trend between the 90th and
+    the 99th percentile keeps a gross error rare however many like it the table holds.
+    """
+    observed = np.log10((counts.sum() + 1) / (counts[::-1].cumsum()[::-1] + 1))
+    near, far = np.searchsorted(observed, [1, 2])
+    if far == _BINS:
+        return observed
+    near = min(near, far - 1)
+    edges = np.expm1(np.arange(_BINS) / _BINS_PER_LOG_UNIT)
+    slope = (observed[far] - observed[near]) / (edges[far] - edges[near])
+    continued = observed[far] + slope * (edges - edges[far])
+    return np.where(edges > edges[far], np.maximum(observed, continued), observed)
 
 
 def learn_rarities(measured: DataFrame) -> dict[str, list[float]]:
-    """Per measure and bin, ``k`` such that one bar in ``10**k`` is at least that extreme."""
+    """Per measure and bin, ``k`` such that one normal bar in ``10**k`` is at least that extreme."""
     counts = {name: np.zeros(_BINS) for name in MEASURES}
     histogram = measured.unpivot([], list(MEASURES), "measure", "bin").groupBy("measure", "bin")
     for name, index, bars in histogram.count().collect():
         counts[name][index] = bars
-    return {
-        name: np.log10((bins.sum() + 1) / (bins[::-1].cumsum()[::-1] + 1)).tolist()
-        for name, bins in counts.items()
-    }
+    return {name: _rarities(bins).tolist() for name, bins in counts.items()}
 
 
 def score_bars(measured: DataFrame, rarities: Mapping[str, Sequence[float]]) -> DataFrame:

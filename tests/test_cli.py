@@ -1,9 +1,13 @@
+import re
+
 import pytest
 
 from barhouse.cli import build_parser, main
 from barhouse.commands import COMMANDS
 from barhouse.queries import sql
-from tests.support import assert_same_rows, run_sql
+from barhouse.queries.common import read_bars
+from barhouse.sources.inputs import Inputs
+from tests.support import assert_same_rows, run_sql, sample_data
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -32,3 +36,54 @@ def test_a_query_takes_its_own_parameters(messy_data, capsys):
     assert "|2026-07-02|" in printed and "|2026-06-22|" not in printed
     with pytest.raises(ValueError, match="no parameter 'begin'"):
         main([*command, "begin=2026-07-02"])
+
+
+def test_upkeep_commands_leave_models_that_pass_their_audit(spark, tmp_path, messy_data, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    place = [*warehouse, "--data", messy_data]
+    watchlist = tmp_path / "watchlist.csv"
+    watchlist.write_text("tickers\nUNLISTED\n")
+
+    main(["import-prices", *place])
+    main(["catch-up", *place])
+    main(["backfill", *place, "--day", "2026-06-22", "--watchlist", str(watchlist)])
+    for command in ("fill-gaps", "restate", "merge-feed", "adjust-for-splits"):
+        main([command, *place])
+    for command in ("build-revisions", "purge", "recover", "refresh-models"):
+        main([command, *warehouse])
+
+    for audit in ("audit-metrics", "audit-mart"):
+        main([audit, *warehouse, "--output", str(tmp_path / audit)])
+        expected_rows, *faults = spark.read.parquet(str(tmp_path / audit)).groupBy().sum().first()
+        assert expected_rows > 0 and not any(faults)
+
+    capsys.readouterr()
+    main(["check-prices", *place])
+    assert re.search(r"duplicate_check *\|0 *\|PASS", capsys.readouterr().out)
+    main(["sql", *warehouse, "SELECT DISTINCT ticker FROM fact_stock_daily"])
+    assert "UNLISTED" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("training", "command"),
+    [("breakout_outcome_model", "score-breakouts"), ("volatility_forecast", "forecast-volatility")],
+)
+def test_a_saved_model_scores_the_latest_day(spark, tmp_path, warehouse, training, command):
+    data = sample_data("sf0.001")
+    model, trained, scored = (str(tmp_path / name) for name in ("model", "trained", "scored"))
+    warehouse.fact.replace(read_bars(spark, data))
+    main(["query", training, "--data", data, "--set", f"model_dir={model}", "--output", trained])
+    main([command, "--warehouse", warehouse.root, "--model-dir", model, "--output", scored])
+
+    latest = spark.read.parquet(scored)
+    same_day = spark.read.parquet(trained).where(f"trade_date = '{warehouse.fact.latest()}'")
+    assert not latest.isEmpty()
+    assert_same_rows(latest, same_day.select(*latest.columns))
+
+
+def test_a_stream_command_stops_once_it_has_caught_up(spark, tmp_path, messy_data):
+    landing, live, progress = (str(tmp_path / name) for name in ("landing", "live", "progress"))
+    Inputs(spark, messy_data).trade_ticks.write.parquet(landing)
+    main(["stream-candles", "--live", live, "--arrivals", landing, "--checkpoint", progress])
+    expected = run_sql(sql.statement("stream_minute_candles"), messy_data)
+    assert_same_rows(spark.read.parquet(f"{live}/minute_candles").drop("hour"), expected)

@@ -103,7 +103,8 @@ def test_identical_tickers_share_a_style(kinds):
 def test_planted_errors_get_the_highest_scores_and_a_split_does_not():
     rows = market(tickers=20)
     # Errors made up for the test. Each passes the fixed range and volume checks.
-    rows[100] |= {name: rows[100][name] * 10 for name in PRICE_FIELDS}
+    for index in (100, 5999):
+        rows[index] |= {name: rows[index][name] * 10 for name in PRICE_FIELDS}
     rows[400]["high"] *= 2
     rows[700]["volume"] *= 1000
     rows[1000] |= {name: rows[999][name] for name in PRICE_FIELDS}
@@ -122,7 +123,9 @@ def test_planted_errors_get_the_highest_scores_and_a_split_does_not():
         700: "odd_volume",
         1000: "stale_copy",
         1300: "odd_open",
+        5999: "close_spike",
     }
     assert {index: scores[index][3] for index in planted} == planted
     assert planted.keys() <= top_percent
+    assert planted.keys() - {1000} <= set(ranking[:6])
     assert 1600 not in top_percent
