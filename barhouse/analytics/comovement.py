@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +52,7 @@ def _list_mates(listed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def watchlist_correlations(
-    bars: DataFrame, watchlist: DataFrame, min_days: int = 60, block_size: int = 50
-) -> DataFrame:
+def watchlist_correlations(bars: DataFrame, watchlist: DataFrame, min_days: int = 60) -> DataFrame:
     """The correlation of daily returns for each two tickers that share a watchlist.
 
     A pair needs ``min_days`` dates in common, on which neither side is flat. The pairs are the
@@ -62,9 +62,9 @@ def watchlist_correlations(
     """
     histories = stage(_histories(bars, watchlist, min_days))
     listed = spread_join(members(watchlist), histories.select("ticker"), ["ticker"], "left_semi")
-    pairs = stage(_list_mates(listed, block_size))
+    dates = max(1, histories.select(F.explode("days")).distinct().count())
+    pairs = stage(_list_mates(listed, block_size=math.isqrt(_CELLS_PER_BATCH // dates) + 1))
 
-    dates = histories.select(F.explode("days")).distinct().count()
     batches = pairs.count() * dates // _CELLS_PER_BATCH + 1
     batched = pairs.withColumn("batch", F.pmod("home", F.lit(batches))).drop("home")
     needed = (

@@ -20,9 +20,8 @@ def bars_with_returns(returns):
 
 def test_tiles_and_batches_change_no_correlation(spark, messy_data, monkeypatch, large_inputs):
     monkeypatch.setattr(comovement, "_CELLS_PER_BATCH", 1000)
-    found = comovement.watchlist_correlations(
-        read_bars(spark, messy_data), Inputs(spark, messy_data).watchlist, block_size=2
-    )
+    watchlist = Inputs(spark, messy_data).watchlist
+    found = comovement.watchlist_correlations(read_bars(spark, messy_data), watchlist)
     assert_same_rows(found, run_sql(sql.statement("watchlist_correlations"), messy_data))
 
 

@@ -1,4 +1,5 @@
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,13 +42,20 @@ MARKET = [
 ]
 
 
-@pytest.fixture
-def built(warehouse):
+@pytest.fixture(scope="module")
+def built_once(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
     warehouse.prices.replace(frame(MARKET))
     builds.build_models(warehouse)
     return warehouse
 
 
+@pytest.fixture
+def built(built_once, warehouse):
+    shutil.copytree(built_once.root, warehouse.root)
+    return warehouse
+
+
 def assert_equals_rebuild(warehouse):
     fact = warehouse.fact.read()
     assert_same_rows(warehouse.metrics.read(), models.stock_daily_metrics(fact))
