@@ -50,7 +50,7 @@ def refresh_fact(
         return take_in(warehouse.prices.read().limit(0), fact.read())
     else:
         stale = StaleTickers(backlog.entries())
-        changes = take_in(stale.affected(warehouse.prices), stale.affected(fact))
+        changes = take_in(stale.around_changes(warehouse.prices), stale.around_changes(fact))
     backlog.clear()
     return changes
 
@@ -67,7 +67,7 @@ def refresh_metrics(warehouse: Warehouse) -> None:
 
     stale = StaleTickers(backlog.entries())
     fresh = models.with_metrics(stale.history(fact)).where(is_affected()).select(*METRICS.names)
-    metrics.apply(merge.changed_rows(stale.affected(metrics), fresh, BAR_KEY).drop("old"))
+    metrics.apply(merge.changed_rows(stale.around_changes(metrics), fresh, BAR_KEY).drop("old"))
     backlog.clear()
 
 

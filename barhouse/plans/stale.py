@@ -22,11 +22,12 @@ def is_affected() -> Column:
 
 
 class StaleTickers:
-    """Tickers with the date ``since`` which each has changed, from one or more backlog entries.
+    """The changed tickers, each with the date of its first change in the column ``since``.
 
     On a usual day every ticker has a new bar and a few have an old late one. So recent
-    partitions are joined with all the tickers, and older ones only with those few. The few are
-    staged apart, which lets Spark see that they are small and spare the older rows a shuffle.
+    partitions are taken for all tickers, and older ones are joined only with those few. The few
+    are staged apart, which lets Spark see that they are small and spare the older rows a shuffle.
+    There must be at least one entry.
     """
 
     def __init__(self, entries: DataFrame) -> None:
@@ -38,20 +39,22 @@ class StaleTickers:
     def _early(self) -> DataFrame:
         return stage(self._all.where(F.col("since") < self._typical))
 
-    def _joined(self, table: Table, how: str) -> DataFrame:
-        recent = table.read(since=self._typical).join(self._all, "ticker", how)
+    def _older(self, table: Table) -> DataFrame:
+        return table.read(since=self._earliest, before=self._typical)
+
+    def around_changes(self, table: Table) -> DataFrame:
+        """The table's affected rows, along with some others that are cheaper to leave in."""
+        recent = table.read(since=self._typical)
         if self._earliest == self._typical:
             return recent
-        older = table.read(since=self._earliest, before=self._typical)
-        return recent.unionByName(older.join(self._early, "ticker", how))
-
-    def affected(self, table: Table) -> DataFrame:
-        """The table's rows of these tickers, from each one's first change on."""
-        return self._joined(table, "inner").where(is_affected()).drop("since")
+        return recent.unionByName(self._older(table).join(self._early, "ticker", "left_semi"))
 
     def unaffected(self, table: Table) -> DataFrame:
-        """The table's other rows from the earliest change of any ticker on."""
-        return self._joined(table, "left").where(~is_affected()).drop("since")
+        """The rows that no change reaches, from the earliest change of any ticker on."""
+        rows = table.read(since=self._typical).join(self._all, "ticker", "left")
+        if self._earliest < self._typical:
+            rows = rows.unionByName(self._older(table).join(self._early, "ticker", "left"))
+        return rows.where(~is_affected()).drop("since")
 
     def history(self, fact: Table) -> DataFrame:
         """The affected bars, with ``since`` and with enough earlier ones to fill every window.

@@ -157,8 +157,16 @@ class Table:
         arriving = changes.where(action != merge.DELETE).select(*self.schema.names)
         if rewritten:
             outdated = changes.where(action != merge.INSERT)
-            kept = without_keys(partitions.read(rewritten), outdated, self.key)
-            merged = kept.unionByName(arriving.where(in_rewritten))
-            partitions.overwrite(rewritten, partitions.gather(merged))
+            self._rewrite(rewritten, outdated, arriving.where(in_rewritten))
         if len(rewritten) < len(touched):
             partitions.append(partitions.gather(arriving.where(~in_rewritten)))
+
+    def _rewrite(self, labels: list[int], outdated: DataFrame, arriving: DataFrame) -> None:
+        """A few changes to large partitions are filtered in without shuffling the other rows."""
+        stored = self.partitions.read(labels)
+        kept = without_keys(stored, outdated, self.key)
+        if fits_broadcast(outdated) and not fits_one_task(stored):
+            rows = kept.unionByName(self.partitions.gather(arriving))
+        else:
+            rows = self.partitions.gather(kept.unionByName(arriving))
+        self.partitions.overwrite(labels, rows)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse.operators import merge
+from barhouse.operators.sizing import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
 from barhouse.sources import scratch
 from barhouse.sources.partitions import InterruptedWrite
 from tests.support import data_files, frame, price, settings, tuples, utc
@@ -35,9 +36,15 @@ def test_a_date_range_lists_only_its_partitions(table):
     assert all("month=202602" in path for path in rows.inputFiles())
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_leaves_other_months_alone(table):
+@pytest.mark.parametrize(
+    "too_large",
+    [[], [TASK_BYTES_SETTING], [TASK_BYTES_SETTING, BROADCAST_BYTES_SETTING]],
+    ids=["small table", "large table", "large table and batch"],
+)
+def test_an_upsert_replaces_all_rows_of_a_key_and_leaves_other_months_alone(table, too_large):
     january = data_files(f"{table.path}/month=202601")
-    taken = table.upsert(frame([price("AAA", FEBRUARY, None), price("CCC", FEBRUARY, 4.0)]))
+    with settings(dict.fromkeys(too_large, "-1")):
+        taken = table.upsert(frame([price("AAA", FEBRUARY, None), price("CCC", FEBRUARY, 4.0)]))
     assert tuples(taken, "ticker", "action") == [("AAA", "update"), ("CCC", "insert")]
     assert closes(table.read()) == [1, None, 3, 4]
     assert data_files(f"{table.path}/month=202601") == january
