@@ -15,17 +15,22 @@ VENDOR_FIELDS = dict(zip(BAR_FIELDS, ("Open", "High", "Low", "Close", "Volume"))
 
 
 def _parsed(frames: DataFrame) -> DataFrame:
-    """Each frame once, with its ``members`` as a variant: null unless it is one JSON object.
+    """Each frame once, with whether it is ``readable``, and if so its ``members`` as a variant.
 
     Spark's parser stops after the first value and would accept text after it. So the payload
     is parsed inside an array that ends in the payload's own hash, which must come out again.
     """
     seal = F.xxhash64("payload").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
+    is_whole = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(seal)
     is_object = F.col("payload").rlike(r"^\s*\{")
-    members = F.when(is_whole & is_object, F.try_variant_get("sealed", "$[0]", "variant"))
-    return frames.distinct().withColumn("sealed", sealed).withColumn("members", members)
+    members = F.when(F.col("readable"), F.try_variant_get("sealed", "$[0]", "variant"))
+    return (
+        frames.distinct()
+        .withColumn("sealed", sealed)
+        .withColumn("readable", is_object & is_whole)
+        .withColumn("members", members)
+    )
 
 
 def _number(member: str, field: str) -> Column:
@@ -36,7 +41,7 @@ def _number(member: str, field: str) -> Column:
 
 def unreadable_frames(frames: DataFrame) -> DataFrame:
     """The frames whose payload is missing, cut off or anything but one JSON object."""
-    return _parsed(frames).where(F.isnull("members")).select(*frames.columns)
+    return _parsed(frames).where(~F.col("readable")).select(*frames.columns)
 
 
 def unpivot_bars(frames: DataFrame) -> DataFrame:
