@@ -36,7 +36,9 @@ def refresh_fact(
     are updated only if ``corrections`` is set. Returns the rows written, with their ``action``
     and, for corrections, the ``old`` values.
     """
-    fact, backlog = warehouse.fact, warehouse.fact_backlog
+    fact = warehouse.fact
+    # Corrections have their own backlog, so that insert-only refreshes do not use them up.
+    backlog = warehouse.corrections_backlog if corrections else warehouse.fact_backlog
 
     def take_in(source: DataFrame, stored: DataFrame) -> DataFrame:
         compare = merge.changed_rows if corrections else merge.new_rows
@@ -52,6 +54,8 @@ def refresh_fact(
         stale = StaleTickers(backlog.entries())
         changes = take_in(stale.around_changes(warehouse.prices), stale.around_changes(fact))
     backlog.clear()
+    if corrections:
+        warehouse.fact_backlog.clear()
     return changes
 
 

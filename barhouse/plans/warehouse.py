@@ -32,12 +32,15 @@ class Warehouse:
         self.strict_mart = strict_mart
 
         self.fact_backlog = self._backlog("fact")
+        self.corrections_backlog = self._backlog("corrections")
         self.metrics_backlog = self._backlog("metrics")
         self.mart_backlog = self._backlog("mart")
         self.catch_up_progress = f"{self.root}/progress/catch_up"
 
         self.prices = self._table(
-            "stock_prices", schemas.STOCK_PRICES, followers=(self.fact_backlog,)
+            "stock_prices",
+            schemas.STOCK_PRICES,
+            followers=(self.fact_backlog, self.corrections_backlog),
         )
         self.fact = self._table(
             "fact_stock_daily", schemas.FACT, followers=(self.metrics_backlog, self.mart_backlog)

@@ -113,6 +113,13 @@ def test_corrections_are_ignored_unless_asked_for_and_can_remove_mart_rows(built
     assert refresh.refresh_models(built, correction, corrections=True).isEmpty()
 
 
+def test_a_correction_that_an_ordinary_refresh_passed_over_can_still_be_taken(built):
+    for close in (1.0, 2.0):
+        built.prices.upsert(frame([price("DAILY", session(120), close)]))
+        assert refresh.refresh_fact(built).isEmpty()
+        assert tuples(refresh.refresh_fact(built, corrections=True), "close") == [(close,)]
+
+
 @pytest.mark.parametrize("step", [(refresh, "refresh_metrics"), (Backlog, "clear")])
 def test_a_stopped_refresh_is_completed_by_the_next(built, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
