@@ -65,8 +65,8 @@ def drop_near_duplicates(
         seniority=_seniority("doc_id"),
         has_words=or_empty().rlike(f"[^{WHITESPACE}]"),
     )
-    firsts = rows.where("has_words").groupBy("digest").agg(F.min_by("row", "seniority").alias("row"))
-    kept = firsts.join(leaders, "digest", "left_semi")
+    first = F.min_by("row", "seniority").alias("row")
+    kept = rows.where("has_words").groupBy("digest").agg(first).join(leaders, "digest", "left_semi")
     return unpacked(kept.select("row").union(rows.where("NOT has_words").select("row")))
 
 
@@ -134,11 +134,8 @@ def _rarest_keys(nodes: DataFrame) -> DataFrame:
 def _canopies(nodes: DataFrame) -> DataFrame:
     """``canopy, node`` rows such that any two linked nodes are together in some canopy."""
     postings = store(_rarest_keys(nodes))
-    centres = store(
-        postings.groupBy("key")
-        .agg(F.max(F.struct("buckets", "node"))["node"].alias("canopy"), F.count("*").alias("nodes"))
-        .where("nodes > 1")
-    )
+    centre = F.max(F.struct("buckets", "node"))["node"].alias("canopy")
+    centres = store(postings.groupBy("key").agg(centre, F.count("*").alias("n")).where("n > 1"))
     return postings.join(centres, "key").select("canopy", "node").distinct()
 
 
@@ -152,10 +149,11 @@ class _Join:
             F.col("doc_id").cast("long").alias("doc_id"),
             or_empty().alias("text"),
         )
+        sketch = partial(parity_sketch.sketch, similarity=similarity)
         self.nodes = store(
             texts.groupBy("digest")
             .agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
-            .mapInArrow(partial(parity_sketch.sketch, similarity=similarity), parity_sketch.SKETCHED)
+            .mapInArrow(sketch, parity_sketch.SKETCHED)
             .withColumn("node", F.monotonically_increasing_id())
         )
         load = (F.col("n_shingles") + _SHINGLES_PER_TEXT) / part_size

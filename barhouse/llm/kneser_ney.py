@@ -181,7 +181,7 @@ def with_perplexity(
     is_frequent = F.col("raw") > max(model.trained_tokens / max_broadcast, 2)
     rare = model.weights.where(~is_frequent).select("gram", "weight")
     frequent = model.weights.where(is_frequent).select("gram", "weight").toArrow()
-    tables = spark.sparkContext.broadcast((*(c.to_numpy() for c in frequent.columns), _bitmap(rare)))
+    tables = spark.sparkContext.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
     weigh = partial(ngrams.weigh, vocabulary=model.vocabulary, order=model.order, tables=tables)
 
     # The struct needs a field even if the rows have no column but their text.

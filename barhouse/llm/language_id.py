@@ -105,10 +105,10 @@ def _fit(texts: DataFrame, chosen: DataFrame, contests: list[Contest], per_side:
     if not contests:
         return np.zeros((0, 2**linear_svm.FEATURE_BITS), np.float32)
     sides = [
-        {"contest": number, "lang": language, "sign": sign, "quota": math.ceil(per_side / len(side))}
+        {"contest": number, "lang": lang, "sign": sign, "quota": math.ceil(per_side / len(side))}
         for number, contest in enumerate(contests)
         for sign, side in zip((1, -1), contest)
-        for language in side
+        for lang in side
     ]
     examples = (
         texts.join(F.broadcast(chosen), ["lang", "key"])

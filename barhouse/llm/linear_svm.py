@@ -71,7 +71,7 @@ def fit_svm(vectors: Sequence[Vector], signs: Sequence[int]) -> np.ndarray:
 
 
 def fit_contest(examples: pa.Table) -> pa.Table:
-    """Fit one SVM on whole texts, and on a few excerpts of each so that it copes with short ones."""
+    """Fit one SVM on whole texts, and on excerpts of each so that it copes with short ones."""
     examples = examples.sort_by([("key", "ascending"), ("sign", "ascending")])
     chooser = np.random.default_rng(0)
     vectors, signs = [], []
@@ -119,5 +119,7 @@ def predict(batches: Batches, model: Broadcast) -> Batches:
         return rivals[choice], family, float(family_chance * chance)
 
     for chunk in chunks(batches):
-        decisions = map(list, zip(*map(decide, _words(chunk["text"]))))
-        yield pa.record_batch([chunk["row"], *decisions], ["row", "lang_pred", "family_pred", "score"])
+        lang, family, score = map(list, zip(*map(decide, _words(chunk["text"]))))
+        yield pa.record_batch(
+            {"row": chunk["row"], "lang_pred": lang, "family_pred": family, "score": score}
+        )

@@ -25,7 +25,8 @@ from barhouse.llm.batches import (
 )
 
 SKETCHED = """
-    digest binary, first_id long, n_shingles long, bands array<struct<spare: int, keys: array<long>>>
+    digest binary, first_id long, n_shingles long,
+    bands array<struct<spare: int, keys: array<long>>>
 """
 STARS = "node long, root long"
 PAIRS = "node long, other long, jaccard double"

@@ -117,7 +117,8 @@ def _scores(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
     texts = keyed(docs).withColumn("held_out", F.lit(False))
     texts = texts.union(distinct.where(is_held_out).withColumn("held_out", F.lit(True)))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT))
-    return with_perplexity(texts, model).withColumns({"step": step, "in_corpus": ~F.col("held_out")})
+    scored = with_perplexity(texts, model)
+    return scored.withColumns({"step": step, "in_corpus": ~F.col("held_out")})
 
 
 def _scale(histogram: DataFrame, rule: QualityRule) -> DataFrame:

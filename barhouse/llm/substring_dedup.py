@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,7 +44,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"), text=or_empty())
     texts = rows.select("doc_id", "text").where(F.isnotnull("doc_id"))
     with workspace(docs.sparkSession) as keep:
-        wanted = store(_wanted_phrases(store(_recurring_windows(texts, window_words)), window_words))
+        recurring = store(_recurring_windows(texts, window_words))
+        wanted = store(_wanted_phrases(recurring, window_words))
         phrases = keep(_cut_phrases(texts, wanted, window_words))
 
     added = StructType.fromDDL(phrase_search.LOCATED)
@@ -68,10 +69,10 @@ def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _wanted_phrases(recurring: DataFrame, width: int) -> DataFrame:
-    """For each witness, the places of the fewest windows that cover what a later document shares."""
+    """For each witness, the places of enough windows to cover what later documents share."""
     places = F.col("places")
 
-    def is_tile(place, index):
+    def is_tile(place: Column, index: Column) -> Column:
         follows = F.get(places, index - 1).eqNullSafe(place - 1)
         precedes = F.get(places, index + 1).eqNullSafe(place + 1)
         return F.isnull("shift") | ~(follows & precedes) | (index % width == 0)

@@ -55,7 +55,7 @@ _RECORDS = pa.schema(
 def write_warc(
     pages: DataFrame, folder: str, revisit_min_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Write a record per ``page_id, url, html`` row, and return each ``archive`` and its ``records``.
+    """Write a record per ``page_id, url, html`` row, and count the ``records`` per ``archive``.
 
     Of pages with equal payloads of at least ``revisit_min_bytes``, the one with the largest id is
     a response and the others are revisits of it, even if they repeat that id. A null id is the
@@ -126,9 +126,9 @@ def _write_archive(batches: Batches, folder: str, date: str) -> Batches:
     name = f"pages-{TaskContext.get().partitionId():05d}.warc.gz"
     system, location = _locate(folder)
     unfinished = f"{location}/_{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as archive:
+    with system.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as stream:
         for count, page in enumerate(itertools.chain([first], pages), 1):
-            archive.write(_page_record(page, folder, f"{name}#{count}", date))
+            stream.write(_page_record(page, folder, f"{name}#{count}", date))
     system.move(unfinished, f"{location}/{name}")
     yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [count]})
 
