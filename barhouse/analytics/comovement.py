@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ _PAIR = ("ticker_a", "ticker_b")
 # Pairs times dates in one batch, which keeps each of its matrices near 16 MB.
 _CELLS_PER_BATCH = 2_000_000
 
+# Copies of one history that a task makes, a few kilobytes each.
+_HISTORIES_PER_TASK = 5_000
+
 
 def _histories(bars: DataFrame, watchlist: DataFrame, min_days: int) -> DataFrame:
     """Each watched ticker's known returns in one row, whose length the calendar bounds."""
@@ -52,6 +56,28 @@ def _list_mates(listed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _listed_histories(
+    bars: DataFrame, watchlist: DataFrame, min_days: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The long enough histories, their tickers' memberships, and the number of dates in them."""
+    histories = stage(_histories(bars, watchlist, min_days))
+    listed = spread_join(members(watchlist), histories.select("ticker"), ["ticker"], "left_semi")
+    return histories, listed, max(1, histories.select(F.explode("days")).distinct().count())
+
+
+def _block_size(dates: int) -> int:
+    return math.isqrt(_CELLS_PER_BATCH // dates) + 1
+
+
+def deliver_histories(wanted: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each history once for every ``batch`` in which its ticker is, that batch as ``wanted_by``.
+
+    A ticker on most lists is wanted by most batches, so the copying is spread over tasks.
+    """
+    requests = stage(wanted.select(F.col("batch").alias("wanted_by"), "ticker").distinct())
+    return spread_join(requests, histories, ["ticker"], rows_per_task=_HISTORIES_PER_TASK)
+
+
 def watchlist_correlations(bars: DataFrame, watchlist: DataFrame, min_days: int = 60) -> DataFrame:
     """The correlation of daily returns for each two tickers that share a watchlist.
 
@@ -60,22 +86,15 @@ def watchlist_correlations(bars: DataFrame, watchlist: DataFrame, min_days: int
     into small tiles, which are dealt into batches of bounded size. That spreads both a very long
     list and a ticker that is on every list, and a batch receives each history only once.
     """
-    histories = stage(_histories(bars, watchlist, min_days))
-    listed = spread_join(members(watchlist), histories.select("ticker"), ["ticker"], "left_semi")
-    dates = max(1, histories.select(F.explode("days")).distinct().count())
-    pairs = stage(_list_mates(listed, block_size=math.isqrt(_CELLS_PER_BATCH // dates) + 1))
+    histories, listed, dates = _listed_histories(bars, watchlist, min_days)
+    pairs = stage(_list_mates(listed, _block_size(dates)))
 
     batches = pairs.count() * dates // _CELLS_PER_BATCH + 1
     batched = pairs.withColumn("batch", F.pmod("home", F.lit(batches))).drop("home")
-    needed = (
-        batched.select("batch", F.explode(F.array(*_PAIR)))
-        .toDF("wanted_by", "ticker")
-        .distinct()
-        .join(histories, "ticker")
-    )
+    wanted = batched.select("batch", F.explode(F.array(*_PAIR)).alias("ticker"))
     return (
         batched.groupBy("batch")
-        .cogroup(needed.groupBy("wanted_by"))
+        .cogroup(deliver_histories(wanted, histories).groupBy("wanted_by"))
         .applyInPandas(
             kernels.correlate_pairs,
             "ticker_a string, ticker_b string, shared_lists long, batch long,"
@@ -86,14 +105,35 @@ def watchlist_correlations(bars: DataFrame, watchlist: DataFrame, min_days: int
     )
 
 
-def comovement_clusters(
-    prices: DataFrame, correlations: DataFrame, min_correlation: float = 0.8
+def correlated_list_mates(
+    bars: DataFrame, watchlist: DataFrame, min_correlation: float = 0.8, min_days: int = 60
 ) -> DataFrame:
-    """Group the tickers in ``prices`` that a chain of high ``correlations`` makes one bet.
+    """The pairs of :func:`watchlist_correlations` that reach ``min_correlation``, some repeated.
+
+    Pairs are formed and judged inside their tile, so the others are never shuffled or stored.
+    """
+    histories, listed, dates = _listed_histories(bars, watchlist, min_days)
+    sizes = listed.groupBy("list_id").count()
+    pairs = sizes.agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    batches = pairs // 2 * dates // _CELLS_PER_BATCH + 1
+    batch = F.pmod(F.xxhash64("list_id", *TILE), F.lit(batches))
+    tiled = stage(with_tiles(listed, ["list_id"], _block_size(dates)).withColumn("batch", batch))
+
+    def link(tiles: pd.DataFrame, delivered: pd.DataFrame) -> pd.DataFrame:
+        return kernels.correlated_tile_mates(tiles, delivered, min_correlation, min_days)
+
+    return (
+        tiled.groupBy("batch")
+        .cogroup(deliver_histories(tiled, histories).groupBy("wanted_by"))
+        .applyInPandas(link, "ticker_a string, ticker_b string")
+    )
+
+
+def comovement_clusters(prices: DataFrame, links: DataFrame) -> DataFrame:
+    """Group the tickers in ``prices`` that a chain of ``links`` between two makes one bet.
 
     A cluster is named after its first ticker. A ticker without links is a cluster of one.
     """
-    links = correlations.where(F.col("correlation") >= min_correlation).select(*_PAIR)
     followers = connected_components(links).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.analytics.screens import STANDARD_SCREEN, BreakoutScreen
@@ -17,6 +17,9 @@ from barhouse.schemas import BAR_KEY
 # Each membership meets its ticker's whole history, so a task gets fewer of them than usual.
 _MEMBERSHIPS_PER_TASK = 10_000
 
+# A loss that passes its estimate by less than this is floating-point noise.
+_BREACH_TOLERANCE = 1e-9
+
 
 def watchlist_screener(
     mart_day: DataFrame, watchlist: DataFrame, screen: BreakoutScreen = STANDARD_SCREEN
@@ -29,13 +32,13 @@ def watchlist_screener(
     return picks.select("list_id", "list_rank", *shown)
 
 
-def watchlist_monthly_returns(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Monthly returns of each list, held in equal weights and rebalanced every day.
+def _daily_list_returns(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each list's mean return per date, over the ``members`` with a usable return on it.
 
-    A member without a usable return on a date is left out of that date's mean.
+    ``joiners`` are the members for which it is the first such return of the month. They turn a
+    distinct count per month into a plain sum.
     """
     month = F.trunc("trade_date", "month")
-    # Flagging a ticker's first return of each month turns a distinct count into a plain sum.
     opens_month = series.flag(~month.eqNullSafe(series.earlier(month)))
     returns = (
         return_rows(bars)
@@ -45,8 +48,22 @@ def watchlist_monthly_returns(bars: DataFrame, watchlist: DataFrame) -> DataFram
     return (
         spread_join(members(watchlist), returns, ["ticker"], rows_per_task=_MEMBERSHIPS_PER_TASK)
         .groupBy("list_id", "trade_date")
-        .agg(F.avg("daily_return").alias("list_return"), F.sum("opens_month").alias("joiners"))
-        .groupBy("list_id", month.alias("year_month"))
+        .agg(
+            F.count("*").alias("members"),
+            F.avg("daily_return").alias("list_return"),
+            F.sum("opens_month").alias("joiners"),
+        )
+    )
+
+
+def watchlist_monthly_returns(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Monthly returns of each list, held in equal weights and rebalanced every day.
+
+    A member without a usable return on a date is left out of that date's mean.
+    """
+    return (
+        _daily_list_returns(bars, watchlist)
+        .groupBy("list_id", F.trunc("trade_date", "month").alias("year_month"))
         .agg(
             F.sum("joiners").alias("members"),
             F.count("*").alias("trading_days"),
@@ -54,3 +71,28 @@ def watchlist_monthly_returns(bars: DataFrame, watchlist: DataFrame) -> DataFram
         )
         .withColumn("year_month", year_month("year_month"))
     )
+
+
+def watchlist_value_at_risk(
+    bars: DataFrame, watchlist: DataFrame, span: int = 100, worst: int = 5
+) -> DataFrame:
+    """Each list's historical risk per date, from the ``worst`` of its ``span`` earlier returns.
+
+    The value at risk is the mildest of those losses and the expected shortfall their mean. A
+    ``breach`` is a day that loses more than its value at risk; if the estimate is sound, the
+    ``breach_rate`` so far settles near ``worst / span``. The calendar bounds a list's rows.
+    """
+    by_date = Window.partitionBy("list_id").orderBy("trade_date")
+    earlier = F.collect_list("list_return").over(by_date.rowsBetween(-span, -1))
+    value_at_risk = -F.element_at("tail", worst)
+    shortfall = -F.aggregate("tail", F.lit(0.0), lambda total, loss: total + loss) / worst
+    breach = F.col("list_return") < -F.col("value_at_risk") - _BREACH_TOLERANCE
+    return (
+        _daily_list_returns(bars, watchlist)
+        .withColumn("earlier", earlier)
+        .where(F.size("earlier") == span)
+        .withColumn("tail", F.slice(F.sort_array("earlier"), 1, worst))
+        .withColumns({"value_at_risk": value_at_risk, "expected_shortfall": shortfall})
+        .withColumns({"breach": breach, "breach_rate": F.avg(breach.cast("int")).over(by_date)})
+        .drop("joiners", "earlier", "tail")
+    )

@@ -9,13 +9,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions import kernels
 from barhouse.operators.dedupe import keep_last
 from barhouse.operators.models import with_returns
 from barhouse.operators.pairing import TILE, with_tiles
+from barhouse.operators.skew import fan_out
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.scratch import stage
 
@@ -65,24 +66,23 @@ def similar_tickers(
     threshold: float = 0.9,
     min_days: int = 50,
     miss_rate: float = 0.01,
-    bucket_size: int = 1_000,
+    bits: int = 16,
+    block_size: int = 2_000,
 ) -> DataFrame:
     """Pairs of tickers, from the whole market, whose recent returns correlate at ``threshold``.
 
-    Random hyperplanes (Charikar, 2002) hash the vectors into buckets of about ``bucket_size``,
-    and only bucket mates are compared, by a matrix product. A crowded bucket is tiled, not cut
-    short. Every correlation is exact; a pair right at the threshold is missed with probability
-    ``miss_rate``, and a closer one less often.
+    Bands of ``bits`` random hyperplanes (Charikar, 2002) hash the vectors into buckets, and only
+    bucket mates are compared, by a matrix product. A bucket of more than ``block_size`` tickers is
+    tiled, not cut short. Every correlation is exact; a pair right at the threshold is missed with
+    probability ``miss_rate``, and a closer one less often. Whether a pair is found depends on its
+    two vectors alone. Each further bit halves the buckets and takes about a sixth more bands.
     """
     dates = latest_dates(bars, WINDOW_DAYS)
     moves = F.array_min("vector") < F.array_max("vector")
     eligible = return_vectors(bars, dates).where((F.col("known_days") >= min_days) & moves)
-    vectors = stage(eligible.select("ticker", "vector"))
-
-    bits = math.ceil(math.log2(max(1, vectors.count() / bucket_size)))
     planes = _random_planes(bits, len(dates), threshold, miss_rate)
     hashed = stage(
-        vectors.mapInPandas(
+        eligible.select("ticker", "vector").mapInPandas(
             partial(kernels.sign_buckets, planes=planes),
             "ticker string, vector array<double>, buckets array<long>",
         )
@@ -91,9 +91,12 @@ def similar_tickers(
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         return kernels.close_pairs(tile, threshold)
 
+    tile_key = ("band", "bucket", *TILE)
     return (
-        with_tiles(hashed, ["band", "bucket"], 2 * bucket_size)
-        .groupBy("band", "bucket", *TILE)
+        fan_out(with_tiles(hashed, ["band", "bucket"], block_size), *tile_key)
+        .withColumn("tile_size", F.count("*").over(Window.partitionBy(*tile_key)))
+        .where(F.col("tile_size") > 1)
+        .groupBy(*tile_key)
         .applyInPandas(compare, "one string, other string, correlation double")
         .groupBy(
             F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")

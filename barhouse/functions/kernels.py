@@ -96,6 +96,17 @@ def correlate_pairs(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFram
     return pairs.assign(common_days=common_days, correlation=np.clip(correlation, -1, 1))
 
 
+def correlated_tile_mates(
+    tiles: pd.DataFrame, histories: pd.DataFrame, min_correlation: float, min_days: int
+) -> pd.DataFrame:
+    """Pair the tickers within each tile of a batch, and keep the pairs that correlate enough."""
+    mates = tiles.merge(tiles, on=["list_id", "low_block", "high_block"], suffixes=("_a", "_b"))
+    own = mates.query("ticker_a < ticker_b and (block_a != block_b or low_block == high_block)")
+    pairs = own[["ticker_a", "ticker_b"]].drop_duplicates()
+    scored = correlate_pairs(pairs, histories)
+    return pairs[(scored["common_days"] >= min_days) & (scored["correlation"] >= min_correlation)]
+
+
 def sign_buckets(batches: Batches, planes: np.ndarray) -> Batches:
     """Standardise each ``vector``, and number its bucket in each band by the sides it lies on."""
     bands, bits, width = planes.shape

@@ -36,6 +36,12 @@ def watchlist_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.watchlist_monthly_returns(read_histories(spark, data_dir), watchlist)
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watchlist's daily 95% value at risk and expected shortfall, and their breaches."""
+    watchlist = Inputs(spark, data_dir).watchlist
+    return portfolios.watchlist_value_at_risk(read_histories(spark, data_dir), watchlist)
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two tickers that share a watchlist."""
     watchlist = Inputs(spark, data_dir).watchlist
@@ -44,5 +50,6 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched tickers that chains of high correlation make the same bet."""
-    correlations = watchlist_correlations(spark, data_dir)
-    return comovement.comovement_clusters(Inputs(spark, data_dir).prices, correlations)
+    inputs = Inputs(spark, data_dir)
+    links = comovement.correlated_list_mates(read_histories(spark, data_dir), inputs.watchlist)
+    return comovement.comovement_clusters(inputs.prices, links)

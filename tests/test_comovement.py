@@ -1,15 +1,17 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barhouse.analytics import comovement, similarity
 from barhouse.operators.components import connected_components
 from barhouse.queries import sql
 from barhouse.queries.common import read_bars
 from barhouse.sources.inputs import Inputs
-from tests.support import assert_same_rows, frame, history, run_sql, session, tuples
+from tests.support import assert_same_rows, frame, history, run_sql, session, settings, tuples
 
 
 def bars_with_returns(returns):
@@ -25,6 +27,25 @@ def test_tiles_and_batches_change_no_correlation(spark, messy_data, monkeypatch,
     assert_same_rows(found, run_sql(sql.statement("watchlist_correlations"), messy_data))
 
 
+def test_links_found_inside_tiles_are_the_high_correlations(spark, messy_data, monkeypatch):
+    monkeypatch.setattr(comovement, "_CELLS_PER_BATCH", 1000)
+    watchlist = Inputs(spark, messy_data).watchlist
+    links = comovement.correlated_list_mates(read_bars(spark, messy_data), watchlist, 0.05)
+    everything = run_sql(sql.statement("watchlist_correlations"), messy_data)
+    expected = {row[:2] for row in tuples(everything) if row[-1] >= 0.05}
+    assert set(tuples(links)) == expected and 0 < len(expected) < len(everything)
+
+
+def test_a_history_that_every_batch_wants_is_copied_in_many_tasks(monkeypatch, large_inputs):
+    monkeypatch.setattr(comovement, "_HISTORIES_PER_TASK", 20)
+    wanted = frame([(batch, "EVERYWHERE") for batch in range(1000)], "batch long, ticker string")
+    histories = frame([("EVERYWHERE", [0.1])], "ticker string, returns array<double>")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        copies = comovement.deliver_histories(wanted, histories)
+        per_task = Counter(tuples(copies.select(F.spark_partition_id().alias("task"))))
+    assert per_task.total() == 1000 and max(per_task.values()) < 300
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph():
     dice = random.Random(3)
     chain = dice.sample(range(300), 300)
@@ -42,8 +63,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph():
     assert tuples(connected_components(frame(links * 2, "one long, other long"))) == expected
 
 
-@pytest.mark.parametrize("bucket_size", [10, 1000])
-def test_similar_tickers_finds_nearly_all_true_pairs_and_no_others(bucket_size):
+@pytest.mark.parametrize("block_size", [10, 1000])
+def test_similar_tickers_finds_nearly_all_true_pairs_and_no_others(block_size):
     dice = np.random.default_rng(0)
     families = np.repeat(np.arange(41), [100] + [5] * 40)
     returns = 0.01 * (dice.normal(size=(41, 60))[families] + 0.3 * dice.normal(size=(300, 60)))
@@ -54,11 +75,23 @@ def test_similar_tickers_finds_nearly_all_true_pairs_and_no_others(bucket_size):
     }
 
     bars = frame(bars_with_returns(returns) + left_out)
-    found = tuples(similarity.similar_tickers(bars, bucket_size=bucket_size))
+    found = tuples(similarity.similar_tickers(bars, block_size=block_size))
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.97 * len(true_pairs)
     assert [c for _, _, c in found] == pytest.approx([true_pairs[a, b] for a, b, _ in found])
 
 
+def test_unrelated_tickers_change_no_pair():
+    dice = np.random.default_rng(2)
+    twins = np.repeat(dice.normal(size=(100, 60)), 2, axis=0) + 0.3 * dice.normal(size=(200, 60))
+    market = np.vstack([twins, dice.normal(size=(1100, 60))])
+    few, many = (
+        tuples(similarity.similar_tickers(frame(bars_with_returns(0.01 * returns)), miss_rate=0.5))
+        for returns in (twins, market)
+    )
+    assert 0 < len(few) < np.triu(np.corrcoef(twins) >= 0.9, 1).sum()
+    assert [pair[:2] for pair in few] == [pair[:2] for pair in many]
+
+
 def test_a_return_in_the_window_is_measured_from_a_bar_long_before_it():
     bars = frame(history([1.0, 2.0]) + history([3.0], start=100))
     (row,) = similarity.return_vectors(bars, [session(99), session(100)]).collect()
