@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.analytics.screens import STANDARD_SCREEN, BreakoutScreen
@@ -14,6 +14,7 @@ from barhouse.functions.clock import year_month
 from barhouse.operators.models import by_momentum, unranked_mart
 from barhouse.operators.ranking import top_per_group, with_position
 from barhouse.schemas import BAR_KEY
+from barhouse.sources.scratch import stage
 
 _SWEEP_COLUMNS = ("min_return_pct", "max_vol_pct", "min_volume_pct")
 
@@ -33,6 +34,57 @@ def screener_backtest(bars: DataFrame, screen: BreakoutScreen = STANDARD_SCREEN)
     )
 
 
+def _holdings(picks: DataFrame, dates: DataFrame, hold_days: int) -> DataFrame:
+    """Each picked ticker's ``weight`` on a date, null on the day it is sold, and its ``change``."""
+    stake = 1 / hold_days / F.count("*").over(Window.partitionBy("trade_date"))
+    age = F.col("age")
+    trade = F.when(age == 1, F.col("stake")).when(age > hold_days, -F.col("stake"))
+    return (
+        picks.join(dates, "trade_date")
+        .withColumn("stake", stake)
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(hold_days + 1))))
+        .groupBy("ticker", (F.col("day") + age).alias("day"))
+        .agg(
+            F.sum(F.when(age <= hold_days, F.col("stake"))).alias("weight"),
+            F.sum(trade).alias("change"),
+        )
+        .join(dates, "day")
+    )
+
+
+def screener_portfolio(picks: DataFrame, adjusted: DataFrame, hold_days: int = 5) -> DataFrame:
+    """The daily record of a portfolio that holds each date's ``picks`` on the next few dates.
+
+    A date's picks share 1 / ``hold_days`` of the capital equally, and the rest earns nothing.
+    Returns run from one positive close to the next in the split-``adjusted`` bars, without costs.
+    A screen picks a few tickers per date, so the calendar bounds the holdings and the result.
+    """
+    by_date = Window.orderBy("trade_date")
+    dates = adjusted.select("trade_date").distinct()
+    dates = stage(dates.withColumn("day", F.row_number().over(by_date)))
+    holdings = stage(_holdings(picks.select(*BAR_KEY), dates, hold_days))
+    returns = (
+        adjusted.join(F.broadcast(holdings.select("ticker")), "ticker", "left_semi")
+        .where(F.col("close") > 0)
+        .select(*BAR_KEY, series.growth(F.col("close"), series.earlier("close")).alias("gain"))
+    )
+    days = (
+        dates.join(holdings, "trade_date", "left")
+        .join(returns, list(BAR_KEY), "left")
+        .groupBy("trade_date")
+        .agg(
+            F.count("weight").alias("positions"),
+            F.sum("weight").alias("invested"),
+            F.sum(F.abs("change")).alias("turnover"),
+            F.sum(F.col("weight") * F.col("gain")).alias("portfolio_return"),
+        )
+        .fillna(0.0)
+        .withColumn("equity", F.product(1 + F.col("portfolio_return")).over(by_date))
+    )
+    peak = F.max("equity").over(by_date)
+    return days.withColumn("drawdown", series.relative_change(F.col("equity"), peak) * 100)
+
+
 def _highest_floor(value: Column, floors_pct: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(value > pct / 100, pct) for pct in sorted(floors_pct, reverse=True)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions import series
+from barhouse.operators.dedupe import current_bars_by_ticker
 from barhouse.operators.models import by_momentum, return_rows
 from barhouse.operators.ranking import sorted_report
 from barhouse.schemas import BAR_KEY
@@ -119,3 +120,8 @@ def trading_signals(
         & (F.col("vol_ratio") > min_volume_ratio)
     )
     return sorted_report(signals, F.desc("vol_ratio"), "ticker")
+
+
+def trading_signals_on_date(prices: DataFrame, day: date) -> DataFrame:
+    """The :func:`trading_signals` of a past day from raw price rows. Later dates are not read."""
+    return trading_signals(current_bars_by_ticker(prices.where(F.col("trade_date") <= day)), day)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse.analytics import backtests, portfolios, screens, sequential
+from barhouse.operators.dedupe import current_bars_by_ticker
 from barhouse.operators.models import latest_mart_day
-from barhouse.operators.revisions import price_revision_history, prices_as_of
-from barhouse.queries.common import read_histories
+from barhouse.operators.splits import split_adjusted_prices
+from barhouse.queries.common import read_bars, read_histories
 from barhouse.sources.inputs import Inputs
 
 
@@ -22,8 +24,8 @@ def screener_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 6, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The screener as it read at a past instant, before later backfills and corrections."""
-    history = price_revision_history(Inputs(spark, data_dir).prices)
-    return screens.best_breakouts(latest_mart_day(prices_as_of(history, instant)))
+    loaded = Inputs(spark, data_dir).prices.where(F.col("run_ts") <= instant)
+    return screens.best_breakouts(latest_mart_day(current_bars_by_ticker(loaded)))
 
 
 def watchlist_screener(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def trading_signals_on_date(
     spark: SparkSession, data_dir: str, day: date = date(2026, 2, 19)
 ) -> DataFrame:
     """The trend, drawdown and volume screen on a past date."""
-    return screens.trading_signals(read_histories(spark, data_dir), day)
+    return screens.trading_signals_on_date(Inputs(spark, data_dir).prices, day)
 
 
 def screener_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,15 @@ def screener_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.screener_backtest(read_histories(spark, data_dir))
 
 
+def screener_portfolio(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 6, 30)
+) -> DataFrame:
+    """Return, turnover, growth and drawdown of holding the screener's picks for five days."""
+    notices = Inputs(spark, data_dir).split_notices
+    adjusted = split_adjusted_prices(read_bars(spark, data_dir), notices, today)
+    return backtests.screener_portfolio(screener_backtest(spark, data_dir), adjusted)
+
+
 def screener_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How 48 settings of the screener's thresholds would have done."""
     return backtests.screener_threshold_sweep(read_histories(spark, data_dir))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barhouse.operators import models
+from barhouse.operators import models, ranking
 from barhouse.queries.catalog import QUERIES
 from barhouse.sources.inputs import Inputs
 from tests.support import sample_data
@@ -62,6 +62,18 @@ def test_date_ranges_reach_the_scan(spark, plan_of, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_date", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "staging_module", "bounded"),
+    [("trading_signals_on_date", ranking, "trade_date"), ("screener_as_of", models, "run_ts")],
+)
+def test_a_screen_of_the_past_does_not_read_what_came_later(
+    spark, plan_of, monkeypatch, name, staging_module, bounded
+):
+    monkeypatch.setattr(staging_module, "stage", lambda rows: rows)
+    scans = re.findall("PushedFilters: .*", plan_of(QUERIES[name](spark, sample_data("sf0.001"))))
+    assert scans and all(f"LessThanOrEqual({bounded}" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("name", ["top_daily_gainers", "screener_backtest", "watchlist_screener"])
 def test_leaders_are_cut_down_before_the_shuffle(spark, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_data("sf0.001")))
