@@ -1,4 +1,8 @@
-"""Queries on the health of the stored data."""
+"""Queries on the health of the stored data.
+
+The checks of the mart read the one stored under a ``warehouse`` root. Without a root, they store
+a mart built from the inputs and read that back.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +11,53 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators import calendar, quality, reconcile, splits
-from barhouse.operators.models import unranked_mart
 from barhouse.plans import upkeep
+from barhouse.plans.warehouse import Warehouse
 from barhouse.queries import models
 from barhouse.queries.common import read_bars, read_histories, scratch_warehouse
 from barhouse.sources.inputs import Inputs
 
+CHECKED_ON = date(2026, 7, 3)
+
+
+def _stored_mart(spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
+    if warehouse is None:
+        return models.mart_stock_features(spark, data_dir)
+    return Warehouse(spark, warehouse).mart.read()
 
-def quality_report(spark: SparkSession, data_dir: str, today: date = date(2026, 7, 3)) -> DataFrame:
+
+def quality_report(
+    spark: SparkSession, data_dir: str, today: date = CHECKED_ON, warehouse: str | None = None
+) -> DataFrame:
     """Five checks on the stored feature mart, each marked as passed or failed."""
-    return quality.quality_report(models.mart_stock_features(spark, data_dir), today)
+    return quality.quality_report(_stored_mart(spark, data_dir, warehouse), today)
 
 
-def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of keys that repeat in the mart."""
-    return quality.duplicate_check(unranked_mart(read_histories(spark, data_dir)))
+def duplicate_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The number of keys that repeat in the stored mart."""
+    return quality.duplicate_check(_stored_mart(spark, data_dir, warehouse))
 
 
-def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of mart rows without a ticker, a date or a close."""
-    return quality.null_check(unranked_mart(read_histories(spark, data_dir)))
+def null_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The number of stored mart rows without a ticker, a date or a close."""
+    return quality.null_check(_stored_mart(spark, data_dir, warehouse))
 
 
-def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of mart rows with an unbelievable 20 or 50 day return."""
-    return quality.valid_values(unranked_mart(read_histories(spark, data_dir)))
+def valid_values(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The number of stored mart rows with an unbelievable 20 or 50 day return."""
+    return quality.valid_values(_stored_mart(spark, data_dir, warehouse))
 
 
-def volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of mart rows with a volume of zero or less."""
-    return quality.volume_check(unranked_mart(read_histories(spark, data_dir)))
+def volume_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The number of stored mart rows with a volume of zero or less."""
+    return quality.volume_check(_stored_mart(spark, data_dir, warehouse))
 
 
 def data_is_up_to_date(
-    spark: SparkSession, data_dir: str, today: date = date(2026, 7, 3)
+    spark: SparkSession, data_dir: str, today: date = CHECKED_ON, warehouse: str | None = None
 ) -> DataFrame:
-    """One failure if the mart's last date is more than three days before ``today``."""
-    return quality.data_is_up_to_date(unranked_mart(read_histories(spark, data_dir)), today)
+    """One failure if the stored mart's last date is more than three days before ``today``."""
+    return quality.data_is_up_to_date(_stored_mart(spark, data_dir, warehouse), today)
 
 
 def price_quality_report(

@@ -5,6 +5,7 @@ import pytest
 from barhouse.operators import quality
 from barhouse.operators.revisions import price_revision_history, prices_as_of
 from barhouse.plans import upkeep
+from barhouse.queries.catalog import QUERIES
 from barhouse.schemas import MARKET_HOLIDAYS, MART
 from tests.support import MONDAY, frame, price, tuples, utc
 
@@ -34,6 +35,24 @@ def test_each_check_counts_its_own_failures_in_the_stored_mart(warehouse):
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "damaged", "failures"),
+    [
+        ("duplicate_check", [mart_row("AAA")] * 3 + [mart_row("BBB")] * 2, 2),
+        ("null_check", [mart_row("AAA") | {c: None} for c in ("ticker", "trade_date", "close")], 3),
+        ("valid_values", [mart_row("AAA", return_20d=-1.1), mart_row("BBB", return_50d=11.0)], 2),
+        ("volume_check", [mart_row("AAA", volume=0), mart_row("BBB", volume=-1)], 2),
+        ("data_is_up_to_date", [mart_row("AAA", trade_date=date(2026, 1, 12))], 1),
+    ],
+)
+def test_a_single_check_passes_until_the_stored_mart_is_damaged(warehouse, name, damaged, failures):
+    today = {"today": FRIDAY} if name == "data_is_up_to_date" else {}
+    for rows, expected in (([mart_row("AAA"), mart_row("BBB")], 0), (damaged, failures)):
+        warehouse.mart.replace(frame(rows, MART))
+        result = QUERIES[name](warehouse.spark, None, warehouse=warehouse.root, **today)
+        assert tuples(result) == [(name, expected)]
+
+
 @pytest.mark.parametrize(("day", "failures"), [(19, 0), (20, 1)])
 def test_freshness_counts_calendar_days(day, failures):
     report = quality.quality_report(frame([mart_row("AAA")], MART), date(2026, 1, day))
