@@ -26,6 +26,8 @@ BREAKOUT_SHARE = 0.99
 # No metric or feature looks further back than this many non-null closes.
 HISTORY_NEEDED = max(*AVERAGE_SPANS, *MOMENTUM_SPANS, BASELINE_SPAN) + 1
 
+_MAIN_FEATURES = ("return_20d", "return_50d", "vol_20d", "is_breakout_candidate", "momentum_rank")
+
 
 def fact_stock_daily(prices: DataFrame) -> DataFrame:
     """The price rows without their load time. Nothing is filtered or deduplicated."""
@@ -91,6 +93,27 @@ def with_features(bars: DataFrame) -> DataFrame:
     return _with_breakout_signals(_with_momentum(return_rows(bars)))
 
 
+def reached_features(bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """The features of the bars on which the ``changed`` keys can have had an effect.
+
+    A change alters the next bar's previous close, and windows carry that as far as they look back.
+    The reach is counted in return rows, so it holds for thin tickers and across null closes. A
+    reached bar that is no return row is included, with null features, as it may have been one.
+    """
+    flags = changed.select(*schemas.BAR_KEY).distinct().withColumn("is_changed", F.lit(True))
+    returns_so_far = F.count("prev_close").over(series.rows_so_far())
+    at_last_change = F.max(F.when(F.col("is_changed"), F.col("returns"))).over(series.rows_so_far())
+    counted = (
+        bars.join(flags, list(schemas.BAR_KEY), "left")
+        .withColumn("prev_close", series.earlier("close"))
+        .withColumn("returns", returns_so_far)
+        .withColumn("is_reached", F.col("returns") - at_last_change <= HISTORY_NEEDED)
+    )
+    others = counted.where(F.isnull("prev_close"))
+    rows = with_features(counted).unionByName(others, allowMissingColumns=True)
+    return rows.where("is_reached").select(*schemas.FEATURES.names)
+
+
 def in_mart(strict: bool = False) -> Column:
     """Whether a feature row has the history that the mart asks for.
 
@@ -158,11 +181,22 @@ def latest_mart_day(bars: DataFrame) -> DataFrame:
 def model_overview(fact: DataFrame, metrics: DataFrame, mart: DataFrame) -> DataFrame:
     """Every fact row beside its metrics and main features, null where the mart has no row."""
     key = list(schemas.BAR_KEY)
-    features = ["return_20d", "return_50d", "vol_20d", "is_breakout_candidate", "momentum_rank"]
     return (
         fact.select(*key, "close", "volume")
         .join(metrics.drop("close"), key, "left")
-        .join(mart.select(*key, *features), key, "left")
+        .join(mart.select(*key, *_MAIN_FEATURES), key, "left")
+    )
+
+
+def model_coverage(fact: DataFrame, metrics: DataFrame, mart: DataFrame) -> DataFrame:
+    """The overview for models that may lag: it also tells which of them hold each fact row."""
+    key, held = list(schemas.BAR_KEY), F.lit(True)
+    measures = ["daily_return", *(f"ma_{span}" for span in AVERAGE_SPANS)]
+    return (
+        fact.select(*key, "close", "volume")
+        .join(metrics.select(*key, held.alias("in_metrics"), *measures), key, "left")
+        .join(mart.select(*key, held.alias("in_mart"), "prev_close", *_MAIN_FEATURES), key, "left")
+        .fillna(False)
     )
 
 

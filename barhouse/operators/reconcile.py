@@ -9,8 +9,12 @@ from barhouse.functions import validity
 from barhouse.functions.clock import NEW_YORK, Exchange
 from barhouse.operators import feed
 from barhouse.operators.trades import valid_trades
-from barhouse.operators.watchlists import symbol_counts
-from barhouse.schemas import BAR_KEY
+from barhouse.operators.watchlists import symbol_counts, symbols
+from barhouse.schemas import BAR_FIELDS, BAR_KEY, PRICE_FIELDS
+
+# What can become of a downloaded bar, and the outcomes that someone should look into.
+OUTCOMES = ("rejected", "missing", "matching", "superseded", "differing")
+EXCEPTIONS = ("missing", "differing")
 
 # Unicode repeats the visible ASCII characters in full width, at a fixed distance.
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
@@ -67,6 +71,42 @@ def feed_disagreements(bars: DataFrame) -> DataFrame:
     )
 
 
+def load_outcomes(downloads: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each run's download of a bar, stamped with ``run_ts``, and its ``outcome`` in ``bars``.
+
+    It is ``rejected`` if incomplete, ``missing`` if not stored and ``matching`` if stored as it
+    came. Otherwise a later load has ``superseded`` it, or it is ``differing`` without a reason.
+    """
+    stored = bars.select(*BAR_KEY, F.struct(*BAR_FIELDS, "run_ts").alias("stored"))
+    as_loaded = {name: F.col(name) for name in PRICE_FIELDS}
+    as_loaded["volume"] = F.col("volume").try_cast("long")
+    conditions = (
+        ~validity.is_complete(),
+        F.isnull("stored"),
+        validity.all_of(F.col("stored")[name] == value for name, value in as_loaded.items()),
+        F.col("stored.run_ts") > F.col("run_ts"),
+        F.lit(True),
+    )
+    outcome = F.coalesce(*(F.when(holds, name) for holds, name in zip(conditions, OUTCOMES)))
+    compared = downloads.join(stored, list(BAR_KEY), "left")
+    return compared.withColumn("outcome", outcome).drop("stored")
+
+
+def outcomes_per_run(outcomes: DataFrame, runs: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each run's count per outcome, and the watched symbols that it ``skipped``."""
+    counts = outcomes.groupBy("run_id").agg(
+        F.count("*").alias("served"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
+    )
+    watched = symbols(watchlist).agg(F.count("*")).scalar()
+    return runs.join(counts, "run_id", "left").select(
+        "run_id",
+        F.col("trade_date").alias("load_date"),
+        (watched - F.zeroifnull("served")).alias("skipped"),
+        *(F.zeroifnull(name).alias(name) for name in OUTCOMES),
+    )
+
+
 def trade_range_audit(
     ticks: DataFrame, bars: DataFrame, tolerance: float = 0.001, exchange: Exchange = NEW_YORK
 ) -> DataFrame:

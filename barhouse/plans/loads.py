@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions import validity
-from barhouse.operators import feed, merge
+from barhouse.operators import feed, merge, reconcile
 from barhouse.operators.calendar import last_completed_session
-from barhouse.operators.dedupe import keep_last
+from barhouse.operators.dedupe import current_bars, keep_last
 from barhouse.operators.skew import spread_join
 from barhouse.operators.watchlists import only_watched
 from barhouse.plans.warehouse import Warehouse, frees_scratch
@@ -23,6 +23,9 @@ from barhouse.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
+# The run id under which a backfill that belongs to no run reports its skipped tickers.
+NO_RUN = -1
+
 
 def _last_load(prices: DataFrame) -> DataFrame:
     return prices.agg(F.max("run_ts").alias("run_ts"))
@@ -67,20 +70,39 @@ def catch_up(warehouse: Warehouse, inputs: Inputs) -> None:
 @frees_scratch
 def backfill_date(warehouse: Warehouse, inputs: Inputs, day: date, loaded_at: datetime) -> None:
     """Load each watched ticker's latest download for ``day``, be it a session or not."""
-    run_ts = F.lit(loaded_at).alias("run_ts")
-    downloads = inputs.vendor_bars.where(F.col("trade_date") == day).select("*", run_ts)
+    load = {"load_id": F.lit(NO_RUN).cast("long"), "run_ts": F.lit(loaded_at)}
+    downloads = inputs.vendor_bars.where(F.col("trade_date") == day).withColumns(load)
     watchlist = inputs.watchlist
     answers = _final_answers(downloads, watchlist, ["ticker"], feed.DOWNLOAD_ORDER)
-    _store(warehouse, answers, watchlist, loads=warehouse.spark.range(1).select(run_ts))
+    loads = warehouse.spark.range(1).select(F.lit(day).alias("trade_date")).withColumns(load)
+    _store(warehouse, answers, watchlist, loads)
 
 
-def _load_runs(warehouse: Warehouse, inputs: Inputs, runs: DataFrame) -> None:
+def reconcile_loads(warehouse: Warehouse, inputs: Inputs, prices: DataFrame) -> DataFrame:
+    """Count per run what became of each watched symbol, and file the bars that need a look.
+
+    Bars that are missing from ``prices``, or differ without a later load to explain it, replace
+    the warehouse's ``load_exceptions``. Runs that downloaded nothing have no row.
+    """
+    bars, watchlist = inputs.vendor_bars, inputs.watchlist
+    runs = inputs.load_runs.join(bars.select("run_id").distinct(), "run_id", "left_semi")
+    planned = stage(_wanted_dates(runs, inputs.holidays))
+    answers = _final_answers(bars, watchlist, ["run_id", *BAR_KEY], ["bar_id"]).where("has_values")
+    kept = spread_join(answers, planned, ["run_id", "trade_date"])
+    outcomes = stage(reconcile.load_outcomes(kept, current_bars(prices)))
+    warehouse.load_exceptions.replace(outcomes.where(F.col("outcome").isin(*reconcile.EXCEPTIONS)))
+    return reconcile.outcomes_per_run(outcomes, planned, watchlist)
+
+
+def _wanted_dates(runs: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each run with the ``trade_date`` that it loads, which is null if there is none."""
     wanted_date = F.coalesce("backfill_date", "target_date").alias("trade_date")
-    planned = stage(
-        last_completed_session(runs, inputs.holidays)
-        .select("run_id", "run_ts", wanted_date)
-        .where(F.isnotnull("trade_date"))
-    )
+    return last_completed_session(runs, holidays).select("run_id", "run_ts", wanted_date)
+
+
+def _load_runs(warehouse: Warehouse, inputs: Inputs, runs: DataFrame) -> None:
+    dated = _wanted_dates(runs, inputs.holidays).where(F.isnotnull("trade_date"))
+    planned = stage(dated.withColumn("load_id", F.col("run_id")))
     first_run, last_run = planned.agg(F.min("run_id"), F.max("run_id")).first()
     if first_run is None:
         logger.info("No run has a session to load.")
@@ -90,7 +112,7 @@ def _load_runs(warehouse: Warehouse, inputs: Inputs, runs: DataFrame) -> None:
     watchlist = inputs.watchlist
     answers = _final_answers(landed, watchlist, ["run_id", *BAR_KEY], ["bar_id"])
     wanted = spread_join(answers, planned, ["run_id", "trade_date"])
-    _store(warehouse, wanted, watchlist, loads=planned.select("run_ts"))
+    _store(warehouse, wanted, watchlist, loads=planned.drop("run_id"))
 
 
 def _final_answers(
@@ -106,7 +128,8 @@ def _store(
 ) -> None:
     """Write the reports, then the prices: once those have changed, the load counts as done."""
     answers = stage(answers)
-    _report_skipped(warehouse, feed.skipped_tickers(answers, watchlist, loads), loads)
+    skipped = feed.skipped_tickers(answers, watchlist, loads.select("load_id"))
+    _report_skipped(warehouse, spread_join(skipped, loads, ["load_id"]), loads)
     warehouse.rejected_bars.insert_missing(feed.rejected_bars(answers.where("has_values")))
 
     accepted = feed.normalize_bars(answers.where(validity.is_complete()), F.col("run_ts"), "run_id")
@@ -116,5 +139,6 @@ def _store(
 def _report_skipped(warehouse: Warehouse, skipped: DataFrame, loads: DataFrame) -> None:
     """Store the skipped tickers, and withdraw those that a repeated load has now been served."""
     table = warehouse.skipped_tickers
-    reported = table.read_near(loads).join(loads, "run_ts", "left_semi")
+    skipped, loads = (rows.withColumnRenamed("load_id", "run_id") for rows in (skipped, loads))
+    reported = spread_join(table.read_near(loads), loads, loads.columns, "left_semi")
     table.apply(merge.differences(reported, skipped, table.key))

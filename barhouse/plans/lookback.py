@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators import merge, models, quality
+from barhouse.plans.refresh import refresh_fact
 from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.table import Table
@@ -67,6 +68,13 @@ def refresh_mart(warehouse: Warehouse, lookback: MartLookback = CHAINED) -> None
     mart.apply(changes.drop("old"))
 
 
+def refresh_models(warehouse: Warehouse, prices: DataFrame | None = None) -> None:
+    """Insert new keys into the fact table, then refresh metrics and mart from their lookbacks."""
+    refresh_fact(warehouse, prices)
+    refresh_metrics(warehouse)
+    refresh_mart(warehouse)
+
+
 def audit_metrics(warehouse: Warehouse) -> DataFrame:
     """Per date, where the stored metrics differ from a rebuild."""
     counters = {

@@ -1,12 +1,15 @@
 """Incremental refreshes that leave each model exactly as a rebuild would.
 
-Each model's backlog says which tickers changed and from when. Only those are recomputed, from
-just enough earlier bars to fill the longest window.
+Each model's backlog says which bars changed. Only their tickers are recomputed, from just
+enough earlier bars to fill the longest window.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
@@ -15,6 +18,7 @@ from barhouse.plans import builds
 from barhouse.plans.stale import StaleTickers, is_affected
 from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
+from barhouse.sources.scratch import stage
 
 
 def refresh_models(
@@ -48,7 +52,7 @@ def refresh_fact(
         return take_in(prices, fact.read())
     if backlog.covers_everything() or fact.read().isEmpty():
         changes = take_in(warehouse.prices.read(), fact.read())
-    elif backlog.first_change() is None:
+    elif backlog.is_empty():
         return take_in(warehouse.prices.read().limit(0), fact.read())
     else:
         stale = StaleTickers(backlog.entries())
@@ -66,7 +70,7 @@ def refresh_metrics(warehouse: Warehouse) -> None:
     if backlog.covers_everything() or metrics.read().isEmpty():
         builds.build_metrics(warehouse, fact.read())
         return
-    if backlog.first_change() is None:
+    if backlog.is_empty():
         return
 
     stale = StaleTickers(backlog.entries())
@@ -77,23 +81,43 @@ def refresh_metrics(warehouse: Warehouse) -> None:
 
 @frees_scratch
 def refresh_mart(warehouse: Warehouse) -> None:
-    """Merge the features of changed tickers into the mart and rank the affected dates again.
+    """Merge the features that changed bars reach, and rank again only the dates they alter.
 
-    Other tickers' stored features are reused, and only their rank can move. Rows that take a
-    rank but are not in the mart, mostly of tickers still warming up, are recomputed too.
+    Other rows' stored features are reused, and only their rank can move. Partitions without an
+    altered date are not written, however old the change.
     """
     fact, mart, backlog = warehouse.fact, warehouse.mart, warehouse.mart_backlog
     if backlog.covers_everything() or mart.read().isEmpty():
         builds.build_mart(warehouse, fact.read())
         return
-    start = backlog.first_change()
-    if start is None:
+    if backlog.is_empty():
         return
 
-    unlisted = fact.read(start).join(mart.read(start), list(BAR_KEY), "left_anti")
-    stale = StaleTickers(backlog.entries().union(unlisted.select(*BAR_KEY)))
-    fresh = models.with_features(stale.history(fact)).where(is_affected())
-    merged = stale.unaffected(mart).select(*FEATURES.names).union(fresh.select(*FEATURES.names))
-    ranked = models.rank_into_mart(merged, warehouse.strict_mart)
-    mart.replace_since(start, ranked, in_date_order=needs_slices(merged))
+    stale = StaleTickers(backlog.entries())
+    fresh = stage(models.reached_features(stale.history(fact), backlog.entries()))
+    if days := _altered_dates(fresh, stale.around_changes(mart)):
+        fresh = fresh.where(F.col("trade_date").isin(*days))
+        reused = mart.read_dates(days).select(*FEATURES.names).join(fresh, [*BAR_KEY], "left_anti")
+        merged = reused.unionByName(fresh.where(F.isnotnull("prev_close")))
+        merged = merged.unionByName(_unlisted_features(warehouse, days, fresh))
+        ranked = models.rank_into_mart(merged, warehouse.strict_mart)
+        mart.replace_dates(days, ranked, in_date_order=needs_slices(merged))
     backlog.clear()
+
+
+def _altered_dates(fresh: DataFrame, stored: DataFrame) -> list[date]:
+    """The dates of the fresh rows that the mart does not hold as they are."""
+    altered = merge.changed_rows(stored.select(*FEATURES.names), fresh, BAR_KEY)
+    return [day for (day,) in altered.select("trade_date").distinct().collect()]
+
+
+def _unlisted_features(warehouse: Warehouse, days: list[date], fresh: DataFrame) -> DataFrame:
+    """The other rows that take a rank on ``days`` but are not in the mart, mostly warming up."""
+    known = warehouse.mart.read_dates(days).select(*BAR_KEY).union(fresh.select(*BAR_KEY))
+    bars = warehouse.fact.read_dates(days).select(*BAR_KEY)
+    unlisted = stage(bars.join(known, [*BAR_KEY], "left_anti"))
+    if unlisted.isEmpty():
+        return fresh.limit(0)
+    history = StaleTickers(unlisted).history(warehouse.fact, before=max(days) + timedelta(days=1))
+    features = models.with_features(history).select(*FEATURES.names)
+    return features.join(unlisted, [*BAR_KEY], "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,7 @@ class StaleTickers:
     """
 
     def __init__(self, entries: DataFrame) -> None:
-        self._all = stage(entries.groupBy("ticker").agg(F.min("since").alias("since")))
+        self._all = stage(entries.groupBy("ticker").agg(F.min("trade_date").alias("since")))
         dates = self._all.agg(F.min("since"), F.percentile_approx("since", 0.5))
         self._earliest, self._typical = dates.first()
 
@@ -49,21 +49,14 @@ class StaleTickers:
             return recent
         return recent.unionByName(self._older(table).join(self._early, "ticker", "left_semi"))
 
-    def unaffected(self, table: Table) -> DataFrame:
-        """The rows that no change reaches, from the earliest change of any ticker on."""
-        rows = table.read(since=self._typical).join(self._all, "ticker", "left")
-        if self._earliest < self._typical:
-            rows = rows.unionByName(self._older(table).join(self._early, "ticker", "left"))
-        return rows.where(~is_affected()).drop("since")
-
-    def history(self, fact: Table) -> DataFrame:
+    def history(self, fact: Table, before: date | None = None) -> DataFrame:
         """The affected bars, with ``since`` and with enough earlier ones to fill every window.
 
         Bars beyond the usual lookback are fetched only for the tickers that need them: young or
         thinly traded ones, and those with an old change.
         """
         horizon = self._typical - _USUAL_LOOKBACK
-        recent = fact.read(since=horizon).join(self._all, "ticker")
+        recent = fact.read(horizon, before).join(self._all, "ticker")
         served = (
             recent.where(~is_affected())
             .groupBy("ticker")

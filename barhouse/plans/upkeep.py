@@ -16,16 +16,16 @@ from barhouse.schemas import BAR_FIELDS, BAR_KEY
 from barhouse.sources.scratch import stage
 
 
+@frees_scratch
 def purge_duplicates(warehouse: Warehouse) -> None:
     """Leave only the newest row of each ticker and date in the price table.
 
-    Months before the first repeated key are left alone, and a clean table is not written at all.
+    Partitions without a repeated key are left alone, so a clean table is not written at all.
     """
     table = warehouse.prices
     repeated = table.read().groupBy(*BAR_KEY).count().where(F.col("count") > 1)
-    first_repeat = repeated.agg(F.min("trade_date")).first()[0]
-    if first_repeat is not None:
-        table.replace_since(first_repeat, current_bars(table.read(since=first_repeat)))
+    if days := [day for (day,) in repeated.select("trade_date").distinct().collect()]:
+        table.replace_dates(days, current_bars(table.read_dates(days)))
 
 
 def upsert_prices(warehouse: Warehouse, bars: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
+from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
+from barhouse.sources.partitions import Grain
 from barhouse.sources.scratch import scratch_scope
 from barhouse.sources.table import Table
 
@@ -24,12 +26,18 @@ class Warehouse:
     Changes flow from ``prices`` to ``fact``, and from there to ``metrics`` and ``mart``. A
     ``strict_mart`` leaves out rows whose volatility or volume baseline is unknown; rebuild the
     mart when you change that choice.
+
+    An update rewrites its partition, which is a month unless the warehouse was started with the
+    ``grain`` of a day. That choice is stored with the tables, and need not be given again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict_mart: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, strict_mart: bool = False, grain: Grain | None = None
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.strict_mart = strict_mart
+        self.grain = self._settle_grain(grain)
 
         self.fact_backlog = self._backlog("fact")
         self.corrections_backlog = self._backlog("corrections")
@@ -68,9 +76,12 @@ class Warehouse:
         self.skipped_tickers = self._table(
             "reports/skipped_tickers",
             schemas.SKIPPED_TICKERS,
-            key=("run_ts", "ticker"),
+            key=("run_id", "run_ts", *schemas.BAR_KEY),
             dated_by="run_ts",
         )
+        self.load_exceptions = self._table(
+            "reports/load_exceptions", schemas.LOAD_EXCEPTIONS, key=("bar_id",)
+        )
         self.quality_reports = self._table(
             "reports/quality",
             schemas.QUALITY_REPORTS,
@@ -92,8 +103,18 @@ class Warehouse:
             if isinstance(table, Table):
                 table.partitions.recover()
 
+    def _settle_grain(self, wanted: Grain | None) -> Grain:
+        marker = f"{self.root}/_PARTITIONED_BY_DAY"
+        stored = "day" if files.exists(self.spark, marker) else "month"
+        if wanted in (None, stored):
+            return stored
+        if wanted != "day" or any(files.matching(self.spark, f"{self.root}/*")):
+            raise ValueError(f"{self.root} is partitioned by {stored}, not by {wanted}.")
+        files.touch(self.spark, marker)
+        return wanted
+
     def _table(self, name: str, schema: StructType, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
+        return Table(self.spark, f"{self.root}/{name}", schema, **{"grain": self.grain, **layout})
 
     def _backlog(self, name: str) -> Backlog:
         return Backlog(self.spark, f"{self.root}/progress/{name}_backlog")

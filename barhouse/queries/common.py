@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barhouse.operators.dedupe import current_bars, current_bars_by_ticker
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.partitions import Grain
 from barhouse.sources.scratch import new_folder
 from barhouse.sources.watchlist_csv import write_watchlist_csv
 
@@ -21,14 +22,16 @@ def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars_by_ticker(Inputs(spark, data_dir).prices)
 
 
-def scratch_warehouse(spark: SparkSession, strict_mart: bool = False) -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, strict_mart: bool = False, grain: Grain = "month"
+) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), strict_mart)
+    return Warehouse(spark, new_folder(spark, "warehouse"), strict_mart, grain)
 
 
-def warehouse_with(prices: DataFrame) -> Warehouse:
+def warehouse_with(prices: DataFrame, grain: Grain = "month") -> Warehouse:
     """A scratch warehouse whose price table is a copy of ``prices``."""
-    warehouse = scratch_warehouse(prices.sparkSession)
+    warehouse = scratch_warehouse(prices.sparkSession, grain=grain)
     warehouse.prices.replace(prices)
     return warehouse
 

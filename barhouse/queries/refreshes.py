@@ -19,6 +19,7 @@ from barhouse.queries.common import scratch_warehouse
 from barhouse.sources.inputs import Inputs
 
 LAST_REFRESH = datetime(2026, 6, 1, tzinfo=UTC)
+EARLIER_REFRESHES = (LAST_REFRESH, datetime(2026, 6, 16, tzinfo=UTC))
 
 
 def _fact_at(prices: DataFrame, instant: datetime) -> Warehouse:
@@ -128,9 +129,7 @@ def features_drift_audit(
 
 
 def refresh_models(
-    spark: SparkSession,
-    data_dir: str,
-    earlier_refreshes: Sequence[datetime] = (LAST_REFRESH, datetime(2026, 6, 16, tzinfo=UTC)),
+    spark: SparkSession, data_dir: str, earlier_refreshes: Sequence[datetime] = EARLIER_REFRESHES
 ) -> DataFrame:
     """Fact, metrics and strict mart side by side, after a series of refreshes from empty."""
     prices = Inputs(spark, data_dir).prices
@@ -143,6 +142,20 @@ def refresh_models(
     )
 
 
+def refresh_models_lookback(
+    spark: SparkSession, data_dir: str, earlier_refreshes: Sequence[datetime] = EARLIER_REFRESHES
+) -> DataFrame:
+    """Fact, metrics and mart side by side, after a series of lookback refreshes from empty."""
+    prices = Inputs(spark, data_dir).prices
+    warehouse = scratch_warehouse(spark)
+    for instant in earlier_refreshes:
+        lookback.refresh_models(warehouse, loaded_before(prices, instant))
+    lookback.refresh_models(warehouse, prices)
+    return models.model_coverage(
+        warehouse.fact.read(), warehouse.metrics.read(), warehouse.mart.read()
+    )
+
+
 def propagate_corrections(
     spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.queries.common import read_bars
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.partitions import Grain
 from barhouse.sources.scratch import new_folder
 from barhouse.streaming import alerts, candles, feed_health, prices
 from barhouse.streaming.arrivals import replay
 from barhouse.streaming.tables import LiveWarehouse
 
 
-def _scratch_warehouse(spark: SparkSession) -> LiveWarehouse:
-    return LiveWarehouse(spark, new_folder(spark, "live"))
+def _scratch_warehouse(spark: SparkSession, grain: Grain = "month") -> LiveWarehouse:
+    return LiveWarehouse(spark, new_folder(spark, "live"), grain=grain)
 
 
-def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load(spark: SparkSession, data_dir: str, grain: Grain = "day") -> DataFrame:
     """The price table that streaming the vendor feed builds for the watchlist."""
-    inputs, warehouse = Inputs(spark, data_dir), _scratch_warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), _scratch_warehouse(spark, grain)
     arrivals = replay(inputs.vendor_bars, "fetched_at")
     prices.stream_load(warehouse, arrivals, lambda: inputs.watchlist).awaitTermination()
     return warehouse.prices.read()

@@ -83,7 +83,8 @@ REJECTED_BARS = _extended(VENDOR_BARS, reason=_STRING, bad_fields=_STRING)
 REJECTED_FRAME_BARS = _schema(
     frame_id=_LONG, **_KEY, **_PRICES, volume=_DOUBLE, fetched_at=_INSTANT, bad_fields=_STRING
 )
-SKIPPED_TICKERS = _schema(run_ts=_INSTANT, ticker=_STRING, reason=_STRING)
+SKIPPED_TICKERS = _schema(run_id=_LONG, run_ts=_INSTANT, **_KEY, reason=_STRING)
+LOAD_EXCEPTIONS = _extended(VENDOR_BARS, outcome=_STRING)
 FAILED_PRICES = _extended(STOCK_PRICES, copies=_LONG, failed_tests=T.ArrayType(_STRING))
 QUALITY_REPORTS = _schema(checked_on=_DATE, test_name=_STRING, failures=_LONG, status=_STRING)
 
@@ -112,5 +113,5 @@ BREAKOUT_ALERTS = _schema(
 
 # Progress of jobs
 
-BACKLOG = _schema(ticker=_STRING, since=_DATE)
+BACKLOG = _schema(**_KEY)
 RESUME_POINT = _schema(run_ts=_INSTANT)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barhouse.schemas import BACKLOG
 from barhouse.sources import files
@@ -14,7 +12,7 @@ from barhouse.sources import files
 
 @dataclass(frozen=True)
 class Backlog:
-    """Which tickers changed upstream, and from which date.
+    """Which bars were added or corrected upstream.
 
     An entry is written before the change it describes and cleared only after the derived table
     has caught up. A job that stops in between leaves the entry for the next refresh.
@@ -35,8 +33,7 @@ class Backlog:
     def note(self, changes: DataFrame) -> None:
         """Record that the bars in ``changes`` are about to change."""
         if not self.covers_everything():
-            entries = changes.groupBy("ticker").agg(F.min("trade_date").alias("since"))
-            entries.write.mode("append").parquet(self.path)
+            changes.select(*BACKLOG.names).write.mode("append").parquet(self.path)
 
     def note_everything(self) -> None:
         """Record that any bar may be about to change."""
@@ -44,12 +41,12 @@ class Backlog:
             files.touch(self.spark, self._everything_marker)
 
     def entries(self) -> DataFrame:
-        """``ticker, since``: one row per ticker and noted change."""
+        """``ticker, trade_date``: one row per noted change."""
         return files.read_or_empty(self.spark, self.path, BACKLOG)
 
-    def first_change(self) -> date | None:
-        """The earliest trade date noted, if any."""
-        return self.entries().agg(F.min("since")).first()[0]
+    def is_empty(self) -> bool:
+        """True if no bar has been noted."""
+        return self.entries().isEmpty()
 
     def clear(self) -> None:
         """Record that the derived table is up to date."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -62,6 +63,11 @@ class Table:
             in_range &= F.col(self.dated_by) < before
         return self.partitions.read(labels).where(in_range)
 
+    def read_dates(self, days: Collection[date]) -> DataFrame:
+        """For a table dated by day, the rows of some days."""
+        labels = self.partitions.labels(among={self.partitions.label_of(day) for day in days})
+        return self.partitions.read(labels).where(F.col(self.dated_by).isin(*days))
+
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows within the partitions and the time span that ``batch`` covers."""
         dated = F.col(self.dated_by)
@@ -88,17 +94,27 @@ class Table:
         rows = rows if in_date_order else self.partitions.gather(rows)
         self.partitions.overwrite(self.partitions.labels(), rows)
 
-    def replace_since(self, since: date, rows: DataFrame, in_date_order: bool = False) -> None:
-        """Make the part of the table dated ``since`` or later hold exactly ``rows``."""
+    def replace_dates(
+        self, days: Collection[date], rows: DataFrame, in_date_order: bool = False
+    ) -> None:
+        """Make the table hold exactly ``rows`` on some days. They may be read from it.
+
+        A partition is rewritten only if it already has rows on one of those days.
+        """
         self._note_everything()
-        rows = rows if in_date_order else self.partitions.gather(rows)
-        if self.read(since).isEmpty():
-            self.partitions.append(rows)
+        partitions = self.partitions
+        rows = rows if in_date_order else partitions.gather(rows)
+        held = self.read_dates(days).select(partitions.label).distinct()
+        rewritten = [label for (label,) in held.collect()]
+        if not rewritten:
+            partitions.append(rows)
             return
-        first = self.partitions.label_of(since)
-        labels = [label for label in self.partitions.labels() if label >= first]
-        earlier = self.partitions.read(labels[:1]).where(F.col(self.dated_by) < since)
-        self.partitions.overwrite(labels, earlier.unionByName(rows))
+        if len(rewritten) < len({partitions.label_of(day) for day in days}):
+            rows = stage(rows)
+            partitions.append(rows.where(~partitions.label.isin(rewritten)))
+            rows = rows.where(partitions.label.isin(rewritten))
+        other_days = partitions.read(rewritten).where(~F.col(self.dated_by).isin(*days))
+        partitions.overwrite(rewritten, other_days.unionByName(rows))
 
     def upsert(self, batch: DataFrame, update_if: Column | None = None) -> DataFrame:
         """Insert new keys and let the other batch rows replace all stored rows of their key.
@@ -133,10 +149,11 @@ class Table:
             backlog.note_everything()
 
     def _merge_sides(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that a batch could match, and the batch."""
+        """The stored rows that a batch could match, and the batch, computed only once."""
         batch = batch.select(*self.schema.names)
         if self.is_new():
             return self.read(), batch
+        batch = stage(batch)
         stored = self.read_near(batch)
         if fits_broadcast(batch) and not fits_one_task(stored):
             stored = stored.join(F.broadcast(batch), list(self.key), "left_semi")
@@ -144,11 +161,17 @@ class Table:
 
     def _commit(self, changes: DataFrame) -> None:
         partitions, action = self.partitions, F.col("action")
-        summary = F.bool_and(action == merge.INSERT).alias("grows_only"), F.count("*").alias("rows")
+        summary = (
+            F.bool_and(action == merge.INSERT).alias("grows_only"),
+            F.bool_or(action == merge.DELETE).alias("shrinks"),
+            F.count("*").alias("rows"),
+        )
         touched = changes.groupBy(partitions.label.alias("label")).agg(*summary).collect()
         logger.info("%s: %d rows change", self.path, sum(part["rows"] for part in touched))
         if not touched:
             return
+        if any(part["shrinks"] for part in touched):
+            self._note_everything()
         for backlog in self.followers:
             backlog.note(changes)
 

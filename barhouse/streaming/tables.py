@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from barhouse import schemas
 from barhouse.plans.warehouse import Warehouse
+from barhouse.sources.partitions import Grain
 
 
 class LiveWarehouse(Warehouse):
@@ -18,8 +19,10 @@ class LiveWarehouse(Warehouse):
     a key is the newest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict_mart: bool = False) -> None:
-        super().__init__(spark, root, strict_mart)
+    def __init__(
+        self, spark: SparkSession, root: str, strict_mart: bool = False, grain: Grain | None = None
+    ) -> None:
+        super().__init__(spark, root, strict_mart, grain)
         self.prices = replace(self.prices, schema=schemas.LIVE_PRICES)
         self.fact = replace(self.fact, schema=schemas.STOCK_PRICES)
 

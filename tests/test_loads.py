@@ -5,9 +5,13 @@ from pathlib import Path
 import pytest
 
 from barhouse.plans import builds, evening, loads, refresh, upkeep
+from barhouse.plans.warehouse import Warehouse
 from barhouse.schemas import MARKET_HOLIDAYS, VENDOR_BARS, VENDOR_FRAMES
+from barhouse.schemas import WATCHLIST as LISTS
 from barhouse.sources.inputs import Inputs
 from barhouse.sources.partitions import Partitions
+from barhouse.streaming.prices import take_vendor_bars
+from barhouse.streaming.tables import LiveWarehouse
 from tests.support import (
     Stopped,
     data_files,
@@ -76,6 +80,82 @@ def test_a_late_file_withdraws_a_skipped_ticker(spark, tmp_path, warehouse, inpu
     assert tuples(warehouse.skipped_tickers.read(), "ticker") == [("EMPTY",)]
 
 
+@pytest.mark.parametrize("one_by_one", [True, False])
+def test_runs_that_start_together_keep_separate_reports(spark, tmp_path, warehouse, one_by_one):
+    runs = [(run_id, evening_of(NEW_DAY), "manual") for run_id in (1, 2)]
+    served = {1: ("BROKEN", "EMPTY", "ABSENT"), 2: ("AAA", "BROKEN", "EMPTY")}
+    bars = [
+        vendor_bar(10 * run_id + n, ticker, NEW_DAY, 1.0, run_id=run_id)
+        for run_id, tickers in served.items()
+        for n, ticker in enumerate(tickers)
+    ]
+    inputs = landed(spark, tmp_path / "in", bars, runs)
+    if one_by_one:
+        loads.daily_load(warehouse, inputs, 1)
+        loads.daily_load(warehouse, inputs, 2)
+    else:
+        loads.catch_up(warehouse, inputs)
+    report = warehouse.skipped_tickers
+    assert tuples(report.read(), "run_id", "ticker") == [(1, "AAA"), (2, "ABSENT")]
+
+    files = data_files(warehouse.root)
+    loads.daily_load(warehouse, inputs, 1)
+    assert data_files(warehouse.root) == files
+
+
+def changed_partitions(table, before):
+    return {path.parent.name for path in before ^ data_files(table.path)}
+
+
+def test_with_day_partitions_a_backfill_rewrites_only_its_date(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "daily"), grain="day")
+    warehouse.prices.replace(frame(history([1.0] * 3, start=17)))
+    before = data_files(warehouse.prices.path)
+    inputs = landed(spark, tmp_path / "in", BARS)
+    loads.backfill_date(warehouse, inputs, STORED_DAY, evening_of(NEW_DAY))
+    assert [close for _, close, _ in stored(warehouse)] == [1, 1, 2]
+    assert changed_partitions(warehouse.prices, before) == {"day=20260130"}
+
+
+def test_with_day_partitions_a_streamed_batch_rewrites_only_its_changes(spark, tmp_path):
+    live, watchlist = LiveWarehouse(spark, str(tmp_path), grain="day"), frame(WATCHLIST, LISTS)
+    bars = [vendor_bar(n, "AAA", session(n), 1.0) for n in range(3)]
+    take_vendor_bars(live, watchlist, frame(bars, VENDOR_BARS))
+    before = data_files(live.prices.path)
+    again = [bars[0], vendor_bar(9, "AAA", session(1), 2.0)]
+    take_vendor_bars(live, watchlist, frame(again, VENDOR_BARS))
+    assert [close for _, close, _ in stored(live)] == [1, 2, 1]
+    assert changed_partitions(live.prices, before) == {"day=20260106"}
+
+
+def test_reconciling_counts_each_symbol_once_and_files_the_exceptions(spark, tmp_path, warehouse):
+    names = ("AAA", "BROKEN", "EMPTY", "ABSENT", "LOST", "REVISED", "ALTERED", "", None)
+    bars = [*BARS, *(vendor_bar(20 + n, name, NEW_DAY, 1.0) for n, name in enumerate(names[4:7]))]
+    prices = [
+        price("AAA", NEW_DAY, 6.9, volume=6),
+        price("REVISED", NEW_DAY, 2.0, run_ts=utc("2026-03-01T00:00")),
+        price("ALTERED", NEW_DAY, 1.0, volume=None),
+    ]
+    lists = [(1, name) for name in names * 2]
+    folder = write_inputs(tmp_path / "in", vendor_bars=bars * 2, load_runs=RUNS, watchlist=lists)
+    assert tuples(loads.reconcile_loads(warehouse, Inputs(spark, folder), frame(prices))) == [
+        (1, NEW_DAY, 3, 1, 1, 1, 1, 1),
+        (2, STORED_DAY, 7, 0, 1, 0, 0, 0),
+    ]
+    assert tuples(warehouse.load_exceptions.read(), "run_id", "ticker", "outcome") == [
+        (1, "ALTERED", "differing"),
+        (1, "LOST", "missing"),
+        (2, "AAA", "missing"),
+    ]
+
+
+def test_a_purge_leaves_later_clean_months_alone(warehouse, inputs):
+    warehouse.prices.upsert(frame([price("AAA", NEW_DAY, 1.0)]))
+    before = data_files(warehouse.prices.path)
+    upkeep.purge_duplicates(warehouse)
+    assert changed_partitions(warehouse.prices, before) == {"month=202601"}
+
+
 def test_an_unknown_run_is_an_error(warehouse, inputs):
     with pytest.raises(ValueError, match="no load run"):
         loads.daily_load(warehouse, inputs, 404)

@@ -87,6 +87,47 @@ def test_an_old_late_bar_moves_later_features_and_other_tickers_ranks(built, eit
     assert untouched < model_files(built)
 
 
+def rewritten_months(table, before):
+    return sorted({path.parent.name[-6:] for path in before ^ data_files(table.path)})
+
+
+def test_old_corrections_rewrite_only_the_months_they_reach(built, either_size):
+    before = data_files(built.mart.path)
+    changes = [price("DAILY", session(n), 500.0) for n in (5, 260)]
+    refresh.refresh_models(built, frame(changes), corrections=True)
+    assert_equals_rebuild(built)
+    assert rewritten_months(built.mart, before) == ["202603", "202701"]
+
+
+def test_a_correction_that_alters_no_feature_leaves_the_mart_alone(built):
+    before = data_files(built.mart.path)
+    assert refresh.refresh_models(built, frame([MARKET[100] | {"open": 1.0}]), True).count() == 1
+    assert rewritten_months(built.mart, before) == []
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        [("THIN", 8, 500.0)],
+        [("DAILY", 60, None), ("DAILY", 61, None), ("DAILY", 70, None), ("DAILY", 200, 0.0)],
+        [("YOUNG", 230, 1.0), ("BRIEF", 95, 1.0), ("BRIEF", 89, 500.0)],
+    ],
+    ids=["thin ticker", "null closes", "young tickers"],
+)
+def test_the_reach_of_a_change_and_of_its_undoing_is_exact(built, changes):
+    for undo in (False, True):
+        rows = [price(ticker, session(n), 100.0 if undo else close) for ticker, n, close in changes]
+        refresh.refresh_fact(built, frame(rows), corrections=True)
+        refresh.refresh_mart(built)
+        assert_same_rows(built.mart.read(), models.mart_stock_features(built.fact.read()))
+
+
+def test_a_deleted_bar_reaches_the_models_too(built):
+    built.fact.apply(frame([MARKET[100]]).withColumn("action", F.lit("delete")))
+    refresh.refresh_models(built)
+    assert_equals_rebuild(built)
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_a_mix_of_new_late_and_corrected_bars_equals_a_rebuild(spark, tmp_path, messy_data, strict):
     warehouse = Warehouse(spark, str(tmp_path), strict)

@@ -1,3 +1,4 @@
+import tempfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators import merge
 from barhouse.operators.sizing import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
+from barhouse.plans.warehouse import Warehouse
 from barhouse.sources import scratch
 from barhouse.sources.partitions import InterruptedWrite
 from tests.support import data_files, frame, price, settings, tuples, utc
@@ -82,9 +84,35 @@ def test_a_table_can_be_replaced_by_part_of_itself(table):
     assert closes(table.read()) == [3]
 
 
-def test_replacing_from_a_date_keeps_the_rest_of_its_month(table):
-    table.replace_since(date(2026, 2, 10), frame([price("CCC", date(2026, 3, 2), 6.0)]))
-    assert closes(table.read()) == [1, 2, 2, 6]
+def test_replacing_dates_keeps_the_rest_of_their_months(table):
+    january = data_files(f"{table.path}/month=202601")
+    new_days = [date(2026, 1, 6), date(2026, 3, 2)]
+    table.replace_dates([LATE_FEBRUARY, *new_days], frame(price("CCC", d, 6.0) for d in new_days))
+    assert closes(table.read()) == [1, 2, 2, 6, 6]
+    assert january < data_files(f"{table.path}/month=202601")
+
+
+def test_a_merge_computes_its_batch_once(spark, table):
+    rows_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_computed.add(len(batch))
+            yield batch
+
+    batch = frame([price("AAA", FEBRUARY, 5.0), price("CCC", JANUARY, 4.0)])
+    table.upsert(batch.mapInArrow(counting, batch.schema))
+    assert rows_computed.value == 2
+
+
+def test_day_partitions_are_a_stored_choice_of_a_new_warehouse(spark, tmp_path, warehouse, table):
+    root = str(tmp_path / "daily")
+    Warehouse(spark, root, grain="day")
+    assert Warehouse(spark, root).prices.grain == "day"
+    with pytest.raises(ValueError, match="is partitioned by day"):
+        Warehouse(spark, root, grain="month")
+    with pytest.raises(ValueError, match="is partitioned by month"):
+        Warehouse(spark, warehouse.root, grain="day")
 
 
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(table):
@@ -133,3 +161,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_is_left_unchanged():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert folder == f"file:{tempfile.gettempdir()}"
