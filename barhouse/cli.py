@@ -7,13 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics.screens import STANDARD_SCREEN
-from barhouse.commands import COMMANDS, parse_instant
-from barhouse.functions.clock import NEW_YORK
+from barhouse.commands import COMMANDS, QuerySource, exchange_today, parse_instant
 from barhouse.plans.warehouse import Warehouse
 from barhouse.queries.catalog import QUERIES
 from barhouse.session import get_session
@@ -31,10 +29,14 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
             add("--strict-mart", action="store_true", help="the mart needs known baselines")
         case "live":
             add("--live", required=True, help="root folder of the tables that streams write")
-        case "data":
-            add("--data", required=True, help="folder of input tables")
+        case "source":
+            either = parser.add_mutually_exclusive_group(required=True)
+            either.add_argument("--data", help="folder of input tables")
+            either.add_argument("--warehouse", help="root folder of the stored tables")
+        case "grain":
+            add("--grain", choices=("month", "day"), required=True, help="span of a partition")
         case "inputs":
-            _add_options(parser, "data")
+            add("--data", required=True, help="folder of input tables")
             add("--watchlist", help="CSV file or folder to use instead of the watchlist table")
         case "arrivals":
             add("--arrivals", required=True, help="folder in which Parquet files land")
@@ -48,7 +50,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
         case "loaded_at":
             add("--loaded-at", type=parse_instant, default=datetime.now(UTC), help="default: now")
         case "today":
-            today = datetime.now(ZoneInfo(NEW_YORK.zone)).date()
+            today = exchange_today()
             add("--today", type=date.fromisoformat, default=today, help="default: New York's date")
         case "corrections":
             add("--corrections", action="store_true", help="let newer rows update stored bars")
@@ -75,6 +77,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: str)
             return Warehouse(spark, options.warehouse, options.strict_mart)
         case "live":
             return LiveWarehouse(spark, options.live)
+        case "source":
+            return QuerySource(options.data, options.warehouse)
         case "inputs":
             return Inputs(spark, options.data, options.watchlist)
         case "arrivals":

@@ -7,17 +7,20 @@ import typing
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from types import ModuleType
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics.screens import BreakoutScreen
+from barhouse.functions.clock import NEW_YORK
 from barhouse.learning import breakouts, volatility
 from barhouse.operators.dedupe import current_bars_by_ticker
-from barhouse.plans import builds, evening, loads, lookback, refresh, upkeep
+from barhouse.plans import builds, evening, loads, lookback, refresh, reports, upkeep
 from barhouse.plans.warehouse import Warehouse
 from barhouse.queries.catalog import QUERIES
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.partitions import Grain
 from barhouse.streaming import alerts, candles, feed_health, prices
 from barhouse.streaming.arrivals import Arrivals
 from barhouse.streaming.tables import LiveWarehouse
@@ -29,7 +32,30 @@ def parse_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-_PARSERS = {date: date.fromisoformat, datetime: parse_instant, int: int, str | None: str}
+def exchange_today() -> date:
+    """The current date at the exchange."""
+    return datetime.now(ZoneInfo(NEW_YORK.zone)).date()
+
+
+class QuerySource(typing.NamedTuple):
+    """Where a query reads: a folder of inputs, or else the root of a warehouse."""
+
+    data: str | None
+    warehouse: str | None
+
+
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: parse_instant,
+    int: int,
+    str | None: str,
+    Grain: str,
+}
+
+
+def init(warehouse: Warehouse, grain: Grain) -> None:
+    """Choose, before its first load, whether a batch or live warehouse is partitioned by day."""
+    Warehouse(warehouse.spark, warehouse.root, grain=grain)
 
 
 def import_prices(warehouse: Warehouse, inputs: Inputs) -> None:
@@ -106,9 +132,7 @@ def refresh_models(warehouse: Warehouse, corrections: bool) -> None:
 
 def refresh_by_lookback(warehouse: Warehouse) -> None:
     """Refresh the models from fixed lookbacks of 50 and 120 days, which is not exact."""
-    refresh.refresh_fact(warehouse)
-    lookback.refresh_metrics(warehouse)
-    lookback.refresh_mart(warehouse)
+    lookback.refresh_models(warehouse)
 
 
 def audit_metrics(warehouse: Warehouse) -> DataFrame:
@@ -126,6 +150,11 @@ def check_prices(warehouse: Warehouse, inputs: Inputs, today: date) -> DataFrame
     return upkeep.check_prices(warehouse, warehouse.prices.read(), inputs.holidays, today)
 
 
+def reconcile_loads(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Compare each run's downloads with the price table, and file those that are not in it."""
+    return loads.reconcile_loads(warehouse, inputs, warehouse.prices.read())
+
+
 def check_mart(warehouse: Warehouse, today: date) -> DataFrame:
     """Check the mart and file the report."""
     return evening.check_mart(warehouse, today)
@@ -141,6 +170,12 @@ def run_evening(warehouse: Warehouse, inputs: Inputs, run_id: int, today: date)
     return evening.run_evening(warehouse, inputs, run_id, today)
 
 
+def publish_reports(warehouse: Warehouse, today: date) -> DataFrame:
+    """Store every price report as a table of its own, and list their control totals."""
+    reports.publish_reports(warehouse, reports.ReportDates(today))
+    return reports.control_totals(warehouse)
+
+
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a Spark SQL query on the price table and the three models."""
     warehouse.create_views()
@@ -196,8 +231,10 @@ def stream_alerts(live: LiveWarehouse, arrivals: Arrivals) -> None:
     alerts.stream_breakout_alerts(live, arrivals).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, data: str, parameters: Sequence[str]) -> DataFrame:
-    """Run a named report, or a dry run of a job, on a folder of inputs."""
+def query(
+    spark: SparkSession, name: str, source: QuerySource, parameters: Sequence[str]
+) -> DataFrame:
+    """Run a named query on a folder of inputs, or a price report or mart check on a warehouse."""
     function = QUERIES[name]
     types = typing.get_type_hints(function)
     settable = [key for key in inspect.signature(function).parameters if types[key] in _PARSERS]
@@ -207,10 +244,21 @@ def query(spark: SparkSession, name: str, data: str, parameters: Sequence[str])
         if key not in settable:
             raise ValueError(f"{name} has no parameter {key!r}; it takes {settable or 'none'}.")
         values[key] = _PARSERS[types[key]](text)
-    return function(spark, data, **values)
+    if source.warehouse is None:
+        return function(spark, source.data, **values)
+
+    if name in reports.REPORTS or "today" in settable:
+        values.setdefault("today", exchange_today())
+    if name in reports.REPORTS:
+        warehouse = Warehouse(spark, source.warehouse)
+        return reports.run_report(warehouse, name, reports.ReportDates(**values))
+    if "warehouse" not in settable:
+        raise ValueError(f"{name} runs on a folder of inputs; give it --data.")
+    return function(spark, source.data, **values, warehouse=source.warehouse)
 
 
 COMMANDS = (
+    init,
     import_prices,
     daily_load,
     backfill,
@@ -229,9 +277,11 @@ COMMANDS = (
     audit_metrics,
     audit_mart,
     check_prices,
+    reconcile_loads,
     check_mart,
     screen,
     run_evening,
+    publish_reports,
     sql,
     score_breakouts,
     forecast_volatility,

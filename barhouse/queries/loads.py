@@ -7,20 +7,32 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.operators import merge
-from barhouse.plans import builds, evening, loads, upkeep
-from barhouse.queries.common import inputs_with_csv_watchlist, read_bars, warehouse_with
+from barhouse.plans import builds, evening, loads, reports, upkeep
+from barhouse.plans.warehouse import Warehouse
+from barhouse.queries.common import (
+    inputs_with_csv_watchlist,
+    read_bars,
+    scratch_warehouse,
+    warehouse_with,
+)
+from barhouse.queries.indicators import REPORT_MONTHS
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.partitions import Grain
 
 
-def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the next daily run has loaded its session for the watchlist."""
+def _after_next_load(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs = inputs_with_csv_watchlist(spark, data_dir)
     warehouse = warehouse_with(inputs.prices)
     run_id = loads.next_daily_run(inputs.prices, inputs.load_runs)
     if run_id is not None:
         loads.daily_load(warehouse, inputs, run_id)
-    return warehouse.prices.read()
+    return warehouse
+
+
+def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after the next daily run has loaded its session for the watchlist."""
+    return _after_next_load(spark, data_dir).prices.read()
 
 
 def backfill_date(
@@ -28,10 +40,11 @@ def backfill_date(
     data_dir: str,
     day: date = date(2026, 6, 22),
     loaded_at: datetime = datetime(2026, 8, 1, 12, tzinfo=UTC),
+    grain: Grain = "day",
 ) -> DataFrame:
     """The price table after one missed date has been loaded for the watchlist."""
     inputs = inputs_with_csv_watchlist(spark, data_dir)
-    warehouse = warehouse_with(inputs.prices)
+    warehouse = warehouse_with(inputs.prices, grain)
     loads.backfill_date(warehouse, inputs, day, loaded_at)
     return warehouse.prices.read()
 
@@ -51,9 +64,9 @@ def purge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.prices.read()
 
 
-def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_prices(spark: SparkSession, data_dir: str, grain: Grain = "day") -> DataFrame:
     """The current bars after merging in the whole feed, with the action taken on each."""
-    warehouse = warehouse_with(read_bars(spark, data_dir))
+    warehouse = warehouse_with(read_bars(spark, data_dir), grain)
     merged = upkeep.upsert_prices(warehouse, Inputs(spark, data_dir).vendor_bars)
     return merge.with_actions(warehouse.prices.read(), merged, BAR_KEY)
 
@@ -80,3 +93,21 @@ def close_to_screener(
     builds.build_models(warehouse)
     run_id = loads.next_daily_run(inputs.prices, inputs.load_runs)
     return evening.run_evening(warehouse, inputs, run_id, today)
+
+
+def load_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = date(2026, 6, 30),
+    day: date = date(2026, 2, 19),
+) -> DataFrame:
+    """The control totals of all price reports, published after the next daily load."""
+    warehouse = _after_next_load(spark, data_dir)
+    reports.publish_reports(warehouse, reports.ReportDates(today, day, REPORT_MONTHS))
+    return reports.control_totals(warehouse)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how many watched symbols were skipped, rejected, lost or stored as downloaded."""
+    inputs = Inputs(spark, data_dir)
+    return loads.reconcile_loads(scratch_warehouse(spark), inputs, inputs.prices)

@@ -7,7 +7,16 @@ from barhouse.commands import COMMANDS
 from barhouse.queries import sql
 from barhouse.queries.common import read_bars
 from barhouse.sources.inputs import Inputs
-from tests.support import assert_same_rows, run_sql, sample_data
+from tests.support import (
+    assert_same_rows,
+    evening_of,
+    price,
+    run_sql,
+    sample_data,
+    session,
+    vendor_bar,
+    write_inputs,
+)
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -29,6 +38,29 @@ def test_from_an_import_to_the_evening_screener(spark, tmp_path, messy_data):
         main(["import-prices", *place])
 
 
+def test_a_report_on_a_warehouse_sees_the_day_just_loaded(tmp_path, capsys):
+    data = write_inputs(
+        tmp_path / "in",
+        stock_prices=[price("OLD", session(0), 11.0, open=10.0)],
+        vendor_bars=[vendor_bar(1, "NEW", session(1), 12.0, open=10.0)],
+        load_runs=[(1, evening_of(session(1)), "schedule")],
+        watchlist=[(1, "NEW")],
+    )
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["init", *warehouse, "--grain", "day"])
+    main(["import-prices", *warehouse, "--data", data])
+    main(["daily-load", *warehouse, "--data", data, "--run-id", "1"])
+    main(["query", "top_daily_gainers", *warehouse])
+    printed = capsys.readouterr().out
+    assert re.search(r"OLD *\|2026-01-05\|10.0.*\n.NEW *\|2026-01-06\|20.0", printed)
+    assert (tmp_path / "warehouse/stock_prices/day=20260106").exists()
+
+    main(["query", "data_is_up_to_date", *warehouse])
+    assert re.search(r"data_is_up_to_date *\|1", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="give it --data"):
+        main(["query", "scan_bars", *warehouse])
+
+
 def test_a_query_takes_its_own_parameters(messy_data, capsys):
     command = ["query", "scan_bars", "--data", messy_data, "--set", "end=2026-07-03", "--set"]
     main([*command, "start=2026-07-02"])
