@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES
-from barhouse.llm.tables import packed, store, unpacked, workspace
+from barhouse.llm.tables import literal_table, packed, store, unpacked, workspace
 from barhouse.llm.text import or_empty, plain_words, text_digest
 
 _MENTIONS = "array<struct<start: long, label: string>>"
@@ -78,9 +77,8 @@ def scan_licenses(
 
 
 def _as_words(spark: SparkSession, labelled: Mapping[str, str]) -> DataFrame:
-    columns = {"text": list(labelled), "label": list(labelled.values())}
-    table = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
-    worded = spark.createDataFrame(table).select("label", plain_words(or_empty()).alias("words"))
+    texts = literal_table(spark, labelled.items(), "text string, label string")
+    worded = texts.select("label", plain_words(or_empty()).alias("words"))
     return worded.where(F.size("words") > 0)
 
 

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.tables import packed, shuffle_partitions, store, unpacked, workspace
+from barhouse.llm.tables import (
+    literal_table,
+    packed,
+    shuffle_partitions,
+    store,
+    unpacked,
+    workspace,
+)
 from barhouse.llm.text import WHITESPACE, or_empty, word_count
 from barhouse.operators.ranking import with_position
 
@@ -110,10 +117,8 @@ def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = sizes.sparkSession.createDataFrame(
-            [((name,), float(weight)) for name, weight in weights.items()],
-            "source struct<name: string>, weight double",
-        )
+        listed = literal_table(sizes.sparkSession, weights.items(), "name string, weight double")
+        named = listed.select(F.struct("name").alias("source"), "weight")
         return sizes.join(named, "source", "left").fillna({"weight": 0.0})
     turn = (F.col("position") - 1) % len(weights)
     weight = F.lit([float(weight) for weight in weights])[turn]

@@ -6,7 +6,6 @@ Results have a row per input row, and give digests in place of texts so that run
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +18,20 @@ from barhouse.llm.licenses import scan_licenses
 from barhouse.llm.mixing import Mix, plan_mix
 from barhouse.llm.quality import score_quality, trusted_documents
 from barhouse.llm.substring_dedup import remove_repeated_passages
+from barhouse.llm.tables import literal_table
 from barhouse.llm.text import WHITESPACE
 from barhouse.llm.warc import read_warc, write_warc
 from barhouse.sources.scratch import new_folder
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
+# Each is a verdict, a host and the start of a path.
 SITE_RULES = (
-    {"verdict": url_filter.ALLOW, "host": "org", "path": "/"},
-    {"verdict": url_filter.BLOCK, "host": "example.org", "path": "/es/"},
-    {"verdict": url_filter.BLOCK, "host": "example.org", "path": "/en/1"},
-    {"verdict": url_filter.ALLOW, "host": "com", "path": "/fr/"},
-    {"verdict": url_filter.BLOCK, "host": "com", "path": "/de/"},
+    (url_filter.ALLOW, "org", "/"),
+    (url_filter.BLOCK, "example.org", "/es/"),
+    (url_filter.BLOCK, "example.org", "/en/1"),
+    (url_filter.ALLOW, "com", "/fr/"),
+    (url_filter.BLOCK, "com", "/de/"),
 )
 
 
@@ -50,10 +51,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict by the site rules, or failing those by the unwanted patterns."""
-    sites = spark.createDataFrame(pa.Table.from_pylist(SITE_RULES))
-    patterns = spark.createDataFrame(pa.table({"pattern": list(url_filter.UNWANTED_PATTERNS)}))
-    blocked = patterns.withColumn("verdict", F.lit(url_filter.BLOCK))
-    rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(blocked))
+    sites = literal_table(spark, SITE_RULES, "verdict string, host string, path string")
+    blocked = [(url_filter.BLOCK, pattern) for pattern in url_filter.UNWANTED_PATTERNS]
+    patterns = literal_table(spark, blocked, "verdict string, pattern string")
+    rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns))
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").drop("html"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
@@ -134,3 +135,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_quality(docs, trusted_documents(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", "lang", "n_words", "perplexity", "quantile", "cutoff", "keep")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        repeated_passages,
+        url_verdicts,
+        benchmark_overlap,
+        document_licenses,
+        archived_pages,
+        document_languages,
+        near_duplicates,
+        source_mix,
+        exact_copies,
+        document_quality,
+    )
+}

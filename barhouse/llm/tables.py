@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from barhouse.sources.scratch import new_folder, scratch_scope
 
@@ -45,6 +47,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda rows: _write(rows, f"{lasting}/{uuid.uuid4().hex}")
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings as a constant in the plan, so that reading them needs no Python."""
+    fields = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    constant = F.from_json(F.lit(text), ArrayType(fields), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)
