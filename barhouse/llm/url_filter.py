@@ -128,8 +128,9 @@ def rule_index(urls: DataFrame, rules: DataFrame) -> DataFrame:
     counts = _url_tokens(urls).groupBy("token").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
     filings = rules.select("decision", "regex", F.explode("tokens").alias("token"))
+    held = store(counts.join(filings.select("token").distinct(), "token"))
     return (
-        filings.join(store(counts.join(filings, "token", "left_semi")), "token", "left")
+        filings.join(held, "token", "left")
         .groupBy("decision", "regex")
         .agg(F.min_by("token", rarity).alias("token"))
     )
