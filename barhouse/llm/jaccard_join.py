@@ -184,7 +184,7 @@ class _Join:
             .agg(F.max_by("component", "nodes").alias("main"))
         )
         is_main = F.col("component") == F.col("main")
-        late_links = self._merge(_all_tiles(crowded.join(mains, "canopy"), settled=is_main))
+        late_links = self._merge(_all_tiles(store(crowded.join(mains, "canopy")), settled=is_main))
         return roots if late_links.isEmpty() else connected_components(roots.union(late_links))
 
     def all_links(self) -> DataFrame:
