@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from barhouse.llm.bloom import MAX_FILTER_WORDS, shifted
 from barhouse.llm.tables import packed, store, unpacked
 from barhouse.llm.text import ascii_lower, or_empty
 
-MAX_FILTER_WORDS = 2**22
-
 # A block is one integer of three sections with five four-bit counters each. A hash raises one
 # counter per section, so blocks merge by addition and Spark combines them before the shuffle.
 _SECTIONS, _COUNTERS_PER_SECTION, _COUNTER_BITS = 3, 5, 4
@@ -89,10 +88,6 @@ def split_by_repeat_filter(
     return probed.where(~maybe).select(*rows.columns), probed.where(maybe).select(*rows.columns)
 
 
-def _shifted(bits: Column, places: Column) -> Column:
-    return F.call_function("shiftleft", bits.cast("long"), places.cast("int"))
-
-
 def _counters(key: str) -> Column:
     """A block in which the key's counters are one and all others zero."""
     chosen = (
@@ -100,12 +95,12 @@ def _counters(key: str) -> Column:
         + F.pmod(F.xxhash64(key, F.lit(section)), F.lit(_COUNTERS_PER_SECTION))
         for section in range(_SECTIONS)
     )
-    return sum(_shifted(F.lit(1), counter * _COUNTER_BITS) for counter in chosen)
+    return sum(shifted(F.lit(1), counter * _COUNTER_BITS) for counter in chosen)
 
 
 def _place_in_filter(block: Column, bits: Column, max_words: int) -> tuple[Column, Column]:
     """With a bit per counter, four blocks interleave in a word. Words wrap at ``max_words``."""
-    return F.shiftright(block, 2) % max_words, _shifted(bits, block % 4)
+    return F.shiftright(block, 2) % max_words, shifted(bits, block % 4)
 
 
 def _repeat_filter(blocks: GroupedData, counters: Column, max_words: int) -> DataFrame:

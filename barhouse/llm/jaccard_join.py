@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.llm import parity_sketch
+from barhouse.llm.bloom import probably_among
 from barhouse.llm.parity_sketch import Similarity
 from barhouse.llm.tables import packed, store, unpacked, workspace
 from barhouse.llm.text import WHITESPACE, or_empty, text_digest
@@ -159,11 +160,8 @@ class _Join:
         load = (F.col("n_shingles") + _SHINGLES_PER_TEXT) / part_size
         loads = self.nodes.select("node", "digest", F.least(load, F.lit(1.0)).alias("load"))
         self._members = store(_canopies(self.nodes).join(loads, "node"))
-        self._texts = store(
-            texts.join(self._members, "digest", "left_semi")
-            .select("digest", "text")
-            .dropDuplicates(["digest"])
-        )
+        needed = probably_among(texts.drop("doc_id"), self._members, "digest")
+        self._texts = store(needed.dropDuplicates(["digest"]))
 
     def roots(self) -> DataFrame:
         """``node, root`` for the nodes that links connect to a lower one.
