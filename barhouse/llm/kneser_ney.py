@@ -9,6 +9,7 @@ probability is then a plain sum over its n-grams, which a join and an aggregatio
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.llm import ngrams
+from barhouse.llm.batches import Batches
+from barhouse.llm.bloom import shifted
 from barhouse.llm.ngrams import TOKEN_BITS, Vocabulary
 from barhouse.llm.tables import packed, stacked, store, unpacked, workspace
 from barhouse.llm.text import WHITESPACE, or_empty
@@ -29,6 +32,9 @@ MAX_WORDS, MAX_SHAPES = 32_000, 500
 _UNITS_PER_NAT = 10**6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# N-grams seen less often are the bulk of a model, and too seldom needed to send to every task.
+_MIN_BROADCAST_COUNT = 3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -172,36 +178,39 @@ def with_perplexity(
 
     The tokens are the words and the end of the text, so a null or blank text has one.
 
-    N-grams above a share of 1 / ``max_broadcast`` of the training tokens would be the join's hot
-    keys. There cannot be more than that many of each length, and they are broadcast. The others
-    are joined with the sharded table, for one of ``waves`` parts of the rows at a time to limit
-    the disk that shuffles take. Neither setting changes the result.
+    The most frequent n-grams would be the join's hot keys, so up to ``max_broadcast`` of them are
+    broadcast instead. The others are joined with the sharded table. Rows are scored in ``waves``,
+    which divides the disk that this takes. Neither setting changes the result.
     """
-    spark = texts.sparkSession
-    is_frequent = F.col("raw") > max(model.trained_tokens / max_broadcast, 2)
+    is_frequent = F.col("raw") >= _lowest_broadcast_count(model.weights, max_broadcast)
     rare = model.weights.where(~is_frequent).select("gram", "weight")
     frequent = model.weights.where(is_frequent).select("gram", "weight").toArrow()
-    tables = spark.sparkContext.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
+    context = texts.sparkSession.sparkContext
+    tables = context.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
     weigh = partial(ngrams.weigh, vocabulary=model.vocabulary, order=model.order, tables=tables)
 
     # The struct needs a field even if the rows have no column but their text.
     rows = packed(texts, text=or_empty())
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit(False)))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(ngrams.WEIGHED)])
-    with workspace(spark) as keep:
-        weighed = store(
-            rows.mapInArrow(weigh, schema).withColumn("serial", F.monotonically_increasing_id())
-        )
-        tables.destroy()
-        looked_up = stacked(
-            store(_pending_weights(weighed.where(F.col("serial") % waves == wave), rare))
-            for wave in range(waves)
-        )
-        per_token = (F.col("weight") + F.zeroifnull("rare_weight")) / F.col("n_tokens")
-        log_perplexity = -(per_token + model.base_weight) / _UNITS_PER_NAT
-        joined = weighed.join(looked_up, "serial", "left")
-        scored = keep(joined.select("row", "n_tokens", log_perplexity.alias("log_perplexity")))
-    return unpacked(scored, "n_tokens", "log_perplexity").drop("text")
+    wave = F.pmod(F.xxhash64("text"), F.lit(waves))
+    weighed = stacked(_total_weights(rows.where(wave == n), weigh, rare) for n in range(waves))
+    tables.destroy()
+    log_perplexity = -(F.col("weight") / F.col("n_tokens") + model.base_weight) / _UNITS_PER_NAT
+    return unpacked(weighed, "n_tokens", log_perplexity=log_perplexity).drop("text")
+
+
+def _lowest_broadcast_count(weights: DataFrame, max_broadcast: int) -> int:
+    """The lowest count that at most ``max_broadcast`` n-grams reach.
+
+    Counts are tallied up to the next power of two, so at most 64 rows are collected.
+    """
+    ceiling = shifted(F.lit(1), F.ceil(F.log2("raw"))).alias("ceiling")
+    reached = 0
+    for count, grams in sorted(weights.groupBy(ceiling).count().collect(), reverse=True):
+        reached += grams
+        if reached > max_broadcast:
+            return max(count + 1, _MIN_BROADCAST_COUNT)
+    return _MIN_BROADCAST_COUNT
 
 
 def _bitmap(rare: DataFrame) -> np.ndarray:
@@ -217,10 +226,20 @@ def _bitmap(rare: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _pending_weights(weighed: DataFrame, rare: DataFrame) -> DataFrame:
-    return (
-        weighed.select("serial", F.explode("pending").alias("gram"))
-        .join(rare, "gram")
-        .groupBy("serial")
-        .agg(F.sum("weight").alias("rare_weight"))
-    )
+def _total_weights(
+    rows: DataFrame, weigh: Callable[[Batches], Batches], rare: DataFrame
+) -> DataFrame:
+    """``row, n_tokens, weight``: what ``weigh`` finds in place, plus what the join finds."""
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(ngrams.WEIGHED)])
+    with workspace(rows.sparkSession) as keep:
+        weighed = store(
+            rows.mapInArrow(weigh, schema).withColumn("serial", F.monotonically_increasing_id())
+        )
+        looked_up = (
+            weighed.select("serial", F.explode("pending").alias("gram"))
+            .join(rare, "gram")
+            .groupBy("serial")
+            .agg(F.sum("weight").alias("rare_weight"))
+        )
+        total = (F.col("weight") + F.zeroifnull("rare_weight")).alias("weight")
+        return keep(weighed.join(looked_up, "serial", "left").select("row", "n_tokens", total))
