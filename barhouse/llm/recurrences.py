@@ -1,7 +1,8 @@
 """Task steps that find which windows of words recur in an earlier document.
 
-Each occurrence is linked to the nearest earlier document, not the first. No document then has to
-supply a much-copied passage to all its copies.
+Each occurrence is linked to the nearest earlier document, its witness, and not to the first. No
+document then has to supply a much-copied passage to all its copies. There is a window per word,
+so windows and links travel in compressed packs, at about ten bytes each.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ from barhouse.llm.batches import (
     window_hashes,
 )
 
-SCATTERED = "bucket long, count int, windows binary"
-LINKED = "witness long, doc_id long, shift long, places array<long>"
+PACKS = "bucket long, count int, pack binary"
+WANTED = "doc_id long, wanted array<struct<doc_id: long, places: array<long>>>"
 
-# `several` marks a window that its document holds more than once.
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", "<u4"), ("several", "?")])
+# `several` marks a window that its document holds more than once. `shift` is the window's place
+# in its document less its `place` in the witness, and so is constant along a copied passage.
+_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", "<u4"), ("several", "u1")])
+_LINK = np.dtype(
+    [("witness", "<i8"), ("doc_id", "<i8"), ("several", "u1"), ("shift", "<u4"), ("place", "<u4")]
+)
 
 
 def first_place(text: bytes) -> int:
@@ -45,24 +50,44 @@ def scatter(batches: Batches, width: int, buckets: int) -> Batches:
     for chunk in chunks(batches, 2 * CHUNK_BYTES):
         windows, routes = _windows(chunk, width)
         shared = _shared(windows)
-        firsts = shared[run_starts(windows["hash"][shared])]
-        windows = np.concatenate([windows, _once_per_document(windows[shared], first_only=True)])
-        routes = np.concatenate([routes, routes[firsts]])
-        salt = np.bitwise_xor.reduce(mixed(windows["hash"] + windows["doc_id"].view(np.uint64)))
+        holders = _once_per_document(windows[shared])
+        routes = np.concatenate([routes, routes[shared[run_starts(windows["hash"][shared])]]])
+        windows = np.concatenate([windows, holders[run_starts(holders["hash"])]])
+        salt = mixed(windows["hash"] + windows["doc_id"].view(np.uint64)).sum()
         windows["hash"][shared] = routes[shared] = mixed(windows["hash"][shared] ^ salt)
+        yield _deal(windows, routes, buckets)
+
+
+def link(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Link each window of a bucket to its witness, and deal the links into buckets by witness."""
+    windows = _gather(bucket, _WINDOW)
+    holders = _once_per_document(windows[_shared(windows)])
+    is_later = np.flatnonzero(~run_starts(holders["hash"]))
+    later, earlier = holders[is_later], holders[is_later - 1]
 
-        bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        windows, bucket = windows[order], bucket[order]
-        starts, ends = runs(bucket)
-        packs = [_pack(windows[start:end]) for start, end in zip(starts, ends)]
-        yield pa.record_batch(
-            {
-                "bucket": bucket[starts].astype(np.int64),
-                "count": (ends - starts).astype(np.int32),
-                "windows": pa.array(packs, pa.binary()),
-            }
-        )
+    links = np.empty(len(later), _LINK)
+    links["witness"], links["place"] = earlier["doc_id"], earlier["place"]
+    links["doc_id"], links["several"] = later["doc_id"], later["several"]
+    links["shift"] = later["place"] - earlier["place"]
+    links = _in_order(links)
+    return pa.table(_deal(links, mixed(links["witness"].view(np.uint64)), buckets))
+
+
+def tile(bucket: pa.Table, width: int) -> pa.Table:
+    """For each witness, the ``places`` of enough windows to cover what later documents share."""
+    links = _in_order(_gather(bucket, _LINK))
+    along_passage = links["place"] - np.arange(len(links))
+    starts, ends = runs(*(links[field] for field in _LINK.names[:-1]), along_passage)
+    is_tile = (ragged_index(ends - starts)[1] % width == 0) | (links["several"] == 1)
+    is_tile[ends - 1] = True
+
+    tiles = links[is_tile]
+    starts, ends = runs(tiles["witness"], tiles["doc_id"])
+    places = as_lists(tiles["place"].astype(np.int64), ends - starts)
+    wishes = pa.StructArray.from_arrays([tiles["doc_id"][starts], places], ["doc_id", "places"])
+    witnesses = tiles["witness"][starts]
+    starts, ends = runs(witnesses)
+    return pa.table({"doc_id": witnesses[starts], "wanted": as_lists(wishes, ends - starts)})
 
 
 def _windows(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,56 +113,52 @@ def _shared(windows: np.ndarray) -> np.ndarray:
     order = np.argsort(hashes)
     is_first = run_starts(hashes[order])
     shared = order[~(is_first & np.roll(is_first, -1))]
-    return shared[np.lexsort((shared, windows["doc_id"][shared], hashes[shared]))]
+    return shared[np.lexsort((windows["place"][shared], windows["doc_id"][shared], hashes[shared]))]
 
 
-def _once_per_document(ordered: np.ndarray, first_only: bool = False) -> np.ndarray:
+def _once_per_document(ordered: np.ndarray) -> np.ndarray:
     starts, ends = runs(ordered["hash"], ordered["doc_id"])
     single = ordered[starts]
     single["several"] |= ends - starts > 1
-    return single[run_starts(single["hash"])] if first_only else single
+    return single
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """Compress windows. Differences from the row before, byte by byte, are mostly zeros."""
-    deltas = windows.copy()
-    for field in ("doc_id", "place"):
-        deltas[field][1:] -= windows[field][:-1]
-    planes = deltas.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
-    return pa.compress(planes, "zstd", asbytes=True)
+def _in_order(records: np.ndarray) -> np.ndarray:
+    return records.take(np.lexsort([records[field] for field in reversed(records.dtype.names)]))
 
 
-def _unpack(pack: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(pack, count * _WINDOW.itemsize, "zstd"), np.uint8)
-    windows = planes.reshape(-1, count).T.flatten().view(_WINDOW)
-    for field in ("doc_id", "place"):
-        windows[field] = np.cumsum(windows[field], dtype=_WINDOW[field])
-    return windows
+def _deal(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    records, bucket = records.take(order), bucket[order]
+    starts, ends = runs(bucket)
+    packs = [_pack(records[start:end]) for start, end in zip(starts, ends)]
+    return pa.record_batch(
+        {
+            "bucket": bucket[starts].astype(np.int64),
+            "count": (ends - starts).astype(np.int32),
+            "pack": pa.array(packs, pa.binary()),
+        }
+    )
 
 
-def link(bucket: pa.Table) -> pa.Table:
-    """Link each window of a bucket to its ``places`` in the nearest earlier document.
+def _gather(bucket: pa.Table, kind: np.dtype) -> np.ndarray:
+    packs = zip(bucket["pack"].to_pylist(), bucket["count"].to_pylist())
+    return np.concatenate([_unpack(pack, count, kind) for pack, count in packs])
 
-    Windows with one ``shift`` that are adjacent in the witness are adjacent in the document too.
-    The shift is null for a window that the document holds in several places.
-    """
-    packs = zip(bucket["windows"].to_pylist(), bucket["count"].to_pylist())
-    windows = np.concatenate([_unpack(pack, count) for pack, count in packs])
-    holders = _once_per_document(windows[_shared(windows)])
-    is_later = np.flatnonzero(~run_starts(holders["hash"]))
-    later, earlier = holders[is_later], holders[is_later - 1]
 
-    places = earlier["place"].astype(np.int64)
-    shift = np.where(later["several"], 0, later["place"] - places)
-    keys = earlier["doc_id"], later["doc_id"], shift, later["several"]
-    order = np.lexsort(keys)
-    starts, ends = runs(*(key[order] for key in keys))
-    witness, doc_id, shift, several = (key[order[starts]] for key in keys)
-    return pa.table(
-        {
-            "witness": witness,
-            "doc_id": doc_id,
-            "shift": pa.array(shift, mask=several),
-            "places": as_lists(places[order], ends - starts),
-        }
-    )
+def _pack(records: np.ndarray) -> bytes:
+    """Compress records. Their differences from the one before, byte by byte, hold many zeros."""
+    deltas = records.copy()
+    for field in records.dtype.names:
+        deltas[field][1:] -= records[field][:-1]
+    planes = deltas.view(np.uint8).reshape(len(records), -1).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(pack: bytes, count: int, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(pack, count * kind.itemsize, "zstd"), np.uint8)
+    records = planes.reshape(-1, count).T.flatten().view(kind)
+    for field in kind.names:
+        records[field] = np.cumsum(records[field], dtype=kind[field])
+    return records

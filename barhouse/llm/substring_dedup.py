@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,8 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"), text=or_empty())
     texts = rows.select("doc_id", "text").where(F.isnotnull("doc_id"))
     with workspace(docs.sparkSession) as keep:
-        recurring = store(_recurring_windows(texts, window_words))
-        wanted = store(_wanted_phrases(recurring, window_words))
+        wanted = store(_wanted_phrases(texts, window_words))
         phrases = keep(_cut_phrases(texts, wanted, window_words))
 
     added = StructType.fromDDL(phrase_search.LOCATED)
@@ -55,35 +54,21 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     return unpacked(located, *added.names)
 
 
-def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Windows of a document, each with its place in an earlier document, the ``witness``."""
+def _wanted_phrases(texts: DataFrame, width: int) -> DataFrame:
+    """For each document, the places of the windows that later ones have ``wanted`` from it."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
     buckets = tasks * max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / tasks), 1)
     scatter = partial(recurrences.scatter, width=width, buckets=buckets)
     return (
-        texts.mapInArrow(scatter, recurrences.SCATTERED)
+        texts.mapInArrow(scatter, recurrences.PACKS)
+        # These buckets are even, so dealing them out in turn balances tasks better than hashing.
+        .withColumn("task", (F.col("bucket") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
+        .applyInArrow(lambda windows: recurrences.link(windows, buckets), recurrences.PACKS)
         .groupBy("bucket")
-        .applyInArrow(recurrences.link, recurrences.LINKED)
-    )
-
-
-def _wanted_phrases(recurring: DataFrame, width: int) -> DataFrame:
-    """For each witness, the places of enough windows to cover what later documents share."""
-    places = F.col("places")
-
-    def is_tile(place: Column, index: Column) -> Column:
-        follows = F.get(places, index - 1).eqNullSafe(place - 1)
-        precedes = F.get(places, index + 1).eqNullSafe(place + 1)
-        return F.isnull("shift") | ~(follows & precedes) | (index % width == 0)
-
-    return (
-        recurring.groupBy("witness", "doc_id", "shift")
-        .agg(F.sort_array(F.flatten(F.collect_list(places))).alias("places"))
-        .select("witness", "doc_id", F.filter(places, is_tile).alias("places"))
-        .groupBy(F.col("witness").alias("id"))
-        .agg(F.collect_list(F.struct("doc_id", "places")).alias("wanted"))
-        .withColumnRenamed("id", "doc_id")
+        .applyInArrow(lambda links: recurrences.tile(links, width), recurrences.WANTED)
     )
 
 
