@@ -189,6 +189,13 @@ def test_the_portfolio_holds_picks_for_five_days_and_sees_through_a_split(run):
     ]
 
 
+def test_a_list_compounds_the_daily_mean_of_the_members_that_traded(run, either_size):
+    prices = history([100.0, 110.0, 121.0]) + history([100.0, 130.0, 0.0], "BUST")
+    lists = [(1, "AAA"), (1, "AAA"), (1, "BUST"), (1, "UNKNOWN")]
+    rows = run("watchlist_monthly_returns", stock_prices=prices, watchlist=lists)
+    assert tuples(rows) == [(1, "2026-01", 2, 2, approx(1.2 * 1.1 - 1))]
+
+
 def test_value_at_risk_is_the_fifth_worst_of_a_hundred_earlier_days(run, either_size):
     closes = [100.0]
     for move in [0.0] * 95 + [-0.05, -0.04, -0.03, -0.02, -0.01, -0.01, -0.5]:
@@ -273,6 +280,13 @@ def test_big_moves_count_in_either_direction_and_two_percent_is_not_big(run):
     ]
 
 
+def test_averages_cross_on_the_day_after_they_were_level(run):
+    prices = history([100.0] * 49 + [90.0, 110.0, 110.0, 110.0])
+    assert tuples(run("moving_average_crossovers", stock_prices=prices)) == [
+        ("AAA", session(51), "up", 110, 101, 100.2)
+    ]
+
+
 def test_period_candles_skip_unknown_prices(run):
     prices = history([None, 4.0, 9.0, 2.0, None, 7.0])
     assert tuples(run("period_candles", stock_prices=prices)) == [
