@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.llm import linear_svm
-from barhouse.llm.tables import packed, store, unpacked, workspace
+from barhouse.llm.tables import literal_table, packed, store, unpacked, workspace
 from barhouse.operators.ranking import top_per_group
 from barhouse.operators.skew import fan_out
 
@@ -69,12 +69,12 @@ def train_language_classifier(
     usable = labelled.where(F.isnotnull("lang") & _has_letter())
     texts = usable.select("lang", F.xxhash64("text").alias("key"), "text")
     with workspace(labelled.sparkSession):
-        keys = texts.select("lang", "key").distinct()
-        chosen = store(top_per_group(keys, ["lang"], ["key"], texts_per_side, "rank"))
-        languages = chosen.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-        if len(languages) > MAX_LANGUAGES:
+        keys = store(texts.select("lang", "key").distinct())
+        sizes = dict(keys.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-        learned = _by_family(sorted(language for (language,) in languages), families)
+        chosen = _lowest_keys(keys, sizes, texts_per_side)
+        learned = _by_family(sorted(sizes), families)
 
         everyone = [language for members in learned.values() for language in members]
         against_rest = [
@@ -92,6 +92,18 @@ def train_language_classifier(
     return LanguageClassifier(learned, family_svms, dict(zip(learned, duel_svms)))
 
 
+def _lowest_keys(keys: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
+    """Each language's ``count`` lowest keys, with their ``rank``.
+
+    Keys are uniform, so it is enough to rank a range that holds about twice as many.
+    """
+    shares = [(language, (2 * count + 100) / size) for language, size in sizes.items()]
+    ranges = literal_table(keys.sparkSession, shares, "lang string, share double")
+    is_low = F.col("key") / 2.0**64 + 0.5 <= F.col("share")
+    low = keys.join(F.broadcast(ranges), "lang").where(is_low).drop("share")
+    return top_per_group(low, ["lang"], ["key"], count, "rank")
+
+
 def _by_family(languages: list[str], families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
     family_of = {language: name for name, members in families.items() for language in members}
     learned: dict[str, list[str]] = {}
