@@ -9,24 +9,24 @@ probability is then a plain sum over its n-grams, which a join and an aggregatio
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.llm import ngrams
 from barhouse.llm.batches import Batches
 from barhouse.llm.bloom import shifted
-from barhouse.llm.ngrams import TOKEN_BITS, Vocabulary
-from barhouse.llm.tables import packed, stacked, store, unpacked, workspace
-from barhouse.llm.text import WHITESPACE, or_empty
+from barhouse.llm.ngrams import key_of, token_names
+from barhouse.llm.tables import literal_table, packed, stacked, store, unpacked, workspace
+from barhouse.llm.text import or_empty
+from barhouse.operators.skew import spread_join
 
-MAX_WORDS, MAX_SHAPES = 32_000, 500
+WAVES = 4
 
 # Weights are whole millionths of a nat, so that sums do not depend on the order of their terms.
 _UNITS_PER_NAT = 10**6
@@ -40,40 +40,43 @@ _MIN_BROADCAST_COUNT = 3
 class LanguageModel:
     """``weights`` holds ``gram, weight, raw``, the last being the n-gram's count in training.
 
-    Every token also adds ``base_weight``, its share of the uniform distribution.
+    Every token also adds ``base_weight``, the log probability of a word of unknown shape.
     """
 
     order: int
-    vocabulary: Vocabulary
     weights: DataFrame
     base_weight: float
     trained_tokens: int
 
 
+@dataclass(frozen=True)
+class _Level:
+    """Of one length: the n-grams that stay, their contexts, and how many have counts 1 to 4."""
+
+    grams: DataFrame
+    contexts: DataFrame
+    counts_of_counts: Sequence[int]
+
+
 def train_language_model(
-    texts: DataFrame, order: int = 3, min_count: int = 2, max_words: int = MAX_WORDS
+    texts: DataFrame, order: int = 3, min_count: int = 2, waves: int = WAVES
 ) -> LanguageModel:
     """Count the n-grams of every ``text``, whose words lie between ASCII white space.
 
-    The vocabulary is the ``max_words`` commonest words that occur twice or more. Any other word is
-    predicted as its shape, and then as one of that shape's equally likely spellings. N-grams of
-    two or more tokens that occur under ``min_count`` times give their mass to shorter ones.
+    The vocabulary has no limit, and never leaves the executors. N-grams that occur under
+    ``min_count`` times give their mass to shorter ones, and such words to the words of their shape.
     A null text is an empty sentence. Without any text, all tokens are equally likely.
+
+    N-grams are counted in ``waves``, which divides the disk needed and does not change the model.
     """
-    if not 1 <= order <= 63 // TOKEN_BITS or not 0 <= max_words <= MAX_WORDS:
-        raise ValueError(f"The order must be from 1 to 4, and max_words at most {MAX_WORDS}.")
-    spark = texts.sparkSession
+    if not 1 <= order <= 64 or waves < 1:
+        raise ValueError("The order must be from 1 to 64, and there must be at least one wave.")
     texts = texts.select(or_empty().alias("text"))
-    with workspace(spark) as keep:
-        vocabulary, spellings = _vocabulary(texts, max_words)
-        count = partial(ngrams.longest_ngrams, vocabulary=vocabulary, order=order)
-        levels = _levels(texts.mapInArrow(count, "gram long, raw long"), order)
-
-        uniform = 1 / (len(vocabulary.words) + len(vocabulary.shapes) + 2)
-        shorter = spark.range(1).select(F.col("id").alias("gram"), F.lit(uniform).alias("p"))
-        terms = [spark.createDataFrame(spellings)]
-        for length, level in enumerate(levels, 1):
-            contexts, shorter = _interpolate(level, shorter, length, min_count if length > 1 else 1)
+    with workspace(texts.sparkSession) as keep:
+        shapes, shorter, unknown = _word_prior(texts)
+        terms = [shapes.selectExpr("shape AS gram", "ln(words + 1) AS nats", "words AS raw")]
+        for level in _levels(texts, order, min_count, waves):
+            contexts, shorter = _interpolate(level, shorter)
             terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS nats", "raw"))
             terms.append(shorter.selectExpr("gram", "ln(gain) AS nats", "raw"))
         weight = F.round(F.sum("nats") * _UNITS_PER_NAT).cast("long")
@@ -82,51 +85,82 @@ def train_language_model(
         )
     # Gram 0 is the empty context, which every token backs off from.
     backoff, tokens = weights.where("gram = 0").select("weight", "raw").first() or (0, 0)
-    base_weight = backoff + math.log(uniform) * _UNITS_PER_NAT
-    return LanguageModel(order, vocabulary, weights, base_weight, tokens)
+    return LanguageModel(order, weights, backoff + math.log(unknown) * _UNITS_PER_NAT, tokens)
 
 
-def _vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, pa.Table]:
-    """The vocabulary, and the log probability of one spelling for each shape's token."""
-    counts = store(
-        texts.select(F.explode(F.split("text", f"[{WHITESPACE}]+")).alias("word"))
-        .where("word != ''")
-        .groupBy("word")
-        .count()
-    )
-    common = store(counts.where("count > 1").orderBy(F.desc("count"), "word").limit(max_words))
-    shape = reduce(lambda word, rule: F.regexp_replace(word, *rule), ngrams.SHAPE_RULES, "word")
-    shapes = (
-        counts.join(F.broadcast(common), "word", "left_anti")
-        .groupBy(shape.alias("shape"))
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "shape")
-        .limit(MAX_SHAPES)
-        .collect()
-    )
-    words = [word for word, _ in sorted(common.collect(), key=lambda row: (-row[1], row[0]))]
-    spellings = {ngrams.UNKNOWN: max(counts.count() - len(words), 1)} | {
-        token: count for token, (_, count) in enumerate(shapes, ngrams.FIRST_LEARNED + len(words))
-    }
-    sizes = np.array(list(spellings.values()))
-    costs = pa.table({"gram": list(spellings), "nats": -np.log(sizes), "raw": sizes})
-    return Vocabulary(tuple(words), tuple(shape for shape, _ in shapes)), costs
+def _word_prior(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """The distribution that unigrams back off to: a shape, and then one of its spellings.
 
+    Shapes are weighted by their distinct words plus one. Each has room for the whole vocabulary
+    and one word more. Returns the ``words`` of each ``shape``, the ``p`` of each known ``gram``,
+    and the probability of a word of unknown shape, which is also that of a text's end.
+    """
+    words = store(texts.mapInArrow(ngrams.shaped_words, ngrams.SHAPED).distinct())
+    shapes = store(words.groupBy("shape").agg(F.count("*").alias("words")))
+    n_shapes, n_words = shapes.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first()
+    unknown = 1 / (n_words + n_shapes + 1) / (n_words + 1)
+    p = ((F.col("words") + 1) * unknown).alias("p")
+    end = literal_table(texts.sparkSession, [(ngrams.END, unknown)], "gram long, p double")
+    return shapes, spread_join(words, shapes, ["shape"]).select("gram", p).union(end), unknown
 
-def _last_tokens(length: int) -> Column:
-    return F.col("gram") % 2 ** (TOKEN_BITS * length)
 
+def _levels(texts: DataFrame, order: int, min_count: int, waves: int) -> list[_Level]:
+    """A level per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
+
+    An n-gram's wave follows from its last token but one, which its context holds too, as does any
+    suffix longer than a word. So only the unigrams have to be added up across waves.
+    """
+    schema = ", ".join(f"{name} long" for name in token_names(order))
+    raw, rows = F.sum("raw").alias("raw"), F.count("*").alias("count")
+    parts: dict[int, list[_Level]] = {length: [] for length in range(2, order + 1)}
+    unigrams = []
+    for wave in range(waves):
+        with workspace(texts.sparkSession) as keep:
+            cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
+            counts = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
+            counts = counts.withColumn("raw", F.col("count"))
+            for length in reversed(parts):
+                counts = store(counts)
+                parts[length].append(_pruned(counts, length, min_count, keep))
+                counts = counts.groupBy(token_names(length - 1)).agg(raw, rows)
+            unigrams.append(keep(counts))
+    words = stacked(unigrams).groupBy(token_names(1)).agg(raw, F.sum("count").alias("count"))
+    return [_pruned(store(words), 1, min_count, store), *map(_merged, parts.values())]
+
+
+def _pruned(
+    counts: DataFrame, length: int, min_count: int, keep: Callable[[DataFrame], DataFrame]
+) -> _Level:
+    """Drop the rare n-grams once they have been counted into their contexts and the discounts."""
+    tokens, count, stays = token_names(length), F.col("count"), F.col("raw") >= min_count
+    grams = counts.select(
+        key_of(tokens).alias("gram"),
+        key_of(tokens[1:]).alias("context"),
+        # A unigram backs off to its own row of the prior.
+        key_of(tokens[:-1] or tokens).alias("suffix"),
+        "raw",
+        count,
+        F.least(count, F.lit(3)).alias("band"),
+    )
+    contexts = grams.groupBy("context").agg(
+        F.sum(count).alias("total"),
+        F.sum("raw").alias("raw"),
+        F.sum(F.when(stays, count)).alias("staying"),
+        *(F.count_if(stays & (F.col("band") == n)).alias(f"in_band_{n}") for n in (1, 2, 3)),
+    )
+    return _Level(
+        keep(grams.where(stays)),
+        keep(contexts.where(F.isnotnull("staying"))),
+        counts.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first(),
+    )
 
-def _levels(longest: DataFrame, order: int) -> list[DataFrame]:
-    """``gram, raw, count`` per length. Below the top, ``count`` is of distinct preceding tokens."""
-    top = store(longest.groupBy("gram").agg(F.sum("raw").alias("raw")))
-    levels = [top.withColumn("count", F.col("raw"))]
-    for length in range(order - 1, 0, -1):
-        extensions = levels[0].groupBy(_last_tokens(length).alias("gram"))
-        totals = F.sum("raw").alias("raw"), F.count("*").alias("count")
-        levels.insert(0, store(extensions.agg(*totals)))
-    return levels
+
+def _merged(parts: Sequence[_Level]) -> _Level:
+    return _Level(
+        stacked(part.grams for part in parts),
+        stacked(part.contexts for part in parts),
+        [sum(counts) for counts in zip(*(part.counts_of_counts for part in parts))],
+    )
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -138,45 +172,31 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _interpolate(
-    level: DataFrame, shorter: DataFrame, length: int, min_count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each context's ``backoff`` share, and each kept n-gram's ``p`` and ``gain`` over it.
+def _interpolate(level: _Level, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each context's ``backoff`` share, and each n-gram's ``p`` and ``gain`` over backing off.
 
-    No key is unbounded here: a context or a suffix has at most one n-gram per token.
+    All sides of the joins are stored tables, so a hot context or suffix is split over many tasks.
     """
-    count = F.col("count")
-    by_count = discounts(*level.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first())
-    discounted = count - F.lit(list(by_count))[F.least(count, F.lit(3)) - 1]
-    grams = level.withColumns(
-        {
-            "context": F.shiftright("gram", TOKEN_BITS),
-            "suffix": _last_tokens(length - 1),
-            "own": F.when(F.col("raw") >= min_count, discounted),
-        }
-    )
-    contexts = store(
-        grams.groupBy("context")
-        .agg(F.sum(count).alias("total"), F.sum("own").alias("own"), F.sum("raw").alias("raw"))
-        .where(F.isnotnull("own"))
-        .selectExpr("context", "total", "1 - own / total AS backoff", "raw")
-    )
+    by_band = discounts(*level.counts_of_counts)
+    discounted = sum(F.col(f"in_band_{n}") * discount for n, discount in enumerate(by_band, 1))
+    backoff = 1 - (F.col("staying") - discounted) / F.col("total")
+    contexts = level.contexts.select("context", "total", "raw", backoff.alias("backoff"))
     backed_off = F.col("backoff") * F.col("p")
-    p = F.col("own") / F.col("total") + backed_off
+    p = (F.col("count") - F.lit(list(by_band))[F.col("band") - 1]) / F.col("total") + backed_off
     return contexts, store(
-        grams.where(F.col("raw") >= min_count)
-        .join(contexts.drop("raw"), "context")
+        level.grams.join(contexts.drop("raw"), "context")
         .join(shorter.select(F.col("gram").alias("suffix"), "p"), "suffix")
         .select("gram", "raw", p.alias("p"), (p / backed_off).alias("gain"))
     )
 
 
 def with_perplexity(
-    texts: DataFrame, model: LanguageModel, max_broadcast: int = 2**21, waves: int = 3
+    texts: DataFrame, model: LanguageModel, max_broadcast: int = 2**21, waves: int = WAVES
 ) -> DataFrame:
-    """Replace each row's ``text`` by its ``n_tokens`` and ``log_perplexity``, in nats.
+    """Replace each row's ``text`` by ``n_tokens``, ``log_perplexity`` in nats, and ``repetition``.
 
     The tokens are the words and the end of the text, so a null or blank text has one.
+    ``repetition`` is the share of them whose n-gram has already occurred in the text.
 
     The most frequent n-grams would be the join's hot keys, so up to ``max_broadcast`` of them are
     broadcast instead. The others are joined with the sharded table. Rows are scored in ``waves``,
@@ -187,7 +207,7 @@ def with_perplexity(
     frequent = model.weights.where(is_frequent).select("gram", "weight").toArrow()
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
-    weigh = partial(ngrams.weigh, vocabulary=model.vocabulary, order=model.order, tables=tables)
+    weigh = partial(ngrams.weigh, order=model.order, tables=tables)
 
     # The struct needs a field even if the rows have no column but their text.
     rows = packed(texts, text=or_empty())
@@ -196,7 +216,9 @@ def with_perplexity(
     weighed = stacked(_total_weights(rows.where(wave == n), weigh, rare) for n in range(waves))
     tables.destroy()
     log_perplexity = -(F.col("weight") / F.col("n_tokens") + model.base_weight) / _UNITS_PER_NAT
-    return unpacked(weighed, "n_tokens", log_perplexity=log_perplexity).drop("text")
+    repetition = F.col("n_repeats") / F.col("n_tokens")
+    scored = unpacked(weighed, "n_tokens", log_perplexity=log_perplexity, repetition=repetition)
+    return scored.drop("text")
 
 
 def _lowest_broadcast_count(weights: DataFrame, max_broadcast: int) -> int:
@@ -216,7 +238,7 @@ def _lowest_broadcast_count(weights: DataFrame, max_broadcast: int) -> int:
 def _bitmap(rare: DataFrame) -> np.ndarray:
     """A bit per n-gram, in fixed space, which spares the join most n-grams that it would miss."""
     words = (
-        rare.selectExpr(f"gram % {ngrams.BITMAP_BITS} AS bit")
+        rare.selectExpr(f"pmod(gram, {ngrams.BITMAP_BITS}) AS bit")
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
         .toArrow()
@@ -242,4 +264,5 @@ def _total_weights(
             .agg(F.sum("weight").alias("rare_weight"))
         )
         total = (F.col("weight") + F.zeroifnull("rare_weight")).alias("weight")
-        return keep(weighed.join(looked_up, "serial", "left").select("row", "n_tokens", total))
+        completed = weighed.join(looked_up, "serial", "left")
+        return keep(completed.select("row", "n_tokens", "n_repeats", total))

@@ -1,97 +1,134 @@
 """Task steps of the n-gram model: turning texts into n-grams and adding up their weights.
 
-An n-gram is one integer: its token ids side by side, the last token lowest. No id is 0, so
-n-grams of different lengths never coincide.
+A token is the 64-bit hash of a word, so tasks need no vocabulary and a model can hold any number
+of words. An n-gram's key is the XOR of its tokens, each rotated by its distance from the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-
-from barhouse.llm.batches import Batches, Words, as_lists, chunks, offsets_of, ragged_index
-
-TOKEN_BITS = 15
-START, END, UNKNOWN, FIRST_LEARNED = 1, 2, 3, 4
-
-# A word outside the vocabulary is read as its shape: "McCoy's" as "AaAa'a", "$120" as "$0".
-SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from barhouse.llm.batches import (
+    Batches,
+    Words,
+    as_lists,
+    chunks,
+    mixed,
+    offsets_of,
+    ragged_index,
+    string_hashes,
+)
+
+# No word holds a space, so these tokens stand for nothing else.
+START, END, _NO_SHAPE = (
+    xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end", b" no shape")
+)
+
+# The shape of "McCoy's" is "AaAa'a", and that of "$120" is "$0".
+_SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 
 # The size of the bitmap that says which n-grams may have a row in the sharded table. A prime.
 BITMAP_BITS = 100_000_007
 
-WEIGHED = "n_tokens long, weight long, pending array<long>"
+SHAPED = "gram long, shape long"
+WEIGHED = "n_tokens long, n_repeats long, weight long, pending array<long>"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Known ``words`` and ``shapes``, whose ids follow the three reserved ones in that order."""
+def token_names(length: int) -> list[str]:
+    """The columns that hold an n-gram's tokens, the last token first."""
+    return [f"back_{places}" for places in range(length)]
 
-    words: tuple[str, ...]
-    shapes: tuple[str, ...]
 
-    def ids(self, words: pa.Array) -> np.ndarray:
-        """The token id of each word."""
-        ids = _ids_in(words, self.words, FIRST_LEARNED)
-        is_rare = ids == UNKNOWN
-        shapes = words.filter(is_rare)
-        for pattern, symbol in SHAPE_RULES:
-            shapes = pc.replace_substring_regex(shapes, pattern, symbol)
-        ids[is_rare] = _ids_in(shapes, self.shapes, FIRST_LEARNED + len(self.words))
-        return ids
+def key_of(tokens: Sequence[str]) -> Column:
+    """The key of the n-gram in some token columns, the last token first. No tokens give 0."""
+    rotated = (
+        F.shiftleft(token, places).bitwiseOR(F.shiftrightunsigned(token, 64 - places))
+        for places, token in enumerate(tokens)
+    )
+    return reduce(Column.bitwiseXOR, rotated, F.lit(0).cast("long"))
 
 
-def _ids_in(values: pa.Array, known: tuple[str, ...], first_id: int) -> np.ndarray:
-    index = pc.index_in(values, pa.array(known, values.type))
-    return pc.add(index, first_id).fill_null(UNKNOWN).to_numpy().astype(np.int64)
+def _keys(tokens: np.ndarray) -> np.ndarray:
+    """Row n holds the keys, as :func:`key_of` gives them, of the n-grams of n + 1 tokens."""
+    places = np.arange(len(tokens), dtype=np.uint64)[:, None]
+    return np.bitwise_xor.accumulate(tokens << places | tokens >> (64 - places))
 
 
-def _ngrams(words: Words, vocabulary: Vocabulary, order: int) -> Iterator[np.ndarray]:
-    """For each length up to ``order``: the n-grams that end at a text's start, words and end."""
-    sizes = words.counts + order + 1
-    starts = offsets_of(sizes)
-    tokens = np.full(starts[-1], START)
+def _tokens(words: Words, order: int) -> np.ndarray:
+    """Row n holds the tokens that stand n places before each text's start, words and end."""
+    starts = offsets_of(words.counts + order + 1)
+    padded = np.full(starts[-1], START, np.uint64)
     text, place = ragged_index(words.counts)
-    tokens[starts[text] + order + place] = vocabulary.ids(words.distinct)[words.codes]
-    tokens[starts[1:] - 1] = END
+    padded[starts[text] + order + place] = words.hashes()
+    padded[starts[1:] - 1] = END
 
     text, place = ragged_index(words.counts + 2)
-    last = starts[text] + order - 1 + place
-    grams = np.zeros(len(last), np.int64)
-    for back in range(order):
-        grams = grams | tokens[last - back] << (TOKEN_BITS * back)
-        yield grams
+    return padded[starts[text] + order - 1 + place - np.arange(order)[:, None]]
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    """The key of each word's shape. Plain lower-case words are spared the regular expressions."""
+    is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+    encoded = pc.if_else(is_plain, pa.scalar("a", words.type), words).dictionary_encode()
+    shapes = encoded.dictionary
+    for pattern, symbol in _SHAPE_RULES:
+        shapes = pc.replace_substring_regex(shapes, pattern, symbol)
+    return mixed(string_hashes(shapes))[encoded.indices.to_numpy()]
 
 
-def longest_ngrams(batches: Batches, vocabulary: Vocabulary, order: int) -> Batches:
-    """``gram, raw``: how often each chunk holds each n-gram of the model's full order."""
+def shaped_words(batches: Batches) -> Batches:
+    """The token and the ``shape`` of each chunk's distinct words."""
     for chunk in chunks(batches):
-        *_, grams = _ngrams(Words(chunk["text"]), vocabulary, order)
-        counted = pc.value_counts(grams[grams % 2**TOKEN_BITS != START])
-        yield pa.record_batch(counted.flatten(), ["gram", "raw"])
+        words = Words(chunk["text"]).distinct
+        columns = string_hashes(words).view(np.int64), _shapes(words).view(np.int64)
+        yield pa.record_batch(list(columns), ["gram", "shape"])
+
+
+def longest_ngrams(batches: Batches, order: int, wave: int, waves: int) -> Batches:
+    """The tokens of each n-gram of full order whose last token but one belongs to ``wave``."""
+    for chunk in chunks(batches):
+        tokens = _tokens(Words(chunk["text"]), order)
+        is_wanted = (tokens[0] != START) & (tokens[min(order - 1, 1)] % waves == wave)
+        yield pa.record_batch([row[is_wanted].view(np.int64) for row in tokens], token_names(order))
+
 
+def weigh(batches: Batches, order: int, tables: Broadcast) -> Batches:
+    """Replace ``text`` by the ``weight`` of its frequent n-grams and the rare ones ``pending``.
 
-def weigh(batches: Batches, vocabulary: Vocabulary, order: int, tables: Broadcast) -> Batches:
-    """Replace ``text`` by the ``weight`` of its frequent n-grams and the rare ones ``pending``."""
+    ``n_repeats`` counts the n-grams of full order that have already occurred in the same text.
+    """
     frequent_grams, frequent_weights, bitmap = tables.value
     frequent, weights = pd.Index(frequent_grams), np.append(frequent_weights, 0)
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        grams = np.column_stack(list(_ngrams(words, vocabulary, order))).ravel()
+        keys = _keys(_tokens(words, order))
+        starts = offsets_of(words.counts + 2)[:-1]
+        texts = np.repeat(np.arange(len(chunk), dtype=np.uint64), words.counts + 2)
+        repeats = np.add.reduceat(pd.Index(keys[-1] + texts).duplicated(), starts, dtype=np.int64)
+
+        edges = np.repeat(offsets_of(words.counts)[:-1], 2)
+        shapes = np.insert(_shapes(words.distinct)[words.codes], edges, _NO_SHAPE)
+        grams = np.column_stack([*keys, shapes]).ravel().view(np.int64)
         found = frequent.get_indexer(grams)
-        bit = grams % BITMAP_BITS
-        is_pending = (found < 0) & (bitmap[bit >> 6] >> (bit & 63) & 1 == 1)
-        starts = offsets_of((words.counts + 2) * order)[:-1]
-        pending = np.add.reduceat(is_pending, starts, dtype=np.int64)
+        missed = np.flatnonzero(found < 0)
+        bit = grams[missed] % BITMAP_BITS
+        pending = missed[bitmap[bit >> 6] >> (bit & 63) & 1 == 1]
+        firsts = starts * (order + 1)
+        n_pending = np.diff(np.searchsorted(pending, firsts), append=len(pending))
         yield (
             chunk.drop_columns("text")
             .append_column("n_tokens", pa.array(words.counts + 1))
-            .append_column("weight", pa.array(np.add.reduceat(weights[found], starts)))
-            .append_column("pending", as_lists(grams[is_pending], pending))
+            .append_column("n_repeats", pa.array(repeats))
+            .append_column("weight", pa.array(np.add.reduceat(weights[found], firsts)))
+            .append_column("pending", as_lists(grams[pending], n_pending))
         )

@@ -30,6 +30,9 @@ class QualityRule:
     times the ``trusted_quantile`` of its held-out perplexities. With fewer than ``min_held_out`` of
     them it is no lower than that of all languages together, and it is never below the
     ``corpus_quantile`` of all the language's documents.
+
+    A text that loops over a few ordinary words has an ordinary perplexity. So a perplexity is not
+    believed if more than ``max_repetition`` of the n-grams behind it repeat earlier ones.
     """
 
     order: int = 3
@@ -38,6 +41,7 @@ class QualityRule:
     slack: float = 2.0
     min_held_out: int = 200
     corpus_quantile: float = 0.5
+    max_repetition: float = 0.6
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,15 +60,15 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_quality(
     docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
-    """Add ``n_words``, ``perplexity``, its ``quantile`` in the language, ``cutoff`` and ``keep``.
+    """Add ``n_words``, ``perplexity``, ``quantile``, ``cutoff``, ``repetition`` and ``keep``.
 
-    Both tables have ``text`` and ``lang``; a null language is a language of its own. Repeats of a
-    trusted text count once. Null and blank documents have no perplexity and are not kept. Rows
-    that tie are judged alike, and without any trusted text all documents with words are kept.
+    Both tables have ``text`` and ``lang``. Quantile and cutoff are those of the row's language,
+    and a null language is a language of its own. Repeats of a trusted text count once. Null and
+    blank documents have no perplexity and are not kept. Rows that tie are judged alike, and
+    without any trusted text all documents with words are kept.
     """
-    return unpacked(
-        _judged(docs, trusted, rule), "n_words", "perplexity", "quantile", "cutoff", "keep"
-    )
+    judged = _judged(docs, trusted, rule)
+    return unpacked(judged, "n_words", "perplexity", "quantile", "cutoff", "repetition", "keep")
 
 
 def drop_low_quality(
@@ -88,6 +92,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
             .agg(F.count_if("held_out").alias("held_out"), F.count_if("in_corpus").alias("docs"))
         )
         scale = store(_scale(histogram, rule))
+        passes = (F.col("step") <= F.col("last_step")) & ~F.col("loops")
         verdicts = keep(
             scores.where("in_corpus")
             .distinct()
@@ -98,7 +103,8 @@ def _judged(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
                 F.when(F.isnotnull("step"), F.exp("log_perplexity")).alias("perplexity"),
                 "quantile",
                 F.exp(F.col("last_step") / _STEPS_PER_NAT).alias("cutoff"),
-                F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False)).alias("keep"),
+                "repetition",
+                F.coalesce(passes, F.lit(False)).alias("keep"),
             )
         )
     return packed(docs, **_keys()).join(verdicts, list(_keys()), "left")
@@ -117,8 +123,9 @@ def _scores(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
     texts = keyed(docs).withColumn("held_out", F.lit(False))
     texts = texts.union(distinct.where(is_held_out).withColumn("held_out", F.lit(True)))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT))
+    loops = (F.col("repetition") > rule.max_repetition) & F.lit(model.trained_tokens > 0)
     scored = with_perplexity(texts, model)
-    return scored.withColumns({"step": step, "in_corpus": ~F.col("held_out")})
+    return scored.withColumns({"step": step, "loops": loops, "in_corpus": ~F.col("held_out")})
 
 
 def _scale(histogram: DataFrame, rule: QualityRule) -> DataFrame:

@@ -89,9 +89,7 @@ def test_quality_verdicts_agree_with_the_labels(outcomes, folders):
     for name in ("labels", "documents"):
         rows = rows.merge(stored(folders["sample"], name).to_pandas())
     assert rows.keep[rows.quality == 1].mean() >= 0.99
-    # Perplexity does not expose a text that only repeats a few ordinary words.
-    is_varied = rows.text.map(lambda text: len(set(text.split())) > len(text.split()) / 4)
-    assert rows.keep[(rows.quality == 0) & is_varied].mean() <= 0.1
+    assert rows.keep[rows.quality == 0].mean() <= 0.1
 
 
 def test_a_license_at_the_end_of_a_very_long_text_is_placed(outcomes):

@@ -1,11 +1,11 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
-from barhouse.llm import kneser_ney, ngrams, quality
+from barhouse.llm import kneser_ney, quality
 from tests.llm.corpus import ODD_DOCUMENTS, counted, documents, prose, spaced_words, table
 
 
@@ -14,14 +14,19 @@ def zipf_text(seed, length):
     return " ".join(f"w{int(dice.paretovariate(0.6))}" for _ in range(length))
 
 
-TRAINING = [zipf_text(seed, seed) for seed in range(90)]
+def shape(word):
+    return re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-zé]+", "a", word)))
+
+
+TRAINING = [*(zipf_text(seed, seed) for seed in range(90)), "a café or a Bar, or a café"]
+START, END = "text start", "text end"
 
 
 class TextbookModel:
     """The recursive definition of the model, on plain dictionaries."""
 
-    def __init__(self, texts, vocabulary, order, min_count):
-        self.vocabulary, self.order, self.min_count = vocabulary, order, min_count
+    def __init__(self, texts, order, min_count):
+        self.order, self.min_count = order, min_count
         self.raw, preceding = Counter(), defaultdict(set)
         for text in texts:
             for gram in self.grams(text):
@@ -37,46 +42,66 @@ class TextbookModel:
             length: kneser_ney.discounts(*(sizes[length, count] for count in (1, 2, 3, 4)))
             for length in range(1, order + 1)
         }
-        rare = {word for text in texts for word in spaced_words(text)} - set(vocabulary.words)
-        self.spellings = Counter(self.ids(rare)) | Counter({ngrams.UNKNOWN: len(rare)})
-
-    def ids(self, words):
-        return self.vocabulary.ids(pa.array(list(words), pa.string())).tolist()
+        self.words = {word for text in texts for word in spaced_words(text)}
+        self.shapes = Counter(map(shape, self.words))
 
     def grams(self, text):
-        tokens = [ngrams.START] * (self.order - 1) + self.ids(spaced_words(text)) + [ngrams.END]
+        tokens = [START] * (self.order - 1) + spaced_words(text) + [END]
         return [tuple(tokens[at : at + self.order]) for at in range(len(tokens) - self.order + 1)]
 
+    def prior(self, word):
+        of_shape = (self.shapes[shape(word)] + 1) / (len(self.words) + len(self.shapes) + 1)
+        return of_shape / (len(self.words) + 1)
+
     def probability(self, gram):
-        if not gram:
-            return 1 / (len(self.vocabulary.words) + len(self.vocabulary.shapes) + 2)
         counts = self.followers[gram[:-1]]
         total = sum(counts.values())
         shares = {
             seen: (count - self.discounts[len(gram)][min(count, 3) - 1]) / total
             for seen, count in counts.items()
-            if len(gram) == 1 or self.raw[seen] >= self.min_count
+            if self.raw[seen] >= self.min_count
         }
-        return shares.get(gram, 0) + (1 - sum(shares.values())) * self.probability(gram[1:])
+        shorter = self.probability(gram[1:]) if gram[1:] else self.prior(gram[0])
+        return shares.get(gram, 0) + (1 - sum(shares.values())) * shorter
 
     def log_perplexity(self, text):
-        chances = [self.probability(g) / (self.spellings[g[-1]] or 1) for g in self.grams(text)]
+        chances = [self.probability(gram) for gram in self.grams(text)]
         return -sum(map(math.log, chances)) / len(chances)
 
+    def repetition(self, text):
+        return 1 - len(set(self.grams(text))) / len(self.grams(text))
+
+
+@pytest.mark.parametrize(
+    ("order", "min_count", "max_broadcast", "waves"),
+    [(3, 2, 2**21, 3), (5, 1, 10, 1), (1, 1, 0, 2)],
+)
+def test_perplexities_match_the_recursive_definition(order, min_count, max_broadcast, waves):
+    model = kneser_ney.train_language_model(documents(enumerate(TRAINING)), order, min_count, waves)
+    textbook = TextbookModel(TRAINING, order, min_count)
+    texts = [None, " ", "NEVER seen!", "w1 w2 " * 20, *TRAINING[50::20]]
+    texts += [zipf_text(-n, 9 * n) for n in range(12)]
+    scored = kneser_ney.with_perplexity(documents(enumerate(texts)), model, max_broadcast, waves)
+    for row, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
+        assert row.log_perplexity == pytest.approx(textbook.log_perplexity(text), abs=1e-5)
+        assert row.repetition == pytest.approx(textbook.repetition(text))
+
+    known = [*textbook.words, END]
+    unknown_words = (1 - sum(map(textbook.prior, known))) / textbook.prior("?")
+    for *context, _ in textbook.grams(TRAINING[5]):
+        chances = [textbook.probability((*context, word)) for word in known]
+        rest = unknown_words * textbook.probability((*context, "?"))
+        assert sum(chances) + rest == pytest.approx(1)
 
-@pytest.mark.parametrize(("order", "min_count", "max_broadcast"), [(3, 2, 2**21), (4, 1, 10)])
-def test_perplexities_match_the_recursive_definition(order, min_count, max_broadcast):
-    model = kneser_ney.train_language_model(documents(enumerate(TRAINING)), order, min_count, 100)
-    textbook = TextbookModel(TRAINING, model.vocabulary, order, min_count)
-    texts = [None, " ", "NEVER seen!", TRAINING[50], *(zipf_text(-n, 9 * n) for n in range(12))]
-    scored = kneser_ney.with_perplexity(documents(enumerate(texts)), model, max_broadcast)
-    found = [row.log_perplexity for row in scored.orderBy("doc_id").collect()]
-    assert found == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
 
-    last_token = ngrams.FIRST_LEARNED + len(model.vocabulary.words) + len(model.vocabulary.shapes)
-    for *context, _ in textbook.grams(TRAINING[5]):
-        chances = [textbook.probability((*context, t)) for t in range(ngrams.END, last_token)]
-        assert sum(chances) == pytest.approx(1)
+def test_every_recurring_word_is_learned_however_many_there_are():
+    words = [f"w{n}" for n in range(100_000)]
+    texts = documents([(0, " ".join(words)), (1, " ".join(reversed(words)))])
+    model = kneser_ney.train_language_model(texts, order=1, waves=1)
+    probes = documents(enumerate([*words[::1000], "w100000"]))
+    scored = kneser_ney.with_perplexity(probes, model, waves=1).orderBy("doc_id").collect()
+    *learned, unseen = (row.log_perplexity for row in scored)
+    assert len(set(learned)) == 1 and learned[0] < unseen
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -89,10 +114,11 @@ def test_junk_goes_and_clean_text_stays_in_every_language():
     clean = [(0, prose(-n, 80, lang), lang) for n in range(1, 60) for lang in ("en", "fr")]
     # Text that is corrupted on purpose, for the test.
     junk = [(1, text.upper().replace(" ", "!! "), lang) for _, text, lang in clean[:30]]
+    junk += [(1, (" ".join(text.split()[:6]) + " ") * 20, lang) for _, text, lang in clean[:4]]
     blank = [(2, None, "en"), (2, "\n", None)]
     rule = quality.QualityRule(min_held_out=10)
     rows = quality.score_quality(documents(clean * 2 + junk + blank), documents(trusted), rule)
-    assert counted(rows, "doc_id", "keep") == {(0, True): 236, (1, False): 30, (2, False): 2}
+    assert counted(rows, "doc_id", "keep") == {(0, True): 236, (1, False): 34, (2, False): 2}
 
     scored = rows.where("doc_id < 2").collect()
     assert len({(row.lang, row.cutoff) for row in scored}) == len({r.cutoff for r in scored}) == 2
