@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,14 @@ class Words:
         self.codes: np.ndarray = encoded.indices.to_numpy()
         self.distinct: pa.Array = encoded.dictionary
 
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        return string_hashes(self.distinct)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return string_hashes(self.distinct)[self.codes]
+        return self.distinct_hashes[self.codes]
 
 
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:

@@ -26,7 +26,7 @@ from barhouse.llm.tables import literal_table, packed, stacked, store, unpacked,
 from barhouse.llm.text import or_empty
 from barhouse.operators.skew import spread_join
 
-WAVES = 4
+WAVES = 3
 
 # Weights are whole millionths of a nat, so that sums do not depend on the order of their terms.
 _UNITS_PER_NAT = 10**6

@@ -6,6 +6,7 @@ of words. An n-gram's key is the XOR of its tokens, each rotated by its distance
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -36,6 +37,9 @@ START, END, _NO_SHAPE = (
 
 # The shape of "McCoy's" is "AaAa'a", and that of "$120" is "$0".
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
+_LEVELLED = bytes.maketrans(
+    (string.ascii_letters + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
+)
 
 # The size of the bitmap that says which n-grams may have a row in the sharded table. A prime.
 BITMAP_BITS = 100_000_007
@@ -58,28 +62,34 @@ def key_of(tokens: Sequence[str]) -> Column:
     return reduce(Column.bitwiseXOR, rotated, F.lit(0).cast("long"))
 
 
-def _keys(tokens: np.ndarray) -> np.ndarray:
-    """Row n holds the keys, as :func:`key_of` gives them, of the n-grams of n + 1 tokens."""
-    places = np.arange(len(tokens), dtype=np.uint64)[:, None]
-    return np.bitwise_xor.accumulate(tokens << places | tokens >> (64 - places))
-
+def _keys(tokens: list[np.ndarray]) -> list[np.ndarray]:
+    """Array n holds the keys, as :func:`key_of` gives them, of the n-grams of n + 1 tokens."""
+    keys = tokens[:1]
+    for places, earlier in enumerate(tokens[1:], 1):
+        keys.append(keys[-1] ^ (earlier << places | earlier >> (64 - places)))
+    return keys
 
-def _tokens(words: Words, order: int) -> np.ndarray:
-    """Row n holds the tokens that stand n places before each text's start, words and end."""
-    starts = offsets_of(words.counts + order + 1)
-    padded = np.full(starts[-1], START, np.uint64)
-    text, place = ragged_index(words.counts)
-    padded[starts[text] + order + place] = words.hashes()
-    padded[starts[1:] - 1] = END
 
-    text, place = ragged_index(words.counts + 2)
-    return padded[starts[text] + order - 1 + place - np.arange(order)[:, None]]
+def _tokens(words: Words, order: int) -> list[np.ndarray]:
+    """Array n holds the tokens that stand n places before each text's start, words and end."""
+    edges = np.repeat(offsets_of(words.counts), 2)[1:-1]
+    marks = np.tile(np.array([START, END], np.uint64), len(words.counts))
+    tokens, starts = [np.insert(words.hashes(), edges, marks)], offsets_of(words.counts + 2)[:-1]
+    while len(tokens) < order:
+        tokens.append(np.roll(tokens[-1], 1))
+        tokens[-1][starts] = START
+    return tokens
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    """The key of each word's shape. Plain lower-case words are spared the regular expressions."""
-    is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
-    encoded = pc.if_else(is_plain, pa.scalar("a", words.type), words).dictionary_encode()
+    """The key of each word's shape.
+
+    ASCII letters and digits are levelled first, which leaves few distinct strings for the rules.
+    """
+    validity, offsets, characters = words.buffers()
+    buffers = validity, offsets, pa.py_buffer(characters.to_pybytes().translate(_LEVELLED))
+    levelled = pa.Array.from_buffers(words.type, len(words), buffers, offset=words.offset)
+    encoded = levelled.dictionary_encode()
     shapes = encoded.dictionary
     for pattern, symbol in _SHAPE_RULES:
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
@@ -102,33 +112,70 @@ def longest_ngrams(batches: Batches, order: int, wave: int, waves: int) -> Batch
         yield pa.record_batch([row[is_wanted].view(np.int64) for row in tokens], token_names(order))
 
 
+class _Tally:
+    """The weight that each place of a chunk has gathered, and the keys left for the join."""
+
+    def __init__(self, places: int, frequent: pd.Index, weights: np.ndarray, bitmap: np.ndarray):
+        self._frequent, self._weights, self._bitmap = frequent, weights, bitmap
+        self.weight = np.zeros(places, np.int64)
+        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(
+        self, places: np.ndarray, keys: np.ndarray, codes: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """Weigh ``keys[codes]`` at ``places``, and mark the places whose key the model may hold."""
+        keys = keys.view(np.int64)
+        found = self._frequent.get_indexer(keys)
+        missed = np.flatnonzero(found < 0)
+        bit = keys[missed] % BITMAP_BITS
+        is_rare = np.zeros(len(keys), bool)
+        is_rare[missed] = self._bitmap[bit >> 6] >> (bit & 63) & 1
+        rare = np.flatnonzero(is_rare[codes])
+        self.weight[places] += self._weights[found][codes]
+        self._pending.append((places[rare], keys[codes][rare]))
+        may_hold = np.zeros(len(self.weight), bool)
+        may_hold[places] = (is_rare | (found >= 0))[codes]
+        return may_hold
+
+    def pending_lists(self, starts: np.ndarray) -> pa.ListArray:
+        """The pending keys of each text, given the place at which each starts."""
+        places, keys = map(np.concatenate, zip(*self._pending))
+        order = np.argsort(places, kind="stable")
+        counts = np.diff(np.searchsorted(places[order], starts), append=len(places))
+        return as_lists(keys[order], counts)
+
+
+def _repeats(keys: np.ndarray, starts: np.ndarray) -> list[int]:
+    """For each text, how many of its keys equal an earlier one."""
+    texts = map(np.sort, np.split(keys, starts[1:]))
+    return [np.count_nonzero(text[1:] == text[:-1]) for text in texts]
+
+
 def weigh(batches: Batches, order: int, tables: Broadcast) -> Batches:
     """Replace ``text`` by the ``weight`` of its frequent n-grams and the rare ones ``pending``.
 
-    ``n_repeats`` counts the n-grams of full order that have already occurred in the same text.
+    A model holds an n-gram only if it holds both shorter ones within it, so most long n-grams are
+    never looked up. ``n_repeats`` counts those of full order that the text has had before.
     """
     frequent_grams, frequent_weights, bitmap = tables.value
     frequent, weights = pd.Index(frequent_grams), np.append(frequent_weights, 0)
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        keys = _keys(_tokens(words, order))
-        starts = offsets_of(words.counts + 2)[:-1]
-        texts = np.repeat(np.arange(len(chunk), dtype=np.uint64), words.counts + 2)
-        repeats = np.add.reduceat(pd.Index(keys[-1] + texts).duplicated(), starts, dtype=np.int64)
-
-        edges = np.repeat(offsets_of(words.counts)[:-1], 2)
-        shapes = np.insert(_shapes(words.distinct)[words.codes], edges, _NO_SHAPE)
-        grams = np.column_stack([*keys, shapes]).ravel().view(np.int64)
-        found = frequent.get_indexer(grams)
-        missed = np.flatnonzero(found < 0)
-        bit = grams[missed] % BITMAP_BITS
-        pending = missed[bitmap[bit >> 6] >> (bit & 63) & 1 == 1]
-        firsts = starts * (order + 1)
-        n_pending = np.diff(np.searchsorted(pending, firsts), append=len(pending))
+        keys, starts = _keys(_tokens(words, order)), offsets_of(words.counts + 2)[:-1]
+        is_edge = (keys[0] == START) | (keys[0] == END)
+        edges, inner = np.flatnonzero(is_edge), np.flatnonzero(~is_edge)
+
+        tally = _Tally(len(is_edge), frequent, weights, bitmap)
+        tally.add(inner, _shapes(words.distinct), words.codes)
+        held = tally.add(inner, words.distinct_hashes, words.codes)
+        held |= tally.add(edges, keys[0][edges])
+        for longer in keys[1:]:
+            places = np.flatnonzero(held & (np.roll(held, 1) | is_edge))
+            held = tally.add(places, longer[places])
         yield (
             chunk.drop_columns("text")
             .append_column("n_tokens", pa.array(words.counts + 1))
-            .append_column("n_repeats", pa.array(repeats))
-            .append_column("weight", pa.array(np.add.reduceat(weights[found], firsts)))
-            .append_column("pending", as_lists(grams[pending], n_pending))
+            .append_column("n_repeats", pa.array(_repeats(keys[-1], starts), pa.int64()))
+            .append_column("weight", pa.array(np.add.reduceat(tally.weight, starts)))
+            .append_column("pending", tally.pending_lists(starts))
         )
