@@ -19,19 +19,18 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(folder, compression="zstd")
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, and free the shuffles behind them.
 
+    Freeing shuffles after each query is a setting of the session. It is turned on once, unless the
+    session has made a choice of its own.
+
     Joining to a stored table is also safe against skew. Spark knows the table's size, and
     broadcasts it only below its threshold. Above that, both sides are plain shuffles, so adaptive
     execution splits a hot key over many tasks, even if all its rows are identical.

@@ -16,6 +16,15 @@ def test_a_workspace_frees_all_but_what_is_kept(spark):
     assert lasting.count() == 3
 
 
+def test_shuffle_cleanup_is_turned_on_once_and_a_sessions_own_choice_stands(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with settings({setting: "false"}):
+        store(spark.range(1))
+        assert spark.conf.get(setting) == "false"
+    store(spark.range(1))
+    assert spark.conf.get(setting) == "true"
+
+
 def test_a_join_to_a_stored_table_splits_a_group_of_identical_rows(spark, capsys):
     number = F.when(F.col("id") % 3 > 0, F.col("id") % 9000).otherwise(0)
     docs = spark.range(60_000).select(number.alias("doc_id"), number.cast("string").alias("text"))
