@@ -1,25 +1,30 @@
 """Each corpus operator applied to a whole table, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<table>.parquet``.
-Results have a row per input row, and give digests in place of texts so that runs compare easily.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations`` as
+``<table>.parquet``. Results give digests in place of texts, so that runs compare easily.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.llm import url_filter
+from barhouse.llm.chat_format import format_chats, read_chats
+from barhouse.llm.conversation_repair import repair_conversations, repair_report
 from barhouse.llm.decontamination import find_contamination
+from barhouse.llm.digests import sha256_so_far
 from barhouse.llm.exact_dedup import mark_copies
 from barhouse.llm.jaccard_join import Similarity, near_duplicate_groups
 from barhouse.llm.language_id import identify_languages, train_language_classifier
 from barhouse.llm.licenses import scan_licenses
 from barhouse.llm.mixing import Mix, plan_mix
+from barhouse.llm.prefix_trie import build_prefix_trie
 from barhouse.llm.quality import score_quality, trusted_documents
 from barhouse.llm.substring_dedup import remove_repeated_passages
 from barhouse.llm.tables import literal_table
 from barhouse.llm.text import WHITESPACE
+from barhouse.llm.turns import PIECE
 from barhouse.llm.warc import read_warc, write_warc
 from barhouse.sources.scratch import new_folder
 
@@ -139,6 +144,72 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that give it a legal structure."""
+    return repair_digests(read_table(spark, data_dir, "conversations"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of a conversation, with its members and what sharing it saves."""
+    return node_digests(read_table(spark, data_dir, "conversations"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's turns and loss mask, as they read back from its formatted text."""
+    return chat_digests(read_table(spark, data_dir, "conversations"))
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """The repair report, with a digest of the repaired turns as lines of ``role:text``."""
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    repaired = F.when(F.size("turns") > 0, F.array_join(lines, "\n"))
+    pieces = repair_conversations(turns).withColumn("repaired", repaired).drop("turns")
+    hashed = sha256_so_far(pieces, "conv_id", "start", ["repaired"], separator="\n")
+    return repair_report(hashed, _last_digest("repaired"))
+
+
+def node_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the sorted ids that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    # Any number of copies may end at one node, so ids are gathered in ranges of 65,536.
+    ranges = trie.ends.groupBy("node", F.shiftright("conv_id", 16).alias("start"))
+    parts = ranges.agg(ids.alias("ends"), F.lit(False).alias("is_whole"))
+    hashed = sha256_so_far(parts, "node", "start", ["ends"], separator=",")
+    nodes = trie.nodes.join(hashed.groupBy("node").agg(_last_digest("ends")), "node", "left")
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
+    return nodes.withColumn("ends_sha256", digest).drop("node")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give the sizes and digests of what reads back from the texts."""
+    chats = read_chats(format_chats(turns).withColumn("formatted_chars", F.length("text")))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
+    pieces = chats.select(
+        *PIECE,
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.col("loss_text").alias("loss"),
+        "formatted_chars",
+        "escape_passes",
+    )
+    hashed = sha256_so_far(pieces, "conv_id", "start", ["turns", "loss"])
+    return hashed.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        _last_digest("turns"),
+        F.sum("loss_chars").alias("loss_chars"),
+        _last_digest("loss"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.max("escape_passes").alias("escape_passes"),
+    )
+
+
+def _last_digest(name: str) -> Column:
+    return F.max_by(name, "start").alias(f"{name}_sha256")
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -152,5 +223,8 @@ QUERIES = {
         source_mix,
         exact_copies,
         document_quality,
+        conversation_repairs,
+        shared_prefixes,
+        formatted_chats,
     )
 }

@@ -20,6 +20,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 SYLLABLES = {
@@ -130,9 +131,26 @@ ODD_BENCHMARK = [
 
 ODD_LABELS = [(-9001, 1, 0), (9002, 1, 0), *[(9005, 1, None)] * 2, (9006, None, 0), (None, 1, 0)]
 
+# Made-up turns with nulls in every column, ties, repeats, a very long text and extreme numbers.
+ODD_TURNS = [
+    (-9001, None, "user", "Who is first?"),
+    (-9001, None, None, None),
+    (-9001, -3, "assistant", LONG_TEXT),
+    *[(9002, 1, "user", "Again!")] * 7,
+    (9002, 1, "assistant", "A tie."),
+    (9002, 1, "assistant", "A tie"),
+    (9002, 5, "", " \t\r\n\x0b\x0c"),
+    (9003, None, "tool", ""),
+    (9004, -(2**63), "system", "É\u00a0\x00 😀.\u0085"),
+    (9004, 2**63 - 1, "User", "Fine? \n"),
+    (2**63 - 1, 0, "user", "Again!"),
+    (None, 0, "user", "Whose am I?"),
+]
+
 ODD_TABLES = {
     "documents": ODD_DOCUMENTS,
     "pages": ODD_PAGES,
     "benchmark": ODD_BENCHMARK,
     "labels": ODD_LABELS,
+    "conversations": ODD_TURNS,
 }

@@ -13,6 +13,7 @@ import corpus_pipeline
 from barhouse.llm import sql
 from barhouse.llm.__main__ import main
 from barhouse.llm.queries import QUERIES
+from tests.llm import chats
 from tests.llm.corpus import (
     ODD_TABLES,
     PASSAGE,
@@ -26,6 +27,11 @@ from tests.support import assert_same_rows, sample_data
 
 STATED = ("repeated_passages", "benchmark_overlap", "exact_copies")
 ON_PAGES = ("url_verdicts", "archived_pages")
+ON_CONVERSATIONS = {
+    "conversation_repairs": chats.expected_repairs,
+    "shared_prefixes": chats.expected_nodes,
+    "formatted_chats": chats.expected_readings,
+}
 IN_THE_JVM = "url_verdicts benchmark_overlap document_licenses source_mix exact_copies".split()
 
 
@@ -59,7 +65,7 @@ def run_sql(statement, folder):
         return database.sql(statement).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ON_CONVERSATIONS])
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_a_query_gives_a_row_per_input_row(outcomes, folders, name, data):
     rows = outcomes[name, data].result()
@@ -71,6 +77,15 @@ def test_a_query_gives_a_row_per_input_row(outcomes, folders, name, data):
         assert_same_rows(found, run_sql(sql.statement(name), folders[data]))
 
 
+@pytest.mark.parametrize("name", ON_CONVERSATIONS)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_a_conversation_query_equals_brute_force(outcomes, folders, name, data):
+    rows = outcomes[name, data].result()
+    assert rows.dtypes == outcomes[name, "sample"].result().dtypes
+    given = [tuple(row.values()) for row in stored(folders[data], "conversations").to_pylist()]
+    chats.assert_rows_start_with(rows, ON_CONVERSATIONS[name](chats.by_conversation(given)))
+
+
 @pytest.mark.parametrize("name", IN_THE_JVM)
 def test_a_query_in_the_jvm_needs_no_python_and_no_cross_join(outcomes, name, capsys):
     outcomes[name, "sample"].result().explain()
