@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from barhouse.functions import series
 from barhouse.functions.clock import year_month
-from barhouse.operators.ranking import quantile_by_position, with_position
+from barhouse.operators.selection import exact_quantiles
 from barhouse.schemas import BAR_KEY
-from barhouse.sources.scratch import stage
 
 PERCENTILES = {"median": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
@@ -45,14 +44,10 @@ def volume_spikes_strict(bars: DataFrame, span: int = 20, min_ratio: float = 1.8
 def volume_spike_percentiles(
     bars: DataFrame, percentiles: Mapping[str, float] = PERCENTILES
 ) -> DataFrame:
-    """One row with exact percentiles of all volume ratios, found by a distributed sort."""
-    ratios = volume_ratios(bars).select("volume_spike_ratio", F.hash("ticker").alias("tie_break"))
-    return with_position(stage(ratios), [], ratios.columns).agg(
-        *(
-            quantile_by_position("volume_spike_ratio", fraction).alias(name)
-            for name, fraction in percentiles.items()
-        )
-    )
+    """One row with exact percentiles of all volume ratios, found without sorting them all."""
+    values = exact_quantiles(volume_ratios(bars), "volume_spike_ratio", list(percentiles.values()))
+    columns = (F.lit(value).cast("double").alias(name) for name, value in zip(percentiles, values))
+    return bars.sparkSession.range(1, numPartitions=1).select(*columns)
 
 
 def approx_spike_percentiles(
