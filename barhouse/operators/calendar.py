@@ -52,15 +52,16 @@ def last_completed_session(
 
     The target is null if the exchange was shut throughout the lookback.
     """
-    today = F.col("local_date")
+
+    def has_closed(day: Column) -> Column:
+        return is_weekday(day) & (exchange.closing_instant(day) <= F.col("run_ts"))
+
+    days_back = F.sequence(F.lit(0), F.lit(lookback_days))
+    weekdays = F.filter(F.transform(days_back, lambda n: F.date_sub("local_date", n)), has_closed)
+    # One value per distinct date, so the calendar bounds the list.
+    shut = holidays.agg(F.collect_set("holiday_date")).scalar()
     dated = runs.withColumn("local_date", exchange.local_date("run_ts"))
-    targets = (
-        trading_sessions(dated, F.date_sub(today, lookback_days), today, holidays)
-        .where(exchange.closing_instant("session_date") <= F.col("run_ts"))
-        .groupBy("run_id")
-        .agg(F.max("session_date").alias("target_date"))
-    )
-    return dated.join(targets, "run_id", "left")
+    return dated.withColumn("target_date", F.array_max(F.array_except(weekdays, shut)))
 
 
 def session_coverage(

@@ -18,6 +18,8 @@ from barhouse.sources.scratch import stage
 
 DOWNLOAD_ORDER = ("fetched_at", "bar_id")
 
+NO_DATA = "no_data"
+
 _LOADS_PER_PAGE = 1_000
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
@@ -114,7 +116,7 @@ def skipped_tickers(bars: DataFrame, watchlist: DataFrame, loads: DataFrame) ->
         .join(delivered, ["ticker", "page"], "left")
     )
     unserved = F.coalesce(F.array_except("expected", "served"), "expected")
-    reason = F.when(F.array_contains("empty", F.col(load)), validity.EMPTY).otherwise("no_data")
+    reason = F.when(F.array_contains("empty", F.col(load)), validity.EMPTY).otherwise(NO_DATA)
     return (
         spread_join(asked, expected, ["page"])
         .withColumn(load, F.explode(unserved))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from barhouse.operators import feed, merge, reconcile
 from barhouse.operators.calendar import last_completed_session
 from barhouse.operators.dedupe import current_bars, keep_last
 from barhouse.operators.skew import spread_join
-from barhouse.operators.watchlists import only_watched
+from barhouse.operators.watchlists import only_watched, symbols
 from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, RESUME_POINT
 from barhouse.sources import files
 from barhouse.sources.inputs import Inputs
-from barhouse.sources.scratch import stage
+from barhouse.sources.scratch import stage, stage_and_observe
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,12 @@ logger = logging.getLogger(__name__)
 NO_RUN = -1
 
 
+class _Load(NamedTuple):
+    run_id: int
+    run_ts: datetime
+    trade_date: date
+
+
 def _last_load(prices: DataFrame) -> DataFrame:
     return prices.agg(F.max("run_ts").alias("run_ts"))
 
@@ -48,9 +55,16 @@ def next_daily_run(prices: DataFrame, runs: DataFrame) -> int | None:
 def daily_load(warehouse: Warehouse, inputs: Inputs, run_id: int) -> None:
     """Load what one run downloaded for its session. Repeating the run changes nothing."""
     run = inputs.load_runs.where(F.col("run_id") == run_id)
-    if run.isEmpty():
+    planned = _wanted_dates(run, inputs.holidays).toArrow().to_pylist()
+    if not planned:
         raise ValueError(f"There is no load run with id {run_id}.")
-    _load_runs(warehouse, inputs, run)
+    day, loaded_at = planned[0]["trade_date"], planned[0]["run_ts"]
+    if day is None:
+        logger.info("Run %d has no session to load.", run_id)
+        return
+    downloads = inputs.vendor_bars.where((F.col("run_id") == run_id) & (F.col("trade_date") == day))
+    answers = _last_answers(downloads, ["ticker"], ["bar_id"])
+    _load_day(warehouse, answers, inputs.watchlist, _Load(run_id, loaded_at, day))
 
 
 @frees_scratch
@@ -70,12 +84,9 @@ def catch_up(warehouse: Warehouse, inputs: Inputs) -> None:
 @frees_scratch
 def backfill_date(warehouse: Warehouse, inputs: Inputs, day: date, loaded_at: datetime) -> None:
     """Load each watched ticker's latest download for ``day``, be it a session or not."""
-    load = {"load_id": F.lit(NO_RUN).cast("long"), "run_ts": F.lit(loaded_at)}
-    downloads = inputs.vendor_bars.where(F.col("trade_date") == day).withColumns(load)
-    watchlist = inputs.watchlist
-    answers = _final_answers(downloads, watchlist, ["ticker"], feed.DOWNLOAD_ORDER)
-    loads = warehouse.spark.range(1).select(F.lit(day).alias("trade_date")).withColumns(load)
-    _store(warehouse, answers, watchlist, loads)
+    downloads = inputs.vendor_bars.where(F.col("trade_date") == day)
+    answers = _last_answers(downloads, ["ticker"], feed.DOWNLOAD_ORDER)
+    _load_day(warehouse, answers, inputs.watchlist, _Load(NO_RUN, loaded_at, day))
 
 
 def reconcile_loads(warehouse: Warehouse, inputs: Inputs, prices: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def reconcile_loads(warehouse: Warehouse, inputs: Inputs, prices: DataFrame) ->
     bars, watchlist = inputs.vendor_bars, inputs.watchlist
     runs = inputs.load_runs.join(bars.select("run_id").distinct(), "run_id", "left_semi")
     planned = stage(_wanted_dates(runs, inputs.holidays))
-    answers = _final_answers(bars, watchlist, ["run_id", *BAR_KEY], ["bar_id"]).where("has_values")
+    answers = _final_answers(bars, watchlist).where("has_values")
     kept = spread_join(answers, planned, ["run_id", "trade_date"])
     outcomes = stage(reconcile.load_outcomes(kept, current_bars(prices)))
     warehouse.load_exceptions.replace(outcomes.where(F.col("outcome").isin(*reconcile.EXCEPTIONS)))
@@ -102,43 +113,59 @@ def _wanted_dates(runs: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def _load_runs(warehouse: Warehouse, inputs: Inputs, runs: DataFrame) -> None:
     dated = _wanted_dates(runs, inputs.holidays).where(F.isnotnull("trade_date"))
-    planned = stage(dated.withColumn("load_id", F.col("run_id")))
-    first_run, last_run = planned.agg(F.min("run_id"), F.max("run_id")).first()
-    if first_run is None:
+    planned, ids = stage_and_observe(dated, first=F.min("run_id"), last=F.max("run_id"))
+    if ids["first"] is None:
         logger.info("No run has a session to load.")
         return
     # The range reaches the Parquet scan, which then skips the files of other runs.
-    landed = inputs.vendor_bars.where(F.col("run_id").between(first_run, last_run))
+    landed = inputs.vendor_bars.where(F.col("run_id").between(ids["first"], ids["last"]))
     watchlist = inputs.watchlist
-    answers = _final_answers(landed, watchlist, ["run_id", *BAR_KEY], ["bar_id"])
-    wanted = spread_join(answers, planned, ["run_id", "trade_date"])
-    _store(warehouse, wanted, watchlist, loads=planned.drop("run_id"))
+    answers = _final_answers(landed, watchlist)
+    answers = stage(spread_join(answers, planned, ["run_id", "trade_date"]))
+
+    skipped = feed.skipped_tickers(answers, watchlist, planned.select("run_id"))
+    _report_skipped(warehouse, spread_join(skipped, planned, ["run_id"]), planned)
+    _quarantine(warehouse, answers)
+    accepted = feed.normalize_bars(answers.where(validity.is_complete()), F.col("run_ts"), "run_id")
+    warehouse.prices.upsert(keep_last(accepted, BAR_KEY, ["run_ts", "run_id"]))
 
 
-def _final_answers(
-    downloads: DataFrame, watchlist: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The last non-empty bar per watched key, or an empty one if the vendor sent nothing else."""
+def _load_day(warehouse: Warehouse, answers: DataFrame, watchlist: DataFrame, load: _Load) -> None:
+    """Write the reports, then the prices: once those have changed, the load counts as done.
+
+    All three come from one staged table with a row per watched symbol.
+    """
+    answers, seen = stage_and_observe(
+        symbols(watchlist).join(answers, "ticker", "left"),
+        rejected=F.count_if(F.col("has_values") & ~validity.is_complete()),
+    )
+    stamp = [F.lit(value).alias(name) for name, value in load._asdict().items()]
+    reason = F.when(F.isnull("has_values"), feed.NO_DATA).when(~F.col("has_values"), validity.EMPTY)
+    skipped = answers.select(*stamp, "ticker", reason.alias("reason")).where(F.isnotnull("reason"))
+    _report_skipped(warehouse, skipped, warehouse.spark.range(1, numPartitions=1).select(*stamp))
+    if seen["rejected"]:
+        _quarantine(warehouse, answers)
+    accepted = answers.where(validity.is_complete())
+    warehouse.prices.upsert(feed.normalize_bars(accepted, F.lit(load.run_ts)))
+
+
+def _last_answers(downloads: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last non-empty bar per key, or an empty one if the vendor sent nothing else."""
     flagged = downloads.withColumn("has_values", ~validity.is_empty())
-    return only_watched(keep_last(flagged, key, ["has_values", *order]), watchlist)
+    return keep_last(flagged, key, ["has_values", *order])
 
 
-def _store(
-    warehouse: Warehouse, answers: DataFrame, watchlist: DataFrame, loads: DataFrame
-) -> None:
-    """Write the reports, then the prices: once those have changed, the load counts as done."""
-    answers = stage(answers)
-    skipped = feed.skipped_tickers(answers, watchlist, loads.select("load_id"))
-    _report_skipped(warehouse, spread_join(skipped, loads, ["load_id"]), loads)
-    warehouse.rejected_bars.insert_missing(feed.rejected_bars(answers.where("has_values")))
+def _final_answers(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The last answer that each run got for each watched ticker and date."""
+    return only_watched(_last_answers(bars, ["run_id", *BAR_KEY], ["bar_id"]), watchlist)
 
-    accepted = feed.normalize_bars(answers.where(validity.is_complete()), F.col("run_ts"), "run_id")
-    warehouse.prices.upsert(keep_last(accepted, BAR_KEY, ["run_ts", "run_id"]))
+
+def _quarantine(warehouse: Warehouse, answers: DataFrame) -> None:
+    warehouse.rejected_bars.insert_missing(feed.rejected_bars(answers.where("has_values")))
 
 
 def _report_skipped(warehouse: Warehouse, skipped: DataFrame, loads: DataFrame) -> None:
     """Store the skipped tickers, and withdraw those that a repeated load has now been served."""
     table = warehouse.skipped_tickers
-    skipped, loads = (rows.withColumnRenamed("load_id", "run_id") for rows in (skipped, loads))
     reported = spread_join(table.read_near(loads), loads, loads.columns, "left_semi")
-    table.apply(merge.differences(reported, skipped, table.key))
+    table.apply(merge.differences(reported, skipped.to(table.schema), table.key))
