@@ -24,9 +24,14 @@ def top_daily_gainers(bars: DataFrame, count: int = 3, min_pct: float = 5) -> Da
     return leaders.orderBy("trade_date", "rank")
 
 
-def numbered_history(bars: DataFrame) -> DataFrame:
+def numbered_closes(bars: DataFrame) -> DataFrame:
     """Each ticker's closes, numbered from 1 in date order."""
-    return bars.select(*BAR_KEY, "close", series.row_number().alias("row_num")).orderBy(*BAR_KEY)
+    return bars.select(*BAR_KEY, "close", series.row_number().alias("row_num"))
+
+
+def numbered_history(bars: DataFrame) -> DataFrame:
+    """The numbered closes, sorted by ticker and date."""
+    return numbered_closes(bars).orderBy(*BAR_KEY)
 
 
 def _volume_days(bars: DataFrame, order: Column, count: int) -> DataFrame:

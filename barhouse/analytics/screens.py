@@ -29,6 +29,9 @@ SCREENER_COLUMNS = (
 _TREND_SPAN = 20
 _VOLATILITY_SPAN = 30
 
+# Apart from the peak, a trading signal needs only this many of a ticker's last closes.
+SIGNAL_CLOSES = _VOLATILITY_SPAN + 1
+
 
 @dataclass(frozen=True)
 class BreakoutScreen:
@@ -67,7 +70,7 @@ def daily_screener(mart: DataFrame, screen: BreakoutScreen = STANDARD_SCREEN) ->
     return best_breakouts(mart.where(F.col("trade_date") == latest_date(mart)), screen)
 
 
-def _last_day_indicators(bars: DataFrame) -> DataFrame:
+def _last_day_indicators(bars: DataFrame, peak: str) -> DataFrame:
     """Trend, volatility, drawdown and volume on each ticker's last return row.
 
     Only one row per ticker is wanted, so plain aggregates stand in for sliding frames.
@@ -95,7 +98,7 @@ def _last_day_indicators(bars: DataFrame) -> DataFrame:
             average_close.alias("ma_20"),
             pct_from(average_close).alias("pct_from_m20"),
             F.round(deviation * 100, 2).alias("vol_30_pct"),
-            pct_from(F.max("close")).alias("drawdown"),
+            pct_from(F.max(peak)).alias("drawdown"),
             average_volume.alias("avg_vol_20"),
             F.try_divide(volume, average_volume).alias("vol_ratio"),
             F.count("*").alias("history"),
@@ -106,13 +109,18 @@ def _last_day_indicators(bars: DataFrame) -> DataFrame:
 
 
 def trading_signals(
-    bars: DataFrame, day: date | Column, max_drawdown_pct: float = 5, min_volume_ratio: float = 1.5
+    bars: DataFrame,
+    day: date | Column,
+    max_drawdown_pct: float = 5,
+    min_volume_ratio: float = 1.5,
+    peak: str = "close",
 ) -> DataFrame:
     """Tickers above their 20 day average, near their peak and on high volume, busiest first.
 
-    Percentages are tested as they are shown, to two decimals.
+    Percentages are tested as they are shown, to two decimals. If ``bars`` are only the recent ones,
+    name the column that holds each ticker's ``peak``.
     """
-    signals = _last_day_indicators(bars.where(F.col("trade_date") <= day)).where(
+    signals = _last_day_indicators(bars.where(F.col("trade_date") <= day), peak).where(
         (F.col("trade_date") == day)
         & F.isnotnull("vol_30_pct")
         & (F.col("pct_from_m20") > 0)

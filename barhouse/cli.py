@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics.screens import STANDARD_SCREEN
 from barhouse.commands import COMMANDS, QuerySource, exchange_today, parse_instant
-from barhouse.plans.warehouse import Warehouse
+from barhouse.plans.warehouse import DATABASE, Warehouse
 from barhouse.queries.catalog import QUERIES
 from barhouse.session import get_session
 from barhouse.sources.inputs import Inputs
@@ -41,12 +41,12 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
         case "arrivals":
             add("--arrivals", required=True, help="folder in which Parquet files land")
             add("--checkpoint", required=True, help="folder for this stream's progress")
-            add("--files-per-batch", type=int, default=Arrivals.files_per_batch)
+            add("--bytes-per-batch", type=int, default=Arrivals.bytes_per_batch)
             add("--poll-seconds", type=int, help="keep running; by default, stop once caught up")
         case "run_id":
             add("--run-id", type=int, required=True, help="the run's id in the load_runs table")
         case "day":
-            add("--day", type=date.fromisoformat, required=True, help="the trade date to load")
+            add("--day", type=date.fromisoformat, required=True, help="the trade date")
         case "loaded_at":
             add("--loaded-at", type=parse_instant, default=datetime.now(UTC), help="default: now")
         case "today":
@@ -58,6 +58,8 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
             default = getattr(STANDARD_SCREEN, parameter)
             flag = f"--{parameter.replace('_', '-')}"
             add(flag, type=type(default), default=default, help=f"default: {default}")
+        case "database":
+            add("--database", default=DATABASE, help=f"qualifies the names; default: {DATABASE}")
         case "statement":
             add("statement", help="for example: SELECT max(trade_date) FROM mart_stock_features")
         case "model_dir":
@@ -83,7 +85,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: str)
             return Inputs(spark, options.data, options.watchlist)
         case "arrivals":
             return Arrivals(
-                options.arrivals, options.checkpoint, options.files_per_batch, options.poll_seconds
+                options.arrivals, options.checkpoint, options.bytes_per_batch, options.poll_seconds
             )
     return getattr(options, parameter)
 

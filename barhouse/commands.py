@@ -15,7 +15,17 @@ from barhouse.analytics.screens import BreakoutScreen
 from barhouse.functions.clock import NEW_YORK
 from barhouse.learning import breakouts, volatility
 from barhouse.operators.dedupe import current_bars_by_ticker
-from barhouse.plans import builds, evening, loads, lookback, refresh, reports, upkeep
+from barhouse.plans import (
+    builds,
+    evening,
+    loads,
+    lookback,
+    refresh,
+    reports,
+    retractions,
+    signals,
+    upkeep,
+)
 from barhouse.plans.warehouse import Warehouse
 from barhouse.queries.catalog import QUERIES
 from barhouse.schemas import BAR_KEY
@@ -105,6 +115,16 @@ def purge(warehouse: Warehouse) -> None:
     upkeep.purge_duplicates(warehouse)
 
 
+def retract_day(warehouse: Warehouse, day: date) -> None:
+    """Delete one date from the price table and all three models, and repair what followed it."""
+    retractions.retract_dates(warehouse, [day])
+
+
+def retract_closed_days(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Delete the bars of weekends and holidays everywhere, and repair what followed them."""
+    retractions.retract_closed_days(warehouse, inputs.holidays)
+
+
 def recover(warehouse: Warehouse) -> None:
     """Make batch or live tables readable again after a job was killed while writing."""
     LiveWarehouse(warehouse.spark, warehouse.root).recover()
@@ -130,6 +150,16 @@ def refresh_models(warehouse: Warehouse, corrections: bool) -> None:
     refresh.refresh_models(warehouse, corrections=corrections)
 
 
+def refresh_summaries(warehouse: Warehouse) -> None:
+    """Start or update the month summaries, which spare the latest signals from reading history."""
+    signals.refresh_summaries(warehouse)
+
+
+def lay_out_histories(warehouse: Warehouse) -> None:
+    """Store the current bars by ticker, so that reports need no shuffle until the next load."""
+    reports.lay_out_histories(warehouse)
+
+
 def refresh_by_lookback(warehouse: Warehouse) -> None:
     """Refresh the models from fixed lookbacks of 50 and 120 days, which is not exact."""
     lookback.refresh_models(warehouse)
@@ -176,10 +206,21 @@ def publish_reports(warehouse: Warehouse, today: date) -> DataFrame:
     return reports.control_totals(warehouse)
 
 
-def sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a Spark SQL query on the price table and the three models."""
-    warehouse.create_views()
-    return warehouse.spark.sql(statement)
+def publish_tables(warehouse: Warehouse, database: str) -> None:
+    """Name prices and models in the catalog, and have every later write keep the names current."""
+    warehouse.publish(database)
+
+
+def sql(warehouse: Warehouse, database: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query on the price table and the three models, by plain or qualified name."""
+    catalog = warehouse.spark.catalog
+    warehouse.attach(database)
+    before = catalog.currentDatabase()
+    catalog.setCurrentDatabase(database)
+    try:
+        return warehouse.spark.sql(statement)
+    finally:
+        catalog.setCurrentDatabase(before)
 
 
 def score_breakouts(warehouse: Warehouse, model_dir: str) -> DataFrame:
@@ -268,11 +309,15 @@ COMMANDS = (
     fill_gaps,
     restate,
     purge,
+    retract_day,
+    retract_closed_days,
     recover,
     build_models,
     build_revisions,
     adjust_for_splits,
     refresh_models,
+    refresh_summaries,
+    lay_out_histories,
     refresh_by_lookback,
     audit_metrics,
     audit_mart,
@@ -282,6 +327,7 @@ COMMANDS = (
     screen,
     run_evening,
     publish_reports,
+    publish_tables,
     sql,
     score_breakouts,
     forecast_volatility,

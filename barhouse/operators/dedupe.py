@@ -49,15 +49,18 @@ def current_bars(prices: DataFrame) -> DataFrame:
 
 
 def current_bars_by_ticker(
-    prices: DataFrame, rows_per_ticker: int = _MAX_ROWS_PER_TICKER
+    prices: DataFrame, rows_per_ticker: int = _MAX_ROWS_PER_TICKER, partitions: int | None = None
 ) -> DataFrame:
     """The rows of :func:`current_bars`, already partitioned by ticker and sorted by date.
 
     Windows over a ticker's history then share this one shuffle and sort. Tickers with more than
-    about ``rows_per_ticker`` rows are pre-aggregated, so that none of them floods a task.
+    about ``rows_per_ticker`` rows are pre-aggregated, so that none of them floods a task. Spark
+    chooses the number of ``partitions`` unless it is given.
     """
     usual, hot = split_off_hot(prices, ["ticker"], rows_per_ticker)
     thinned = usual if hot is None else usual.unionByName(current_bars(hot))
+    if partitions is not None:
+        thinned = thinned.repartition(partitions, "ticker")
     by_load = Window.partitionBy("ticker").orderBy("trade_date", "run_ts")
     superseded = F.lead("trade_date").over(by_load).eqNullSafe(F.col("trade_date"))
     return thinned.withColumn("_current", ~superseded).where("_current").drop("_current")

@@ -93,25 +93,10 @@ def with_features(bars: DataFrame) -> DataFrame:
     return _with_breakout_signals(_with_momentum(return_rows(bars)))
 
 
-def reached_features(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The features of the bars on which the ``changed`` keys can have had an effect.
-
-    A change alters the next bar's previous close, and windows carry that as far as they look back.
-    The reach is counted in return rows, so it holds for thin tickers and across null closes. A
-    reached bar that is no return row is included, with null features, as it may have been one.
-    """
-    flags = changed.select(*schemas.BAR_KEY).distinct().withColumn("is_changed", F.lit(True))
-    returns_so_far = F.count("prev_close").over(series.rows_so_far())
-    at_last_change = F.max(F.when(F.col("is_changed"), F.col("returns"))).over(series.rows_so_far())
-    counted = (
-        bars.join(flags, list(schemas.BAR_KEY), "left")
-        .withColumn("prev_close", series.earlier("close"))
-        .withColumn("returns", returns_so_far)
-        .withColumn("is_reached", F.col("returns") - at_last_change <= HISTORY_NEEDED)
-    )
-    others = counted.where(F.isnull("prev_close"))
-    rows = with_features(counted).unionByName(others, allowMissingColumns=True)
-    return rows.where("is_reached").select(*schemas.FEATURES.names)
+def with_features_or_nulls(bars: DataFrame) -> DataFrame:
+    """Every bar with its features, which are all null if it is no return row."""
+    others = bars.withColumn("prev_close", series.earlier("close")).where(F.isnull("prev_close"))
+    return with_features(bars).unionByName(others, allowMissingColumns=True)
 
 
 def in_mart(strict: bool = False) -> Column:
@@ -209,3 +194,42 @@ def change_report(changes: DataFrame, metrics: DataFrame, mart: DataFrame) -> Da
         .join(metrics.select(*key, "daily_return", "ma_50"), key, "left")
         .join(mart.select(*key, "momentum_rank"), key, "left")
     )
+
+
+def ranked_keys(fact: DataFrame, mart: DataFrame) -> DataFrame:
+    """Every fact key with its rank in the mart, if it has one, as ``old_momentum_rank``."""
+    key = list(schemas.BAR_KEY)
+    ranks = mart.select(*key, F.col("momentum_rank").alias("old_momentum_rank"))
+    return fact.select(*key).join(ranks, key, "left")
+
+
+def retraction_report(
+    before: DataFrame, prices: DataFrame, fact: DataFrame, metrics: DataFrame, mart: DataFrame
+) -> DataFrame:
+    """What each table now holds for the :func:`ranked_keys` from ``before`` a retraction."""
+    key, features = list(schemas.BAR_KEY), ("return_50d", "avg_volume_20d")
+    return (
+        before.join(prices.groupBy(*key).count(), key, "left")
+        .join(fact.select(*key, "close"), key, "left")
+        .join(metrics.select(*key, "daily_return", "ma_50"), key, "left")
+        .join(mart.select(*key, *features, "momentum_rank"), key, "left")
+        .select(
+            *key,
+            F.zeroifnull("count").alias("price_rows"),
+            *("close", "daily_return", "ma_50", *features, "old_momentum_rank", "momentum_rank"),
+        )
+    )
+
+
+def daily_totals(rows: DataFrame, value: str) -> DataFrame:
+    """Per date, the figures by which a reader can check a table: counts and absolute sums."""
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.abs(F.col(name).cast("double"))), F.lit(0.0))
+
+    return rows.groupBy("trade_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ticker").alias("tickers"),
+        total("close").alias("close_total"),
+        total(value).alias("value_total"),
+    )

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barhouse.operators import models
+from barhouse.operators import models, tails
 from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.splits import split_adjusted_prices
 from barhouse.plans.warehouse import Warehouse, frees_scratch
+from barhouse.sources.backlog import Backlog
 
 
 def build_fact(warehouse: Warehouse, prices: DataFrame) -> None:
@@ -22,15 +23,36 @@ def build_fact(warehouse: Warehouse, prices: DataFrame) -> None:
 def build_metrics(warehouse: Warehouse, fact: DataFrame) -> None:
     """Store the metrics of all bars in ``fact``."""
     warehouse.metrics.replace(models.stock_daily_metrics(fact))
-    warehouse.metrics_backlog.clear()
+    _mark_current(warehouse, warehouse.metrics_backlog)
 
 
 @frees_scratch
 def build_mart(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Store the feature mart of all bars in ``fact``."""
+    """Store the feature mart of all bars in ``fact``.
+
+    If there is a fact table to refresh from, the rows that take a rank but are not listed are kept.
+    """
+    warehouse.mart_backlog.note_everything()
     mart = models.mart_stock_features(fact, warehouse.strict_mart)
     warehouse.mart.replace(mart, in_date_order=needs_slices(fact))
-    warehouse.mart_backlog.clear()
+    if not warehouse.fact.is_new():
+        unlisted = models.with_features(fact).where(~models.in_mart(warehouse.strict_mart))
+        warehouse.unlisted_features.replace(unlisted)
+    _mark_current(warehouse, warehouse.mart_backlog)
+
+
+def build_tails(warehouse: Warehouse) -> None:
+    """Store the end of each history in the fact table, from which refreshes resume."""
+    warehouse.tails.replace(tails.tails_of(warehouse.fact.read()))
+
+
+def _mark_current(warehouse: Warehouse, backlog: Backlog) -> None:
+    """No model may be newer than the tails. If one is already up to date, so are they."""
+    backlogs = warehouse.metrics_backlog, warehouse.mart_backlog
+    are_current = warehouse.tails.exists() and any(map(Backlog.is_caught_up, backlogs))
+    if not (are_current or warehouse.fact.is_new()):
+        build_tails(warehouse)
+    backlog.clear()
 
 
 def build_models(warehouse: Warehouse) -> None:

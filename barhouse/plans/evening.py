@@ -12,6 +12,7 @@ from barhouse.analytics.screens import STANDARD_SCREEN, BreakoutScreen, best_bre
 from barhouse.operators.quality import quality_report
 from barhouse.plans.loads import daily_load
 from barhouse.plans.refresh import refresh_models
+from barhouse.plans.signals import refresh_summaries
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.inputs import Inputs
 from barhouse.sources.scratch import stage
@@ -35,11 +36,14 @@ def run_evening(warehouse: Warehouse, inputs: Inputs, run_id: int | None, today:
     """Load a run if there is one, refresh the models, check the mart and return the screener.
 
     Failed checks do not hold the screener back; their number is in ``failed_checks``. After a
-    stop, call this again with the same run: the finished steps then change nothing.
+    stop, call this again with the same run: the finished steps then change nothing. Month summaries
+    are refreshed too if the warehouse keeps them.
     """
     if run_id is not None:
         daily_load(warehouse, inputs, run_id)
     refresh_models(warehouse)
+    if not warehouse.summaries.is_new():
+        refresh_summaries(warehouse)
     failed = check_mart(warehouse, today).where(F.col("failures") > 0).collect()
     for check in failed:
         logger.warning("Check %s has %d failures.", check["test_name"], check["failures"])

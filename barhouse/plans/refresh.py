@@ -1,12 +1,15 @@
 """Incremental refreshes that leave each model exactly as a rebuild would.
 
-Each model's backlog says which bars changed. Only their tickers are recomputed, from just
-enough earlier bars to fill the longest window.
+Each model's backlog says which bars were added, corrected or deleted. Only their tickers are
+recomputed, from the bars that the last refresh carried over.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +18,19 @@ from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
 from barhouse.plans import builds
-from barhouse.plans.stale import StaleTickers, is_affected
+from barhouse.plans.stale import ChangedHistories, TickerSpans
 from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
+from barhouse.sources.backlog import Backlog
 from barhouse.sources.scratch import stage
+from barhouse.sources.table import Table
+
+
+class _Model(NamedTuple):
+    tables: Sequence[Table]
+    backlog: Backlog
+    build: Callable[[Warehouse, DataFrame], None]
+    merge: Callable[[Warehouse, ChangedHistories], None]
 
 
 def refresh_models(
@@ -26,8 +38,7 @@ def refresh_models(
 ) -> DataFrame:
     """Refresh fact, metrics and mart in that order, and return the changes to the fact table."""
     changes = refresh_fact(warehouse, prices, corrections)
-    refresh_metrics(warehouse)
-    refresh_mart(warehouse)
+    refresh_metrics_and_mart(warehouse)
     return changes
 
 
@@ -49,75 +60,110 @@ def refresh_fact(
         return fact.apply(compare(stored, models.fact_stock_daily(current_bars(source)), BAR_KEY))
 
     if prices is not None:
-        return take_in(prices, fact.read())
-    if backlog.covers_everything() or fact.read().isEmpty():
+        return take_in(prices, fact.read_near(prices))
+    if backlog.covers_everything() or fact.is_empty():
         changes = take_in(warehouse.prices.read(), fact.read())
     elif backlog.is_empty():
-        return take_in(warehouse.prices.read().limit(0), fact.read())
+        return take_in(warehouse.prices.read_dates([]), fact.read_dates([]))
     else:
-        stale = StaleTickers(backlog.entries())
-        changes = take_in(stale.around_changes(warehouse.prices), stale.around_changes(fact))
+        changed = TickerSpans.of_changes(backlog.entries())
+        changes = take_in(changed.read(warehouse.prices), changed.read(fact))
     backlog.clear()
     if corrections:
         warehouse.fact_backlog.clear()
     return changes
 
 
-@frees_scratch
 def refresh_metrics(warehouse: Warehouse) -> None:
-    """Merge the metrics that new, late and corrected bars have changed."""
-    fact, metrics, backlog = warehouse.fact, warehouse.metrics, warehouse.metrics_backlog
-    if backlog.covers_everything() or metrics.read().isEmpty():
-        builds.build_metrics(warehouse, fact.read())
-        return
-    if backlog.is_empty():
-        return
-
-    stale = StaleTickers(backlog.entries())
-    fresh = models.with_metrics(stale.history(fact)).where(is_affected()).select(*METRICS.names)
-    metrics.apply(merge.changed_rows(stale.around_changes(metrics), fresh, BAR_KEY).drop("old"))
-    backlog.clear()
+    """Merge the metrics that new, late, corrected and deleted bars have changed."""
+    _refresh(warehouse, _metrics(warehouse))
 
 
-@frees_scratch
 def refresh_mart(warehouse: Warehouse) -> None:
     """Merge the features that changed bars reach, and rank again only the dates they alter.
 
     Other rows' stored features are reused, and only their rank can move. Partitions without an
     altered date are not written, however old the change.
     """
-    fact, mart, backlog = warehouse.fact, warehouse.mart, warehouse.mart_backlog
-    if backlog.covers_everything() or mart.read().isEmpty():
-        builds.build_mart(warehouse, fact.read())
+    _refresh(warehouse, _mart(warehouse))
+
+
+def refresh_metrics_and_mart(warehouse: Warehouse) -> None:
+    """Refresh both models from one reading of the changed histories."""
+    _refresh(warehouse, _metrics(warehouse), _mart(warehouse))
+
+
+def _metrics(warehouse: Warehouse) -> _Model:
+    tables = [warehouse.metrics]
+    return _Model(tables, warehouse.metrics_backlog, builds.build_metrics, merge_metrics)
+
+
+def _mart(warehouse: Warehouse) -> _Model:
+    tables = [warehouse.mart, warehouse.unlisted_features]
+    return _Model(tables, warehouse.mart_backlog, builds.build_mart, merge_mart)
+
+
+@frees_scratch
+def _refresh(warehouse: Warehouse, *wanted: _Model) -> None:
+    """The tails advance before a backlog is cleared, so they are never older than any model."""
+    behind = []
+    for model in wanted:
+        if model.backlog.covers_everything() or any(table.is_empty() for table in model.tables):
+            model.build(warehouse, warehouse.fact.read())
+        elif not model.backlog.is_empty():
+            behind.append(model)
+    if not behind:
         return
-    if backlog.is_empty():
+
+    if not warehouse.tails.exists():
+        builds.build_tails(warehouse)
+    changes = reduce(DataFrame.union, (model.backlog.entries() for model in behind))
+    changed = ChangedHistories(warehouse, changes)
+    for model in behind:
+        model.merge(warehouse, changed)
+    changed.carry_forward()
+    for model in behind:
+        model.backlog.clear()
+
+
+def merge_metrics(warehouse: Warehouse, changed: ChangedHistories) -> None:
+    """Write the reached metrics that differ from the stored ones, and drop deleted bars' rows."""
+    fresh = models.with_metrics(changed.bars).where("is_reached").select(*METRICS.names)
+    stored = changed.stored_in(warehouse.metrics)
+    gone = stored.join(changed.deleted, [*BAR_KEY], "left_semi")
+    changes = merge.changed_rows(stored, fresh, BAR_KEY).drop("old")
+    warehouse.metrics.apply(changes.unionByName(gone.withColumn("action", F.lit(merge.DELETE))))
+
+
+def merge_mart(warehouse: Warehouse, changed: ChangedHistories) -> None:
+    """Rank the altered dates again, with the rows that take a rank but are not listed.
+
+    Those are written last. Until then they differ from the fresh ones, so a refresh that stops
+    finds its dates again even if it had only ranks to change in the mart.
+    """
+    tables = mart, unlisted = warehouse.mart, warehouse.unlisted_features
+    reached = models.with_features_or_nulls(changed.bars).where("is_reached")
+    fresh = stage(reached.unionByName(changed.deleted, True).select(*FEATURES.names))
+    listed_before, unlisted_before = (changed.stored_in(table) for table in tables)
+    days = _altered_dates(fresh, listed_before.select(*FEATURES.names).union(unlisted_before))
+    if not days:
         return
 
-    stale = StaleTickers(backlog.entries())
-    fresh = stage(models.reached_features(stale.history(fact), backlog.entries()))
-    if days := _altered_dates(fresh, stale.around_changes(mart)):
-        fresh = fresh.where(F.col("trade_date").isin(*days))
-        reused = mart.read_dates(days).select(*FEATURES.names).join(fresh, [*BAR_KEY], "left_anti")
-        merged = reused.unionByName(fresh.where(F.isnotnull("prev_close")))
-        merged = merged.unionByName(_unlisted_features(warehouse, days, fresh))
-        ranked = models.rank_into_mart(merged, warehouse.strict_mart)
-        mart.replace_dates(days, ranked, in_date_order=needs_slices(merged))
-    backlog.clear()
+    fresh = fresh.where(mart.is_on(days))
+    renewed = fresh.where(F.isnotnull("prev_close"))
+    still_listed, still_unlisted = (
+        table.read_dates(days).select(*FEATURES.names).join(fresh, [*BAR_KEY], "left_anti")
+        for table in tables
+    )
+    features = still_listed.union(still_unlisted).union(renewed)
+    ranked = models.rank_into_mart(features, warehouse.strict_mart)
+    mart.replace_dates(days, ranked, in_date_order=needs_slices(features))
+    newly_unlisted = renewed.where(~models.in_mart(warehouse.strict_mart))
+    unlisted.replace_dates(days, still_unlisted.union(newly_unlisted))
 
 
 def _altered_dates(fresh: DataFrame, stored: DataFrame) -> list[date]:
-    """The dates of the fresh rows that the mart does not hold as they are."""
-    altered = merge.changed_rows(stored.select(*FEATURES.names), fresh, BAR_KEY)
-    return [day for (day,) in altered.select("trade_date").distinct().collect()]
-
-
-def _unlisted_features(warehouse: Warehouse, days: list[date], fresh: DataFrame) -> DataFrame:
-    """The other rows that take a rank on ``days`` but are not in the mart, mostly warming up."""
-    known = warehouse.mart.read_dates(days).select(*BAR_KEY).union(fresh.select(*BAR_KEY))
-    bars = warehouse.fact.read_dates(days).select(*BAR_KEY)
-    unlisted = stage(bars.join(known, [*BAR_KEY], "left_anti"))
-    if unlisted.isEmpty():
-        return fresh.limit(0)
-    history = StaleTickers(unlisted).history(warehouse.fact, before=max(days) + timedelta(days=1))
-    features = models.with_features(history).select(*FEATURES.names)
-    return features.join(unlisted, [*BAR_KEY], "left_semi")
+    """The dates on which a feature row is new, different or gone."""
+    has_or_had_features = F.isnotnull("prev_close") | (F.col("action") == merge.UPDATE)
+    altered = merge.changed_rows(stored, fresh, BAR_KEY).where(has_or_had_features)
+    return altered.agg(F.collect_set("trade_date")).first()[0]

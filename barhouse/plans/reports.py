@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.analytics import drawdowns, rankings, returns, rolling, screens, streaks, volume
 from barhouse.operators.dedupe import current_bars, current_bars_by_ticker
-from barhouse.plans.warehouse import Warehouse, frees_scratch
-from barhouse.sources.scratch import stage
+from barhouse.plans import signals
+from barhouse.plans.warehouse import Warehouse
+from barhouse.sources.scratch import scratch_scope
 
 _PIVOT_MONTHS = 4
 
+# While one report is down to its last tasks, the others keep the cluster busy.
+_REPORTS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class ReportDates:
@@ -83,9 +89,19 @@ REPORTS: dict[str, Report] = {
     ),
 }
 
+# A table has no order, so publishing skips the one sort that would move every bar again.
+PUBLISHED = REPORTS | {"numbered_history": lambda bars, _: rankings.numbered_closes(bars)}
+
 
 def run_report(warehouse: Warehouse, name: str, dates: ReportDates) -> DataFrame:
-    """One of the :data:`REPORTS` on the price table as it is now."""
+    """One of the :data:`REPORTS` on the price table as it is now. Nothing is written to it.
+
+    The month summaries and the layout by ticker are used if they are up to date.
+    """
+    if name == "trading_signals_latest" and signals.has_current_summaries(warehouse):
+        return signals.latest_signals(warehouse)
+    if name not in _BY_DATE and warehouse.histories.is_current():
+        return REPORTS[name](warehouse.histories.read(), dates)
     deduplicate = current_bars if name in _BY_DATE else current_bars_by_ticker
     return REPORTS[name](deduplicate(warehouse.prices.read()), dates)
 
@@ -94,12 +110,28 @@ def _folder(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/published/{name}"
 
 
-@frees_scratch
+def lay_out_histories(warehouse: Warehouse) -> DataFrame:
+    """The current bars in buckets by ticker, which are written anew if a price has changed."""
+    if not warehouse.histories.is_current():
+        warehouse.histories.replace(warehouse.prices.read())
+    return warehouse.histories.read()
+
+
 def publish_reports(warehouse: Warehouse, dates: ReportDates) -> None:
-    """Replace each report's table under ``published``. All see one snapshot of the prices."""
-    bars = stage(current_bars(warehouse.prices.read()))
-    for name, report in REPORTS.items():
-        report(bars, dates).write.mode("overwrite").parquet(_folder(warehouse, name))
+    """Replace each report's table under ``published``.
+
+    All read one layout of the prices by ticker, so the bars are shuffled once for all of them.
+    """
+    spark, bars = warehouse.spark, lay_out_histories(warehouse)
+
+    def publish(name: str) -> None:
+        with scratch_scope(spark):
+            PUBLISHED[name](bars, dates).write.mode("overwrite").parquet(_folder(warehouse, name))
+
+    with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in PUBLISHED]
+    for run in runs:
+        run.result()
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:

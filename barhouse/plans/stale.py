@@ -2,66 +2,94 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.models import HISTORY_NEEDED
-from barhouse.sources.scratch import stage
+from barhouse.functions.literals import one_of
+from barhouse.operators import tails
+from barhouse.plans.warehouse import Warehouse
+from barhouse.sources.scratch import stage, stage_and_observe
 from barhouse.sources.table import Table
 
-# Twice the bars needed, in calendar days, is enough history for a ticker that trades daily.
-_USUAL_LOOKBACK = timedelta(days=2 * HISTORY_NEEDED)
+MAX_NAMED_TICKERS = 1_000
 
 
-def is_affected() -> Column:
-    """The row is dated on or after its ticker's first change."""
-    return F.coalesce(F.col("trade_date") >= F.col("since"), F.lit(False))
+class TickerSpans:
+    """Some tickers, a row each, whose stored rows are wanted from their own date ``since``.
 
-
-class StaleTickers:
-    """The changed tickers, each with the date of its first change in the column ``since``.
-
-    On a usual day every ticker has a new bar and a few have an old late one. So recent
-    partitions are taken for all tickers, and older ones are joined only with those few. The few
-    are staged apart, which lets Spark see that they are small and spare the older rows a shuffle.
-    There must be at least one entry.
+    Usually most want the same few recent days, and a few want much more. So the oldest dates are
+    read for those few by name, which lets Parquet skip the row groups of all others. If they are
+    too many to name, the dates up to the typical one are joined with them. The rest is read whole.
+    These choices decide only how many unwanted rows come along.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
-        self._all = stage(entries.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-        dates = self._all.agg(F.min("since"), F.percentile_approx("since", 0.5))
-        self._earliest, self._typical = dates.first()
+    def __init__(self, spans: DataFrame) -> None:
+        self.rows, dates = stage_and_observe(spans, typical=F.percentile_approx("since", 0.5))
+        self._typical = dates["typical"]
+        by_date = self.rows.select("since", "ticker").orderBy("since")
+        self._earliest = by_date.limit(MAX_NAMED_TICKERS + 1).collect()
+
+    @classmethod
+    def of_changes(cls, changes: DataFrame, dated_by: str = "trade_date") -> TickerSpans:
+        """Each changed ticker, from its first change on."""
+        return cls(changes.groupBy("ticker").agg(F.min(dated_by).alias("since")))
+
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The wanted rows, or those of them on some ``days``, and others that are cheap to keep."""
+
+        def dated(since: date, before: date | None) -> DataFrame:
+            if days is None:
+                return table.read(since, before)
+            return table.read_dates([d for d in days if since <= d and (not before or d < before)])
+
+        if not self._earliest:
+            return table.read_dates([])
+        named, crowded_since = self._earliest, None
+        if len(named) > MAX_NAMED_TICKERS:
+            crowded_since = named[-1].since
+            named = [span for span in named if span.since < crowded_since]
+        is_named = one_of("ticker", [span.ticker for span in named if span.ticker is not None])
+        rows = dated(self._earliest[0].since, crowded_since).where(is_named)
+        if crowded_since is None:
+            return rows
+        if crowded_since < self._typical:
+            older = dated(crowded_since, self._typical)
+            rows = rows.unionByName(older.join(self._early, "ticker", "left_semi"))
+        return rows.unionByName(dated(max(crowded_since, self._typical), None))
 
     @cached_property
     def _early(self) -> DataFrame:
-        return stage(self._all.where(F.col("since") < self._typical))
-
-    def _older(self, table: Table) -> DataFrame:
-        return table.read(since=self._earliest, before=self._typical)
-
-    def around_changes(self, table: Table) -> DataFrame:
-        """The table's affected rows, along with some others that are cheaper to leave in."""
-        recent = table.read(since=self._typical)
-        if self._earliest == self._typical:
-            return recent
-        return recent.unionByName(self._older(table).join(self._early, "ticker", "left_semi"))
-
-    def history(self, fact: Table, before: date | None = None) -> DataFrame:
-        """The affected bars, with ``since`` and with enough earlier ones to fill every window.
-
-        Bars beyond the usual lookback are fetched only for the tickers that need them: young or
-        thinly traded ones, and those with an old change.
-        """
-        horizon = self._typical - _USUAL_LOOKBACK
-        recent = fact.read(horizon, before).join(self._all, "ticker")
-        served = (
-            recent.where(~is_affected())
-            .groupBy("ticker")
-            .agg(F.count("close").alias("closes"))
-            .where(F.col("closes") >= HISTORY_NEEDED)
+        """Staged apart, so that Spark sees how few they are and can spare the others a shuffle."""
+        return stage(self.rows.where(F.col("since") < self._typical).select("ticker"))
+
+
+class ChangedHistories:
+    """The changed tickers' bars, from just early enough to fill every window, read once.
+
+    Bars before a ticker's first change come from its carried tail, so a new day opens no older
+    partition of the fact table. ``days`` are the dates that any change reaches.
+    """
+
+    def __init__(self, warehouse: Warehouse, changes: DataFrame) -> None:
+        self._snapshot, self._tails = warehouse.tails, warehouse.tails.read()
+        self._spans = TickerSpans(tails.resume_points(changes, self._tails))
+        self._rows, reached = stage_and_observe(
+            tails.resumed_histories(self._spans.rows, self._spans.read(warehouse.fact)),
+            days=F.collect_set(F.when(F.col("is_reached"), F.col("trade_date"))),
+            deletions=F.count_if(~F.col("is_bar")),
         )
-        unserved = stage(self._all.join(served, "ticker", "left_anti"))
-        return recent.unionByName(fact.read(before=horizon).join(unserved, "ticker"))
+        self.days: list[date] = reached["days"]
+        self.bars = self._rows.where("is_bar")
+        self.deleted = self._rows.where(~F.col("is_bar") & F.lit(reached["deletions"] > 0))
+
+    def stored_in(self, model: Table) -> DataFrame:
+        """A model's rows for all reached bars and deleted keys, among some others."""
+        return self._spans.read(model, self.days)
+
+    def carry_forward(self) -> None:
+        """Store the tails as they are after the changes."""
+        self._snapshot.replace(tails.advanced_tails(self._tails, self._spans.rows, self._rows))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 from functools import partial, wraps
 from typing import Concatenate, ParamSpec
@@ -11,12 +10,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
+from barhouse.operators.summaries import MONTH_KEY
 from barhouse.sources import files
 from barhouse.sources.backlog import Backlog
-from barhouse.sources.partitions import Grain
+from barhouse.sources.buckets import BucketedBars
+from barhouse.sources.catalog import Publication
+from barhouse.sources.partitions import Grain, Partitions
 from barhouse.sources.scratch import scratch_scope
+from barhouse.sources.snapshot import Snapshot
 from barhouse.sources.table import Table
 
+DATABASE = "analytics"
+
 _Arguments = ParamSpec("_Arguments")
 
 
@@ -25,7 +30,8 @@ class Warehouse:
 
     Changes flow from ``prices`` to ``fact``, and from there to ``metrics`` and ``mart``. A
     ``strict_mart`` leaves out rows whose volatility or volume baseline is unknown; rebuild the
-    mart when you change that choice.
+    mart when you change that choice. What lies under ``state`` only spares jobs from reading
+    history, and is rebuilt if it is missing.
 
     An update rewrites its partition, which is a month unless the warehouse was started with the
     ``grain`` of a day. That choice is stored with the tables, and need not be given again.
@@ -43,18 +49,31 @@ class Warehouse:
         self.corrections_backlog = self._backlog("corrections")
         self.metrics_backlog = self._backlog("metrics")
         self.mart_backlog = self._backlog("mart")
+        self.summaries_backlog = self._backlog("summaries")
         self.catch_up_progress = f"{self.root}/progress/catch_up"
 
-        self.prices = self._table(
-            "stock_prices",
-            schemas.STOCK_PRICES,
-            followers=(self.fact_backlog, self.corrections_backlog),
+        self.tails = Snapshot(spark, f"{self.root}/state/tails", schemas.TAILS)
+        self.unlisted_features = self._table("state/unlisted_features", schemas.FEATURES)
+        self.histories = BucketedBars(spark, f"{self.root}/state/histories", schemas.STOCK_PRICES)
+        self.summaries = self._table(
+            "state/month_summaries",
+            schemas.MONTH_SUMMARIES,
+            key=MONTH_KEY,
+            dated_by="month_start",
+            grain="month",
+        )
+
+        publishable = partial(self._table, after_write=self._update_names)
+        by_ticker = partial(publishable, clustered_by="ticker")
+        price_backlogs = self.fact_backlog, self.corrections_backlog, self.summaries_backlog
+        self.prices = by_ticker(
+            "stock_prices", schemas.STOCK_PRICES, followers=(*price_backlogs, self.histories)
         )
-        self.fact = self._table(
+        self.fact = by_ticker(
             "fact_stock_daily", schemas.FACT, followers=(self.metrics_backlog, self.mart_backlog)
         )
-        self.metrics = self._table("stock_daily_metrics", schemas.METRICS)
-        self.mart = self._table("mart_stock_features", schemas.MART)
+        self.metrics = publishable("stock_daily_metrics", schemas.METRICS)
+        self.mart = publishable("mart_stock_features", schemas.MART)
         self.adjusted_prices = self._table("split_adjusted_prices", schemas.ADJUSTED_PRICES)
         self.revisions = self._table(
             "price_revisions", schemas.REVISIONS, key=(*schemas.BAR_KEY, "version")
@@ -89,10 +108,22 @@ class Warehouse:
             dated_by="checked_on",
         )
 
-    def create_views(self) -> None:
-        """Let ``spark.sql`` query prices and models, as they are now, by their folder names."""
-        for table in (self.prices, self.fact, self.metrics, self.mart):
-            table.read().createOrReplaceTempView(posixpath.basename(table.path))
+    def publish(self, database: str = DATABASE) -> list[str]:
+        """Give prices and models qualified names, which every later write keeps current.
+
+        The choice is stored with the tables, so it binds any writer that shares the catalog.
+        """
+        names = self.attach(database)
+        files.touch(self.spark, f"{self.root}/_PUBLISHED_IN_{database}")
+        return names
+
+    def attach(self, database: str = DATABASE) -> list[str]:
+        """Enter the names in this session's catalog and return them, as a reader may do."""
+        tables = self.prices, self.fact, self.metrics, self.mart
+        publications = [Publication(table.partitions, database) for table in tables]
+        for publication in publications:
+            publication.create()
+        return [publication.name for publication in publications]
 
     def recover(self) -> None:
         """Make every table readable again after an application was killed while writing.
@@ -103,6 +134,10 @@ class Warehouse:
             if isinstance(table, Table):
                 table.partitions.recover()
 
+    def _update_names(self, partitions: Partitions) -> None:
+        for database in files.suffixes(self.spark, f"{self.root}/_PUBLISHED_IN_"):
+            Publication(partitions, database).catch_up()
+
     def _settle_grain(self, wanted: Grain | None) -> Grain:
         marker = f"{self.root}/_PARTITIONED_BY_DAY"
         stored = "day" if files.exists(self.spark, marker) else "month"

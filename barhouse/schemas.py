@@ -77,6 +77,25 @@ REVISIONS = _schema(
 )
 ADJUSTED_PRICES = _schema(**_KEY, **_PRICES, volume=_DOUBLE, split_factor=_DOUBLE)
 
+# What refreshes keep in order not to read history again
+
+CARRIED_BAR = _schema(trade_date=_DATE, close=_DOUBLE, volume=_LONG)
+TAILS = _schema(
+    ticker=_STRING,
+    earlier_closes=_LONG,
+    milestones=T.ArrayType(_DATE),
+    bars=T.ArrayType(CARRIED_BAR),
+)
+MONTH_SUMMARIES = _schema(
+    ticker=_STRING,
+    month_start=_DATE,
+    last_date=_DATE,
+    closes=_LONG,
+    first_close=_DOUBLE,
+    last_close=_DOUBLE,
+    inner_peak=_DOUBLE,
+)
+
 # What the jobs set aside or report
 
 REJECTED_BARS = _extended(VENDOR_BARS, reason=_STRING, bad_fields=_STRING)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,19 @@ from barhouse.schemas import BACKLOG
 from barhouse.sources import files
 
 
+class Follower(Protocol):
+    """Something derived from a table, which hears of each change before it is written."""
+
+    def note(self, changes: DataFrame) -> None:
+        """Record that the bars in ``changes`` are about to change."""
+
+    def note_everything(self) -> None:
+        """Record that any bar may be about to change."""
+
+
 @dataclass(frozen=True)
 class Backlog:
-    """Which bars were added or corrected upstream.
+    """Which bars were added, corrected or deleted upstream.
 
     An entry is written before the change it describes and cleared only after the derived table
     has caught up. A job that stops in between leaves the entry for the next refresh.
@@ -48,6 +59,10 @@ class Backlog:
         """True if no bar has been noted."""
         return self.entries().isEmpty()
 
+    def is_caught_up(self) -> bool:
+        """True if the derived table is known to be up to date."""
+        return not self.covers_everything() and self.is_empty()
+
     def clear(self) -> None:
         """Record that the derived table is up to date."""
         files.write_empty(self.spark, self.path, BACKLOG)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +29,18 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def suffixes(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """What follows in the name of each file whose path starts with ``prefix``."""
+    known = len(posixpath.basename(prefix))
+    return (posixpath.basename(path)[known:] for path in matching(spark, f"{prefix}*"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, location = locate(spark, path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import calendar
 import posixpath
 import secrets
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -22,6 +23,9 @@ Grain = Literal["month", "day", "hour"]
 # A partition's label is the leading digits of a UTC hour such as 2026062214.
 _DIVISORS = {"month": 10_000, "day": 100, "hour": 1}
 
+# Parquet skips whole row groups, so a clustered table has small ones.
+ROWS_PER_GROUP = 50_000
+
 _Number = TypeVar("_Number", int, Column)
 
 
@@ -40,6 +44,9 @@ class Partitions:
     Spark swaps files in only after every task has succeeded, so a failed write raises and leaves
     the folder as it was. The swap itself is not atomic. A folder caught in the middle of one
     raises :class:`InterruptedWrite` rather than miss rows.
+
+    Files are in date order, unless they are ``clustered_by`` a column. They are then sorted by it
+    and carry Bloom filters of it, so that a scan for a few of its values skips most of each file.
     """
 
     spark: SparkSession
@@ -47,6 +54,8 @@ class Partitions:
     schema: StructType
     dated_by: str
     grain: Grain
+    clustered_by: str | None = None
+    after_write: Callable[[Partitions], None] | None = None
 
     @cached_property
     def label(self) -> Column:
@@ -62,6 +71,17 @@ class Partitions:
         """The partition in which a day begins."""
         return _digits(day.year, day.month, day.day, 0) // _DIVISORS[self.grain]
 
+    def days_of(self, label: int) -> list[date]:
+        """The dates that a partition can hold."""
+        digits = f"{label * _DIVISORS[self.grain]:010}"
+        year, month, day = int(digits[:4]), int(digits[4:6]), int(digits[6:8])
+        days = [day] if day else range(1, calendar.monthrange(year, month)[1] + 1)
+        return [date(year, month, day) for day in days]
+
+    def days(self) -> set[date]:
+        """The dates that the existing partitions can hold."""
+        return {day for label in self.labels() for day in self.days_of(label)}
+
     def labels(self, among: Collection[int] | None = None) -> list[int]:
         """The existing partitions, or those of ``among`` that exist, oldest first."""
         wanted = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
@@ -85,6 +105,7 @@ class Partitions:
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._write(rows, "append")
+        self._announce()
 
     def overwrite(self, labels: Collection[int], rows: DataFrame) -> None:
         """Let ``rows``, which may be read from this folder, replace some existing partitions.
@@ -98,19 +119,34 @@ class Partitions:
         for folder, old_file in zip(folders, old_files):
             if old_file is not None and files.exists(self.spark, old_file):
                 files.write_empty(self.spark, folder, self.schema)
+        self._announce()
 
     def recover(self) -> None:
         """Put back the partitions that an application was swapping in when it was killed."""
         for staged, target in self._stranded():
             files.move(self.spark, staged, target)
+        self._announce()
+
+    def _announce(self) -> None:
+        if self.after_write is not None:
+            self.after_write(self)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        order, skipping = [self.dated_by], {}
+        if self.clustered_by is not None:
+            order.insert(0, self.clustered_by)
+            skipping = {
+                f"parquet.bloom.filter.enabled#{self.clustered_by}": True,
+                f"parquet.bloom.filter.expected.ndv#{self.clustered_by}": ROWS_PER_GROUP,
+                "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            }
         (
             rows.select(*self.schema.names)
             .to(self.schema)
             .withColumn(self.grain, self.label)
-            .sortWithinPartitions(self.grain, self.dated_by)
+            .sortWithinPartitions(self.grain, *order)
             .write.mode(mode)
+            .options(**skipping)
             .option("partitionOverwriteMode", "dynamic")
             # Under the default id, an append would also commit the files left by a killed job.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from barhouse.functions.literals import one_of
 from barhouse.operators import merge
 from barhouse.operators.sizing import fits_broadcast, fits_one_task
 from barhouse.operators.skew import without_keys
 from barhouse.schemas import BAR_KEY
-from barhouse.sources.backlog import Backlog
+from barhouse.sources.backlog import Follower
 from barhouse.sources.partitions import Grain, Partitions
-from barhouse.sources.scratch import stage
+from barhouse.sources.scratch import stage, stage_and_observe
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ class Table:
     write. All rows of a key must share their ``dated_by`` value.
 
     The ``followers`` are the backlogs of tables derived from this one, and hear of each change
-    before it is written.
+    before it is written. For ``clustered_by`` see :class:`Partitions`.
     """
 
     spark: SparkSession
@@ -41,17 +43,29 @@ class Table:
     key: tuple[str, ...] = BAR_KEY
     dated_by: str = "trade_date"
     grain: Grain = "month"
-    followers: tuple[Backlog, ...] = ()
+    followers: tuple[Follower, ...] = ()
+    clustered_by: str | None = None
+    after_write: Callable[[Partitions], None] | None = None
 
     @cached_property
     def partitions(self) -> Partitions:
         """The table's files."""
-        return Partitions(self.spark, self.path, self.schema, self.dated_by, self.grain)
+        layout = self.schema, self.dated_by, self.grain, self.clustered_by
+        return Partitions(self.spark, self.path, *layout, self.after_write)
 
     def is_new(self) -> bool:
         """True until the first row has been written. A new table reads as empty."""
         return not self.partitions.any_exists()
 
+    def is_empty(self) -> bool:
+        """Whether there are no rows. As a rule, only the last partition is opened."""
+        partitions = self.partitions
+        return all(partitions.read([label]).isEmpty() for label in reversed(partitions.labels()))
+
+    def is_on(self, days: Collection[date]) -> Column:
+        """For a table dated by day, whether a row is on one of some days."""
+        return one_of(self.dated_by, days)
+
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """All rows, or for a table dated by day those in ``[since, before)``."""
         labels, in_range = self.partitions.labels(), F.lit(True)
@@ -66,16 +80,13 @@ class Table:
     def read_dates(self, days: Collection[date]) -> DataFrame:
         """For a table dated by day, the rows of some days."""
         labels = self.partitions.labels(among={self.partitions.label_of(day) for day in days})
-        return self.partitions.read(labels).where(F.col(self.dated_by).isin(*days))
+        return self.partitions.read(labels).where(self.is_on(days))
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows within the partitions and the time span that ``batch`` covers."""
-        dated = F.col(self.dated_by)
-        by_partition = batch.where(dated.isNotNull()).groupBy(self.partitions.label)
-        spans = by_partition.agg(F.min(dated), F.max(dated)).toArrow()
-        labels, starts, ends = (column.to_pylist() for column in spans.columns)
-        rows = self.partitions.read(self.partitions.labels(among=labels))
-        return rows.where(dated.between(min(starts), max(ends))) if labels else rows
+        if self.is_new():
+            return self.read()
+        return self._read_extent(dict(zip(self._extent, batch.agg(*self._extent.values()).first())))
 
     def latest(self) -> date | None:
         """The last date in the table, read from the last partition that has rows."""
@@ -113,9 +124,14 @@ class Table:
             rows = stage(rows)
             partitions.append(rows.where(~partitions.label.isin(rewritten)))
             rows = rows.where(partitions.label.isin(rewritten))
-        other_days = partitions.read(rewritten).where(~F.col(self.dated_by).isin(*days))
+        other_days = partitions.read(rewritten).where(~self.is_on(days))
         partitions.overwrite(rewritten, other_days.unionByName(rows))
 
+    def delete_dates(self, days: Collection[date]) -> None:
+        """Delete all rows of some days. If there are none, nothing is written."""
+        if not self.is_new():
+            self.apply(self.read_dates(days).withColumn("action", F.lit(merge.DELETE)))
+
     def upsert(self, batch: DataFrame, update_if: Column | None = None) -> DataFrame:
         """Insert new keys and let the other batch rows replace all stored rows of their key.
 
@@ -140,42 +156,57 @@ class Table:
         if self.is_new():
             self.replace(changes.where(wanted & (F.col("action") != merge.DELETE)))
             return changes
-        changes = stage(changes)
-        self._commit(changes.where(wanted))
+        label, alters = self.partitions.label, F.col("action") != merge.INSERT
+        changes, seen = stage_and_observe(
+            changes,
+            count=F.count_if(wanted),
+            touched=F.collect_set(F.when(wanted, label)),
+            altered=F.collect_set(F.when(wanted & alters, label)),
+        )
+        logger.info("%s: %d rows change", self.path, seen["count"])
+        if seen["count"]:
+            self._commit(changes.where(wanted), seen["touched"], seen["altered"])
         return changes
 
     def _note_everything(self) -> None:
         for backlog in self.followers:
             backlog.note_everything()
 
+    @cached_property
+    def _is_timed(self) -> bool:
+        return isinstance(self.schema[self.dated_by].dataType, TimestampType)
+
+    @cached_property
+    def _extent(self) -> dict[str, Column]:
+        """Where a batch lies. Times are taken as numbers, which no time zone can shift."""
+        time = (F.unix_micros if self._is_timed else F.unix_date)(self.dated_by)
+        labels = F.collect_set(F.when(time.isNotNull(), self.partitions.label))
+        return {"labels": labels, "first": F.min(time), "last": F.max(time)}
+
+    def _read_extent(self, extent: dict[str, Any]) -> DataFrame:
+        as_time = F.timestamp_micros if self._is_timed else F.date_from_unix_date
+        first, last = (as_time(F.lit(extent[end])) for end in ("first", "last"))
+        rows = self.partitions.read(self.partitions.labels(among=extent["labels"]))
+        return rows.where(F.col(self.dated_by).between(first, last))
+
     def _merge_sides(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that a batch could match, and the batch, computed only once."""
         batch = batch.select(*self.schema.names)
         if self.is_new():
             return self.read(), batch
-        batch = stage(batch)
-        stored = self.read_near(batch)
+        batch, extent = stage_and_observe(batch, **self._extent)
+        stored = self._read_extent(extent)
         if fits_broadcast(batch) and not fits_one_task(stored):
             stored = stored.join(F.broadcast(batch), list(self.key), "left_semi")
         return stored, batch
 
-    def _commit(self, changes: DataFrame) -> None:
+    def _commit(self, changes: DataFrame, touched: list[int], altered: list[int]) -> None:
+        """Rewrite the ``altered`` partitions, and append to the other ``touched`` ones."""
         partitions, action = self.partitions, F.col("action")
-        summary = (
-            F.bool_and(action == merge.INSERT).alias("grows_only"),
-            F.bool_or(action == merge.DELETE).alias("shrinks"),
-            F.count("*").alias("rows"),
-        )
-        touched = changes.groupBy(partitions.label.alias("label")).agg(*summary).collect()
-        logger.info("%s: %d rows change", self.path, sum(part["rows"] for part in touched))
-        if not touched:
-            return
-        if any(part["shrinks"] for part in touched):
-            self._note_everything()
         for backlog in self.followers:
             backlog.note(changes)
 
-        rewritten = partitions.labels([part["label"] for part in touched if not part["grows_only"]])
+        rewritten = partitions.labels(among=altered)
         in_rewritten = partitions.label.isin(rewritten)
         arriving = changes.where(action != merge.DELETE).select(*self.schema.names)
         if rewritten:

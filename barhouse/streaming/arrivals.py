@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barhouse.operators.sizing import input_bytes
 from barhouse.sources.scratch import new_folder, scratch_scope
 
 
@@ -19,12 +21,13 @@ class Arrivals:
     """Where files land and where one stream saves its progress.
 
     With ``poll_seconds`` the stream keeps running. Without, it takes in the files that are
-    there and stops; started again, it resumes after them.
+    there and stops; started again, it resumes after them. A batch holds at most
+    ``bytes_per_batch`` of files, however unevenly they are cut, or else a single larger file.
     """
 
     folder: str
     checkpoint: str
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = 16 * 2**30
     poll_seconds: int | None = None
 
     def start(
@@ -38,7 +41,7 @@ class Arrivals:
 
         writer = (
             spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("maxBytesPerTrigger", self.bytes_per_batch)
             # By default Spark would skip a file that lands with a time stamp over a week old.
             .option("maxFileAge", "36500d")
             .parquet(self.folder)
@@ -58,8 +61,10 @@ def replay(recorded: DataFrame, arrived_at: str, batches: int = 3) -> Arrivals:
     fractions = [batch / batches for batch in range(1, batches)]
     cuts = recorded.select(arrival.alias("second")).approxQuantile("second", fractions, 0.01)
     bounds = [-math.inf, *sorted(set(cuts)), math.inf]
-    for start, end in zip(bounds, bounds[1:]):
+    landed = [0]
+    for start, end in pairwise(bounds):
         recorded.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(folder)
+        landed.append(input_bytes(spark.read.schema(recorded.schema).parquet(folder)))
 
-    landed = len(spark.read.schema(recorded.schema).parquet(folder).inputFiles())
-    return Arrivals(folder, new_folder(spark, "progress"), math.ceil(landed / batches))
+    largest = max(after - before for before, after in pairwise(landed))
+    return Arrivals(folder, new_folder(spark, "progress"), min(largest, Arrivals.bytes_per_batch))

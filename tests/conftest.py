@@ -1,18 +1,22 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from barhouse.operators.sizing import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
+from barhouse.plans import builds
 from barhouse.plans.warehouse import Warehouse
 from barhouse.session import get_session
 from tests import messy_market
-from tests.support import settings, write_inputs
+from tests.markets import MARKET
+from tests.support import frame, settings, write_inputs
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "barhouse-tests",
         {
@@ -20,6 +24,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from both UTC and New York, to show that no result depends on it.
             "spark.sql.session.timeZone": "Asia/Kolkata",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
@@ -47,6 +52,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def built_once(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
+    warehouse.prices.replace(frame(MARKET))
+    builds.build_models(warehouse)
+    return warehouse
+
+
+@pytest.fixture
+def built(built_once, warehouse):
+    shutil.copytree(built_once.root, warehouse.root)
+    return warehouse
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("messy"), **messy_market.tables())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from pathlib import Path
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barhouse import schemas
+from barhouse.sources.table import Table
 
 INPUT_SCHEMAS = {
     "stock_prices": schemas.STOCK_PRICES,
@@ -127,6 +128,34 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def unreadable_before(day: date, *tables: Table) -> Iterator[None]:
+    """Spoil the files of all partitions before that of ``day``, so that opening one fails."""
+    old = {
+        path: path.read_bytes()
+        for table in tables
+        for path in data_files(table.path)
+        if path.parent.name < f"{table.grain}={table.partitions.label_of(day)}"
+    }
+    assert old
+    for path in old:
+        path.write_bytes(b"spoiled on purpose, for a test")
+    yield
+    for path, content in old.items():
+        path.write_bytes(content)
+
+
+def scan_metric(query: Callable[[], DataFrame], name: str) -> int:
+    """Run a query, and add up one of the figures that its file scans report."""
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        rows = query()
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply(name).value() for scan in scans)
+
+
 def column(rows: DataFrame, name: str, order: str = "trade_date") -> list:
     return [row[name] for row in sorted(rows.toArrow().to_pylist(), key=lambda row: row[order])]
 

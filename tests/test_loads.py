@@ -232,7 +232,7 @@ def test_the_evening_job_survives_a_stop_before_each_step(spark, tmp_path, wareh
     builds.build_models(warehouse)
     runs = [(1, evening_of(today), "schedule")]
     inputs = landed(spark, tmp_path / "in", [vendor_bar(1, "AAA", today, 200.0)], runs)
-    for step in [(refresh, "refresh_fact"), (refresh, "refresh_mart"), (evening, "check_mart")]:
+    for step in [(refresh, "refresh_fact"), (refresh, "merge_mart"), (evening, "check_mart")]:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(*step, stop)
             evening.run_evening(warehouse, inputs, 1, today)

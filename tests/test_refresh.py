@@ -1,6 +1,3 @@
-import random
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +7,8 @@ from barhouse.plans import builds, lookback, refresh
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.backlog import Backlog
 from barhouse.sources.inputs import Inputs
+from barhouse.sources.snapshot import Snapshot
+from tests.markets import MARKET, assert_equals_rebuild, model_files
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -25,48 +24,6 @@ from tests.support import (
 )
 
 
-def walk(ticker, sessions):
-    dice = random.Random(ticker)
-    return [
-        price(ticker, session(n), dice.uniform(90, 110), volume=dice.randrange(1000))
-        for n in sessions
-    ]
-
-
-MARKET = [
-    *walk("DAILY", range(260)),
-    *walk("GAPPED", [n for n in range(260) if n != 100]),
-    *walk("THIN", range(0, 260, 4)),
-    *walk("YOUNG", range(225, 260)),
-    *walk("BRIEF", range(90, 125)),
-]
-
-
-@pytest.fixture(scope="module")
-def built_once(spark, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-    warehouse.prices.replace(frame(MARKET))
-    builds.build_models(warehouse)
-    return warehouse
-
-
-@pytest.fixture
-def built(built_once, warehouse):
-    shutil.copytree(built_once.root, warehouse.root)
-    return warehouse
-
-
-def assert_equals_rebuild(warehouse):
-    fact = warehouse.fact.read()
-    assert_same_rows(warehouse.metrics.read(), models.stock_daily_metrics(fact))
-    assert_same_rows(warehouse.mart.read(), models.mart_stock_features(fact, warehouse.strict_mart))
-
-
-def model_files(warehouse):
-    tables = (warehouse.fact, warehouse.metrics, warehouse.mart)
-    return set().union(*(data_files(table.path) for table in tables))
-
-
 def test_a_new_day_is_appended_and_a_second_refresh_writes_nothing(built):
     before = model_files(built)
     built.prices.upsert(frame(price(t, session(260), 120.0) for t in ("DAILY", "THIN", "YOUNG")))
@@ -161,7 +118,9 @@ def test_a_correction_that_an_ordinary_refresh_passed_over_can_still_be_taken(bu
         assert tuples(refresh.refresh_fact(built, corrections=True), "close") == [(close,)]
 
 
-@pytest.mark.parametrize("step", [(refresh, "refresh_metrics"), (Backlog, "clear")])
+@pytest.mark.parametrize(
+    "step", [(refresh, "merge_metrics"), (Snapshot, "replace"), (Backlog, "clear")]
+)
 def test_a_stopped_refresh_is_completed_by_the_next(built, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*step, stop)

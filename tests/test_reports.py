@@ -1,12 +1,19 @@
+import re
 from datetime import date
 
 import pyarrow as pa
 import pytest
 
+from barhouse.operators import ranking
 from barhouse.plans import reports
+from barhouse.plans.warehouse import Warehouse
 from barhouse.queries import sql
 from barhouse.queries.loads import load_to_reports
-from tests.support import run_sql, tuples, write_inputs
+from barhouse.sources import buckets
+from tests.markets import MARKET
+from tests.support import data_files, frame, price, run_sql, session, tuples, write_inputs
+
+DATES = reports.ReportDates(session(259))
 
 
 def totals(name, report):
@@ -27,6 +34,49 @@ def test_published_reports_add_up_to_those_of_the_loaded_table(spark, tmp_path,
     assert tuples(load_to_reports(spark, messy_data)) == sorted(expected)
 
 
+def ticker_shuffles(rows, capsys):
+    rows.explain()
+    return re.findall(r"Exchange \w+partitioning\(ticker", capsys.readouterr().out)
+
+
+def test_the_bars_are_shuffled_by_ticker_once_for_all_reports(built, monkeypatch, capsys):
+    laid_out, lay_out = [], buckets.current_bars_by_ticker
+
+    def recording(*arguments, **options):
+        laid_out.append(lay_out(*arguments, **options))
+        return laid_out[-1]
+
+    monkeypatch.setattr(buckets, "current_bars_by_ticker", recording)
+    reports.lay_out_histories(built)
+    bars = reports.lay_out_histories(built)
+    assert [len(ticker_shuffles(rows, capsys)) for rows in laid_out] == [1]
+    written = data_files(built.histories.path)
+    assert len({re.search(r"_(\d+)\.c000", path.name)[1] for path in written}) == len(written)
+
+    # A sorted report is staged first, and only its few rows are then moved.
+    staged = []
+    monkeypatch.setattr(ranking, "stage", lambda rows: staged.append(rows) or rows.limit(0))
+    results = [report(bars, DATES) for report in reports.PUBLISHED.values()]
+    assert staged and not any(ticker_shuffles(rows, capsys) for rows in results + staged)
+
+    reports.run_report(built, "drawdown", DATES).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and not re.search("Sort|Exchange", plan)
+
+
+def test_a_layout_is_shared_until_a_price_changes(spark, built):
+    def stored_bars(warehouse):
+        return reports.run_report(warehouse, "numbered_history", DATES).count()
+
+    reports.lay_out_histories(built)
+    other = Warehouse(spark, built.root)
+    assert other.histories.is_current() and stored_bars(other) == len(MARKET)
+    other.prices.upsert(frame([price("DAILY", session(260), 1.0)]))
+    assert not built.histories.is_current() and stored_bars(built) == len(MARKET) + 1
+    assert reports.lay_out_histories(built).count() == len(MARKET) + 1
+    assert not spark.catalog.listTables(pattern="bucketed_bars_*")
+
+
 def test_the_months_side_by_side_end_with_the_current_one():
     assert list(reports.ReportDates(date(2026, 2, 28)).pivot_months().items()) == [
         ("2025-11", "Nov25"),

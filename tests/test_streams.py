@@ -1,6 +1,8 @@
 """Each stream ends in the same table whatever the arrival order, repeats and restarts."""
 
 import os
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -85,3 +87,22 @@ def test_shuffled_repeated_and_replayed_files(
     if query == "stream_load":
         expected = run_sql(sql.statement("rejected_bars"), messy_data)
         assert_same_rows(live.rejected_bars.read().select(*expected.column_names), expected)
+
+
+def test_uneven_files_come_in_batches_of_bounded_size_across_a_restart(spark, tmp_path, messy_data):
+    live, folder = LiveWarehouse(spark, str(tmp_path / "live")), tmp_path / "arrivals"
+    folder.mkdir()
+    rows = pq.read_table(Path(messy_data, "vendor_bars.parquet"))
+    cuts = [0, 1, 2, len(rows) - 3, len(rows) - 2, len(rows) - 1, len(rows)]
+    for n, (start, end) in enumerate(pairwise(cuts)):
+        pq.write_table(rows[start:end], folder / f"{n}.parquet")
+        os.utime(folder / f"{n}.parquet", (1e9 + n, 1e9 + n))
+    layout = str(folder), str(tmp_path / "progress"), (folder / "0.parquet").stat().st_size * 5 // 2
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        start_load(live, FailingArrivals(*layout), messy_data).awaitTermination()
+    start_load(live, Arrivals(*layout), messy_data).awaitTermination()
+    logs = sorted((tmp_path / "progress" / "sources" / "0").glob("[0-9]"))
+    batches = ["".join(re.findall(r"(\d)\.parquet", log.read_text())) for log in logs]
+    assert batches == ["01", "2", "34", "5"]
+    assert_same_rows(live.prices.read(), run_sql(sql.statement("stream_load"), messy_data))

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from barhouse.functions.literals import one_of
 from barhouse.operators import merge
 from barhouse.operators.sizing import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
 from barhouse.plans.warehouse import Warehouse
-from barhouse.sources import scratch
+from barhouse.sources import partitions, scratch
 from barhouse.sources.partitions import InterruptedWrite
-from tests.support import data_files, frame, price, settings, tuples, utc
+from tests.support import data_files, frame, price, scan_metric, settings, tuples, utc
 
 JANUARY, FEBRUARY, LATE_FEBRUARY = date(2026, 1, 5), date(2026, 2, 2), date(2026, 2, 27)
 
@@ -148,6 +149,27 @@ def test_a_large_partition_is_written_by_many_tasks(spark, warehouse):
     assert len(data_files(f"{warehouse.prices.path}/month=202601")) == 8
 
 
+def test_the_history_of_a_few_tickers_skips_most_row_groups(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_GROUP", 500)
+    bar = frame([price("AAA", JANUARY, 1.0)]).first().asDict()
+    rows = spark.range(200_000).withColumns({k: F.lit(v) for k, v in bar.items()})
+    day = F.date_add("trade_date", (F.col("id") / 4000).cast("int"))
+    ticker = (F.col("id") % 4000).cast("string")
+    warehouse.fact.replace(rows.withColumns({"ticker": ticker, "trade_date": day}))
+
+    def histories():
+        return warehouse.fact.read().where(one_of("ticker", [str(n * 333) for n in range(12)]))
+
+    assert histories().count() == 12 * 50
+    assert scan_metric(histories, "numOutputRows") < 200_000 / 10
+
+
+def test_any_string_can_be_listed_as_a_literal():
+    texts = ["it's", "back\\slash\\", "${spark.app.name}", "a\nb\x00", "%_\\%", "😀", "", '"']
+    rows = frame([(text,) for text in [*texts, "other"]], "text string")
+    assert {row.text for row in rows.where(one_of("text", texts)).collect()} == set(texts)
+
+
 def test_a_scratch_scope_frees_its_own_files_only(spark):
     kept = scratch.stage(spark.range(3))
     with scratch.scratch_scope(spark):
