@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barhouse.operators import merge
-from barhouse.plans import builds, evening, loads, reports, upkeep
+from barhouse.operators import merge, models
+from barhouse.plans import builds, evening, loads, refresh, reports, retractions, upkeep
 from barhouse.plans.warehouse import Warehouse
 from barhouse.queries.common import (
     inputs_with_csv_watchlist,
@@ -19,14 +22,31 @@ from barhouse.queries.indicators import REPORT_MONTHS
 from barhouse.schemas import BAR_KEY
 from barhouse.sources.inputs import Inputs
 from barhouse.sources.partitions import Grain
+from barhouse.sources.scratch import stage
 
+# The column by which each published table is checked besides its closes, in publishing order.
+_CHECKED_VALUES = ("volume", "volume", "ma_50", "return_20d")
 
-def _after_next_load(spark: SparkSession, data_dir: str) -> Warehouse:
-    inputs = inputs_with_csv_watchlist(spark, data_dir)
+# A name belongs to one warehouse at a time, so dry runs that publish take turns.
+_publishing = threading.Lock()
+
+
+def _with_models(inputs: Inputs) -> Warehouse:
     warehouse = warehouse_with(inputs.prices)
+    builds.build_models(warehouse)
+    return warehouse
+
+
+def _load_next_run(warehouse: Warehouse, inputs: Inputs) -> None:
     run_id = loads.next_daily_run(inputs.prices, inputs.load_runs)
     if run_id is not None:
         loads.daily_load(warehouse, inputs, run_id)
+
+
+def _after_next_load(spark: SparkSession, data_dir: str) -> Warehouse:
+    inputs = inputs_with_csv_watchlist(spark, data_dir)
+    warehouse = warehouse_with(inputs.prices)
+    _load_next_run(warehouse, inputs)
     return warehouse
 
 
@@ -89,8 +109,7 @@ def close_to_screener(
 ) -> DataFrame:
     """The screener at the end of the next evening job, with its number of failed checks."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with(inputs.prices)
-    builds.build_models(warehouse)
+    warehouse = _with_models(inputs)
     run_id = loads.next_daily_run(inputs.prices, inputs.load_runs)
     return evening.run_evening(warehouse, inputs, run_id, today)
 
@@ -111,3 +130,35 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many watched symbols were skipped, rejected, lost or stored as downloaded."""
     inputs = Inputs(spark, data_dir)
     return loads.reconcile_loads(scratch_warehouse(spark), inputs, inputs.prices)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of the four tables as their names show them, before and after the next load."""
+    inputs = inputs_with_csv_watchlist(spark, data_dir)
+    warehouse = _with_models(inputs)
+
+    def totals_by_name(moment: str) -> DataFrame:
+        totals = (
+            models.daily_totals(spark.table(name), value).select(
+                F.lit(moment).alias("stage"), F.lit(name).alias("table_name"), "*"
+            )
+            for name, value in zip(names, _CHECKED_VALUES, strict=True)
+        )
+        return stage(reduce(DataFrame.union, totals))
+
+    with _publishing:
+        names = warehouse.publish()
+        before = totals_by_name("before")
+        _load_next_run(warehouse, inputs)
+        refresh.refresh_models(warehouse)
+        return before.union(totals_by_name("after"))
+
+
+def retract_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each bar, its metrics and its rank once closed days have been deleted."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _with_models(inputs)
+    before = stage(models.ranked_keys(warehouse.fact.read(), warehouse.mart.read()))
+    retractions.retract_closed_days(warehouse, inputs.holidays)
+    tables = warehouse.prices, warehouse.fact, warehouse.metrics, warehouse.mart
+    return models.retraction_report(before, *(table.read() for table in tables))

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse.operators import models
 from barhouse.operators.dedupe import current_bars, loaded_before
-from barhouse.plans import builds, lookback, refresh
+from barhouse.plans import builds, lookback, refresh, signals
 from barhouse.plans.warehouse import Warehouse
-from barhouse.queries.common import scratch_warehouse
+from barhouse.queries.common import scratch_warehouse, warehouse_with
 from barhouse.sources.inputs import Inputs
 
 LAST_REFRESH = datetime(2026, 6, 1, tzinfo=UTC)
@@ -166,3 +167,15 @@ def propagate_corrections(
     builds.build_mart(warehouse, warehouse.fact.read())
     changes = refresh.refresh_models(warehouse, prices, corrections=True)
     return models.change_report(changes, warehouse.metrics.read(), warehouse.mart.read())
+
+
+def incremental_signals(
+    spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
+) -> DataFrame:
+    """The latest trading signals, from month summaries that have taken in all later loads."""
+    prices = Inputs(spark, data_dir).prices
+    warehouse = warehouse_with(loaded_before(prices, last_refresh))
+    signals.refresh_summaries(warehouse)
+    warehouse.prices.upsert(current_bars(prices.where(F.col("run_ts") >= last_refresh)))
+    signals.refresh_summaries(warehouse)
+    return signals.latest_signals(warehouse)

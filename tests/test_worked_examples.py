@@ -363,3 +363,85 @@ def test_trades_in_hours_must_lie_within_the_bar_up_to_a_tolerance(run):
         (TUESDAY, 100.2, "outside"),
         (session(2), 100, "no_range"),
     ]
+
+
+def test_a_past_screen_sees_neither_later_corrections_nor_later_bars(run):
+    instant = evening_of(session(51))
+    late = {"run_ts": evening_of(session(60))}
+    prices = [
+        *breakout("CORRECTED", 110.0, later=[50.0]),
+        price("CORRECTED", session(51), 90.0, **late),
+        *(row | late for row in breakout("BACKFILLED", 120.0)),
+    ]
+    gains = [approx(0.1)] * 3
+    assert tuples(run("screener_as_of", {"instant": instant}, stock_prices=prices)) == [
+        ("CORRECTED", session(51), 110, *gains, 0, 1000, approx(1.1), 1)
+    ]
+
+
+def with_a_late_bar():
+    """Flat at 100 for 54 sessions, but for a close of 200 on the last but one, which comes late."""
+    prices = history([100.0] * 52 + [200.0, 100.0])
+    prices[52]["run_ts"] = evening_of(session(70))
+    return prices
+
+
+def test_a_lookback_refresh_restarts_its_windows_and_keeps_previous_closes(run):
+    parameters = {"earlier_refreshes": [evening_of(session(60))]}
+    rows = run("refresh_models_lookback", parameters, stock_prices=with_a_late_bar())
+    rows = tuples(rows, "trade_date", "in_mart", "daily_return", "ma_50", "prev_close")
+    # Fifty days before session 53 is session 17, so the slice holds 37 bars.
+    assert rows[16:19] + rows[51:] == [
+        (session(16), False, 0, 100, None),
+        (session(17), False, None, 100, None),
+        (session(18), False, 0, 100, None),
+        (session(51), True, 0, 100, 100),
+        (session(52), True, 1, approx(3700 / 36), 100),
+        (session(53), True, -0.5, approx(3800 / 37), 100),
+    ]
+
+
+def test_the_mart_audit_counts_stale_closes_missing_rows_and_their_ranks(run):
+    # It has 52 bars only once its last one is there, and never that many within 120 days.
+    thin = [price("THIN", session(n), 100.0) for n in range(-202, 53, 5)]
+    thin.append(price("THIN", session(53), 150.0, run_ts=evening_of(session(70))))
+    parameters = {"last_refresh": evening_of(session(60))}
+    rows = run("features_drift_audit", parameters, stock_prices=with_a_late_bar() + thin)
+    assert tuples(rows) == [
+        (session(51), 1, 0, 0, 0, 0, 0, 0),
+        (session(52), 1, 0, 0, 0, 0, 0, 0),
+        (session(53), 2, 1, 1, 0, 0, 0, 1),
+    ]
+
+
+ONE_LOAD = {
+    "stock_prices": [price("AAA", MONDAY, 100.0)] * 2,
+    "vendor_bars": [vendor_bar(1, "AAA", TUESDAY, 80.0, open=64.0)],
+    "watchlist": [(1, "AAA")],
+    "load_runs": [(1, evening_of(TUESDAY), "schedule", None)],
+}
+
+
+def test_control_totals_cover_the_loaded_day(run):
+    totals = {row[:2]: row[2:] for row in tuples(run("load_to_reports", **ONE_LOAD))}
+    expected = {
+        ("top_daily_gainers", "returns"): (1, 1, 25, TUESDAY),
+        ("numbered_history", "row_num"): (2, 2, 1 + 2, TUESDAY),
+        ("highest_volume_days", "volume"): (2, 2, 1000 + 80, TUESDAY),
+        ("drawdown", "drawdown"): (2, 2, 20, TUESDAY),
+        ("monthly_returns", "monthly_return"): (1, 1, approx(0.2), None),
+        ("volume_spike_percentiles", "median"): (1, 0, 0, None),
+        ("down_streaks", "streak_length"): (0, 0, 0, None),
+    }
+    assert {key: totals[key] for key in expected} == expected
+
+
+def test_published_names_show_repeats_and_then_the_loaded_day(run):
+    monday = [
+        ("analytics.fact_stock_daily", MONDAY, 1, 1, 100, 1000),
+        ("analytics.stock_daily_metrics", MONDAY, 1, 1, 100, 100),
+        ("analytics.stock_prices", MONDAY, 2, 1, 200, 2000),
+    ]
+    tuesday = [(row[0], TUESDAY, 1, 1, 80, value) for row, value in zip(monday, (80, 90, 80))]
+    expected = [("before", *row) for row in monday] + [("after", *row) for row in monday + tuesday]
+    assert tuples(run("publish_warehouse", **ONE_LOAD)) == sorted(expected)
