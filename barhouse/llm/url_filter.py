@@ -7,15 +7,21 @@ then fetch a few candidate rules, and only those run, however long the rule list
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barhouse.llm.tables import packed, store, unpacked, workspace
 from barhouse.llm.text import ascii_lower, or_empty
+from barhouse.operators.sizing import fits_broadcast
 from barhouse.operators.skew import spread_join
 
 ALLOW, BLOCK = "allow", "block"
 
+MAX_RULES_IN_PLAN = 50_000
+
 # Signs of adult, gambling, spam and sign-in pages, in the syntax of `pattern_rules`.
 UNWANTED_PATTERNS = (
     "^porn^",
@@ -97,14 +103,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, and is lower-cased.
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows are judged alike.
+
+    An index of up to ``MAX_RULES_IN_PLAN`` rules that passes the size check goes to every task, and
+    no page is shuffled. A larger one is joined, with the same verdicts.
     """
     rows = packed(pages, url=or_empty("url"))
     with workspace(pages.sparkSession) as keep:
-        decisions = keep(_decisions(rows.select("url"), rules))
+        index = store(rule_index(rows.select("url"), rules))
+        if fits_broadcast(index) and (count := index.count()) <= MAX_RULES_IN_PLAN:
+            rows = rows.withColumn("decision", _decision_in_row(index, slots=count + 1))
+        else:
+            rows = rows.join(keep(_joined_decisions(rows.select("url"), index)), "url", "left")
     is_site, name = F.col("decision.is_site"), F.col("decision.name")
     host, path, _ = _url_parts()
     return unpacked(
-        rows.join(decisions, "url", "left"),
+        rows,
         host=host,
         path=path,
         rule=F.when(is_site, name),
@@ -118,17 +131,25 @@ def _url_parts() -> tuple[Column, Column, Column]:
     return ascii_lower(host), path, query
 
 
-def _url_tokens(urls: DataFrame) -> DataFrame:
+def _url_tokens() -> Column:
     tokens = F.regexp_extract_all(ascii_lower(F.col("url")), F.lit("[a-z0-9]+"), 0)
-    return urls.withColumn("token", F.explode(F.array_append(F.array_distinct(tokens), _ANY_URL)))
+    return F.array_append(F.array_distinct(tokens), _ANY_URL)
+
+
+def _fits(decision: Column, regex: Column) -> Column:
+    host, path, query = _url_parts()
+    subject = F.concat(host, path, F.when(decision["is_site"], "").otherwise(query))
+    return F.regexp_like(subject, regex)
 
 
 def rule_index(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct rule with the ``token`` of its own that the fewest ``urls`` hold."""
-    counts = _url_tokens(urls).groupBy("token").agg(F.count("*").alias("urls"))
-    rarity = F.struct(F.coalesce("urls", F.lit(0)), -F.length("token"), "token")
-    filings = rules.select("decision", "regex", F.explode("tokens").alias("token"))
-    held = store(counts.join(filings.select("token").distinct(), "token"))
+    filings = store(rules.select("decision", "regex", F.explode("tokens").alias("token")))
+    wanted, tokens = filings.select("token"), urls.select(F.explode(_url_tokens()).alias("token"))
+    if fits_broadcast(wanted):
+        tokens = tokens.join(F.broadcast(wanted), "token", "left_semi")
+    held = store(tokens.groupBy("token").count().join(wanted.distinct(), "token"))
+    rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
     return (
         filings.join(held, "token", "left")
         .groupBy("decision", "regex")
@@ -136,13 +157,30 @@ def rule_index(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def _decision_in_row(index: DataFrame, slots: int) -> Column:
+    """The winning rule, from the index as a constant hash table. Spark would search a map."""
+
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(slots))
+
+    filed: list[list[dict]] = [[] for _ in range(slots)]
+    for slot, rule in index.select(slot_of(F.col("token")), F.struct("*")).collect():
+        filed[slot].append(rule.asDict(recursive=True))
+    table = F.from_json(F.lit(json.dumps(filed)), ArrayType(ArrayType(index.schema)))
+
+    def filed_under(token: Column) -> Column:
+        return F.filter(F.get(table, slot_of(token)), lambda rule: rule["token"] == token)
+
+    candidates = F.flatten(F.transform(_url_tokens(), filed_under))
+    fitting = F.filter(candidates, lambda rule: _fits(rule["decision"], rule["regex"]))
+    return F.array_max(fitting["decision"])
+
+
+def _joined_decisions(urls: DataFrame, index: DataFrame) -> DataFrame:
     """The winning rule of each distinct URL that any rule fits."""
-    host, path, query = _url_parts()
-    subject = F.concat(host, path, F.when(F.col("decision.is_site"), "").otherwise(query))
     return (
-        spread_join(_url_tokens(urls), store(rule_index(urls, rules)), ["token"])
-        .where(F.regexp_like(subject, "regex"))
+        spread_join(urls.withColumn("token", F.explode(_url_tokens())), index, ["token"])
+        .where(_fits(F.col("decision"), F.col("regex")))
         .groupBy("url")
         .agg(F.max("decision").alias("decision"))
     )

@@ -2,10 +2,12 @@ import itertools
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from barhouse.llm import url_filter
 from barhouse.llm.queries import SITE_RULES
 from tests.llm.corpus import ODD_PAGES, counted, lowered, table
-from tests.support import frame
+from tests.support import frame, settings
 
 SITES = [
     *SITE_RULES,
@@ -67,6 +69,15 @@ def test_the_index_gives_what_trying_every_rule_gives(either_size):
     assert len({row[3:5] for row in expected}) == 12
 
 
+def test_a_small_index_is_a_constant_and_no_page_is_shuffled(spark, capsys):
+    pages = spark.range(9).select(F.concat(F.lit("https://example.org/en/"), "id").alias("url"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = url_filter.judge_urls(pages, compiled())
+        judged.explain()
+    assert not re.search("Exchange|Join|from_json", capsys.readouterr().out)
+    assert counted(judged, "verdict") == {("allow",): 8, ("block",): 1}
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token():
     urls = frame([(f"https://example.org/{n}",) for n in ("en", "en", "es")], "url string")
     index = dict(url_filter.rule_index(urls, compiled()).select("decision.name", "token").collect())
