@@ -1,7 +1,8 @@
 """Writing pages to WARC archives, and reading archives back with every digest verified.
 
 Tasks stream whole files through PyArrow's file systems, so a folder must be one that every
-executor reaches: a shared mount, HDFS, S3 or GCS.
+executor reaches: a shared mount, HDFS, S3 or GCS. Any other is refused before work starts.
+Credentials come from the executors' environment, not from the session's Hadoop settings.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barhouse.llm import warc_records
 from barhouse.llm.batches import CHUNK_BYTES, Batches, chunks
 from barhouse.llm.exact_dedup import mark_copies
-from barhouse.llm.tables import shuffle_partitions, workspace
+from barhouse.llm.tables import shuffle_partitions, store, workspace
 from barhouse.llm.text import or_empty
 from barhouse.llm.warc_records import Record, number
 from barhouse.sources import files
@@ -32,6 +33,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _ROWS_PER_BATCH = 4096
+_SCHEME = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):)?"
+_SUPPORTED_SCHEMES = ("", "file", "hdfs", "s3", "s3a", "gs")
 
 _RECORDS = pa.schema(
     {
@@ -50,6 +53,9 @@ _RECORDS = pa.schema(
         "problem": pa.string(),
     }
 )
+_PIECES = pa.schema(
+    {"archive": pa.string(), "offset": pa.int64(), "piece": pa.int64(), "payload": pa.binary()}
+)
 
 
 def write_warc(
@@ -68,10 +74,12 @@ def write_warc(
     spark = pages.sparkSession
     if not list_archives(spark, folder).isEmpty():
         raise FileExistsError(f"{folder} already holds archives.")
+    folder = files.qualified(spark, folder)
+    _require_support(folder)
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, folder=system.makeQualified(location).toString(), date=date)
+    write = partial(_write_archive, folder=folder, date=date)
 
     texts = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -93,24 +101,45 @@ def write_warc(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The path of each ``archive`` in a folder, which need not exist."""
+    _require_support(folder)
     if not files.exists(spark, folder):
         return spark.range(0).select(F.lit("").alias("archive"))
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     return listing.select(F.col("path").alias("archive"))
 
 
-def read_warc(archives: DataFrame, max_record_bytes: int = 2**28) -> DataFrame:
+def read_warc(archives: DataFrame, max_payload_bytes: int = 2**26) -> DataFrame:
     """A row per record of each ``archive``, with its headers, ``payload`` and ``problem``.
 
     ``problem`` is null if the record's length and digests hold. Otherwise it says what is wrong,
-    the payload is null, and reading goes on with the next record. A record that inflates to more
-    than ``max_record_bytes`` is such a problem. A revisit has no payload, but gives the size and
-    digest of the one that it ``refers_to``. Null paths and empty archives give no rows.
+    the payload is null, and reading goes on with the next record. A revisit has no payload, but
+    gives the size and digest of the one that it ``refers_to``. Null paths and empty archives give
+    no rows.
+
+    Records of any size are measured and verified. A payload of over ``max_payload_bytes`` is not
+    put into the row; :func:`read_payload_pieces` gives it.
     """
-    paths = archives.select("archive").dropna()
-    spread = paths.repartition(shuffle_partitions(archives.sparkSession))
-    read = partial(_read_archives, max_record_bytes=max_record_bytes)
-    return spread.mapInArrow(read, from_arrow_schema(_RECORDS))
+    read = partial(_read_archives, max_payload_bytes=max_payload_bytes)
+    return _spread(archives.select("archive")).mapInArrow(read, from_arrow_schema(_RECORDS))
+
+
+def read_payload_pieces(records: DataFrame) -> DataFrame:
+    """The payloads of sound records, by ``archive`` and ``offset``, in numbered pieces of 1 MiB."""
+    places = _spread(records.select("archive", "offset"))
+    return places.mapInArrow(_read_pieces, from_arrow_schema(_PIECES))
+
+
+def _spread(places: DataFrame) -> DataFrame:
+    places = store(places.dropna())
+    schemes = places.select(F.regexp_extract("archive", _SCHEME, 0)).distinct()
+    for (scheme,) in schemes.take(len(_SUPPORTED_SCHEMES) + 1):
+        _require_support(scheme)
+    return places.repartition(shuffle_partitions(places.sparkSession))
+
+
+def _require_support(path: str) -> None:
+    if (scheme := re.match(_SCHEME, path)[1] or "") not in _SUPPORTED_SCHEMES:
+        raise ValueError(f"Archives cannot be streamed from or to {scheme}: paths.")
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
@@ -161,12 +190,21 @@ def _page_record(page: dict, folder: str, place: str, date: str) -> bytes:
     return warc_records.encode_record(headers, http if is_revisit else http + payload)
 
 
-def _read_archives(batches: Batches, max_record_bytes: int) -> Batches:
+def _read_pieces(batches: Batches) -> Batches:
+    for record in (record for batch in batches for record in batch.to_pylist()):
+        system, location = _locate(record["archive"])
+        with system.open_input_file(location) as archive:
+            for index, piece in enumerate(warc_records.read_payload(archive, record["offset"])):
+                row = record | {"piece": index, "payload": piece}
+                yield pa.RecordBatch.from_pylist([row], _PIECES)
+
+
+def _read_archives(batches: Batches, max_payload_bytes: int) -> Batches:
     rows, held = [], 0
     for path in (path for batch in batches for path in batch["archive"].to_pylist()):
         system, location = _locate(path)
         with system.open_input_file(location) as archive:
-            for record in warc_records.read_records(archive, max_record_bytes):
+            for record in warc_records.read_records(archive, max_payload_bytes):
                 rows.append(_record_row(path, record))
                 held += len(record.payload or b"")
                 if held >= CHUNK_BYTES or len(rows) >= _ROWS_PER_BATCH:
@@ -177,7 +215,6 @@ def _read_archives(batches: Batches, max_record_bytes: int) -> Batches:
 
 def _record_row(path: str, record: Record) -> dict:
     header = record.headers.get
-    stated_size = number(record.http_headers.get("content-length"))
     return {
         "archive": path,
         "offset": record.offset,
@@ -188,7 +225,7 @@ def _record_row(path: str, record: Record) -> dict:
         "page_id": number(header("page-id")),
         "refers_to": number(header("refers-to-page-id")),
         "refers_to_record": header("warc-refers-to"),
-        "payload_bytes": stated_size if record.payload is None else len(record.payload),
+        "payload_bytes": record.payload_bytes,
         "payload_digest": header("warc-payload-digest"),
         "payload": record.payload,
         "problem": record.problem,

@@ -15,11 +15,12 @@ _GZIP_WINDOW_BITS = 31
 _COMPRESSION_LEVEL = 4
 _READ_BYTES = 2**16
 _INFLATE_BYTES = 2**20
+_MAX_HEADER_BYTES = 2**26
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class DamagedRecord(ValueError):
-    """A record cannot be read or fails a check."""
+    """A record fails a check."""
 
 
 @dataclass
@@ -29,6 +30,7 @@ class Record:
     offset: int
     headers: dict[str, str] = field(default_factory=dict)
     http_headers: dict[str, str] = field(default_factory=dict)
+    payload_bytes: int | None = None
     payload: bytes | None = None
     problem: str | None = None
 
@@ -47,43 +49,80 @@ def header_block(first_line: str, headers: Mapping[str, object]) -> bytes:
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member that holds the record, with its length and block digest added."""
     framing = {"WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
-    record = header_block("WARC/1.1", {**headers, **framing}) + block + _BLANK_LINE
-    return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP_WINDOW_BITS)
+    header = header_block("WARC/1.1", {**headers, **framing})
+    if len(header) > _MAX_HEADER_BYTES:
+        raise ValueError(f"A header of {len(header)} bytes would be read as a damaged record.")
+    return zlib.compress(header + block + _BLANK_LINE, _COMPRESSION_LEVEL, _GZIP_WINDOW_BITS)
 
 
-def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Read an archive from front to back, holding one record at a time.
+def read_records(archive: BinaryIO, max_payload_bytes: int) -> Iterator[Record]:
+    """Read an archive from front to back, measuring and verifying each record as it inflates.
 
-    A damaged record is returned with its ``problem``. If its gzip member cannot be inflated,
-    reading resumes at the next member that can.
+    A payload is held only up to ``max_payload_bytes``. A damaged record is returned with its
+    ``problem``. If its gzip member cannot be inflated, reading resumes at the next member that can.
     """
     offset, unread, is_lost = 0, b"", False
     while unread := unread or archive.read(_READ_BYTES):
+        member, record = _Member(archive, unread), Record(offset)
         try:
-            content, unread = _inflate_member(archive, unread, max_record_bytes)
-        except (DamagedRecord, zlib.error) as error:
+            _fill(record, member, max_payload_bytes)
+            unread = member.finish()
+        except zlib.error as error:
             if not is_lost:
-                yield Record(offset, problem=f"unreadable gzip member: {error}")
+                yield Record(offset, record.headers, problem=f"unreadable gzip member: {error}")
             offset, unread, is_lost = _seek_member(archive, offset + 1), b"", True
         else:
-            yield _parse(content, offset)
+            yield record
             offset, is_lost = archive.tell() - len(unread), False
 
 
-def _inflate_member(archive: BinaryIO, unread: bytes, max_bytes: int) -> tuple[bytes, bytes]:
-    """The content of the member that starts with ``unread``, and the bytes read beyond it."""
-    inflater = zlib.decompressobj(_GZIP_WINDOW_BITS)
-    content = bytearray()
-    while not inflater.eof:
-        compressed = unread or archive.read(_READ_BYTES)
-        piece = inflater.decompress(compressed, _INFLATE_BYTES)
-        if not (compressed or piece or inflater.eof):
-            raise DamagedRecord("the archive ends inside it")
-        content += piece
-        if len(content) > max_bytes:
-            raise DamagedRecord(f"it holds more than {max_bytes} bytes")
-        unread = inflater.unconsumed_tail
-    return bytes(content), inflater.unused_data
+def read_payload(archive: BinaryIO, offset: int) -> Iterator[bytes]:
+    """The payload of the record at ``offset``, in pieces. Damage raises by the last one."""
+    archive.seek(offset)
+    return _payload(Record(offset), _Member(archive, b""))
+
+
+class _Member:
+    """The content of the gzip member that starts with ``unread``, inflated as it is asked for."""
+
+    def __init__(self, archive: BinaryIO, unread: bytes) -> None:
+        self._archive, self._unread, self._inflated = archive, unread, b""
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW_BITS)
+
+    def pieces(self, count: int) -> Iterator[bytes]:
+        """The next ``count`` bytes, or as many as there are."""
+        while count > 0 and (piece := self._inflated or self._inflate()):
+            piece, self._inflated = piece[:count], piece[count:]
+            count -= len(piece)
+            yield piece
+
+    def header(self, within: int) -> bytes:
+        """The bytes up to and including a blank line, or else all ``within`` a count."""
+        header = b""
+        for piece in self.pieces(within):
+            header, blank_line, rest = (header + piece).partition(_BLANK_LINE)
+            if blank_line:
+                self._inflated = rest + self._inflated
+                return header + blank_line
+            if len(header) >= _MAX_HEADER_BYTES:
+                raise DamagedRecord("a header does not end")
+        return header
+
+    def finish(self) -> bytes:
+        """Skip what is left, and return the bytes that were read beyond the member."""
+        while self._inflate():
+            pass
+        return self._inflater.unused_data
+
+    def _inflate(self) -> bytes:
+        piece = b""
+        while not (piece or self._inflater.eof):
+            compressed = self._unread or self._archive.read(_READ_BYTES)
+            piece = self._inflater.decompress(compressed, _INFLATE_BYTES)
+            if not (compressed or piece or self._inflater.eof):
+                raise zlib.error("the archive ends inside it")
+            self._unread = self._inflater.unconsumed_tail
+        return piece
 
 
 def _seek_member(archive: BinaryIO, offset: int) -> int:
@@ -98,32 +137,55 @@ def _seek_member(archive: BinaryIO, offset: int) -> int:
         offset += len(window) - len(_GZIP_MAGIC) + 1
 
 
-def _split_header(content: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = content.partition(_BLANK_LINE)
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
-    return {name.lower(): value.strip(" \t") for name, _, value in fields}, rest
+def _fields(header: bytes) -> dict[str, str]:
+    unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:] if line)
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
 
 
-def _parse(content: bytes, offset: int) -> Record:
-    record = Record(offset)
+def _fill(record: Record, member: _Member, max_payload_bytes: int) -> None:
+    held, size = [], 0
     try:
-        if not content.startswith(b"WARC/"):
-            raise DamagedRecord("no WARC header")
-        record.headers, rest = _split_header(content)
-        block = rest[: -len(_BLANK_LINE)]
-        if number(record.headers.get("content-length")) != len(block) or rest[-4:] != _BLANK_LINE:
-            raise DamagedRecord("Content-Length does not frame the block")
-        _verify(record, "warc-block-digest", block)
-        if record.headers.get("content-type", "").startswith("application/http"):
-            record.http_headers, block = _split_header(block)
-        # A revisit's payload digest is that of the record it refers to.
-        if record.headers.get("warc-type") != "revisit":
-            _verify(record, "warc-payload-digest", block)
-            record.payload = block
+        for piece in _payload(record, member):
+            size += len(piece)
+            held.append(piece)
+            if size > max_payload_bytes:
+                held.clear()
     except DamagedRecord as error:
         record.problem = str(error)
-    return record
+    if record.problem or record.headers.get("warc-type") == "revisit":
+        record.payload_bytes = number(record.http_headers.get("content-length"))
+    else:
+        record.payload_bytes = size
+        record.payload = b"".join(held) if size <= max_payload_bytes else None
+
+
+def _payload(record: Record, member: _Member) -> Iterator[bytes]:
+    """Enter the headers in ``record``, yield the payload, and then check framing and digests."""
+    header = member.header(_MAX_HEADER_BYTES)
+    if not header.startswith(b"WARC/"):
+        raise DamagedRecord("no WARC header")
+    headers = record.headers = _fields(header)
+    if (left := number(headers.get("content-length"))) is None:
+        raise DamagedRecord("no Content-Length")
+    checks = [_DigestCheck(headers, "warc-block-digest")]
+    if headers.get("content-type", "").startswith("application/http"):
+        http = member.header(left)
+        checks[0].update(http)
+        record.http_headers, left = _fields(http), left - len(http)
+    # A revisit's payload digest is that of the record it refers to.
+    if headers.get("warc-type") != "revisit":
+        checks.append(_DigestCheck(headers, "warc-payload-digest"))
+
+    for piece in member.pieces(left):
+        left -= len(piece)
+        for check in checks:
+            check.update(piece)
+        yield piece
+    if left or b"".join(member.pieces(len(_BLANK_LINE) + 1)) != _BLANK_LINE:
+        raise DamagedRecord("Content-Length does not frame the block")
+    for check in checks:
+        check.verify()
 
 
 def number(text: str | None) -> int | None:
@@ -135,14 +197,25 @@ def number(text: str | None) -> int | None:
     return value if -(2**63) <= value < 2**63 else None
 
 
-def _verify(record: Record, header: str, content: bytes) -> None:
-    if header not in record.headers:
-        return
-    label, _, stated = record.headers[header].partition(":")
-    algorithm = label.lower().replace("-", "")
-    if algorithm not in _DIGEST_ALGORITHMS:
-        raise DamagedRecord(f"{header} uses an unknown algorithm")
-    digest = hashlib.new(algorithm, content).digest()
-    spellings = base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()
-    if stated.upper().rstrip("=") not in spellings:
-        raise DamagedRecord(f"{header} does not match")
+class _DigestCheck:
+    """Compares content, piece by piece, with the digest in a header. Without one, all passes."""
+
+    def __init__(self, headers: Mapping[str, str], name: str) -> None:
+        self._name, self._digest = name, None
+        if name in headers:
+            label, _, self._stated = headers[name].partition(":")
+            if (algorithm := label.lower().replace("-", "")) not in _DIGEST_ALGORITHMS:
+                raise DamagedRecord(f"{name} uses an unknown algorithm")
+            self._digest = hashlib.new(algorithm)
+
+    def update(self, piece: bytes) -> None:
+        if self._digest is not None:
+            self._digest.update(piece)
+
+    def verify(self) -> None:
+        if self._digest is None:
+            return
+        digest = self._digest.digest()
+        spellings = base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()
+        if self._stated.upper().rstrip("=") not in spellings:
+            raise DamagedRecord(f"{self._name} does not match")

@@ -3,11 +3,12 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 
-from barhouse.llm.warc import list_archives, read_warc, write_warc
+from barhouse.llm.warc import list_archives, read_payload_pieces, read_warc, write_warc
 from barhouse.llm.warc_records import encode_record, read_records
 from tests.llm.corpus import ODD_PAGES, counted, table
 from tests.support import frame
@@ -62,8 +63,8 @@ def resource(payload, **headers):
     return encode_record({"WARC-Payload-Digest": digest(payload), **headers}, payload)
 
 
-def read(content, max_record_bytes=2**24):
-    records = read_records(io.BytesIO(content), max_record_bytes)
+def read(content, max_payload_bytes=2**24):
+    records = read_records(io.BytesIO(content), max_payload_bytes)
     return [record.problem or record.payload for record in records]
 
 
@@ -79,7 +80,8 @@ DAMAGE = {
     "no WARC header": altered(b"WARC/1.1", b"HTTP/1.1"),
     "incorrect data check": resource(b"middle")[:-8] + bytes(8),
     "incorrect header check": b"noise \x1f\x8b\x08 and more noise" * 9000,
-    "more than 1000 bytes": resource(bytes(10**6)),
+    "no Content-Length": altered(b"Length: 6", b"Length: six"),
+    "digest does not match": resource(bytes(10**6), **{"WARC-Payload-Digest": digest(b"y")}),
 }
 
 
@@ -102,6 +104,36 @@ def test_records_larger_than_the_buffers_are_read_in_pieces():
     assert read(b"".join(map(resource, payloads))) == payloads
 
 
+def test_a_huge_record_is_measured_and_verified_in_bounded_memory():
+    size = 2**28 + 1
+    archive = io.BytesIO(resource(bytes(size), **{"Page-ID": 7}) + resource(b"last"))
+    tracemalloc.start()
+    huge, last = read_records(archive, max_payload_bytes=2**20)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (huge.headers["page-id"], huge.payload_bytes, huge.problem) == ("7", size, None)
+    assert last.payload == b"last" and peak < 2**24
+
+
+def test_a_page_too_large_for_a_row_reads_back_in_pieces(tmp_path):
+    html = random.Random(0).randbytes(1_500_000).hex()
+    archives = write_warc(table("pages", [(1, "u", html)]), str(tmp_path))
+    records = read_warc(archives, max_payload_bytes=1000)
+    found = records.select("page_id", "payload_bytes", "payload_digest", "payload", "problem")
+    assert found.collect() == [(1, len(html), digest(html.encode()), None, None)]
+    pieces = [row.payload for row in sorted(read_payload_pieces(records).collect())]
+    assert b"".join(pieces) == html.encode() and max(map(len, pieces)) <= 2**20
+
+
+def test_an_unsupported_file_system_is_refused_before_any_archive_is_touched():
+    # The address is made up for the test.
+    folder = "wasbs://pages@example.invalid/archives"
+    with pytest.raises(ValueError, match="wasbs"):
+        write_warc(table("pages", ODD_PAGES), folder)
+    with pytest.raises(ValueError, match="wasbs"):
+        read_warc(frame([(f"{folder}/a.warc.gz",)], "archive string"))
+
+
 def test_folded_headers_and_hexadecimal_digests_of_other_writers_are_understood():
     stated = hashlib.sha256(b"hi").hexdigest().encode()
     head = b"WARC/1.0\r\nwarc-block-digest:\r\n SHA-256:%b\r\nCONTENT-LENGTH: 2" % stated
