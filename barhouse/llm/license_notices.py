@@ -8,29 +8,63 @@ LICENSE_NAMES = {
     "mit license": "mit",
 }
 
-# Sentences with which a work is put under a license, with its label.
+# The GNU and Creative Commons licenses by label, each with the name that its notices give it.
+_GNU = {"gpl": "General", "lgpl": "Lesser General", "agpl": "Affero General"}
+_CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices(name: str) -> list[str]:
+    terms = f"under the terms of the GNU {name} Public License"
+    return [
+        f"licensed under the GNU {name} Public License",
+        terms,
+        f"This program is free software: you can redistribute it and/or modify it {terms} as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ]
+
+
+def _creative_commons_notices(label: str, name: str) -> list[str]:
+    # Versions before 4.0 say "NoDerivs".
+    spellings = sorted({name, name.replace("NoDerivatives", "NoDerivs")})
+    return [
+        f"Licensed under {label.upper()}",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        *(f"under {article} Creative Commons {s}" for article in ("a", "the") for s in spellings),
+    ]
+
+
+# Standard notices, and the clauses by which they are often cited, with their label.
 LICENSE_NOTICES = {
     "All rights reserved.": "all-rights-reserved",
-    "under the terms of the GNU Affero General Public License": "agpl",
     "Licensed under the Apache License, Version 2.0": "apache",
-    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "apache",
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0": "apache",
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met": "bsd",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "Licensed under CC BY-NC": "cc-by-nc",
-    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
-    "Licensed under CC BY-SA": "cc-by-sa",
-    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
     "CC0 1.0 Universal Public Domain Dedication": "cc0",
-    "licensed under the GNU General Public License": "gpl",
-    "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation": "gpl",
+    "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication": "cc0",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-    "without fee is hereby granted": "isc",
-    "under the terms of the GNU Lesser General Public License": "lgpl",
+    "without fee is hereby granted, provided that the above copyright notice and this permission "
+    "notice appear in all copies.": "isc",
     "Released under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    "and associated documentation files, to deal in the Software without restriction": "mit",
+    'and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction": "mit",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
     "This is free and unencumbered software released into the public domain.": "unlicense",
+    **{notice: label for label, name in _GNU.items() for notice in _gnu_notices(name)},
+    **{
+        notice: label
+        for label, name in _CREATIVE_COMMONS.items()
+        for notice in _creative_commons_notices(label, name)
+    },
 }

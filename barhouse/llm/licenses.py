@@ -1,18 +1,20 @@
 """License scans by an exact set-similarity join of text blocks with notice templates.
 
-A block matches a template if it holds a given share of the template's distinct words, in any
-order, so notices are found despite edits and rewrapping. Words are ordered by their frequency in
-the corpus, rarest first, and the prefix, length and positional filters of Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection" (2008), discard only pairs that cannot match.
+A token is a pair of neighbouring words, and a block matches a template if it holds a given share of
+the template's distinct tokens. A long notice is so found despite edits and rewrapping, and prose
+that merely uses its words is not. Tokens are ordered by their frequency in the corpus, rarest
+first, and the prefix, length and positional filters of Xiao et al., "Efficient Similarity Joins for
+Near Duplicate Detection" (2008), discard only pairs that cannot match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barhouse.llm.bloom import shifted
 from barhouse.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES
 from barhouse.llm.tables import literal_table, packed, store, unpacked, workspace
 from barhouse.llm.text import or_empty, plain_words, text_digest
@@ -32,25 +34,25 @@ def scan_licenses(
     letters or digits, ignore ASCII case and are counted from 0.
 
     - ``notices``: every block and label with a ``containment`` of at least ``min_percent``, by the
-      block's ``start``. Blocks are twice as long as the longest template and overlap by half, so
-      any stretch of that template's length lies within one.
+      block's ``start``. A template's blocks start every n words and are 2n long, where n is its own
+      length rounded up to a power of two. So any stretch of its length lies within one.
+    - A match is ``outdone`` if an overlapping one with another label explains the same words
+      better: it shares at least half the tokens of the smaller of the two, and is more complete or
+      else holds all its tokens and more. That is how a variant wins over the plain license.
     - ``mentions``: the ``start`` and ``label`` of every place where a name's words stand in a row.
-    - ``licenses``: the sorted, distinct labels of both.
+    - ``licenses``: the sorted, distinct labels of the mentions and of the notices not outdone.
     - ``license_score``: the highest containment among the notices, or 0 without any.
 
-    Null and wordless texts have empty lists, and repeated rows are judged alike. Templates and
-    names without words are ignored.
+    Null and wordless texts have empty lists, repeated rows are judged alike, and matches that tie
+    both count. Templates of fewer than two words and names without any are ignored.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100.")
     spark = docs.sparkSession
-    templates = _as_words(spark, notices).withColumn(
-        "needed", F.ceil(F.size(F.array_distinct("words")) * min_percent / 100).cast("int")
-    )
+    templates = _templates(_as_words(spark, notices), min_percent)
     known = templates.collect()
-    vocabulary = sorted({word for template in known for word in template.words})
-    stride = max((len(template.words) for template in known), default=1)
-    least_needed = min((template.needed for template in known), default=1)
+    vocabulary = sorted({token for row in known for token in row.template})
+    longest = max((row.stride for row in known), default=1)
 
     digest = text_digest(or_empty())
     with workspace(spark) as keep:
@@ -59,19 +61,22 @@ def scan_licenses(
                 "digest",
                 F.size("words").cast("long").alias("n_words"),
                 _mentions(F.col("words"), _as_words(spark, names).collect()).alias("mentions"),
-                _blocks(F.col("words"), vocabulary, stride).alias("blocks"),
+                _stretches(F.col("words"), vocabulary, longest).alias("stretches"),
             )
         )
-        matches = _matches(texts, templates, _rarest_first(texts, vocabulary), least_needed)
-        found = keep(texts.drop("blocks").distinct().join(matches, "digest", "left"))
+        order = _rarest_first(texts, vocabulary, longest)
+        matches = _matches(_blocks(texts, known, order, longest), templates, order)
+        judged = store(_judged(matches, longest))
+        found = keep(texts.drop("stretches").distinct().join(judged, "digest", "left"))
 
     matched = F.coalesce("notices", F.array())
+    standing = F.filter(matched, lambda notice: ~notice["outdone"])
     return unpacked(
         packed(docs, digest=digest).join(found, "digest", "left"),
         "n_words",
         "mentions",
         notices=matched,
-        licenses=F.sort_array(F.array_union(F.col("mentions.label"), matched["label"])),
+        licenses=F.sort_array(F.array_union(F.col("mentions.label"), standing["label"])),
         license_score=F.coalesce(F.array_max(matched["containment"]), F.lit(0.0)),
     )
 
@@ -82,6 +87,22 @@ def _as_words(spark: SparkSession, labelled: Mapping[str, str]) -> DataFrame:
     return worded.where(F.size("words") > 0)
 
 
+def _token(words: Column, place: Column) -> Column:
+    """The word at a place and the next, or null at the last."""
+    return F.concat(F.get(words, place), F.lit(" "), F.get(words, place + 1))
+
+
+def _templates(notices: DataFrame, min_percent: int) -> DataFrame:
+    words = F.col("words")
+    tokens = F.array_compact(F.transform(words, lambda _, place: _token(words, place)))
+    stride = shifted(F.lit(1), F.length(F.bin(F.size(words) - 1))).cast("int")
+    return (
+        notices.where(F.size(words) > 1)
+        .select("label", F.array_distinct(tokens).alias("template"), stride.alias("stride"))
+        .withColumn("needed", F.ceil(F.size("template") * min_percent / 100).cast("int"))
+    )
+
+
 def _mentions(words: Column, names: Sequence[Row]) -> Column:
     def places(name: Row) -> Column:
         starts = F.filter(
@@ -95,54 +116,109 @@ def _mentions(words: Column, names: Sequence[Row]) -> Column:
     return F.sort_array(F.flatten(F.array_compact(lists)))
 
 
-def _blocks(words: Column, vocabulary: Sequence[str], stride: int) -> Column:
-    """Overlapping blocks, cut down to template words, as no other word can add to an overlap."""
+def _stretches(words: Column, vocabulary: Sequence[str], longest: int) -> Column:
+    """The blocks of the ``longest`` stride, cut down to template tokens, as no other can match.
 
-    def block(start: Column) -> Column:
-        tokens = F.filter(F.slice(words, start + 1, 2 * stride), lambda w: w.isin(*vocabulary))
-        return F.struct(start.cast("long").alias("start"), F.array_distinct(tokens).alias("tokens"))
+    Strides are powers of two, so each shorter block lies within the stretch that it starts in.
+    """
+    openers = sorted({token.split(" ")[0] for token in vocabulary})
 
-    last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
-    blocks = F.transform(F.sequence(F.lit(0), last_start, F.lit(stride)), block)
-    return F.filter(blocks, lambda found: F.size(found["tokens"]) > 0)
+    def is_hit(place: Column) -> Column:
+        return F.get(words, place).isin(openers) & _token(words, place).isin(vocabulary)
 
+    def hit(place: Column) -> Column:
+        return F.struct(place.alias("place"), _token(words, place).alias("token"))
 
-def _rarest_first(texts: DataFrame, vocabulary: Sequence[str]) -> Column:
-    """The template words, ordered by the number of blocks that hold them."""
-    tokens = texts.select(F.explode(F.flatten("blocks.tokens")).alias("token"))
-    blocks = dict(tokens.groupBy("token").count().collect())
-    return F.lit(sorted(vocabulary, key=lambda word: blocks.get(word, 0))).cast("array<string>")
+    def stretch(start: Column) -> Column:
+        places = F.sequence(start, F.least(start + 2 * longest - 1, F.size(words)))
+        hits = F.transform(F.filter(places, is_hit), hit)
+        return F.struct(start.alias("first"), hits.alias("hits"))
 
+    stretches = F.transform(F.sequence(F.lit(0), F.size(words), F.lit(longest)), stretch)
+    return F.filter(stretches, lambda found: F.size(found["hits"]) > 0)
 
-def _prefix(tokens: str, needed: Column | int) -> Column:
-    """The positions and tokens of which a set must share one in order to share ``needed``."""
-    return F.posexplode(F.slice(tokens, 1, F.greatest(F.size(tokens) - needed + 1, F.lit(0))))
 
+def _rarest_first(texts: DataFrame, vocabulary: Sequence[str], longest: int) -> Column:
+    """The template tokens, ordered by how often the corpus holds them."""
+    hits = texts.select(F.inline("stretches")).select("first", F.inline("hits"))
+    counts = dict(hits.where(f"place < first + {longest}").groupBy("token").count().collect())
+    return F.lit(sorted(vocabulary, key=lambda token: counts.get(token, 0))).cast("array<string>")
 
-def _matches(texts: DataFrame, templates: DataFrame, order: Column, least_needed: int) -> DataFrame:
-    """The ``notices`` of each text with any. Only the templates' prefixes are broadcast."""
-    # An intersection keeps the order of its first argument, which sorts a set by rarity.
-    index = templates.select(
-        "label", "needed", F.array_intersect(order, "words").alias("template")
-    ).select("*", _prefix("template", F.col("needed")).alias("template_place", "template_token"))
 
-    def in_order(block: Column) -> Column:
-        return block.withField("tokens", F.array_intersect("order", block["tokens"]))
+def _blocks(texts: DataFrame, templates: Sequence[Row], order: Column, longest: int) -> DataFrame:
+    """The blocks of each ``stride``, with their ``tokens`` by rarity and the ``fewest`` needed."""
+    fewest = {row.stride: row.needed for row in sorted(templates, key=lambda row: -row.needed)}
+    bands = F.arrays_zip(F.lit([*fewest]), F.lit([*fewest.values()]))
+    bands = bands.cast("array<struct<stride: int, fewest: int>>")
+    first, start, stride = F.col("first"), F.col("start"), F.col("stride")
 
-    probes = (
-        texts.withColumn("order", F.array_intersect(order, F.flatten("blocks.tokens")))
-        .select("digest", F.inline(F.transform("blocks", in_order)))
-        .select("*", _prefix("tokens", least_needed).alias("place", "token"))
+    def holders(place: Column) -> Column:
+        return F.array(place - place % stride - stride, place - place % stride)
+
+    starts = F.array_distinct(F.flatten(F.transform("hits.place", holders)))
+    own_starts = F.filter(starts, lambda start: start.between(first, first + longest - 1))
+    inside = F.filter("hits", lambda hit: hit["place"].between(start, start + 2 * stride - 1))
+    # An intersection keeps the order of its first argument, which sorts a set by rarity.
+    return (
+        texts.select("digest", F.inline("stretches"))
+        .where(F.size(F.array_distinct("hits.token")) >= min(fewest.values(), default=1))
+        .withColumn("order", F.array_intersect(order, "hits.token"))
+        .select("*", F.inline(F.filter(bands, lambda band: band["fewest"] <= F.size("order"))))
+        .withColumn("start", F.explode(own_starts))
+        .withColumn("tokens", F.array_intersect("order", inside["token"]))
     )
 
-    needed = F.col("needed")
+
+def _prefix(tokens: str, needed: str) -> Column:
+    """The positions and tokens of which a set must share one in order to share ``needed``."""
+    return F.posexplode(F.slice(tokens, 1, F.expr(f"greatest(size({tokens}) - {needed} + 1, 0)")))
+
+
+def _matches(blocks: DataFrame, templates: DataFrame, order: Column) -> DataFrame:
+    """Each match of each distinct text, with its ``shared`` tokens. Templates are broadcast."""
+    index = templates.withColumn("template", F.array_intersect(order, "template"))
+    index = index.select("*", _prefix("template", "needed").alias("template_place", "token"))
+    probes = blocks.select("*", _prefix("tokens", "fewest").alias("place", "token"))
+
+    needed, shared = F.col("needed"), F.array_intersect("template", "tokens")
     long_enough = F.size("tokens") >= needed
     enough_left = F.size("tokens") - F.col("place") >= needed
-    overlap = F.size(F.array_intersect("template", "tokens"))
-    notice = F.struct("start", "label", (overlap / F.size("template")).alias("containment"))
     return (
-        probes.join(F.broadcast(index), F.col("token") == F.col("template_token"))
-        .where(long_enough & enough_left & (overlap >= needed))
+        probes.join(F.broadcast(index), ["stride", "token"])
+        .where(long_enough & enough_left & (F.size(shared) >= needed))
+        .select(
+            "digest",
+            F.col("start").cast("long").alias("start"),
+            (F.col("start") + 2 * F.col("stride")).alias("end"),
+            "label",
+            shared.alias("shared"),
+            (F.size(shared) / F.size("template")).alias("containment"),
+        )
+        .distinct()
+    )
+
+
+def _judged(matches: DataFrame, longest: int) -> DataFrame:
+    """The ``notices`` of each text with any."""
+    size, containment = F.size("shared"), F.col("containment")
+
+    def outdoes(rival: Column) -> Column:
+        common = F.size(F.array_intersect("shared", rival["shared"]))
+        is_wider = (common == size) & (F.size(rival["shared"]) > size)
+        is_as_complete = rival["containment"] == containment
+        return (
+            (rival["label"] != F.col("label"))
+            & (F.greatest(rival["start"], "start") < F.least(rival["end"], "end"))
+            & (2 * common >= F.least(size, F.size(rival["shared"])))
+            & ((rival["containment"] > containment) | (is_as_complete & is_wider))
+        )
+
+    nearby = Window.partitionBy("digest").orderBy("start").rangeBetween(-2 * longest, 2 * longest)
+    rivals = F.collect_list(F.struct("start", "end", "label", "shared", containment)).over(nearby)
+    notice = F.struct("start", "label", containment, "outdone")
+    return (
+        matches.withColumn("rivals", rivals)
+        .withColumn("outdone", F.exists("rivals", outdoes))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )

@@ -1,5 +1,7 @@
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -16,14 +18,25 @@ def brute_force(text, min_percent):
         for at, window in enumerate(windows(words, len(name.split())))
         if " ".join(window) == name
     ]
-    templates = [(plain_words(notice), label) for notice, label in LICENSE_NOTICES.items()]
-    stride = max(len(template) for template, _ in templates)
-    notices = set()
-    for start in range(0, max(len(words) - stride, 1), stride):
-        for template, label in templates:
-            shared, size = len(set(template) & set(words[start:][: 2 * stride])), len(set(template))
-            if 100 * shared >= min_percent * size:
-                notices.add((start, label, shared / size))
+    matches = []
+    for notice, label in LICENSE_NOTICES.items():
+        template = set(windows(plain_words(notice), 2))
+        stride = 2 ** math.ceil(math.log2(len(plain_words(notice))))
+        for start in range(0, len(words), stride):
+            shared = template.intersection(pairwise(words[start : start + 2 * stride + 1]))
+            if 100 * len(shared) >= min_percent * len(template):
+                block = set(range(start, start + 2 * stride))
+                matches.append((block, label, shared, len(shared) / len(template)))
+
+    def is_outdone(block, label, shared, containment):
+        return any(
+            (share > containment or (share == containment and tokens > shared))
+            and 2 * len(tokens & shared) >= min(len(tokens), len(shared))
+            for places, name, tokens, share in matches
+            if name != label and places & block
+        )
+
+    notices = {(min(match[0]), match[1], match[3], is_outdone(*match)) for match in matches}
     return len(words), tuple(sorted(mentions)), tuple(sorted(notices))
 
 
@@ -46,10 +59,45 @@ def test_notices_add_labels_to_those_of_the_names():
     texts = ["Licensed under CC BY-NC 4.0.", rewrapped, "cc\nBY, mit licensed, cc-by", "plain"]
     rows = scan_licenses(documents(enumerate(texts))).orderBy("doc_id").collect()
     assert [row.licenses for row in rows] == [["cc-by", "cc-by-nc"], ["bsd"], ["cc-by"], []]
-    assert [row.license_score for row in rows] == [1, 18 / 19, 0, 0]
+    assert [row.license_score for row in rows] == [1, 18 / 20, 0, 0]
     assert rows[2].mentions == [(0, "cc-by"), (4, "cc-by")]
 
 
+HEADER = (
+    "This library is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU {}General Public License as published by the Free Software Foundation; either "
+    "version 2.1 of the License, or (at your option) any later version."
+)
+DEED = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+NEAR_MISSES = {
+    "All seats in the hall were reserved for the human rights lecture.": [],
+    "The MIT student was released under bail and lost the driving license.": [],
+    "The general public is free to use this version of the software under the terms.": [],
+    DEED.format(""): ["cc-by"],
+    DEED.format("-NoDerivatives"): ["cc-by-nd"],
+    DEED.format("-NonCommercial-NoDerivs"): ["cc-by-nc-nd"],
+    DEED.format("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"],
+    HEADER.format(""): ["gpl"],
+    HEADER.format("Lesser "): ["lgpl"],
+    f"{HEADER.format('Affero ')} All rights reserved.": ["agpl", "all-rights-reserved"],
+    f"{DEED.format('-ShareAlike')} {prose(0, 70)} {DEED.format('')}": ["cc-by", "cc-by-sa"],
+}
+
+
+def test_prose_gets_no_label_and_a_variant_only_its_own_wherever_blocks_are_cut():
+    texts = [(f"{prose(0, lead)} {text}", text) for text in NEAR_MISSES for lead in range(130)]
+    rows = scan_licenses(documents((0, text, None, case) for text, case in texts)).collect()
+    assert {(row.source, *row.licenses) for row in rows} == {
+        (text, *labels) for text, labels in NEAR_MISSES.items()
+    }
+
+
+def test_another_template_changes_no_unrelated_match():
+    docs = documents(enumerate(f"{prose(0, 50)} {text}" for text in NEAR_MISSES))
+    more = LICENSE_NOTICES | {prose("unrelated", 170): "made-up"}
+    assert sorted(scan_licenses(docs, more).collect()) == sorted(scan_licenses(docs).collect())
+
+
 def test_nothing_is_found_without_templates_or_names():
     row = scan_licenses(documents([(1, "MIT License")]), notices={"...": "x"}, names={}).first()
     assert (row.n_words, row.licenses) == (2, [])
