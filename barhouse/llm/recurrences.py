@@ -3,10 +3,15 @@
 Each occurrence is linked to the nearest earlier document, its witness, and not to the first. No
 document then has to supply a much-copied passage to all its copies. There is a window per word,
 so windows and links travel in compressed packs, at about ten bytes each.
+
+No step makes more than ``FAN_OUT`` packs, so packs stay full however large the corpus is. If there
+are more buckets, a pack goes to a range of them, and is dealt again by :func:`relay`.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,12 +33,14 @@ from barhouse.llm.batches import (
 PACKS = "bucket long, count int, pack binary"
 WANTED = "doc_id long, wanted array<struct<doc_id: long, places: array<long>>>"
 
+FAN_OUT = 4096
+
+# `route` is a record's bucket, counted from the first in the range that its pack goes to.
 # `several` marks a window that its document holds more than once. `shift` is the window's place
 # in its document less its `place` in the witness, and so is constant along a copied passage.
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("place", "<u4"), ("several", "u1")])
-_LINK = np.dtype(
-    [("witness", "<i8"), ("doc_id", "<i8"), ("several", "u1"), ("shift", "<u4"), ("place", "<u4")]
-)
+_ROUTE, _DOC_ID, _PLACE = ("route", "<u4"), ("doc_id", "<i8"), ("place", "<u4")
+WINDOW = np.dtype([_ROUTE, ("hash", "<u8"), _DOC_ID, _PLACE, ("several", "u1")])
+LINK = np.dtype([_ROUTE, ("witness", "<i8"), _DOC_ID, ("several", "u1"), ("shift", "<u4"), _PLACE])
 
 
 def first_place(text: bytes) -> int:
@@ -55,29 +62,41 @@ def scatter(batches: Batches, width: int, buckets: int) -> Batches:
         windows = np.concatenate([windows, holders[run_starts(holders["hash"])]])
         salt = mixed(windows["hash"] + windows["doc_id"].view(np.uint64)).sum()
         windows["hash"][shared] = routes[shared] = mixed(windows["hash"][shared] ^ salt)
-        yield _deal(windows, routes, buckets)
+        windows["route"] = routes % np.uint64(buckets)
+        yield _deal(windows, 0, buckets)
+
+
+def range_after(buckets: int) -> int:
+    """How many buckets a pack may be bound for, once records for ``buckets`` have been dealt."""
+    return math.ceil(buckets / FAN_OUT)
+
+
+def relay(packs: pa.Table, kind: np.dtype, buckets: int) -> pa.Table:
+    """Deal some packs, which are all bound for the same range of ``buckets``, one step further."""
+    return pa.table(_deal(_gather(packs, kind), packs["bucket"][0].as_py(), buckets))
 
 
 def link(bucket: pa.Table, buckets: int) -> pa.Table:
     """Link each window of a bucket to its witness, and deal the links into buckets by witness."""
-    windows = _gather(bucket, _WINDOW)
+    windows = _gather(bucket, WINDOW)
     holders = _once_per_document(windows[_shared(windows)])
     is_later = np.flatnonzero(~run_starts(holders["hash"]))
     later, earlier = holders[is_later], holders[is_later - 1]
 
-    links = np.empty(len(later), _LINK)
+    links = np.zeros(len(later), LINK)
     links["witness"], links["place"] = earlier["doc_id"], earlier["place"]
     links["doc_id"], links["several"] = later["doc_id"], later["several"]
     links["shift"] = later["place"] - earlier["place"]
     links = _in_order(links)
-    return pa.table(_deal(links, mixed(links["witness"].view(np.uint64)), buckets))
+    links["route"] = mixed(links["witness"].view(np.uint64)) % np.uint64(buckets)
+    return pa.table(_deal(links, 0, buckets))
 
 
 def tile(bucket: pa.Table, width: int) -> pa.Table:
     """For each witness, the ``places`` of enough windows to cover what later documents share."""
-    links = _in_order(_gather(bucket, _LINK))
+    links = _in_order(_gather(bucket, LINK))
     along_passage = links["place"] - np.arange(len(links))
-    starts, ends = runs(*(links[field] for field in _LINK.names[:-1]), along_passage)
+    starts, ends = runs(*(links[field] for field in LINK.names[:-1]), along_passage)
     is_tile = (ragged_index(ends - starts)[1] % width == 0) | (links["several"] == 1)
     is_tile[ends - 1] = True
 
@@ -100,7 +119,7 @@ def _windows(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
     row, place = ragged_index(np.maximum(words.counts - width + 1, 0))
     at = offsets_of(words.counts)[row] + place
     texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-    windows = np.zeros(len(row), _WINDOW)
+    windows = np.zeros(len(row), WINDOW)
     windows["hash"] = window_hashes(hashes, width)[at]
     windows["doc_id"] = chunk["doc_id"].to_numpy()[row]
     windows["place"] = np.array([first_place(text) for text in texts])[row] + place
@@ -127,15 +146,16 @@ def _in_order(records: np.ndarray) -> np.ndarray:
     return records.take(np.lexsort([records[field] for field in reversed(records.dtype.names)]))
 
 
-def _deal(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    records, bucket = records.take(order), bucket[order]
-    starts, ends = runs(bucket)
+def _deal(records: np.ndarray, first_bucket: int, buckets: int) -> pa.RecordBatch:
+    width = range_after(buckets)
+    ranges, records["route"] = np.divmod(records["route"], np.uint32(width))
+    order = np.argsort(ranges.astype(np.min_scalar_type(FAN_OUT)), kind="stable")
+    records, ranges = records.take(order), ranges[order]
+    starts, ends = runs(ranges)
     packs = [_pack(records[start:end]) for start, end in zip(starts, ends)]
     return pa.record_batch(
         {
-            "bucket": bucket[starts].astype(np.int64),
+            "bucket": first_bucket + ranges[starts].astype(np.int64) * width,
             "count": (ends - starts).astype(np.int32),
             "pack": pa.array(packs, pa.binary()),
         }

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,16 +61,30 @@ def _wanted_phrases(texts: DataFrame, width: int) -> DataFrame:
     tasks = shuffle_partitions(texts.sparkSession)
     buckets = tasks * max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / tasks), 1)
     scatter = partial(recurrences.scatter, width=width, buckets=buckets)
-    return (
-        texts.mapInArrow(scatter, recurrences.PACKS)
+    links = (
+        _delivered(texts.mapInArrow(scatter, recurrences.PACKS), recurrences.WINDOW, buckets)
         # These buckets are even, so dealing them out in turn balances tasks better than hashing.
         .withColumn("task", (F.col("bucket") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "bucket")
         .applyInArrow(lambda windows: recurrences.link(windows, buckets), recurrences.PACKS)
-        .groupBy("bucket")
-        .applyInArrow(lambda links: recurrences.tile(links, width), recurrences.WANTED)
     )
+    by_witness = _delivered(links, recurrences.LINK, buckets).groupBy("bucket")
+    return by_witness.applyInArrow(lambda links: recurrences.tile(links, width), recurrences.WANTED)
+
+
+def _delivered(packs: DataFrame, kind: np.dtype, buckets: int) -> DataFrame:
+    """Relay packs until each is bound for one bucket. One relay serves over 100 TB of text.
+
+    A range is relayed in as many shares as it has buckets, so a share is the size of a bucket.
+    """
+    if (width := recurrences.range_after(buckets)) == 1:
+        return packs
+    shares = packs.withColumn("share", F.pmod(F.xxhash64("pack"), F.lit(width)))
+    relayed = shares.groupBy("bucket", "share").applyInArrow(
+        lambda share: recurrences.relay(share, kind, width), recurrences.PACKS
+    )
+    return _delivered(relayed, kind, width)
 
 
 def _cut_phrases(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

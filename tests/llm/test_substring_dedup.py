@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -37,7 +38,9 @@ def found(rows, width):
         yield row.doc_id, row.n_words, row.n_removed, tuple(spaced_words(row.kept_text))
 
 
-def test_odd_rows_and_near_copies_match_brute_force():
+@pytest.mark.parametrize("fan_out", [recurrences.FAN_OUT, 3, 2], ids=["direct", "relay", "relays"])
+def test_odd_rows_and_near_copies_match_brute_force(monkeypatch, fan_out):
+    monkeypatch.setattr(recurrences, "FAN_OUT", fan_out)
     copies = [(n, f"{prose(n, n % 7)} {edited(PASSAGE, n % 4, n)}") for n in range(80)]
     rows = random.Random(0).sample([*copies, *ODD_DOCUMENTS], 80 + len(ODD_DOCUMENTS))
     assert Counter(found(rows, 13)) == Counter(brute_force(rows, 13))
@@ -70,3 +73,16 @@ def test_a_passage_in_every_document_floods_no_bucket():
     for batch in recurrences.scatter(iter(batches), width=3, buckets=100):
         sizes.update(dict(zip(batch["bucket"].to_pylist(), batch["count"].to_pylist())))
     assert max(sizes.values()) < 500
+
+
+def test_a_chunk_costs_about_the_same_in_a_corpus_of_any_size():
+    chunk = pa.record_batch({"doc_id": range(1200), "text": [prose(n, 600) for n in range(1200)]})
+
+    def seconds_and_bytes(corpus_bytes):
+        started = time.process_time()
+        (packs,) = recurrences.scatter(iter([chunk]), width=13, buckets=corpus_bytes // 2**23)
+        assert len(packs) <= recurrences.FAN_OUT
+        return time.process_time() - started, packs.nbytes
+
+    small, huge = (min(seconds_and_bytes(size) for _ in range(3)) for size in (2**29, 10**14))
+    assert huge[0] < 2 * small[0] and huge[1] < 2 * small[1]
