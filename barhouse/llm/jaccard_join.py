@@ -5,8 +5,8 @@
    boilerplate makes frequent blocks, which are spared.
 3. Buckets with the same best-connected node merge into a canopy, so that a text is sent to a few
    tasks and not to one per block. Large canopies are cut into tiles of bounded size.
-4. Within a tile, Hamming distances of sketches rule out most pairs, and the rest are verified on
-   their shingle sets.
+4. Tiles get only stored sketches at first, whose Hamming distances rule out most pairs. Texts are
+   fetched for the nodes that still have a partner, and their links are verified on shingle sets.
 
 Shingles are compared by 64-bit hash. Words lie between ASCII white space and ignore ASCII case.
 A text with fewer words than a shingle has the whole sequence as its one shingle.
@@ -20,6 +20,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barhouse.llm import parity_sketch
 from barhouse.llm.bloom import probably_among
@@ -34,6 +35,10 @@ SHINGLES_PER_PART = 500_000
 # Each text also counts as this many shingles, which bounds the pairs in a tile of short texts.
 _SHINGLES_PER_TEXT = 250
 
+_TILE = ("canopy", "low_part", "high_part")
+
+_TileStep = Callable[[pa.Table, Similarity], pa.Table]
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), part_size: int = SHINGLES_PER_PART
@@ -162,6 +167,8 @@ class _Join:
         self._members = store(_canopies(self.nodes).join(loads, "node"))
         needed = probably_among(texts.drop("doc_id"), self._members, "digest")
         self._texts = store(needed.dropDuplicates(["digest"]))
+        compact = partial(parity_sketch.compact_sketches, similarity=similarity)
+        self._sketches = store(self._texts.mapInArrow(compact, parity_sketch.COMPACT))
 
     def roots(self) -> DataFrame:
         """``node, root`` for the nodes that links connect to a lower one.
@@ -193,12 +200,18 @@ class _Join:
     def _merge(self, tiles: DataFrame) -> DataFrame:
         return store(self._verify(tiles, parity_sketch.merge_components, parity_sketch.STARS))
 
-    def _verify(
-        self, tiles: DataFrame, step: Callable[[pa.Table, Similarity], pa.Table], schema: str
-    ) -> DataFrame:
-        key, similarity = ("canopy", "low_part", "high_part"), self._similarity
-        placed = tiles.select(*key, "part", "component", "digest").join(self._texts, "digest")
-        tasks = fan_out(placed.drop("digest"), *key).groupBy(*key)
+    def _verify(self, tiles: DataFrame, step: _TileStep, schema: str) -> DataFrame:
+        with_texts = self._candidates(tiles).join(self._texts, "digest")
+        return self._per_tile(with_texts.drop("digest"), step, schema)
+
+    def _candidates(self, tiles: DataFrame) -> DataFrame:
+        """The places in tiles for which sketches cannot rule out a link."""
+        placed = tiles.select(*_TILE, "part", "component", "digest").join(self._sketches, "digest")
+        schema = placed.drop("sketch").schema
+        return store(self._per_tile(placed, parity_sketch.keep_candidates, schema))
+
+    def _per_tile(self, rows: DataFrame, step: _TileStep, schema: StructType | str) -> DataFrame:
+        similarity, tasks = self._similarity, fan_out(rows, *_TILE).groupBy(*_TILE)
         return tasks.applyInArrow(lambda tile: step(tile, similarity), schema)
 
 

@@ -28,6 +28,7 @@ SKETCHED = """
     digest binary, first_id long, n_shingles long,
     bands array<struct<spare: int, keys: array<long>>>
 """
+COMPACT = "digest binary, n_shingles long, sketch binary"
 STARS = "node long, root long"
 PAIRS = "node long, other long, jaccard double"
 
@@ -113,14 +114,31 @@ def folded_sketches(sets: list[np.ndarray]) -> np.ndarray:
     return sketches
 
 
-def _links(
-    tile: pa.Table, similarity: Similarity, component: np.ndarray
+def compact_sketches(batches: Batches, similarity: Similarity) -> Batches:
+    """Replace each ``text`` by a sketch of 65,536 bits, as the two-byte numbers of those set."""
+    for chunk in chunks(batches):
+        sets = shingle_sets(chunk["text"], similarity.shingle_words)
+        sketches = pa.array([set_bits(shingles).tobytes() for shingles in sets], pa.binary())
+        sizes = [len(shingles) for shingles in sets]
+        yield pa.record_batch({"digest": chunk["digest"], "n_shingles": sizes, "sketch": sketches})
+
+
+def set_bits(shingles: np.ndarray) -> np.ndarray:
+    """The bits of a 65,536-bit sketch that the shingles flip an odd number of times."""
+    flipped = np.sort(shingles.astype(np.uint16))
+    starts, ends = runs(flipped)
+    return flipped[starts[(ends - starts) % 2 == 1]]
+
+
+def _close_pairs(
+    tile: pa.Table, sets: list[np.ndarray], similarity: Similarity, component: np.ndarray
 ) -> Iterator[tuple[int, int, float]]:
-    """Verified links between rows of different components, which the caller may merge meanwhile."""
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
+    """Rows whose ``sets`` differ little enough for a link, and the similarity that this means.
+
+    Only rows of different components are compared, and the caller may merge those meanwhile.
+    """
+    sizes, part = tile["n_shingles"].to_numpy(), tile["part"].to_numpy()
     sketches = folded_sketches(sets)
-    part = tile["part"].to_numpy()
     within_part = tile["low_part"][0] == tile["high_part"][0]
     for one in range(1, len(sets)):
         open_pairs = (component[:one] != component[one]) & (within_part | (part[:one] != part[one]))
@@ -130,29 +148,47 @@ def _links(
         close = others[is_close][np.argsort(distance[is_close])]
         while len(close):
             other, close = close[0], close[1:]
-            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            union = sizes[one] + sizes[other] - shared
-            if 100 * shared >= similarity.min_percent * union:
-                yield one, other, shared / union
+            different = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
+            total = sizes[one] + sizes[other]
+            if different <= similarity.max_difference(total):
+                yield one, other, (total - different) / (total + different)
                 close = close[component[close] != component[one]]
 
 
+def _merged(tile: pa.Table, sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
+    """For each row, the lowest component that close pairs lead to."""
+    merged = tile["component"].to_numpy().copy()
+    for one, other, _ in _close_pairs(tile, sets, similarity, merged):
+        low, high = sorted(merged[[one, other]])
+        merged[merged == high] = low
+    return merged
+
+
+def _shingles(tile: pa.Table, similarity: Similarity) -> list[np.ndarray]:
+    return shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+
+
+def keep_candidates(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The rows of a tile whose component, going by each ``sketch``, may link with another."""
+    sketches = [np.frombuffer(bits, np.uint16) for bits in tile["sketch"].to_pylist()]
+    merged = _merged(tile, sketches, similarity)
+    grown = merged[merged != tile["component"].to_numpy()]
+    return tile.filter(np.isin(merged, grown)).drop_columns("sketch")
+
+
 def merge_components(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Point each ``component`` of a tile to the lowest one that its links reach."""
     before = tile["component"].to_numpy()
-    after = before.copy()
-    for one, other, _ in _links(tile, similarity, after):
-        low, high = sorted(after[[one, other]])
-        after[after == high] = low
+    after = _merged(tile, _shingles(tile, similarity), similarity)
     return pa.table({"node": before[before != after], "root": after[before != after]})
 
 
 def list_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Every link of a tile in which each text is a ``component`` of its own."""
-    nodes = tile["component"].to_numpy()
+    nodes, sets = tile["component"].to_numpy(), _shingles(tile, similarity)
     rows = [
         {"node": min(nodes[[one, other]]), "other": max(nodes[[one, other]]), "jaccard": jaccard}
-        for one, other, jaccard in _links(tile, similarity, nodes)
+        for one, other, jaccard in _close_pairs(tile, sets, similarity, nodes)
     ]
     schema = pa.schema({"node": pa.int64(), "other": pa.int64(), "jaccard": pa.float64()})
     return pa.Table.from_pylist(rows, schema)

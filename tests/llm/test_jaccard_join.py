@@ -105,6 +105,24 @@ def test_work_grows_with_a_large_group_and_not_with_its_square(monkeypatch):
     assert sum(placements) < 10 * len(near_copies)
 
 
+def test_texts_just_short_of_the_threshold_are_not_sent_from_tile_to_tile(monkeypatch):
+    sketches, texts, candidates = [], [], jaccard_join._Join._candidates
+
+    def counting(join, tiles):
+        found = candidates(join, tiles)
+        sketches.append(tiles.count())
+        texts.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join._Join, "_candidates", counting)
+    # Any two of these form letters share about 78% of their shingles.
+    letters = [f"{prose('form', 181)} {prose(n, 25)}" for n in range(800)]
+    docs = documents(enumerate([*letters, f"{letters[7]} postscript"]))
+    grouped = near_duplicate_groups(docs, part_size=30_000)
+    assert counted(grouped.where("doc_id != component_id"), "component_id") == {(7,): 1}
+    assert sum(sketches) > 10 * len(letters) and sum(texts) < len(letters) / 4
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.integers(1, 600), st.integers(30, 100), st.floats(0, 1), st.integers(0, 2**32))
 def test_sets_right_at_the_threshold_pass_both_filters(shared, min_percent, split, seed):
@@ -115,6 +133,7 @@ def test_sets_right_at_the_threshold_pass_both_filters(shared, min_percent, spli
 
     one, other = parity_sketch.folded_sketches(sets)
     assert np.bitwise_count(one ^ other).sum() <= different
+    assert len(np.setxor1d(*map(parity_sketch.set_bits, sets))) <= different
 
     # The worst order puts the shared keys last, where they are spared first.
     bands = itertools.product(*(parity_sketch.band_keys(members, similarity) for members in sets))
