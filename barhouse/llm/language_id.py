@@ -24,8 +24,6 @@ from barhouse.llm.tables import literal_table, packed, store, unpacked, workspac
 from barhouse.operators.ranking import top_per_group
 from barhouse.operators.skew import fan_out
 
-MAX_LANGUAGES = 500
-
 # ISO 639-1 codes by family. A language that is not listed forms a family of its own.
 FAMILIES = {
     "baltic": ("lt", "lv"),
@@ -59,20 +57,22 @@ def train_language_classifier(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_side: int = 1000,
+    max_languages: int = 500,
 ) -> LanguageClassifier:
     """Learn from ``text`` and ``lang``, passing over null languages and texts without a letter.
 
     Each side of an SVM gets about ``texts_per_side`` distinct texts at most, split evenly over its
     languages. They are chosen by their hash, so neither copies nor row order change the model.
-    More than ``MAX_LANGUAGES`` labels are refused.
+
+    Every SVM takes 256 KB on each executor, so more than ``max_languages`` labels raise an error.
     """
     usable = labelled.where(F.isnotnull("lang") & _has_letter())
     texts = usable.select("lang", F.xxhash64("text").alias("key"), "text")
     with workspace(labelled.sparkSession):
         keys = store(texts.select("lang", "key").distinct())
-        sizes = dict(keys.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+        sizes = dict(keys.groupBy("lang").count().limit(max_languages + 1).collect())
+        if len(sizes) > max_languages:
+            raise ValueError(f"The labels name more than {max_languages} languages.")
         chosen = _lowest_keys(keys, sizes, texts_per_side)
         learned = _by_family(sorted(sizes), families)
 
@@ -139,6 +139,9 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Equal texts get equal predictions. No rows are shuffled.
+
+    The family with the widest margin wins, and in it the language with most duels won and then the
+    best worst duel. What still ties goes to the language code that sorts first, or to its family.
     """
     model = docs.sparkSession.sparkContext.broadcast(
         (classifier.families, classifier.family_svms, classifier.duel_svms)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 import string
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from barhouse.llm.batches import Batches, chunks, runs
+from barhouse.llm.batches import Batches, chunks, offsets_of, runs
 
 FITTED = "contest int, weights array<float>"
 PREDICTED = "lang_pred string, family_pred string, score double"
@@ -21,6 +21,9 @@ _LONGEST_NGRAM = 4
 _FIBONACCI_MULTIPLIER = np.uint32(2654435769)
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b) in string.ascii_letters else 32 for b in range(256))
 
+# The text that is predicted at once. Its n-grams then fit the processor's cache.
+_MATRIX_BYTES = 2**16
+
 _PENALTY, _MAX_EPOCHS, _TOLERANCE = 1.0, 20, 0.05
 _EXCERPT_WORDS = (1, 3, 8)
 
@@ -35,13 +38,17 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
         yield text.decode(errors="replace").lower().encode().translate(_LETTERS_ONLY).split()
 
 
+def _hashed(grams: np.ndarray) -> np.ndarray:
+    return grams * _FIBONACCI_MULTIPLIER >> (32 - FEATURE_BITS)
+
+
 def features(words: Sequence[bytes]) -> Vector:
     """The hashed byte n-grams of some words and the roots of their shares: a unit vector."""
     letters = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
     grams = [letters]
     for length in range(1, _LONGEST_NGRAM):
         grams.append(grams[-1][:-1] << 8 | letters[length:])
-    hashed = np.sort(np.concatenate(grams) * _FIBONACCI_MULTIPLIER >> (32 - FEATURE_BITS))
+    hashed = np.sort(_hashed(np.concatenate(grams)))
     starts, ends = runs(hashed)
     return hashed[starts], np.sqrt((ends - starts) / len(hashed), dtype=np.float32)
 
@@ -83,43 +90,80 @@ def fit_contest(examples: pa.Table) -> pa.Table:
     return pa.table({"contest": examples["contest"][:1], "weights": [fit_svm(vectors, signs)]})
 
 
-def _margins(vector: Vector, svms: np.ndarray) -> np.ndarray:
-    index, values = vector
-    return (svms.take(index, axis=1) * values).sum(axis=1, dtype=np.float64)
-
-
-def _best_against_rest(margins: np.ndarray) -> tuple[int, float]:
-    if not len(margins):
-        return 0, 1.0
-    return margins.argmax(), 1 / np.exp((margins - margins.max()) * _ODDS_PER_MARGIN / 2).sum()
-
-
-def _best_in_duels(margins: np.ndarray, rivals: int) -> tuple[int, float]:
-    """The rival with most wins, then the best worst duel, and its chance in that duel."""
-    duels = np.full((rivals, rivals), np.inf)
-    for (one, other), margin in zip(itertools.combinations(range(rivals), 2), margins):
-        duels[one, other], duels[other, one] = margin, -margin
-    wins, worst = (duels > 0).sum(axis=1), duels.min(axis=1)
-    winner = np.lexsort((worst, wins))[-1]
-    return winner, 1 / (1 + np.exp(-_ODDS_PER_MARGIN * worst[winner]))
+class _Matrix(NamedTuple):
+    """The feature vectors of many texts, end to end, and the number of features in each."""
+
+    index: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+
+    def margins(self, svms: np.ndarray) -> np.ndarray:
+        """A row per text and a column per SVM."""
+        starts, margins = offsets_of(self.lengths)[:-1], np.empty((len(self.lengths), len(svms)))
+        for column, weights in enumerate(svms):
+            terms = weights.take(self.index) * self.values
+            margins[:, column] = np.add.reduceat(terms, starts, dtype=np.float64)
+        return margins
+
+    def of(self, wanted: np.ndarray) -> _Matrix:
+        """The texts that a mask marks."""
+        entries = np.repeat(wanted, self.lengths)
+        return _Matrix(self.index[entries], self.values[entries], self.lengths[wanted])
+
+
+def _feature_matrix(texts: Sequence[Sequence[bytes]]) -> _Matrix:
+    """The :func:`features` of all texts by one sort, on a key of the text's number and the hash."""
+    lines = [b" %b " % b" ".join(words) for words in texts]
+    letters = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint32)
+    numbers = np.arange(len(lines), dtype=np.min_scalar_type(len(lines) << FEATURE_BITS))
+    owners = np.repeat(numbers << FEATURE_BITS, [len(line) for line in lines])
+    keys, grams = [], letters
+    for shift in range(_LONGEST_NGRAM):
+        first, last = owners[: len(grams)], owners[shift:]
+        keys.append((first | _hashed(grams))[first == last])
+        grams = grams[:-1] << 8 | letters[shift + 1 :]
+
+    ordered = np.sort(np.concatenate(keys))
+    starts, ends = runs(ordered)
+    edges = np.append(np.searchsorted(ordered, numbers << FEATURE_BITS), len(ordered))
+    lengths = np.diff(np.searchsorted(starts, edges))
+    shares = (ends - starts) / np.repeat(np.diff(edges), lengths)
+    return _Matrix(ordered[starts] % 2**FEATURE_BITS, np.sqrt(shares, dtype=np.float32), lengths)
+
+
+def _best_against_rest(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's first family with the widest margin, and its chance."""
+    if not margins.shape[1]:
+        return np.zeros(len(margins), np.int64), np.ones(len(margins))
+    behind = margins - margins.max(axis=1, keepdims=True)
+    return margins.argmax(axis=1), 1 / np.exp(behind * _ODDS_PER_MARGIN / 2).sum(axis=1)
+
+
+def _best_in_duels(margins: np.ndarray, rivals: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first rival with most wins and then the best worst duel, and its chance in that duel."""
+    duels = np.full((len(margins), rivals, rivals), np.inf)
+    one, other = np.triu_indices(rivals, 1)
+    duels[:, one, other], duels[:, other, one] = margins, -margins
+    wins = (duels > 0).sum(axis=2)
+    worst = np.where(wins == wins.max(axis=1, keepdims=True), duels.min(axis=2), -np.inf)
+    return worst.argmax(axis=1), 1 / (1 + np.exp(-_ODDS_PER_MARGIN * worst.max(axis=1)))
 
 
 def predict(batches: Batches, model: Broadcast) -> Batches:
     """Choose a family for each ``text``, then a language by that family's duels."""
     families, family_svms, duel_svms = model.value
-    names = list(families)
-
-    def decide(words: list[bytes]) -> tuple[str, str, float]:
-        if not words or not names:
-            return UNDETERMINED, UNDETERMINED, 0.0
-        vector = features(words)
-        choice, family_chance = _best_against_rest(_margins(vector, family_svms))
-        family, rivals = names[choice], families[names[choice]]
-        choice, chance = _best_in_duels(_margins(vector, duel_svms[family]), len(rivals))
-        return rivals[choice], family, float(family_chance * chance)
-
-    for chunk in chunks(batches):
-        lang, family, score = map(list, zip(*map(decide, _words(chunk["text"]))))
+    for chunk in chunks(batches, _MATRIX_BYTES):
+        texts = list(_words(chunk["text"]))
+        matrix, has_words = _feature_matrix(texts), np.array(list(map(bool, texts)))
+        choices, family_chances = _best_against_rest(matrix.margins(family_svms))
+        lang, family = np.full((2, len(texts)), UNDETERMINED, object)
+        score = np.zeros(len(texts))
+        for number, (name, rivals) in enumerate(families.items()):
+            if (chosen := has_words & (choices == number)).any():
+                margins = matrix.of(chosen).margins(duel_svms[name])
+                winners, chances = _best_in_duels(margins, len(rivals))
+                lang[chosen], family[chosen] = np.array(rivals, object)[winners], name
+                score[chosen] = family_chances[chosen] * chances
         yield pa.record_batch(
             {"row": chunk["row"], "lang_pred": lang, "family_pred": family, "score": score}
         )

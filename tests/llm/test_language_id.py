@@ -1,3 +1,8 @@
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -56,6 +61,64 @@ def test_training_on_no_language_or_a_single_one(lang, expected):
     assert counted(predicted, "lang_pred", "score") == {expected: 1}
 
 
+def plain_vector(text):
+    words = re.findall(b"[a-z\x80-\xff]+", text.lower().encode())
+    line = b" " + b" ".join(words) + b" "
+    grams = [line[at : at + n] for n in (1, 2, 3, 4) for at in range(len(line) - n + 1)]
+    vector = np.zeros(2**16)
+    for gram, count in Counter(grams).items():
+        vector[int.from_bytes(gram) * 2654435769 % 2**32 >> 16] += count / len(grams)
+    return np.sqrt(vector)
+
+
+def plain_svm(rows, ours, theirs):
+    """The exact minimum of the squared hinge loss, by projected gradient steps on its dual."""
+    sides = [(text, 1 if lang in ours else -1) for _, text, lang in rows if lang in ours + theirs]
+    vectors, signs = np.array([plain_vector(text) for text, _ in sides]), [s for _, s in sides]
+    signed = vectors * np.array(signs)[:, None]
+    system = signed @ signed.T + np.diag([signs.count(sign) / len(signs) for sign in signs])
+    duals, rate = np.zeros(len(signs)), 1 / np.linalg.norm(system, 2)
+    for _ in range(3000):
+        duals = np.maximum(duals - rate * (system @ duals - 1), 0)
+    return duals @ signed
+
+
+def test_predictions_match_a_hierarchy_that_is_trained_on_one_machine(monkeypatch):
+    for name, value in {"_EXCERPT_WORDS": (), "_TOLERANCE": 1e-7, "_MAX_EPOCHS": 500}.items():
+        monkeypatch.setattr(linear_svm, name, value)
+    families, rows = {"three": ["de", "en", "fr"], "one": ["es"]}, labelled(range(8), 12)
+    learned = train_language_classifier(documents(rows), families)
+    against_rest = plain_svm(rows, families["three"], families["one"])
+    duels = {(a, b): plain_svm(rows, [a], [b]) for a, b in combinations(families["three"], 2)}
+    duels |= {(b, a): -weights for (a, b), weights in duels.items()}
+
+    pairs = combinations(SYLLABLES, 2)
+    mixed = [f"{prose(n, 2, a)} {prose(-n, 2, b).title()}, 7!" for a, b in pairs for n in range(15)]
+    for row in identify_languages(documents(enumerate(mixed)), learned).collect():
+        vector = plain_vector(row.text)
+        family = "three" if against_rest @ vector > 0 else "one"
+        results = {}
+        for lang in families[family]:
+            margins = [weights @ vector for (a, _), weights in duels.items() if a == lang]
+            results[lang] = sum(margin > 0 for margin in margins), min(margins, default=np.inf)
+        lang = max(results, key=results.get)
+        odds = np.exp(-3 * np.array([abs(against_rest @ vector), results[lang][1]]))
+        assert (row.family_pred, row.lang_pred) == (family, lang)
+        assert row.score == pytest.approx(np.prod(1 / (1 + odds)), abs=1e-4)
+
+
+def test_ties_go_to_the_first_language(classifier):
+    duels = {family: 0 * svms for family, svms in classifier.duel_svms.items()}
+    undecided = replace(classifier, family_svms=0 * classifier.family_svms, duel_svms=duels)
+    predicted = identify_languages(documents([(1, "que")]), undecided)
+    assert counted(predicted, "lang_pred", "score") == {("de", 0.25): 1}
+
+
+def test_more_languages_than_allowed_are_refused():
+    with pytest.raises(ValueError, match="more than 3 languages"):
+        train_language_classifier(documents(TRAINING), max_languages=3)
+
+
 def test_the_solver_reaches_the_minimum_of_a_known_problem():
     vectors = [(np.array([feature]), np.ones(1)) for feature in (0, 1)]
     # w**2 / 2 + (1 - w)**2 is least at w = 2 / 3.
