@@ -9,7 +9,7 @@ probability is then a plain sum over its n-grams, which a join and an aggregatio
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.llm import ngrams
-from barhouse.llm.batches import Batches
 from barhouse.llm.bloom import shifted
 from barhouse.llm.ngrams import key_of, token_names
 from barhouse.llm.tables import literal_table, packed, stacked, store, unpacked, workspace
 from barhouse.llm.text import or_empty
 from barhouse.operators.skew import spread_join
 
-WAVES = 3
+WAVES = 4
 
 # Weights are whole millionths of a nat, so that sums do not depend on the order of their terms.
 _UNITS_PER_NAT = 10**6
@@ -40,7 +39,8 @@ _MIN_BROADCAST_COUNT = 3
 class LanguageModel:
     """``weights`` holds ``gram, weight, raw``, the last being the n-gram's count in training.
 
-    Every token also adds ``base_weight``, the log probability of a word of unknown shape.
+    An n-gram has one row or two, which add up. Every token also adds ``base_weight``, the log
+    probability of a word of unknown shape.
     """
 
     order: int
@@ -49,43 +49,46 @@ class LanguageModel:
     trained_tokens: int
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Of one length: the n-grams that stay, their contexts, and how many have counts 1 to 4."""
-
-    grams: DataFrame
-    contexts: DataFrame
-    counts_of_counts: Sequence[int]
-
-
 def train_language_model(
-    texts: DataFrame, order: int = 3, min_count: int = 2, waves: int = WAVES
+    texts: DataFrame, order: int = 3, min_count: int = 1, waves: int = WAVES
 ) -> LanguageModel:
     """Count the n-grams of every ``text``, whose words lie between ASCII white space.
 
-    The vocabulary has no limit, and never leaves the executors. N-grams that occur under
-    ``min_count`` times give their mass to shorter ones, and such words to the words of their shape.
+    The model holds every word and n-gram, and never leaves the executors. If ``min_count`` is
+    raised, rarer n-grams give their mass to shorter ones, and rarer words to those of their shape.
     A null text is an empty sentence. Without any text, all tokens are equally likely.
 
-    N-grams are counted in ``waves``, which divides the disk needed and does not change the model.
+    The work is done in ``waves``, which divides the disk needed and does not change the model.
     """
     if not 1 <= order <= 64 or waves < 1:
         raise ValueError("The order must be from 1 to 64, and there must be at least one wave.")
-    texts = texts.select(or_empty().alias("text"))
-    with workspace(texts.sparkSession) as keep:
-        shapes, shorter, unknown = _word_prior(texts)
-        terms = [shapes.selectExpr("shape AS gram", "ln(words + 1) AS nats", "words AS raw")]
-        for level in _levels(texts, order, min_count, waves):
-            contexts, shorter = _interpolate(level, shorter)
-            terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS nats", "raw"))
-            terms.append(shorter.selectExpr("gram", "ln(gain) AS nats", "raw"))
-        weight = F.round(F.sum("nats") * _UNITS_PER_NAT).cast("long")
-        weights = keep(
-            stacked(terms).groupBy("gram").agg(weight.alias("weight"), F.max("raw").alias("raw"))
-        )
+    texts, spark = texts.select(or_empty().alias("text")), texts.sparkSession
+    with workspace(spark) as keep:
+        shapes, prior, unknown = _word_prior(texts)
+        counted = [_count_wave(texts, order, wave, waves) for wave in range(waves)]
+        words, *longer = map(stacked, zip(*counted))
+        sums = (F.sum(name).alias(name) for name in ("raw", "count"))
+        words = store(words.groupBy(token_names(1)).agg(*sums))
+        estimator = _Estimator([_discounts_of(counts) for counts in (words, *longer)], min_count)
+
+        unigrams, word_weights = estimator.interpolate(words, 1, prior)
+        shape_weights = shapes.selectExpr("shape AS gram", "ln(words + 1) AS nats", "words AS raw")
+        parts = [keep(_in_units(word_weights.union(shape_weights)))]
+        for _, *levels in counted:
+            with workspace(spark):
+                shorter = unigrams
+                for length, counts in enumerate(levels, 2):
+                    shorter, level_weights = estimator.interpolate(counts, length, shorter)
+                    parts.append(keep(_in_units(level_weights)))
     # Gram 0 is the empty context, which every token backs off from.
-    backoff, tokens = weights.where("gram = 0").select("weight", "raw").first() or (0, 0)
-    return LanguageModel(order, weights, backoff + math.log(unknown) * _UNITS_PER_NAT, tokens)
+    backoff, tokens = parts[0].where("gram = 0").select("weight", "raw").first() or (0, 0)
+    base_weight = backoff + math.log(unknown) * _UNITS_PER_NAT
+    return LanguageModel(order, stacked(parts), base_weight, tokens)
+
+
+def _in_units(terms: DataFrame) -> DataFrame:
+    weight = F.rint(F.col("nats") * _UNITS_PER_NAT).cast("long")
+    return terms.select("gram", weight.alias("weight"), "raw")
 
 
 def _word_prior(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
@@ -104,63 +107,24 @@ def _word_prior(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return shapes, spread_join(words, shapes, ["shape"]).select("gram", p).union(end), unknown
 
 
-def _levels(texts: DataFrame, order: int, min_count: int, waves: int) -> list[_Level]:
-    """A level per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
+def _count_wave(texts: DataFrame, order: int, wave: int, waves: int) -> list[DataFrame]:
+    """A table per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
 
     An n-gram's wave follows from its last token but one, which its context holds too, as does any
     suffix longer than a word. So only the unigrams have to be added up across waves.
     """
     schema = ", ".join(f"{name} long" for name in token_names(order))
     raw, rows = F.sum("raw").alias("raw"), F.count("*").alias("count")
-    parts: dict[int, list[_Level]] = {length: [] for length in range(2, order + 1)}
-    unigrams = []
-    for wave in range(waves):
-        with workspace(texts.sparkSession) as keep:
-            cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
-            counts = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
-            counts = counts.withColumn("raw", F.col("count"))
-            for length in reversed(parts):
-                counts = store(counts)
-                parts[length].append(_pruned(counts, length, min_count, keep))
-                counts = counts.groupBy(token_names(length - 1)).agg(raw, rows)
-            unigrams.append(keep(counts))
-    words = stacked(unigrams).groupBy(token_names(1)).agg(raw, F.sum("count").alias("count"))
-    return [_pruned(store(words), 1, min_count, store), *map(_merged, parts.values())]
-
-
-def _pruned(
-    counts: DataFrame, length: int, min_count: int, keep: Callable[[DataFrame], DataFrame]
-) -> _Level:
-    """Drop the rare n-grams once they have been counted into their contexts and the discounts."""
-    tokens, count, stays = token_names(length), F.col("count"), F.col("raw") >= min_count
-    grams = counts.select(
-        key_of(tokens).alias("gram"),
-        key_of(tokens[1:]).alias("context"),
-        # A unigram backs off to its own row of the prior.
-        key_of(tokens[:-1] or tokens).alias("suffix"),
-        "raw",
-        count,
-        F.least(count, F.lit(3)).alias("band"),
-    )
-    contexts = grams.groupBy("context").agg(
-        F.sum(count).alias("total"),
-        F.sum("raw").alias("raw"),
-        F.sum(F.when(stays, count)).alias("staying"),
-        *(F.count_if(stays & (F.col("band") == n)).alias(f"in_band_{n}") for n in (1, 2, 3)),
-    )
-    return _Level(
-        keep(grams.where(stays)),
-        keep(contexts.where(F.isnotnull("staying"))),
-        counts.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first(),
-    )
+    cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
+    longest = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
+    levels = [store(longest).withColumn("raw", F.col("count"))]
+    for length in range(order - 1, 0, -1):
+        levels.insert(0, store(levels[0].groupBy(token_names(length)).agg(raw, rows)))
+    return levels
 
 
-def _merged(parts: Sequence[_Level]) -> _Level:
-    return _Level(
-        stacked(part.grams for part in parts),
-        stacked(part.contexts for part in parts),
-        [sum(counts) for counts in zip(*(part.counts_of_counts for part in parts))],
-    )
+def _discounts_of(counts: DataFrame) -> tuple[float, ...]:
+    return discounts(*counts.agg(*(F.count_if(F.col("count") == n) for n in (1, 2, 3, 4))).first())
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -172,22 +136,67 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _interpolate(level: _Level, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each context's ``backoff`` share, and each n-gram's ``p`` and ``gain`` over backing off.
+@dataclass(frozen=True)
+class _Estimator:
+    """Turns counts into weights, given the ``discounts`` of each length from 1.
 
-    All sides of the joins are stored tables, so a hot context or suffix is split over many tasks.
+    Most contexts have a total count of 1, and so back off by the first discount. That share is part
+    of the weight of every n-gram that can be a context. Only the other contexts are stored and
+    joined, and they get a second row that corrects it.
     """
-    by_band = discounts(*level.counts_of_counts)
-    discounted = sum(F.col(f"in_band_{n}") * discount for n, discount in enumerate(by_band, 1))
-    backoff = 1 - (F.col("staying") - discounted) / F.col("total")
-    contexts = level.contexts.select("context", "total", "raw", backoff.alias("backoff"))
-    backed_off = F.col("backoff") * F.col("p")
-    p = (F.col("count") - F.lit(list(by_band))[F.col("band") - 1]) / F.col("total") + backed_off
-    return contexts, store(
-        level.grams.join(contexts.drop("raw"), "context")
-        .join(shorter.select(F.col("gram").alias("suffix"), "p"), "suffix")
-        .select("gram", "raw", p.alias("p"), (p / backed_off).alias("gain"))
-    )
+
+    discounts: Sequence[tuple[float, ...]]
+    min_count: int
+
+    def interpolate(
+        self, counts: DataFrame, length: int, shorter: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``p`` of each ``gram`` of one length, and the terms in ``nats`` that it adds.
+
+        All sides of the joins are stored, so a hot context or suffix is split over many tasks.
+        """
+        tokens, by_band = token_names(length), self.discounts[length - 1]
+        count, stays = F.col("count"), F.col("raw") >= self.min_count
+        mass = count - F.lit(list(by_band))[F.least(count, F.lit(3)) - 1]
+        # The empty context and the start of a text are no n-grams, so no weight holds their share.
+        is_ngram = F.col(tokens[1]) != ngrams.START if length > 1 else F.lit(False)
+        contexts = store(
+            counts.groupBy(key_of(tokens[1:]).alias("context"), is_ngram.alias("is_ngram"))
+            .agg(
+                F.sum(count).alias("total"),
+                F.sum("raw").alias("raw"),
+                *(F.count_if(stays & (count == n)).alias(f"with_{n}") for n in (1, 2)),
+                F.count_if(stays & (count > 2)).alias("with_3"),
+                F.sum(count * stays.cast("int")).alias("staying"),
+            )
+            .where(stays & ((F.col("total") > 1) | ~F.col("is_ngram")))
+        )
+        discounted = sum(F.col(f"with_{n}") * discount for n, discount in enumerate(by_band, 1))
+        backoff = 1 - (F.col("staying") - discounted) / F.col("total")
+        contexts = contexts.withColumn("backoff", backoff)
+
+        is_top = length == len(self.discounts)
+        usual_share = F.lit(1.0 if is_top else self.discounts[length][0])
+        grams = counts.where(stays).select(
+            key_of(tokens).alias("gram"),
+            key_of(tokens[1:]).alias("context"),
+            # A unigram backs off to its own row of the prior.
+            key_of(tokens[:-1] or tokens).alias("suffix"),
+            (F.col(tokens[0]) != ngrams.END).alias("goes_on"),
+            "raw",
+            count,
+        )
+        backed_off = F.coalesce("backoff", F.lit(by_band[0])) * F.col("p")
+        p = mass / F.coalesce("total", F.lit(1)) + backed_off
+        gain = p / backed_off * F.when(F.col("goes_on"), usual_share).otherwise(1.0)
+        weighed = (
+            grams.join(contexts.select("context", "total", "backoff"), "context", "left")
+            .join(shorter.select(F.col("gram").alias("suffix"), "p"), "suffix")
+            .select("gram", F.ln(gain).alias("nats"), "raw", p.alias("p"))
+        )
+        weighed = weighed if is_top else store(weighed)
+        unusual = F.col("backoff") / F.when(F.col("is_ngram"), by_band[0]).otherwise(1.0)
+        return weighed, weighed.drop("p").union(contexts.select("context", F.ln(unusual), "raw"))
 
 
 def with_perplexity(
@@ -199,12 +208,12 @@ def with_perplexity(
     ``repetition`` is the share of them whose n-gram has already occurred in the text.
 
     The most frequent n-grams would be the join's hot keys, so up to ``max_broadcast`` of them are
-    broadcast instead. The others are joined with the sharded table. Rows are scored in ``waves``,
-    which divides the disk that this takes. Neither setting changes the result.
+    broadcast instead. The others are joined with the sharded table, in ``waves`` that each take a
+    share of the keys and so of the disk. Neither setting changes the result.
     """
     is_frequent = F.col("raw") >= _lowest_broadcast_count(model.weights, max_broadcast)
     rare = model.weights.where(~is_frequent).select("gram", "weight")
-    frequent = model.weights.where(is_frequent).select("gram", "weight").toArrow()
+    frequent = model.weights.where(is_frequent).groupBy("gram").sum("weight").toArrow()
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
     weigh = partial(ngrams.weigh, order=model.order, tables=tables)
@@ -212,8 +221,8 @@ def with_perplexity(
     # The struct needs a field even if the rows have no column but their text.
     rows = packed(texts, text=or_empty())
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit(False)))
-    wave = F.pmod(F.xxhash64("text"), F.lit(waves))
-    weighed = stacked(_total_weights(rows.where(wave == n), weigh, rare) for n in range(waves))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(ngrams.WEIGHED)])
+    weighed = _total_weights(rows.mapInArrow(weigh, schema), rare, waves)
     tables.destroy()
     log_perplexity = -(F.col("weight") / F.col("n_tokens") + model.base_weight) / _UNITS_PER_NAT
     repetition = F.col("n_repeats") / F.col("n_tokens")
@@ -248,21 +257,20 @@ def _bitmap(rare: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _total_weights(
-    rows: DataFrame, weigh: Callable[[Batches], Batches], rare: DataFrame
-) -> DataFrame:
-    """``row, n_tokens, weight``: what ``weigh`` finds in place, plus what the join finds."""
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(ngrams.WEIGHED)])
-    with workspace(rows.sparkSession) as keep:
-        weighed = store(
-            rows.mapInArrow(weigh, schema).withColumn("serial", F.monotonically_increasing_id())
-        )
-        looked_up = (
-            weighed.select("serial", F.explode("pending").alias("gram"))
-            .join(rare, "gram")
-            .groupBy("serial")
-            .agg(F.sum("weight").alias("rare_weight"))
-        )
+def _total_weights(weighed: DataFrame, rare: DataFrame, waves: int) -> DataFrame:
+    """Add to each row's ``weight`` that of its ``pending`` n-grams."""
+    with workspace(weighed.sparkSession) as keep:
+        weighed = store(weighed.withColumn("serial", F.monotonically_increasing_id()))
+        pending = weighed.select("serial", F.explode("pending").alias("gram"))
+
+        def by_row(found: DataFrame) -> DataFrame:
+            return found.groupBy("serial").agg(F.sum("rare_weight").alias("rare_weight"))
+
+        def look_up(wave: int) -> DataFrame:
+            in_wave = F.pmod("gram", F.lit(waves)) == wave
+            shard = rare.where(in_wave).withColumnRenamed("weight", "rare_weight")
+            return store(by_row(pending.where(in_wave).join(shard, "gram")))
+
         total = (F.col("weight") + F.zeroifnull("rare_weight")).alias("weight")
-        completed = weighed.join(looked_up, "serial", "left")
+        completed = weighed.join(by_row(stacked(map(look_up, range(waves)))), "serial", "left")
         return keep(completed.select("row", "n_tokens", "n_repeats", total))

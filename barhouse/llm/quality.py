@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.kneser_ney import train_language_model, with_perplexity
+from barhouse.llm.kneser_ney import WAVES, train_language_model, with_perplexity
 from barhouse.llm.tables import packed, store, unpacked, workspace
 from barhouse.llm.text import WHITESPACE, or_empty, text_digest
 from barhouse.operators.skew import spread_join
@@ -27,20 +27,22 @@ class QualityRule:
     """How the model is trained and where each language is cut.
 
     One in ``hold_out_every`` distinct trusted texts is held out. A language's cutoff is ``slack``
-    times the ``trusted_quantile`` of its held-out perplexities. With fewer than ``min_held_out`` of
-    them it is no lower than that of all languages together, and it is never below the
-    ``corpus_quantile`` of all the language's documents.
+    times the ``trusted_quantile`` of its held-out perplexities. A few texts tend to put so high a
+    quantile too low. So where that of all languages together is higher, the two are averaged on a
+    log scale, with the pooled one counting as ``pooled_weight`` texts. A language without held-out
+    texts thus gets the pooled cutoff. The documents being judged have no say in it.
 
-    A text that loops over a few ordinary words has an ordinary perplexity. So a perplexity is not
-    believed if more than ``max_repetition`` of the n-grams behind it repeat earlier ones.
+    For ``order``, ``min_count`` and ``waves`` see :func:`train_language_model`. A text is
+    ``repetitive`` if more than ``max_repetition`` of its n-grams repeat earlier ones.
     """
 
     order: int = 3
+    min_count: int = 1
+    waves: int = WAVES
     hold_out_every: int = 5
     trusted_quantile: float = 0.995
     slack: float = 2.0
-    min_held_out: int = 200
-    corpus_quantile: float = 0.5
+    pooled_weight: int = 200
     max_repetition: float = 0.6
 
 
@@ -60,15 +62,18 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_quality(
     docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
-    """Add ``n_words``, ``perplexity``, ``quantile``, ``cutoff``, ``repetition`` and ``keep``.
+    """Add ``n_words``, ``perplexity``, ``quantile``, ``cutoff`` and ``keep``.
+
+    ``keep`` goes by perplexity alone. A text that loops over a few ordinary words has an ordinary
+    perplexity, so ``repetition`` and the flag ``repetitive`` are added for the caller to act on.
 
     Both tables have ``text`` and ``lang``. Quantile and cutoff are those of the row's language,
     and a null language is a language of its own. Repeats of a trusted text count once. Null and
-    blank documents have no perplexity and are not kept. Rows that tie are judged alike, and
-    without any trusted text all documents with words are kept.
+    blank documents have no perplexity and are not kept. Rows that tie are judged alike. If no
+    trusted text is held out there is no cutoff, and all documents with words are kept.
     """
-    judged = _judged(docs, trusted, rule)
-    return unpacked(judged, "n_words", "perplexity", "quantile", "cutoff", "repetition", "keep")
+    added = "n_words", "perplexity", "quantile", "cutoff", "keep", "repetition", "repetitive"
+    return unpacked(_judged(docs, trusted, rule), *added)
 
 
 def drop_low_quality(
@@ -92,7 +97,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
             .agg(F.count_if("held_out").alias("held_out"), F.count_if("in_corpus").alias("docs"))
         )
         scale = store(_scale(histogram, rule))
-        passes = (F.col("step") <= F.col("last_step")) & ~F.col("loops")
+        passes = F.col("step") <= F.coalesce("last_step", "step")
         verdicts = keep(
             scores.where("in_corpus")
             .distinct()
@@ -104,6 +109,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
                 "quantile",
                 F.exp(F.col("last_step") / _STEPS_PER_NAT).alias("cutoff"),
                 "repetition",
+                (F.col("repetition") > rule.max_repetition).alias("repetitive"),
                 F.coalesce(passes, F.lit(False)).alias("keep"),
             )
         )
@@ -119,13 +125,13 @@ def _scores(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
     is_held_out = F.pmod(F.xxhash64("digest"), F.lit(rule.hold_out_every)) == 0
     has_words = F.col("text").rlike(f"[^{WHITESPACE}]")
     distinct = store(keyed(trusted).where(has_words).dropDuplicates(list(_keys())))
-    model = train_language_model(distinct.where(~is_held_out), rule.order)
+    training = distinct.where(~is_held_out)
+    model = train_language_model(training, rule.order, rule.min_count, rule.waves)
     texts = keyed(docs).withColumn("held_out", F.lit(False))
     texts = texts.union(distinct.where(is_held_out).withColumn("held_out", F.lit(True)))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT))
-    loops = (F.col("repetition") > rule.max_repetition) & F.lit(model.trained_tokens > 0)
-    scored = with_perplexity(texts, model)
-    return scored.withColumns({"step": step, "loops": loops, "in_corpus": ~F.col("held_out")})
+    scored = with_perplexity(texts, model, waves=rule.waves)
+    return scored.withColumns({"step": step, "in_corpus": ~F.col("held_out")})
 
 
 def _scale(histogram: DataFrame, rule: QualityRule) -> DataFrame:
@@ -135,10 +141,7 @@ def _scale(histogram: DataFrame, rule: QualityRule) -> DataFrame:
     def share(counts: str) -> Column:
         return F.try_divide(F.sum(counts).over(whole.orderBy("step")), F.sum(counts).over(whole))
 
-    def first_step(shares: str, quantile: float) -> Column:
-        return F.min(F.when(F.col(shares) >= quantile, F.col("step")))
-
-    trusted_step = first_step("trusted_share", rule.trusted_quantile)
+    trusted_step = F.min(F.when(F.col("trusted_share") >= rule.trusted_quantile, F.col("step")))
     (pooled_step,) = (
         histogram.groupBy(F.lit("all").alias("language"), "step")
         .agg(F.sum("held_out").alias("held_out"))
@@ -146,12 +149,11 @@ def _scale(histogram: DataFrame, rule: QualityRule) -> DataFrame:
         .agg(trusted_step)
         .first()
     )
-    has_few = F.sum("held_out").over(whole) < rule.min_held_out
-    by_trusted = F.greatest(trusted_step.over(whole), F.when(has_few, F.lit(pooled_step)))
-    last_step = F.greatest(
-        by_trusted + round(math.log(rule.slack) * _STEPS_PER_NAT),
-        first_step("quantile", rule.corpus_quantile).over(whole),
-    )
+    pooled, held_out = F.lit(pooled_step).cast("long"), F.sum("held_out").over(whole)
+    own = F.coalesce(trusted_step.over(whole), pooled)
+    pooled_share = F.try_divide(F.lit(rule.pooled_weight), held_out + rule.pooled_weight)
+    blended = own + F.ceil(F.greatest((pooled - own) * pooled_share, F.lit(0.0)))
+    last_step = blended + round(math.log(rule.slack) * _STEPS_PER_NAT)
     return histogram.withColumns(
         {"quantile": share("docs"), "trusted_share": share("held_out")}
     ).select("language", "step", "quantile", last_step.alias("last_step"))

@@ -139,9 +139,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and its verdict."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_quality(docs, trusted_documents(docs, read_table(spark, data_dir, "labels")))
-    return scored.select(
-        "doc_id", "lang", "n_words", "perplexity", "quantile", "cutoff", "keep", "repetition"
-    )
+    verdict = "n_words", "perplexity", "quantile", "cutoff", "keep"
+    return scored.select("doc_id", "lang", *verdict, "repetition", "repetitive")
 
 
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,10 @@ def test_quality_verdicts_agree_with_the_labels(outcomes, folders):
     rows = outcomes["document_quality", "sample"].result().toPandas()
     for name in ("labels", "documents"):
         rows = rows.merge(stored(folders["sample"], name).to_pandas())
-    assert rows.keep[rows.quality == 1].mean() >= 0.99
-    assert rows.keep[rows.quality == 0].mean() <= 0.1
+    passes = rows.keep & ~rows.repetitive
+    assert passes[rows.quality == 1].mean() >= 0.99
+    assert passes[rows.quality == 0].mean() <= 0.1
+    assert list(rows.keep) == list(rows.perplexity <= rows.cutoff)
 
 
 def test_a_license_at_the_end_of_a_very_long_text_is_placed(outcomes):

@@ -1,12 +1,17 @@
+import hashlib
 import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
+import numpy as np
 import pytest
+import xxhash
 
 from barhouse.llm import kneser_ney, quality
 from tests.llm.corpus import ODD_DOCUMENTS, counted, documents, prose, spaced_words, table
+from tests.support import frame
 
 
 def zipf_text(seed, length):
@@ -15,7 +20,7 @@ def zipf_text(seed, length):
 
 
 def shape(word):
-    return re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-zé]+", "a", word)))
+    return re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-zäèéñó]+", "a", word)))
 
 
 TRAINING = [*(zipf_text(seed, seed) for seed in range(90)), "a café or a Bar, or a café"]
@@ -114,11 +119,13 @@ def test_junk_goes_and_clean_text_stays_in_every_language():
     clean = [(0, prose(-n, 80, lang), lang) for n in range(1, 60) for lang in ("en", "fr")]
     # Text that is corrupted on purpose, for the test.
     junk = [(1, text.upper().replace(" ", "!! "), lang) for _, text, lang in clean[:30]]
-    junk += [(1, (" ".join(text.split()[:6]) + " ") * 20, lang) for _, text, lang in clean[:4]]
+    loops = [(1, (" ".join(text.split()[:6]) + " ") * 20, lang) for _, text, lang in clean[:4]]
     blank = [(2, None, "en"), (2, "\n", None)]
-    rule = quality.QualityRule(min_held_out=10)
-    rows = quality.score_quality(documents(clean * 2 + junk + blank), documents(trusted), rule)
-    assert counted(rows, "doc_id", "keep") == {(0, True): 236, (1, False): 34, (2, False): 2}
+    docs, rule = documents(clean * 2 + junk + loops + blank), quality.QualityRule(pooled_weight=10)
+    rows = quality.score_quality(docs, documents(trusted), rule)
+    passes = rows.selectExpr("doc_id", "keep AND NOT repetitive")
+    assert counted(passes, "*") == {(0, True): 236, (1, False): 34, (2, False): 2}
+    assert counted(rows.where("repetitive"), "text") == Counter(row[1:2] for row in loops)
 
     scored = rows.where("doc_id < 2").collect()
     assert len({(row.lang, row.cutoff) for row in scored}) == len({r.cutoff for r in scored}) == 2
@@ -128,6 +135,47 @@ def test_junk_goes_and_clean_text_stays_in_every_language():
         assert low / len(peers) <= row.quantile <= high / len(peers)
 
 
+def test_verdicts_match_brute_force_where_junk_prevails_or_nothing_is_trusted():
+    rule = quality.QualityRule(waves=1, trusted_quantile=0.9, pooled_weight=30)
+    sizes = {"en": 300, "fr": 40, "es": 15}
+    trusted = [(n, prose(n, 40, lang), lang) for lang, size in sizes.items() for n in range(size)]
+    clean = [(0, prose(-n, 40, lang), lang) for n in range(1, 11) for lang in (*sizes, "de")]
+    # Text that is corrupted on purpose, for the test.
+    garbled = [prose(-n, 40).upper().replace(" ", "!! ") for n in range(40)]
+    junk = [(1, text, lang) for text in garbled for lang in ("en", None)]
+    rows = quality.score_quality(documents(clean + junk), documents(trusted), rule).collect()
+
+    def is_held_out(text):
+        digest = xxhash.xxh64_digest(hashlib.sha256(text.encode()).digest()[:16], seed=42)
+        return int.from_bytes(digest, signed=True) % rule.hold_out_every == 0
+
+    model = TextbookModel([text for _, text, _ in trusted if not is_held_out(text)], 3, 1)
+    held_out = [(row[2], model.log_perplexity(row[1])) for row in trusted if is_held_out(row[1])]
+
+    def quantile(values):
+        ranked = enumerate(sorted(values), 1)
+        return next(value for rank, value in ranked if rank / len(values) >= rule.trusted_quantile)
+
+    pooled = quantile([value for _, value in held_out])
+    for row in rows:
+        values = [value for lang, value in held_out if lang == row.lang]
+        own = quantile(values) if values else pooled
+        blended = np.average([own, pooled], weights=[len(values), rule.pooled_weight])
+        cutoff = rule.slack * math.exp(max(own, blended))
+        assert row.cutoff == pytest.approx(cutoff, rel=0.003)
+        assert row.keep == (math.exp(model.log_perplexity(row.text)) <= cutoff)
+    assert not any(row.keep for row in rows if row.doc_id == 1)
+    assert all(row.keep for row in rows if row.doc_id == 0 and row.lang == "en")
+
+
+def test_the_cutoff_moves_smoothly_with_the_number_of_held_out_texts():
+    rows = [(str(n), 5000, n, 1) for n in range(150, 250)] + [("large", 8000, 10**6, 1)]
+    histogram = frame(rows, "language string, step long, held_out long, docs long")
+    scale = quality._scale(histogram, quality.QualityRule()).where("step = 5000")
+    steps = [row.last_step for row in sorted(scale.collect())]
+    assert all(0 <= before - after <= 10 for before, after in pairwise(steps))
+
+
 def test_without_trusted_text_every_document_with_words_is_kept():
     kept = quality.drop_low_quality(documents(ODD_DOCUMENTS), documents([]))
     assert counted(kept, "*") == Counter(row for row in ODD_DOCUMENTS if spaced_words(row[1]))
