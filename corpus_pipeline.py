@@ -3,13 +3,15 @@
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The data folder holds ``documents``,
 ``labels`` and ``benchmark`` as ``<table>.parquet``.
 
-Every stage takes what the one before kept. It passes extra columns through, accepts nulls in any
-column and repeated rows, and turns an empty table into an empty table.
+Every stage takes what the one before kept. It accepts nulls in any column and repeated rows, and
+turns an empty table into an empty table. Extra columns pass through, unless they have the name of
+one that the last stage adds.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row per document and ``epoch`` of the training mix. Blank texts are never taken."""
+    """Give a row per document and epoch of the training mix. Blank texts are never taken.
+
+    ``epoch``, ``n_words`` and ``truncated`` are added, and replace input columns of those names.
+    """
     n_chars = F.when(F.col("truncated"), F.length("text")).otherwise(F.col("n_chars"))
     return mix_sources(docs, TRAINING_MIX).withColumn("n_chars", n_chars)
 
@@ -61,11 +66,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared scratch and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with workspace(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of([stage for _, stage in STAGES], spark, sf_dir)
+
+
+def _result_of(stages: Sequence[Callable], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's input is made within its workspace, and so is freed once its result is stored."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, last = stages
+    with workspace(spark) as keep:
+        return keep(last(spark, _result_of(earlier, spark, sf_dir), sf_dir))
 
 
 def main(arguments: list[str] | None = None) -> None:

@@ -96,6 +96,15 @@ def test_a_stage_that_needs_words_drops_blank_rows_and_takes_the_long_one(outcom
     assert 9005 in ids and not ids & {9002, 9003, 9004}
 
 
+def test_the_mix_replaces_columns_with_the_names_of_its_own(spark):
+    added = ["epoch", "n_words", "truncated"]
+    docs = table("documents", [(1, "a b", "en", "web", 3)])
+    clashing = docs.withColumns({name.title(): F.lit("old") for name in added})
+    mixed = STAGES["source_mixing"](spark, clashing, "")
+    assert mixed.columns[-3:] == added and len(mixed.columns) == len(clashing.columns)
+    assert counted(mixed, *added) == {(0, 2, False): 1}
+
+
 def test_archiving_ignores_foreign_columns(tmp_path):
     archives = write_warc(with_foreign_columns(table("pages", ODD_PAGES)), str(tmp_path))
     records = read_warc(with_foreign_columns(archives))
