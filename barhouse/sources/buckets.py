@@ -1,10 +1,10 @@
-"""Bars stored by ticker and in date order, so that windows over a history need no shuffle."""
+"""Folders of rows in sorted buckets by a key, which Spark can group or join without a shuffle."""
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +20,39 @@ from barhouse.sources import files
 _BYTES_PER_BUCKET = 64 * 2**20
 
 
+def write_buckets(rows: DataFrame, folder: str, buckets: int, order: Sequence[str]) -> None:
+    """Fill a folder with ``rows`` in ``order``, whose first column also decides their bucket.
+
+    Rows that come partitioned by that column into as many partitions make one file per bucket.
+    """
+    with _passing_name(rows.sparkSession) as name:
+        writer = rows.write.bucketBy(buckets, order[0]).sortBy(*order).mode("overwrite")
+        writer.saveAsTable(name, "parquet", path=files.qualified(rows.sparkSession, folder))
+
+
+def read_buckets(
+    spark: SparkSession, folder: str, schema: StructType, buckets: int, order: Sequence[str]
+) -> DataFrame:
+    """The rows that :func:`write_buckets` stored, in this or any other application."""
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
+            f" LOCATION {sql_literal(files.qualified(spark, folder))}"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark learns of buckets only from its catalog. Dropping the name leaves the files alone."""
+    name = f"barhouse_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class BucketedBars:
     """The current bars of a price table, with each ticker's history in one sorted file.
@@ -52,35 +85,14 @@ class BucketedBars:
         by_size = math.ceil(input_bytes(prices) / _BYTES_PER_BUCKET)
         buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), most)
         bars = current_bars_by_ticker(prices.to(self.schema), partitions=buckets)
-        with self._catalog_entry() as name:
-            writer = bars.write.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._location)
+        write_buckets(bars, self.path, buckets, BAR_KEY)
         files.touch(self.spark, f"{self.path}/_BUCKETS_{buckets}")
 
     def read(self) -> DataFrame:
-        """The bars as last laid out, by this or any other application."""
+        """The bars as last laid out."""
         if not (buckets := self._buckets()):
             return files.no_rows(self.spark, self.schema)
-        with self._catalog_entry() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet"
-                f" CLUSTERED BY (ticker) SORTED BY ({', '.join(BAR_KEY)}) INTO {buckets} BUCKETS"
-                f" LOCATION {sql_literal(self._location)}"
-            )
-            return self.spark.table(name)
-
-    @property
-    def _location(self) -> str:
-        return files.qualified(self.spark, self.path)
+        return read_buckets(self.spark, self.path, self.schema, buckets, BAR_KEY)
 
     def _buckets(self) -> int:
         return int(next(files.suffixes(self.spark, f"{self.path}/_BUCKETS_"), 0))
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark learns of buckets only from its catalog, so the files get a passing name there."""
-        name = f"bucketed_bars_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

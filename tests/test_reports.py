@@ -74,7 +74,7 @@ def test_a_layout_is_shared_until_a_price_changes(spark, built):
     other.prices.upsert(frame([price("DAILY", session(260), 1.0)]))
     assert not built.histories.is_current() and stored_bars(built) == len(MARKET) + 1
     assert reports.lay_out_histories(built).count() == len(MARKET) + 1
-    assert not spark.catalog.listTables(pattern="bucketed_bars_*")
+    assert not spark.catalog.listTables(pattern="barhouse_buckets_*")
 
 
 def test_the_months_side_by_side_end_with_the_current_one():
