@@ -78,7 +78,7 @@ def test_a_chat_worked_out_by_hand():
 
 
 def test_reading_reports_broken_texts_and_keeps_other_columns():
-    texts = ["### user: a</turn>\n", "### user: a", "user: a</turn>\n", "### a### : </turn>\n", None]
+    texts = ["### user: a</turn>\n", "### user: a", "user: </turn>\n", "### a### : </turn>\n", None]
     schema = "row int, text string, loss_spans array<struct<start: long, end: long>>"
     read = read_chats(frame([(n, text, None) for n, text in enumerate(texts)], schema))
     assert [(row.turns, row.loss_text, row.problem) for row in sorted(read.collect())] == [
