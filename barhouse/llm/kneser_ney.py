@@ -1,52 +1,48 @@
-"""An interpolated modified Kneser-Ney language model, counted and applied by joins.
+"""An interpolated modified Kneser-Ney language model, counted by Spark and applied by a join.
 
 The estimator is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). The model is stored as one additive weight per n-gram: the log of what the n-gram
-gains over backing off, plus the log of its own back-off share as a context. A text's log
-probability is then a plain sum over its n-grams, which a join and an aggregation can compute.
+Modeling" (1998). Training is aggregation alone: the model is a sharded table of each n-gram's count
+and each context's total and back-off share. To score, texts are cut into blocks, each block is
+joined with the counts of its own n-grams, and the probabilities are interpolated in place.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from barhouse.llm import ngrams
-from barhouse.llm.bloom import shifted
-from barhouse.llm.ngrams import key_of, token_names
-from barhouse.llm.tables import literal_table, packed, stacked, store, unpacked, workspace
+from barhouse.llm.ngrams import Smoothing, key_of, token_names
+from barhouse.llm.shards import KINDS, ShardedTable
+from barhouse.llm.tables import packed, stacked, store, unpacked, workspace
 from barhouse.llm.text import or_empty
-from barhouse.operators.skew import spread_join
+from barhouse.sources.scratch import new_folder
 
-WAVES = 4
+WAVES = 6
 
-# Weights are whole millionths of a nat, so that sums do not depend on the order of their terms.
-_UNITS_PER_NAT = 10**6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# N-grams seen less often are the bulk of a model, and too seldom needed to send to every task.
-_MIN_BROADCAST_COUNT = 3
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` holds ``gram, weight, raw``, the last being the n-gram's count in training.
+    """The stored ``counts``, and the few numbers with which they are turned into probabilities."""
 
-    An n-gram has one row or two, which add up. Every token also adds ``base_weight``, the log
-    probability of a word of unknown shape.
-    """
+    counts: ShardedTable
+    smoothing: Smoothing
 
-    order: int
-    weights: DataFrame
-    base_weight: float
-    trained_tokens: int
+
+@dataclass(frozen=True)
+class _Level:
+    """Of one length: the n-grams that stay, their contexts, and how many have counts 1 to 4."""
+
+    grams: DataFrame
+    contexts: DataFrame
+    counts_of_counts: Sequence[int]
 
 
 def train_language_model(
@@ -58,73 +54,91 @@ def train_language_model(
     raised, rarer n-grams give their mass to shorter ones, and rarer words to those of their shape.
     A null text is an empty sentence. Without any text, all tokens are equally likely.
 
-    The work is done in ``waves``, which divides the disk needed and does not change the model.
+    N-grams are counted in ``waves``, which divides the disk needed and does not change the model.
     """
     if not 1 <= order <= 64 or waves < 1:
         raise ValueError("The order must be from 1 to 64, and there must be at least one wave.")
-    texts, spark = texts.select(or_empty().alias("text")), texts.sparkSession
-    with workspace(spark) as keep:
-        shapes, prior, unknown = _word_prior(texts)
-        counted = [_count_wave(texts, order, wave, waves) for wave in range(waves)]
-        words, *longer = map(stacked, zip(*counted))
-        sums = (F.sum(name).alias(name) for name in ("raw", "count"))
-        words = store(words.groupBy(token_names(1)).agg(*sums))
-        estimator = _Estimator([_discounts_of(counts) for counts in (words, *longer)], min_count)
-
-        unigrams, word_weights = estimator.interpolate(words, 1, prior)
-        shape_weights = shapes.selectExpr("shape AS gram", "ln(words + 1) AS nats", "words AS raw")
-        parts = [keep(_in_units(word_weights.union(shape_weights)))]
-        for _, *levels in counted:
-            with workspace(spark):
-                shorter = unigrams
-                for length, counts in enumerate(levels, 2):
-                    shorter, level_weights = estimator.interpolate(counts, length, shorter)
-                    parts.append(keep(_in_units(level_weights)))
-    # Gram 0 is the empty context, which every token backs off from.
-    backoff, tokens = parts[0].where("gram = 0").select("weight", "raw").first() or (0, 0)
-    base_weight = backoff + math.log(unknown) * _UNITS_PER_NAT
-    return LanguageModel(order, stacked(parts), base_weight, tokens)
-
-
-def _in_units(terms: DataFrame) -> DataFrame:
-    weight = F.rint(F.col("nats") * _UNITS_PER_NAT).cast("long")
-    return terms.select("gram", weight.alias("weight"), "raw")
-
-
-def _word_prior(texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    texts = texts.select(or_empty().alias("text"))
+    folder = new_folder(texts.sparkSession, "language-model")
+    with workspace(texts.sparkSession):
+        shapes, unknown = _word_prior(texts)
+        levels = _levels(texts, order, min_count, waves)
+        by_length = [discounts(*level.counts_of_counts) for level in levels]
+        entries = stacked([shapes, *map(_level_entries, levels, by_length)])
+        return LanguageModel(ShardedTable.write(entries, folder), Smoothing(by_length, unknown))
+
+
+def _entry(key: Column, kind: int, value: Column) -> list[Column]:
+    return [(key.bitwiseAND(-KINDS) + kind).alias("key"), value.cast("double").alias("value")]
+
+
+def _word_prior(texts: DataFrame) -> tuple[DataFrame, float]:
     """The distribution that unigrams back off to: a shape, and then one of its spellings.
 
     Shapes are weighted by their distinct words plus one. Each has room for the whole vocabulary
-    and one word more. Returns the ``words`` of each ``shape``, the ``p`` of each known ``gram``,
-    and the probability of a word of unknown shape, which is also that of a text's end.
+    and one word more. Returns each shape's number of words, and the probability of a word of
+    unknown shape, which is also that of a text's end.
     """
-    words = store(texts.mapInArrow(ngrams.shaped_words, ngrams.SHAPED).distinct())
-    shapes = store(words.groupBy("shape").agg(F.count("*").alias("words")))
-    n_shapes, n_words = shapes.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first()
-    unknown = 1 / (n_words + n_shapes + 1) / (n_words + 1)
-    p = ((F.col("words") + 1) * unknown).alias("p")
-    end = literal_table(texts.sparkSession, [(ngrams.END, unknown)], "gram long, p double")
-    return shapes, spread_join(words, shapes, ["shape"]).select("gram", p).union(end), unknown
+    words = texts.mapInArrow(ngrams.shaped_words, ngrams.SHAPED).distinct()
+    shapes = store(words.groupBy("shape").count())
+    n_shapes, n_words = shapes.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    entries = shapes.select(_entry(F.col("shape"), ngrams.COUNT, F.col("count")))
+    return entries, 1 / (n_words + n_shapes + 1) / (n_words + 1)
 
 
-def _count_wave(texts: DataFrame, order: int, wave: int, waves: int) -> list[DataFrame]:
-    """A table per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
+def _levels(texts: DataFrame, order: int, min_count: int, waves: int) -> list[_Level]:
+    """A level per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
 
     An n-gram's wave follows from its last token but one, which its context holds too, as does any
     suffix longer than a word. So only the unigrams have to be added up across waves.
     """
     schema = ", ".join(f"{name} long" for name in token_names(order))
     raw, rows = F.sum("raw").alias("raw"), F.count("*").alias("count")
-    cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
-    longest = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
-    levels = [store(longest).withColumn("raw", F.col("count"))]
-    for length in range(order - 1, 0, -1):
-        levels.insert(0, store(levels[0].groupBy(token_names(length)).agg(raw, rows)))
-    return levels
+    parts: dict[int, list[_Level]] = {length: [] for length in range(2, order + 1)}
+    unigrams = []
+    for wave in range(waves):
+        with workspace(texts.sparkSession) as keep:
+            cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
+            counts = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
+            counts = counts.withColumn("raw", F.col("count"))
+            for length in reversed(parts):
+                counts = store(counts)
+                parts[length].append(_level(counts, length, min_count, keep))
+                counts = counts.groupBy(token_names(length - 1)).agg(raw, rows)
+            unigrams.append(keep(counts))
+    words = stacked(unigrams).groupBy(token_names(1)).agg(raw, F.sum("count").alias("count"))
+    return [_level(store(words), 1, min_count, store), *map(_merged, parts.values())]
+
+
+def _level(
+    counts: DataFrame, length: int, min_count: int, keep: Callable[[DataFrame], DataFrame]
+) -> _Level:
+    """Most contexts have a total of 1. They need no entry, as their own count shows them to exist.
+
+    That does not hold for the empty context and for the start of a text, which are no n-grams.
+    """
+    tokens, count, stays = token_names(length), F.col("count"), F.col("raw") >= min_count
+    is_ngram = F.col(tokens[1]) != ngrams.START if length > 1 else F.lit(False)
+    band = F.least(count, F.lit(3))
+    contexts = counts.groupBy(key_of(tokens[1:]).alias("context"), is_ngram.alias("is_ngram")).agg(
+        F.sum(count).alias("total"),
+        F.sum("raw").alias("raw"),
+        F.sum(count * stays.cast("int")).alias("staying"),
+        *(F.count_if(stays & (band == n)).alias(f"in_band_{n}") for n in (1, 2, 3)),
+    )
+    return _Level(
+        keep(counts.where(stays).select(_entry(key_of(tokens), ngrams.COUNT, count))),
+        keep(contexts.where(stays & F.expr("total > 1 OR NOT is_ngram"))),
+        counts.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first(),
+    )
 
 
-def _discounts_of(counts: DataFrame) -> tuple[float, ...]:
-    return discounts(*counts.agg(*(F.count_if(F.col("count") == n) for n in (1, 2, 3, 4))).first())
+def _merged(parts: Sequence[_Level]) -> _Level:
+    return _Level(
+        stacked(part.grams for part in parts),
+        stacked(part.contexts for part in parts),
+        [sum(counts) for counts in zip(*(part.counts_of_counts for part in parts))],
+    )
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -136,141 +150,40 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-@dataclass(frozen=True)
-class _Estimator:
-    """Turns counts into weights, given the ``discounts`` of each length from 1.
+def _level_entries(level: _Level, by_band: Sequence[float]) -> DataFrame:
+    discounted = sum(F.col(f"in_band_{n}") * discount for n, discount in enumerate(by_band, 1))
+    context, total = F.col("context"), F.col("total")
+    values = {ngrams.TOTAL: total, ngrams.BACKOFF: 1 - (F.col("staying") - discounted) / total}
+    of_contexts = (level.contexts.select(_entry(context, *value)) for value in values.items())
+    return stacked([level.grams, *of_contexts])
 
-    Most contexts have a total count of 1, and so back off by the first discount. That share is part
-    of the weight of every n-gram that can be a context. Only the other contexts are stored and
-    joined, and they get a second row that corrects it.
-    """
 
-    discounts: Sequence[tuple[float, ...]]
-    min_count: int
-
-    def interpolate(
-        self, counts: DataFrame, length: int, shorter: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The ``p`` of each ``gram`` of one length, and the terms in ``nats`` that it adds.
-
-        All sides of the joins are stored, so a hot context or suffix is split over many tasks.
-        """
-        tokens, by_band = token_names(length), self.discounts[length - 1]
-        count, stays = F.col("count"), F.col("raw") >= self.min_count
-        mass = count - F.lit(list(by_band))[F.least(count, F.lit(3)) - 1]
-        # The empty context and the start of a text are no n-grams, so no weight holds their share.
-        is_ngram = F.col(tokens[1]) != ngrams.START if length > 1 else F.lit(False)
-        contexts = store(
-            counts.groupBy(key_of(tokens[1:]).alias("context"), is_ngram.alias("is_ngram"))
-            .agg(
-                F.sum(count).alias("total"),
-                F.sum("raw").alias("raw"),
-                *(F.count_if(stays & (count == n)).alias(f"with_{n}") for n in (1, 2)),
-                F.count_if(stays & (count > 2)).alias("with_3"),
-                F.sum(count * stays.cast("int")).alias("staying"),
-            )
-            .where(stays & ((F.col("total") > 1) | ~F.col("is_ngram")))
-        )
-        discounted = sum(F.col(f"with_{n}") * discount for n, discount in enumerate(by_band, 1))
-        backoff = 1 - (F.col("staying") - discounted) / F.col("total")
-        contexts = contexts.withColumn("backoff", backoff)
-
-        is_top = length == len(self.discounts)
-        usual_share = F.lit(1.0 if is_top else self.discounts[length][0])
-        grams = counts.where(stays).select(
-            key_of(tokens).alias("gram"),
-            key_of(tokens[1:]).alias("context"),
-            # A unigram backs off to its own row of the prior.
-            key_of(tokens[:-1] or tokens).alias("suffix"),
-            (F.col(tokens[0]) != ngrams.END).alias("goes_on"),
-            "raw",
-            count,
-        )
-        backed_off = F.coalesce("backoff", F.lit(by_band[0])) * F.col("p")
-        p = mass / F.coalesce("total", F.lit(1)) + backed_off
-        gain = p / backed_off * F.when(F.col("goes_on"), usual_share).otherwise(1.0)
-        weighed = (
-            grams.join(contexts.select("context", "total", "backoff"), "context", "left")
-            .join(shorter.select(F.col("gram").alias("suffix"), "p"), "suffix")
-            .select("gram", F.ln(gain).alias("nats"), "raw", p.alias("p"))
-        )
-        weighed = weighed if is_top else store(weighed)
-        unusual = F.col("backoff") / F.when(F.col("is_ngram"), by_band[0]).otherwise(1.0)
-        return weighed, weighed.drop("p").union(contexts.select("context", F.ln(unusual), "raw"))
-
-
-def with_perplexity(
-    texts: DataFrame, model: LanguageModel, max_broadcast: int = 2**21, waves: int = WAVES
-) -> DataFrame:
+def with_perplexity(texts: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
     """Replace each row's ``text`` by ``n_tokens``, ``log_perplexity`` in nats, and ``repetition``.
 
     The tokens are the words and the end of the text, so a null or blank text has one.
     ``repetition`` is the share of them whose n-gram has already occurred in the text.
 
-    The most frequent n-grams would be the join's hot keys, so up to ``max_broadcast`` of them are
-    broadcast instead. The others are joined with the sharded table, in ``waves`` that each take a
-    share of the keys and so of the disk. Neither setting changes the result.
+    Rows are scored in ``waves``, which divides the disk needed and does not change the result.
     """
-    is_frequent = F.col("raw") >= _lowest_broadcast_count(model.weights, max_broadcast)
-    rare = model.weights.where(~is_frequent).select("gram", "weight")
-    frequent = model.weights.where(is_frequent).groupBy("gram").sum("weight").toArrow()
-    context = texts.sparkSession.sparkContext
-    tables = context.broadcast((*map(np.asarray, frequent.columns), _bitmap(rare)))
-    weigh = partial(ngrams.weigh, order=model.order, tables=tables)
-
     # The struct needs a field even if the rows have no column but their text.
     rows = packed(texts, text=or_empty())
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit(False)))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(ngrams.WEIGHED)])
-    weighed = _total_weights(rows.mapInArrow(weigh, schema), rare, waves)
-    tables.destroy()
-    log_perplexity = -(F.col("weight") / F.col("n_tokens") + model.base_weight) / _UNITS_PER_NAT
-    repetition = F.col("n_repeats") / F.col("n_tokens")
-    scored = unpacked(weighed, "n_tokens", log_perplexity=log_perplexity, repetition=repetition)
-    return scored.drop("text")
-
-
-def _lowest_broadcast_count(weights: DataFrame, max_broadcast: int) -> int:
-    """The lowest count that at most ``max_broadcast`` n-grams reach.
-
-    Counts are tallied up to the next power of two, so at most 64 rows are collected.
-    """
-    ceiling = shifted(F.lit(1), F.ceil(F.log2("raw"))).alias("ceiling")
-    reached = 0
-    for count, grams in sorted(weights.groupBy(ceiling).count().collect(), reverse=True):
-        reached += grams
-        if reached > max_broadcast:
-            return max(count + 1, _MIN_BROADCAST_COUNT)
-    return _MIN_BROADCAST_COUNT
-
-
-def _bitmap(rare: DataFrame) -> np.ndarray:
-    """A bit per n-gram, in fixed space, which spares the join most n-grams that it would miss."""
-    words = (
-        rare.selectExpr(f"pmod(gram, {ngrams.BITMAP_BITS}) AS bit")
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(ngrams.BITMAP_BITS // 64 + 1, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap
-
-
-def _total_weights(weighed: DataFrame, rare: DataFrame, waves: int) -> DataFrame:
-    """Add to each row's ``weight`` that of its ``pending`` n-grams."""
-    with workspace(weighed.sparkSession) as keep:
-        weighed = store(weighed.withColumn("serial", F.monotonically_increasing_id()))
-        pending = weighed.select("serial", F.explode("pending").alias("gram"))
-
-        def by_row(found: DataFrame) -> DataFrame:
-            return found.groupBy("serial").agg(F.sum("rare_weight").alias("rare_weight"))
-
-        def look_up(wave: int) -> DataFrame:
-            in_wave = F.pmod("gram", F.lit(waves)) == wave
-            shard = rare.where(in_wave).withColumnRenamed("weight", "rare_weight")
-            return store(by_row(pending.where(in_wave).join(shard, "gram")))
-
-        total = (F.col("weight") + F.zeroifnull("rare_weight")).alias("weight")
-        completed = weighed.join(by_row(stacked(map(look_up, range(waves)))), "serial", "left")
-        return keep(completed.select("row", "n_tokens", "n_repeats", total))
+    wave = F.pmod(F.xxhash64("text"), F.lit(waves))
+    scored = stacked(_scored(rows.where(wave == n), model) for n in range(waves))
+    return unpacked(scored, *StructType.fromDDL(ngrams.SCORED).names).drop("text")
+
+
+def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    smoothing = model.smoothing
+    schema = StructType.fromDDL(ngrams.BLOCK).add("rows", ArrayType(rows.schema["row"].dataType))
+    with workspace(rows.sparkSession) as keep:
+        blocks = rows.mapInArrow(ngrams.as_blocks, schema)
+        blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        (places,) = blocks.agg(F.zeroifnull(F.sum("places"))).first()
+        wishes = partial(ngrams.wanted_keys, order=smoothing.order)
+        counts = model.counts.fetch(blocks.drop("rows"), wishes, places * smoothing.order)
+        paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+        row_type = blocks.schema["rows"].dataType.elementType
+        schema = StructType.fromDDL(ngrams.SCORED).add("row", row_type)
+        return keep(paired.applyInArrow(lambda b, c: ngrams.score(b, c, smoothing), schema))

@@ -1,4 +1,4 @@
-"""Task steps of the n-gram model: turning texts into n-grams and adding up their weights.
+"""Task steps of the n-gram model: turning texts into n-grams and interpolating their counts.
 
 A token is the 64-bit hash of a word, so tasks need no vocabulary and a model can hold any number
 of words. An n-gram's key is the XOR of its tokens, each rotated by its distance from the last.
@@ -7,15 +7,15 @@ of words. An n-gram's key is the XOR of its tokens, each rotated by its distance
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,14 +26,13 @@ from barhouse.llm.batches import (
     chunks,
     mixed,
     offsets_of,
-    ragged_index,
+    run_starts,
     string_hashes,
 )
+from barhouse.llm.shards import KINDS, flat
 
 # No word holds a space, so these tokens stand for nothing else.
-START, END, _NO_SHAPE = (
-    xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end", b" no shape")
-)
+START, END = (xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end"))
 
 # The shape of "McCoy's" is "AaAa'a", and that of "$120" is "$0".
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
@@ -41,11 +40,29 @@ _LEVELLED = bytes.maketrans(
     (string.ascii_letters + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
 )
 
-# The size of the bitmap that says which n-grams may have a row in the sharded table. A prime.
-BITMAP_BITS = 100_000_007
+# The kinds of value that the model may hold under an n-gram's key. Two describe it as a context.
+COUNT, TOTAL, BACKOFF = range(3)
 
 SHAPED = "gram long, shape long"
-WEIGHED = "n_tokens long, n_repeats long, weight long, pending array<long>"
+BLOCK = """
+    places long, lengths array<long>, words array<long>, shapes array<long>, codes array<int>
+"""
+SCORED = "n_tokens long, log_perplexity double, repetition double"
+
+# Logs are added as whole millionths, so that equal texts score alike wherever they lie in a block.
+_UNITS_PER_NAT = 10**6
+
+
+class Smoothing(NamedTuple):
+    """The three ``discounts`` of each length, and the chance of a word of ``unknown`` shape."""
+
+    discounts: Sequence[Sequence[float]]
+    unknown: float
+
+    @property
+    def order(self) -> int:
+        """The length of the longest n-grams."""
+        return len(self.discounts)
 
 
 def token_names(length: int) -> list[str]:
@@ -70,11 +87,11 @@ def _keys(tokens: list[np.ndarray]) -> list[np.ndarray]:
     return keys
 
 
-def _tokens(words: Words, order: int) -> list[np.ndarray]:
+def _tokens(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
     """Array n holds the tokens that stand n places before each text's start, words and end."""
-    edges = np.repeat(offsets_of(words.counts), 2)[1:-1]
-    marks = np.tile(np.array([START, END], np.uint64), len(words.counts))
-    tokens, starts = [np.insert(words.hashes(), edges, marks)], offsets_of(words.counts + 2)[:-1]
+    edges = np.repeat(offsets_of(lengths), 2)[1:-1]
+    marks = np.tile(np.array([START, END], np.uint64), len(lengths))
+    tokens, starts = [np.insert(words, edges, marks)], offsets_of(lengths + 2)[:-1]
     while len(tokens) < order:
         tokens.append(np.roll(tokens[-1], 1))
         tokens[-1][starts] = START
@@ -107,75 +124,73 @@ def shaped_words(batches: Batches) -> Batches:
 def longest_ngrams(batches: Batches, order: int, wave: int, waves: int) -> Batches:
     """The tokens of each n-gram of full order whose last token but one belongs to ``wave``."""
     for chunk in chunks(batches):
-        tokens = _tokens(Words(chunk["text"]), order)
+        words = Words(chunk["text"])
+        tokens = _tokens(words.hashes(), words.counts, order)
         is_wanted = (tokens[0] != START) & (tokens[min(order - 1, 1)] % waves == wave)
         yield pa.record_batch([row[is_wanted].view(np.int64) for row in tokens], token_names(order))
 
 
-class _Tally:
-    """The weight that each place of a chunk has gathered, and the keys left for the join."""
-
-    def __init__(self, places: int, frequent: pd.Index, weights: np.ndarray, bitmap: np.ndarray):
-        self._frequent, self._weights, self._bitmap = frequent, weights, bitmap
-        self.weight = np.zeros(places, np.int64)
-        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def add(
-        self, places: np.ndarray, keys: np.ndarray, codes: np.ndarray | slice = slice(None)
-    ) -> np.ndarray:
-        """Weigh ``keys[codes]`` at ``places``, and mark the places whose key the model may hold."""
-        keys = keys.view(np.int64)
-        found = self._frequent.get_indexer(keys)
-        missed = np.flatnonzero(found < 0)
-        bit = keys[missed] % BITMAP_BITS
-        is_rare = np.zeros(len(keys), bool)
-        is_rare[missed] = self._bitmap[bit >> 6] >> (bit & 63) & 1
-        rare = np.flatnonzero(is_rare[codes])
-        self.weight[places] += self._weights[found][codes]
-        self._pending.append((places[rare], keys[codes][rare]))
-        may_hold = np.zeros(len(self.weight), bool)
-        may_hold[places] = (is_rare | (found >= 0))[codes]
-        return may_hold
-
-    def pending_lists(self, starts: np.ndarray) -> pa.ListArray:
-        """The pending keys of each text, given the place at which each starts."""
-        places, keys = map(np.concatenate, zip(*self._pending))
-        order = np.argsort(places, kind="stable")
-        counts = np.diff(np.searchsorted(places[order], starts), append=len(places))
-        return as_lists(keys[order], counts)
-
-
-def _repeats(keys: np.ndarray, starts: np.ndarray) -> list[int]:
-    """For each text, how many of its keys equal an earlier one."""
-    texts = map(np.sort, np.split(keys, starts[1:]))
-    return [np.count_nonzero(text[1:] == text[:-1]) for text in texts]
-
-
-def weigh(batches: Batches, order: int, tables: Broadcast) -> Batches:
-    """Replace ``text`` by the ``weight`` of its frequent n-grams and the rare ones ``pending``.
-
-    A model holds an n-gram only if it holds both shorter ones within it, so most long n-grams are
-    never looked up. ``n_repeats`` counts those of full order that the text has had before.
-    """
-    frequent_grams, frequent_weights, bitmap = tables.value
-    frequent, weights = pd.Index(frequent_grams), np.append(frequent_weights, 0)
+def as_blocks(batches: Batches) -> Batches:
+    """A row per chunk: its distinct ``words`` and their ``shapes``, and its texts as ``codes``."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        keys, starts = _keys(_tokens(words, order)), offsets_of(words.counts + 2)[:-1]
-        is_edge = (keys[0] == START) | (keys[0] == END)
-        edges, inner = np.flatnonzero(is_edge), np.flatnonzero(~is_edge)
-
-        tally = _Tally(len(is_edge), frequent, weights, bitmap)
-        tally.add(inner, _shapes(words.distinct), words.codes)
-        held = tally.add(inner, words.distinct_hashes, words.codes)
-        held |= tally.add(edges, keys[0][edges])
-        for longer in keys[1:]:
-            places = np.flatnonzero(held & (np.roll(held, 1) | is_edge))
-            held = tally.add(places, longer[places])
-        yield (
-            chunk.drop_columns("text")
-            .append_column("n_tokens", pa.array(words.counts + 1))
-            .append_column("n_repeats", pa.array(_repeats(keys[-1], starts), pa.int64()))
-            .append_column("weight", pa.array(np.add.reduceat(tally.weight, starts)))
-            .append_column("pending", tally.pending_lists(starts))
-        )
+        columns = {
+            "lengths": words.counts,
+            "words": words.distinct_hashes.view(np.int64),
+            "shapes": _shapes(words.distinct).view(np.int64),
+            "codes": words.codes,
+            "rows": chunk["row"],
+        }
+        lists = {name: as_lists(values, [len(values)]) for name, values in columns.items()}
+        yield pa.record_batch({"places": [len(words.codes) + 2 * len(chunk)], **lists})
+
+
+def _block_keys(block: pa.Table, order: int) -> list[np.ndarray]:
+    words = flat(block, "words").view(np.uint64)[flat(block, "codes")]
+    return [keys.view(np.int64) for keys in _keys(_tokens(words, flat(block, "lengths"), order))]
+
+
+def wanted_keys(batches: Batches, order: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's shapes and n-grams, and the empty context, whose key is 0."""
+    for block in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        singles = np.array([0, START, END]), flat(block, "shapes"), flat(block, "words")
+        yield block["block"][0].as_py(), np.concatenate([*singles, *_block_keys(block, order)[1:]])
+
+
+def score(block: pa.Table, entries: pa.Table, smoothing: Smoothing) -> pa.Table:
+    """The perplexity of each text of a block, given the model's ``entries`` for its n-grams."""
+    keys = flat(entries, "keys")
+    is_first = run_starts(keys & -KINDS)
+    known = pd.Index(keys[is_first] & -KINDS)
+    # The last column stays zero, and is what an unknown key finds.
+    values = np.zeros((KINDS, len(known) + 1))
+    values[keys & (KINDS - 1), np.cumsum(is_first) - 1] = flat(entries, "values")
+
+    grams, n_tokens = _block_keys(block, smoothing.order), flat(block, "lengths") + 1
+    spellings = values[COUNT, known.get_indexer(flat(block, "shapes") & -KINDS)]
+    chance = np.full(len(grams[0]), smoothing.unknown)
+    chance[(grams[0] != START) & (grams[0] != END)] *= (spellings + 1)[flat(block, "codes")]
+
+    contexts = known.get_indexer([0])
+    for of_length, by_band in zip(grams, smoothing.discounts):
+        found = known.get_indexer(of_length & -KINDS)
+        mass = values[COUNT] - np.array([0, *by_band])[np.minimum(values[COUNT], 3).astype(np.int8)]
+        # A known n-gram that has no total was followed once, and an unknown one was never followed.
+        usual = np.where(values[COUNT] > 0, by_band[0], 1)
+        backoff = np.where(values[TOTAL] > 0, values[BACKOFF], usual)
+        chance = mass[found] / np.maximum(values[TOTAL], 1)[contexts] + backoff[contexts] * chance
+        contexts = np.roll(found, 1)
+
+    starts = offsets_of(n_tokens + 1)[:-1]
+    chance[starts] = 1
+    units = np.add.reduceat(np.rint(np.log(chance) * _UNITS_PER_NAT), starts)
+    texts = map(np.sort, np.split(grams[-1], starts[1:]))
+    repeats = np.array([np.count_nonzero(text[1:] == text[:-1]) for text in texts])
+    return pa.table(
+        {
+            "row": block["rows"].combine_chunks().flatten(),
+            "n_tokens": n_tokens,
+            "log_perplexity": -units / _UNITS_PER_NAT / n_tokens,
+            "repetition": repeats / n_tokens,
+        }
+    )

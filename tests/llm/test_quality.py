@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from barhouse.llm import kneser_ney, quality
+from barhouse.llm import kneser_ney, quality, shards
 from tests.llm.corpus import ODD_DOCUMENTS, counted, documents, prose, spaced_words, table
 from tests.support import frame
 
@@ -78,15 +78,16 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize(
-    ("order", "min_count", "max_broadcast", "waves"),
-    [(3, 2, 2**21, 3), (5, 1, 10, 1), (1, 1, 0, 2)],
+    ("order", "min_count", "keys", "waves"), [(3, 2, 2**19, 3), (5, 1, 100, 1), (1, 1, 10, 2)]
 )
-def test_perplexities_match_the_recursive_definition(order, min_count, max_broadcast, waves):
+def test_perplexities_match_the_recursive_definition(monkeypatch, order, min_count, keys, waves):
+    for limit in ("ENTRIES_PER_SHARD", "REQUESTS_PER_TASK"):
+        monkeypatch.setattr(shards, limit, keys)
     model = kneser_ney.train_language_model(documents(enumerate(TRAINING)), order, min_count, waves)
     textbook = TextbookModel(TRAINING, order, min_count)
     texts = [None, " ", "NEVER seen!", "w1 w2 " * 20, *TRAINING[50::20]]
     texts += [zipf_text(-n, 9 * n) for n in range(12)]
-    scored = kneser_ney.with_perplexity(documents(enumerate(texts)), model, max_broadcast, waves)
+    scored = kneser_ney.with_perplexity(documents(enumerate(texts)), model, waves)
     for row, text in zip(scored.orderBy("doc_id").collect(), texts, strict=True):
         assert row.log_perplexity == pytest.approx(textbook.log_perplexity(text), abs=1e-5)
         assert row.repetition == pytest.approx(textbook.repetition(text))
