@@ -23,7 +23,8 @@ from barhouse.llm.tables import packed, stacked, store, unpacked, workspace
 from barhouse.llm.text import or_empty
 from barhouse.sources.scratch import new_folder
 
-WAVES = 6
+COUNTING_WAVES = 2
+SCORING_WAVES = 6
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -46,7 +47,7 @@ class _Level:
 
 
 def train_language_model(
-    texts: DataFrame, order: int = 3, min_count: int = 1, waves: int = WAVES
+    texts: DataFrame, order: int = 3, min_count: int = 1, waves: int = COUNTING_WAVES
 ) -> LanguageModel:
     """Count the n-grams of every ``text``, whose words lie between ASCII white space.
 
@@ -158,7 +159,9 @@ def _level_entries(level: _Level, by_band: Sequence[float]) -> DataFrame:
     return stacked([level.grams, *of_contexts])
 
 
-def with_perplexity(texts: DataFrame, model: LanguageModel, waves: int = WAVES) -> DataFrame:
+def with_perplexity(
+    texts: DataFrame, model: LanguageModel, waves: int = SCORING_WAVES
+) -> DataFrame:
     """Replace each row's ``text`` by ``n_tokens``, ``log_perplexity`` in nats, and ``repetition``.
 
     The tokens are the words and the end of the text, so a null or blank text has one.

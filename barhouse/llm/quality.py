@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.kneser_ney import WAVES, train_language_model, with_perplexity
+from barhouse.llm import kneser_ney
 from barhouse.llm.tables import packed, store, unpacked, workspace
 from barhouse.llm.text import WHITESPACE, or_empty, text_digest
 from barhouse.operators.skew import spread_join
@@ -32,13 +32,14 @@ class QualityRule:
     log scale, with the pooled one counting as ``pooled_weight`` texts. A language without held-out
     texts thus gets the pooled cutoff. The documents being judged have no say in it.
 
-    For ``order``, ``min_count`` and ``waves`` see :func:`train_language_model`. A text is
+    For ``order``, ``min_count`` and the waves see :mod:`barhouse.llm.kneser_ney`. A text is
     ``repetitive`` if more than ``max_repetition`` of its n-grams repeat earlier ones.
     """
 
     order: int = 3
     min_count: int = 1
-    waves: int = WAVES
+    counting_waves: int = kneser_ney.COUNTING_WAVES
+    scoring_waves: int = kneser_ney.SCORING_WAVES
     hold_out_every: int = 5
     trusted_quantile: float = 0.995
     slack: float = 2.0
@@ -125,12 +126,13 @@ def _scores(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
     is_held_out = F.pmod(F.xxhash64("digest"), F.lit(rule.hold_out_every)) == 0
     has_words = F.col("text").rlike(f"[^{WHITESPACE}]")
     distinct = store(keyed(trusted).where(has_words).dropDuplicates(list(_keys())))
-    training = distinct.where(~is_held_out)
-    model = train_language_model(training, rule.order, rule.min_count, rule.waves)
+    model = kneser_ney.train_language_model(
+        distinct.where(~is_held_out), rule.order, rule.min_count, rule.counting_waves
+    )
     texts = keyed(docs).withColumn("held_out", F.lit(False))
     texts = texts.union(distinct.where(is_held_out).withColumn("held_out", F.lit(True)))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT))
-    scored = with_perplexity(texts, model, waves=rule.waves)
+    scored = kneser_ney.with_perplexity(texts, model, rule.scoring_waves)
     return scored.withColumns({"step": step, "in_corpus": ~F.col("held_out")})
 
 

@@ -137,7 +137,7 @@ def test_junk_goes_and_clean_text_stays_in_every_language():
 
 
 def test_verdicts_match_brute_force_where_junk_prevails_or_nothing_is_trusted():
-    rule = quality.QualityRule(waves=1, trusted_quantile=0.9, pooled_weight=30)
+    rule = quality.QualityRule(scoring_waves=1, trusted_quantile=0.9, pooled_weight=30)
     sizes = {"en": 300, "fr": 40, "es": 15}
     trusted = [(n, prose(n, 40, lang), lang) for lang, size in sizes.items() for n in range(size)]
     clean = [(0, prose(-n, 40, lang), lang) for n in range(1, 11) for lang in (*sizes, "de")]
