@@ -30,17 +30,31 @@ def write_buckets(rows: DataFrame, folder: str, buckets: int, order: Sequence[st
         writer.saveAsTable(name, "parquet", path=files.qualified(rows.sparkSession, folder))
 
 
+def append_buckets(rows: DataFrame, folder: str, buckets: int, order: Sequence[str]) -> None:
+    """Add ``rows`` to a new folder, or to one that has the same buckets, in files of their own."""
+    with _declared(rows.sparkSession, folder, rows.schema, buckets, order) as name:
+        rows.write.insertInto(name)
+
+
 def read_buckets(
     spark: SparkSession, folder: str, schema: StructType, buckets: int, order: Sequence[str]
 ) -> DataFrame:
-    """The rows that :func:`write_buckets` stored, in this or any other application."""
+    """The rows that were stored in buckets, in this or any other application."""
+    with _declared(spark, folder, schema, buckets, order) as name:
+        return spark.table(name)
+
+
+@contextmanager
+def _declared(
+    spark: SparkSession, folder: str, schema: StructType, buckets: int, order: Sequence[str]
+) -> Iterator[str]:
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
             f" CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
             f" LOCATION {sql_literal(files.qualified(spark, folder))}"
         )
-        return spark.table(name)
+        yield name
 
 
 @contextmanager
