@@ -1,30 +1,45 @@
-"""An interpolated modified Kneser-Ney language model, counted by Spark and applied by a join.
+"""An interpolated modified Kneser-Ney language model, counted in shards and applied by a join.
 
 The estimator is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). Training is aggregation alone: the model is a sharded table of each n-gram's count
-and each context's total and back-off share. To score, texts are cut into blocks, each block is
-joined with the counts of its own n-grams, and the probabilities are interpolated in place.
+Modeling" (1998). Training is aggregation alone: the model is a sharded table of the counts of each
+n-gram and of its followers. To score, texts are cut into blocks, each block is joined with the
+counts of its own n-grams, and the probabilities are interpolated in place.
+
+Both go in waves, one after another, which divides the disk that their shuffles need and changes no
+result. Input too small to give each wave ``MIN_WAVE_BYTES`` takes fewer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from barhouse.llm import ngrams
-from barhouse.llm.ngrams import Smoothing, key_of, token_names
-from barhouse.llm.shards import KINDS, ShardedTable
+from barhouse.llm import ngram_counts, ngram_scores
+from barhouse.llm.ngram_counts import CONTEXTS, COUNTED, ENTRIES, SUFFIXES, TALLY, Counting
+from barhouse.llm.ngram_scores import BLOCK, SCORED, Smoothing
+from barhouse.llm.packs import PACKS
+from barhouse.llm.shards import ShardedTable, route_for, route_to
 from barhouse.llm.tables import packed, stacked, store, unpacked, workspace
 from barhouse.llm.text import or_empty
+from barhouse.operators.sizing import input_bytes
 from barhouse.sources.scratch import new_folder
 
-COUNTING_WAVES = 2
-SCORING_WAVES = 6
+COUNTING_WAVES = 8
+SCORING_WAVES = 10
+MIN_WAVE_BYTES = 2**25
+
+# These only size shards and tasks.
+_BYTES_PER_WORD = 6
+_SHARDS_PER_BLOCK = 4
+_WAVE_BYTES_PER_TASK = 2**25
+_MAX_TASKS = 2**24
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -37,15 +52,6 @@ class LanguageModel:
     smoothing: Smoothing
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Of one length: the n-grams that stay, their contexts, and how many have counts 1 to 4."""
-
-    grams: DataFrame
-    contexts: DataFrame
-    counts_of_counts: Sequence[int]
-
-
 def train_language_model(
     texts: DataFrame, order: int = 3, min_count: int = 1, waves: int = COUNTING_WAVES
 ) -> LanguageModel:
@@ -54,92 +60,81 @@ def train_language_model(
     The model holds every word and n-gram, and never leaves the executors. If ``min_count`` is
     raised, rarer n-grams give their mass to shorter ones, and rarer words to those of their shape.
     A null text is an empty sentence. Without any text, all tokens are equally likely.
-
-    N-grams are counted in ``waves``, which divides the disk needed and does not change the model.
     """
     if not 1 <= order <= 64 or waves < 1:
         raise ValueError("The order must be from 1 to 64, and there must be at least one wave.")
-    texts = texts.select(or_empty().alias("text"))
-    folder = new_folder(texts.sparkSession, "language-model")
-    with workspace(texts.sparkSession):
-        shapes, unknown = _word_prior(texts)
-        levels = _levels(texts, order, min_count, waves)
-        by_length = [discounts(*level.counts_of_counts) for level in levels]
-        entries = stacked([shapes, *map(_level_entries, levels, by_length)])
-        return LanguageModel(ShardedTable.write(entries, folder), Smoothing(by_length, unknown))
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "language-model")
+    with workspace(spark):
+        texts = store(texts.select(or_empty().alias("text"), F.octet_length("text").alias("size")))
+        n_texts, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        tokens, waves = n_texts + size / _BYTES_PER_WORD, _waves(size, waves)
+        table = ShardedTable.sized_for(spark, folder, tokens * max(order - 1, 1))
+        # An n-gram that is being counted takes about the room of two entries.
+        counting = Counting(order, min_count, route_for(2 * tokens / waves), table.route)
+        unknown = _add_word_prior(texts.select("text"), counting, table)
+        tallies = _add_ngrams(texts.select("text"), counting, table, waves)
+    return LanguageModel(table, Smoothing([discounts(*tally) for tally in tallies], unknown))
 
 
-def _entry(key: Column, kind: int, value: Column) -> list[Column]:
-    return [(key.bitwiseAND(-KINDS) + kind).alias("key"), value.cast("double").alias("value")]
+def _waves(size: int, most: int) -> int:
+    return min(size // MIN_WAVE_BYTES + 1, most)
 
 
-def _word_prior(texts: DataFrame) -> tuple[DataFrame, float]:
+def _add_word_prior(texts: DataFrame, counting: Counting, table: ShardedTable) -> float:
     """The distribution that unigrams back off to: a shape, and then one of its spellings.
 
     Shapes are weighted by their distinct words plus one. Each has room for the whole vocabulary
-    and one word more. Returns each shape's number of words, and the probability of a word of
-    unknown shape, which is also that of a text's end.
+    and one word more. Stores each shape's number of words, and returns the probability of a word
+    of unknown shape, which is also that of a text's end.
     """
-    words = texts.mapInArrow(ngrams.shaped_words, ngrams.SHAPED).distinct()
-    shapes = store(words.groupBy("shape").count())
+    words = table.route.deliver(texts.mapInArrow(counting.shaped_words, PACKS)).groupBy("shard")
+    by_shard = words.applyInArrow(ngram_counts.count_shapes, ngram_counts.SHAPE_COUNTS)
+    shapes = store(by_shard.groupBy("shape").agg(F.sum("count").alias("count")))
     n_shapes, n_words = shapes.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    entries = shapes.select(_entry(F.col("shape"), ngrams.COUNT, F.col("count")))
-    return entries, 1 / (n_words + n_shapes + 1) / (n_words + 1)
+    table.add(_context_entries(shapes.mapInArrow(counting.shape_entries, PACKS), counting))
+    return 1 / (n_words + n_shapes + 1) / (n_words + 1)
 
 
-def _levels(texts: DataFrame, order: int, min_count: int, waves: int) -> list[_Level]:
-    """A level per length, shortest first. Below the top, ``count`` is of distinct preceding tokens.
+def _add_ngrams(
+    texts: DataFrame, counting: Counting, table: ShardedTable, waves: int
+) -> list[list[int]]:
+    """Store the counts. Returns for each length, shortest first, how many have the counts 1 to 4.
 
     An n-gram's wave follows from its last token but one, which its context holds too, as does any
     suffix longer than a word. So only the unigrams have to be added up across waves.
     """
-    schema = ", ".join(f"{name} long" for name in token_names(order))
-    raw, rows = F.sum("raw").alias("raw"), F.count("*").alias("count")
-    parts: dict[int, list[_Level]] = {length: [] for length in range(2, order + 1)}
-    unigrams = []
+    tallies, unigrams = np.zeros((counting.order, 4), np.int64), []
+
+    def add(grams: DataFrame, lengths: Iterable[int]) -> DataFrame:
+        """Work down through some lengths, and return the suffixes of the last."""
+        levels = []
+        for length in lengths:
+            shards = counting.route.deliver(grams).groupBy("shard")
+            level = store(shards.applyInArrow(lambda packs: counting.add_ngrams(packs), COUNTED))
+            sums = (F.zeroifnull(F.sum(F.col("counts_of_counts")[n])) for n in range(4))
+            tallies[length - 1] += list(_part(level, TALLY).agg(*sums).first())
+            grams = _part(level, SUFFIXES).select("shard", "pack")
+            levels.append(level)
+        if levels:
+            contexts = _context_entries(_part(stacked(levels), CONTEXTS), counting)
+            table.add(_part(stacked(levels), ENTRIES).select("shard", "pack").union(contexts))
+        return grams
+
     for wave in range(waves):
         with workspace(texts.sparkSession) as keep:
-            cut = partial(ngrams.longest_ngrams, order=order, wave=wave, waves=waves)
-            counts = texts.mapInArrow(cut, schema).groupBy(token_names(order)).agg(rows)
-            counts = counts.withColumn("raw", F.col("count"))
-            for length in reversed(parts):
-                counts = store(counts)
-                parts[length].append(_level(counts, length, min_count, keep))
-                counts = counts.groupBy(token_names(length - 1)).agg(raw, rows)
-            unigrams.append(keep(counts))
-    words = stacked(unigrams).groupBy(token_names(1)).agg(raw, F.sum("count").alias("count"))
-    return [_level(store(words), 1, min_count, store), *map(_merged, parts.values())]
-
-
-def _level(
-    counts: DataFrame, length: int, min_count: int, keep: Callable[[DataFrame], DataFrame]
-) -> _Level:
-    """Most contexts have a total of 1. They need no entry, as their own count shows them to exist.
-
-    That does not hold for the empty context and for the start of a text, which are no n-grams.
-    """
-    tokens, count, stays = token_names(length), F.col("count"), F.col("raw") >= min_count
-    is_ngram = F.col(tokens[1]) != ngrams.START if length > 1 else F.lit(False)
-    band = F.least(count, F.lit(3))
-    contexts = counts.groupBy(key_of(tokens[1:]).alias("context"), is_ngram.alias("is_ngram")).agg(
-        F.sum(count).alias("total"),
-        F.sum("raw").alias("raw"),
-        F.sum(count * stays.cast("int")).alias("staying"),
-        *(F.count_if(stays & (band == n)).alias(f"in_band_{n}") for n in (1, 2, 3)),
-    )
-    return _Level(
-        keep(counts.where(stays).select(_entry(key_of(tokens), ngrams.COUNT, count))),
-        keep(contexts.where(stays & F.expr("total > 1 OR NOT is_ngram"))),
-        counts.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first(),
-    )
-
-
-def _merged(parts: Sequence[_Level]) -> _Level:
-    return _Level(
-        stacked(part.grams for part in parts),
-        stacked(part.contexts for part in parts),
-        [sum(counts) for counts in zip(*(part.counts_of_counts for part in parts))],
-    )
+            cut = partial(counting.longest_ngrams, wave=wave, waves=waves)
+            unigrams.append(keep(add(texts.mapInArrow(cut, PACKS), range(counting.order, 1, -1))))
+    add(stacked(unigrams), [1])
+    return tallies.tolist()
+
+
+def _part(level: DataFrame, role: str) -> DataFrame:
+    return level.where(F.col("role") == role)
+
+
+def _context_entries(shares: DataFrame, counting: Counting) -> DataFrame:
+    shards = counting.route.deliver(shares).groupBy("shard")
+    return shards.applyInArrow(lambda packs: counting.add_contexts(packs), PACKS)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -151,14 +146,6 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _level_entries(level: _Level, by_band: Sequence[float]) -> DataFrame:
-    discounted = sum(F.col(f"in_band_{n}") * discount for n, discount in enumerate(by_band, 1))
-    context, total = F.col("context"), F.col("total")
-    values = {ngrams.TOTAL: total, ngrams.BACKOFF: 1 - (F.col("staying") - discounted) / total}
-    of_contexts = (level.contexts.select(_entry(context, *value)) for value in values.items())
-    return stacked([level.grams, *of_contexts])
-
-
 def with_perplexity(
     texts: DataFrame, model: LanguageModel, waves: int = SCORING_WAVES
 ) -> DataFrame:
@@ -166,27 +153,31 @@ def with_perplexity(
 
     The tokens are the words and the end of the text, so a null or blank text has one.
     ``repetition`` is the share of them whose n-gram has already occurred in the text.
-
-    Rows are scored in ``waves``, which divides the disk needed and does not change the result.
     """
+    size, cores = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
+    waves = _waves(size, waves)
+    # A wave keeps little of each input split, so a task takes several.
+    tasks = min(max(math.ceil(size / waves / _WAVE_BYTES_PER_TASK), cores), _MAX_TASKS)
     # The struct needs a field even if the rows have no column but their text.
     rows = packed(texts, text=or_empty())
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit(False)))
     wave = F.pmod(F.xxhash64("text"), F.lit(waves))
-    scored = stacked(_scored(rows.where(wave == n), model) for n in range(waves))
-    return unpacked(scored, *StructType.fromDDL(ngrams.SCORED).names).drop("text")
+    scored = stacked(_scored(rows.where(wave == n).coalesce(tasks), model) for n in range(waves))
+    return unpacked(scored, *StructType.fromDDL(SCORED).names).drop("text")
 
 
 def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
     smoothing = model.smoothing
-    schema = StructType.fromDDL(ngrams.BLOCK).add("rows", ArrayType(rows.schema["row"].dataType))
+    schema = StructType.fromDDL(BLOCK).add("rows", ArrayType(rows.schema["row"].dataType))
     with workspace(rows.sparkSession) as keep:
-        blocks = rows.mapInArrow(ngrams.as_blocks, schema)
-        blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-        (places,) = blocks.agg(F.zeroifnull(F.sum("places"))).first()
-        wishes = partial(ngrams.wanted_keys, order=smoothing.order)
-        counts = model.counts.fetch(blocks.drop("rows"), wishes, places * smoothing.order)
-        paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
-        row_type = blocks.schema["rows"].dataType.elementType
-        schema = StructType.fromDDL(ngrams.SCORED).add("row", row_type)
-        return keep(paired.applyInArrow(lambda b, c: ngrams.score(b, c, smoothing), schema))
+        blocks = rows.mapInArrow(ngram_scores.as_blocks, schema)
+        # This hash is one to one on 64-bit numbers, so the ids stay distinct.
+        blocks = store(blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+        n_blocks, places = blocks.agg(F.count("*"), F.zeroifnull(F.sum("places"))).first()
+        wishes = partial(ngram_scores.wanted_keys, order=smoothing.order)
+        back = route_to(n_blocks * _SHARDS_PER_BLOCK)
+        counts = model.counts.fetch(blocks.drop("rows"), wishes, places * smoothing.order, back)
+        homes = blocks.withColumn("shard", back.shard_of("block"))
+        paired = homes.groupBy("shard").cogroup(counts.groupBy("shard"))
+        schema = StructType.fromDDL(SCORED).add("row", blocks.schema["rows"].dataType.elementType)
+        return keep(paired.applyInArrow(lambda b, c: ngram_scores.score(b, c, smoothing), schema))

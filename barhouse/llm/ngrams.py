@@ -1,4 +1,4 @@
-"""Task steps of the n-gram model: turning texts into n-grams and interpolating their counts.
+"""Task steps of the n-gram model: turning texts into tokens, shapes and n-gram keys.
 
 A token is the 64-bit hash of a word, so tasks need no vocabulary and a model can hold any number
 of words. An n-gram's key is the XOR of its tokens, each rotated by its distance from the last.
@@ -7,87 +7,82 @@ of words. An n-gram's key is the XOR of its tokens, each rotated by its distance
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from barhouse.llm.batches import (
-    Batches,
-    Words,
-    as_lists,
-    chunks,
-    mixed,
-    offsets_of,
-    run_starts,
-    string_hashes,
-)
-from barhouse.llm.shards import KINDS, flat
+
+from barhouse.llm.batches import mixed, offsets_of, run_starts, string_hashes
 
 # No word holds a space, so these tokens stand for nothing else.
 START, END = (xxhash.xxh3_64_intdigest(name) >> 1 for name in (b" start", b" end"))
 
+# The kinds of count that the model may hold under an n-gram's key. All but the first describe it as
+# a context: how many of its followers have a count of one, two or more, the sum of those larger
+# counts, and the sum of the counts that were pruned.
+COUNT, ONCE, TWICE, OFTEN, OFTEN_TOTAL, PRUNED = range(6)
+
 # The shape of "McCoy's" is "AaAa'a", and that of "$120" is "$0".
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 _LEVELLED = bytes.maketrans(
     (string.ascii_letters + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
 )
 
-# The kinds of value that the model may hold under an n-gram's key. Two describe it as a context.
-COUNT, TOTAL, BACKOFF = range(3)
-
-SHAPED = "gram long, shape long"
-BLOCK = """
-    places long, lengths array<long>, words array<long>, shapes array<long>, codes array<int>
-"""
-SCORED = "n_tokens long, log_perplexity double, repetition double"
-
-# Logs are added as whole millionths, so that equal texts score alike wherever they lie in a block.
-_UNITS_PER_NAT = 10**6
-
-
-class Smoothing(NamedTuple):
-    """The three ``discounts`` of each length, and the chance of a word of ``unknown`` shape."""
-
-    discounts: Sequence[Sequence[float]]
-    unknown: float
-
-    @property
-    def order(self) -> int:
-        """The length of the longest n-grams."""
-        return len(self.discounts)
-
-
-def token_names(length: int) -> list[str]:
-    """The columns that hold an n-gram's tokens, the last token first."""
-    return [f"back_{places}" for places in range(length)]
-
-
-def key_of(tokens: Sequence[str]) -> Column:
-    """The key of the n-gram in some token columns, the last token first. No tokens give 0."""
-    rotated = (
-        F.shiftleft(token, places).bitwiseOR(F.shiftrightunsigned(token, 64 - places))
-        for places, token in enumerate(tokens)
-    )
-    return reduce(Column.bitwiseXOR, rotated, F.lit(0).cast("long"))
-
-
-def _keys(tokens: list[np.ndarray]) -> list[np.ndarray]:
-    """Array n holds the keys, as :func:`key_of` gives them, of the n-grams of n + 1 tokens."""
-    keys = tokens[:1]
-    for places, earlier in enumerate(tokens[1:], 1):
-        keys.append(keys[-1] ^ (earlier << places | earlier >> (64 - places)))
-    return keys
-
-
-def _tokens(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+
+
+class Tokens:
+    """The ``hashes`` of the words between ASCII white space, and each text's number of words."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        lists = pc.ascii_split_whitespace(texts)
+        self._pieces = lists.flatten()
+        sizes = pc.binary_length(self._pieces).to_numpy()
+        self._words = np.flatnonzero(sizes)
+        self.lengths = np.diff(np.searchsorted(self._words, lists.offsets.to_numpy()))
+        self.hashes = self._hashed(offsets_of(sizes)[self._words], sizes[self._words])
+
+    def shapes(self, places: np.ndarray) -> np.ndarray:
+        """The key of the shape of the words at some places.
+
+        ASCII letters and digits are levelled first, which leaves few strings for the rules.
+        """
+        words = self._pieces.take(self._words[places])
+        validity, offsets, characters = words.buffers()
+        buffers = validity, offsets, pa.py_buffer(characters.to_pybytes().translate(_LEVELLED))
+        encoded = pa.Array.from_buffers(words.type, len(words), buffers).dictionary_encode()
+        shapes = encoded.dictionary
+        for pattern, symbol in _SHAPE_RULES:
+            shapes = pc.replace_substring_regex(shapes, pattern, symbol)
+        return mixed(string_hashes(shapes))[encoded.indices.to_numpy()]
+
+    def _hashed(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Short words are hashed side by side, eight bytes at a time, and the others one by one."""
+        characters = self._pieces.buffers()[2].to_pybytes() + bytes(8)
+        eights = np.ndarray(len(characters) - 7, "<u8", characters, strides=(1,))
+        seeds = mixed(np.arange(_SHORT_WORD_BYTES + 1, dtype=np.uint64))
+        first = eights[starts] & _LOW_BYTES.take(sizes, mode="clip")
+        hashes, longer = mixed(seeds.take(sizes, mode="clip") ^ first), np.flatnonzero(sizes > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            left = sizes[longer] - done
+            more = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            hashes[longer] = mixed(hashes[longer] ^ more)
+            longer = longer[left > 8]
+        hashes[longer] = string_hashes(self._pieces.take(self._words[longer]))
+        return hashes
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, in ascending order, and each value's number in that order."""
+    order = np.argsort(values)
+    is_new, numbers = run_starts(values[order]), np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return order[is_new], numbers
+
+
+def histories(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
     """Array n holds the tokens that stand n places before each text's start, words and end."""
     edges = np.repeat(offsets_of(lengths), 2)[1:-1]
     marks = np.tile(np.array([START, END], np.uint64), len(lengths))
@@ -98,99 +93,15 @@ def _tokens(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarr
     return tokens
 
 
-def _shapes(words: pa.Array) -> np.ndarray:
-    """The key of each word's shape.
-
-    ASCII letters and digits are levelled first, which leaves few distinct strings for the rules.
-    """
-    validity, offsets, characters = words.buffers()
-    buffers = validity, offsets, pa.py_buffer(characters.to_pybytes().translate(_LEVELLED))
-    levelled = pa.Array.from_buffers(words.type, len(words), buffers, offset=words.offset)
-    encoded = levelled.dictionary_encode()
-    shapes = encoded.dictionary
-    for pattern, symbol in _SHAPE_RULES:
-        shapes = pc.replace_substring_regex(shapes, pattern, symbol)
-    return mixed(string_hashes(shapes))[encoded.indices.to_numpy()]
-
-
-def shaped_words(batches: Batches) -> Batches:
-    """The token and the ``shape`` of each chunk's distinct words."""
-    for chunk in chunks(batches):
-        words = Words(chunk["text"]).distinct
-        columns = string_hashes(words).view(np.int64), _shapes(words).view(np.int64)
-        yield pa.record_batch(list(columns), ["gram", "shape"])
-
-
-def longest_ngrams(batches: Batches, order: int, wave: int, waves: int) -> Batches:
-    """The tokens of each n-gram of full order whose last token but one belongs to ``wave``."""
-    for chunk in chunks(batches):
-        words = Words(chunk["text"])
-        tokens = _tokens(words.hashes(), words.counts, order)
-        is_wanted = (tokens[0] != START) & (tokens[min(order - 1, 1)] % waves == wave)
-        yield pa.record_batch([row[is_wanted].view(np.int64) for row in tokens], token_names(order))
-
-
-def as_blocks(batches: Batches) -> Batches:
-    """A row per chunk: its distinct ``words`` and their ``shapes``, and its texts as ``codes``."""
-    for chunk in chunks(batches):
-        words = Words(chunk["text"])
-        columns = {
-            "lengths": words.counts,
-            "words": words.distinct_hashes.view(np.int64),
-            "shapes": _shapes(words.distinct).view(np.int64),
-            "codes": words.codes,
-            "rows": chunk["row"],
-        }
-        lists = {name: as_lists(values, [len(values)]) for name, values in columns.items()}
-        yield pa.record_batch({"places": [len(words.codes) + 2 * len(chunk)], **lists})
-
-
-def _block_keys(block: pa.Table, order: int) -> list[np.ndarray]:
-    words = flat(block, "words").view(np.uint64)[flat(block, "codes")]
-    return [keys.view(np.int64) for keys in _keys(_tokens(words, flat(block, "lengths"), order))]
-
-
-def wanted_keys(batches: Batches, order: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each block's shapes and n-grams, and the empty context, whose key is 0."""
-    for block in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-        singles = np.array([0, START, END]), flat(block, "shapes"), flat(block, "words")
-        yield block["block"][0].as_py(), np.concatenate([*singles, *_block_keys(block, order)[1:]])
-
-
-def score(block: pa.Table, entries: pa.Table, smoothing: Smoothing) -> pa.Table:
-    """The perplexity of each text of a block, given the model's ``entries`` for its n-grams."""
-    keys = flat(entries, "keys")
-    is_first = run_starts(keys & -KINDS)
-    known = pd.Index(keys[is_first] & -KINDS)
-    # The last column stays zero, and is what an unknown key finds.
-    values = np.zeros((KINDS, len(known) + 1))
-    values[keys & (KINDS - 1), np.cumsum(is_first) - 1] = flat(entries, "values")
-
-    grams, n_tokens = _block_keys(block, smoothing.order), flat(block, "lengths") + 1
-    spellings = values[COUNT, known.get_indexer(flat(block, "shapes") & -KINDS)]
-    chance = np.full(len(grams[0]), smoothing.unknown)
-    chance[(grams[0] != START) & (grams[0] != END)] *= (spellings + 1)[flat(block, "codes")]
-
-    contexts = known.get_indexer([0])
-    for of_length, by_band in zip(grams, smoothing.discounts):
-        found = known.get_indexer(of_length & -KINDS)
-        mass = values[COUNT] - np.array([0, *by_band])[np.minimum(values[COUNT], 3).astype(np.int8)]
-        # A known n-gram that has no total was followed once, and an unknown one was never followed.
-        usual = np.where(values[COUNT] > 0, by_band[0], 1)
-        backoff = np.where(values[TOTAL] > 0, values[BACKOFF], usual)
-        chance = mass[found] / np.maximum(values[TOTAL], 1)[contexts] + backoff[contexts] * chance
-        contexts = np.roll(found, 1)
-
-    starts = offsets_of(n_tokens + 1)[:-1]
-    chance[starts] = 1
-    units = np.add.reduceat(np.rint(np.log(chance) * _UNITS_PER_NAT), starts)
-    texts = map(np.sort, np.split(grams[-1], starts[1:]))
-    repeats = np.array([np.count_nonzero(text[1:] == text[:-1]) for text in texts])
-    return pa.table(
-        {
-            "row": block["rows"].combine_chunks().flatten(),
-            "n_tokens": n_tokens,
-            "log_perplexity": -units / _UNITS_PER_NAT / n_tokens,
-            "repetition": repeats / n_tokens,
-        }
-    )
+def keys_of(tokens: list[np.ndarray]) -> list[np.ndarray]:
+    """Array n holds the keys of the n-grams of n + 1 tokens, given the last token first."""
+    keys = tokens[:1]
+    for places, earlier in enumerate(tokens[1:], 1):
+        keys.append(keys[-1] ^ (earlier << places | earlier >> (64 - places)))
+    return keys
+
+
+def context_keys(keys: np.ndarray, last_tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams without their last token. That of the empty context is 0."""
+    rest = keys ^ last_tokens
+    return rest >> 1 | rest << 63

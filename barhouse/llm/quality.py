@@ -125,12 +125,12 @@ def _scores(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame
 
     is_held_out = F.pmod(F.xxhash64("digest"), F.lit(rule.hold_out_every)) == 0
     has_words = F.col("text").rlike(f"[^{WHITESPACE}]")
-    distinct = store(keyed(trusted).where(has_words).dropDuplicates(list(_keys())))
+    distinct = keyed(trusted).where(has_words).dropDuplicates(list(_keys()))
     model = kneser_ney.train_language_model(
         distinct.where(~is_held_out), rule.order, rule.min_count, rule.counting_waves
     )
     texts = keyed(docs).withColumn("held_out", F.lit(False))
-    texts = texts.union(distinct.where(is_held_out).withColumn("held_out", F.lit(True)))
+    texts = texts.union(store(distinct.where(is_held_out)).withColumn("held_out", F.lit(True)))
     step = F.when(F.col("n_tokens") > 1, F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT))
     scored = kneser_ney.with_perplexity(texts, model, rule.scoring_waves)
     return scored.withColumns({"step": step, "in_corpus": ~F.col("held_out")})

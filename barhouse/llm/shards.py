@@ -1,8 +1,8 @@
-"""A table of numbers by hash key, in shards, and its join with blocks that each want many keys.
+"""A table of counts by hash key, in shards, and its join with blocks that each want many keys.
 
-A block asks a shard once, with a list of its distinct keys in that shard's range. No key can so be
-hot, and Spark moves lists instead of a row per key. The lowest two bits of a key tell apart the
-kinds of value that it may have, and a block gets all kinds.
+A block asks for each of its distinct keys once, so no key can be hot. The lowest three bits of a
+key tell apart the kinds of count that it may have, and a block gets all kinds. An answer names its
+key by the place in the block's request, which takes far less room than the key.
 """
 
 from __future__ import annotations
@@ -11,107 +11,135 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barhouse.llm.batches import Batches, as_lists, ragged_index, run_starts, runs
-from barhouse.llm.tables import shuffle_partitions
-from barhouse.sources.buckets import read_buckets, write_buckets
+from barhouse.llm.batches import Batches, offsets_of, runs
+from barhouse.llm.packs import PACKS, Columns, Route, in_order, joined, parts_in, rows_in
+from barhouse.sources.buckets import append_buckets, read_buckets
 
-KINDS = 4
+KINDS = 8
+KEY_BITS = ~np.uint64(KINDS - 1)
 
-ENTRIES_PER_SHARD = 2**19
-REQUESTS_PER_TASK = 2**21
+ENTRIES_PER_SHARD = 2**20
+REQUESTS_PER_TASK = 2**20
+FAN_OUT = 512
 
-_BATCHES_DEALT_AT_ONCE = 100
-_LISTS = "keys array<long>, values array<double>"
+_SHARDS_PER_BUCKET = 6
+_NOTHING = np.zeros(0, np.uint64)
 
-# Gives the number and the wanted keys of each block in some batches.
-Wishes = Callable[[Batches], Iterator[tuple[int, np.ndarray]]]
+# Gives the id, a hash, of each block in some batches, and the sorted distinct keys that it wants.
+Wishes = Callable[[Batches], Iterator[tuple[np.uint64, np.ndarray]]]
+
+
+def route_to(shards: float) -> Route:
+    """The route to at least so many shards, and at least one."""
+    return Route(max(math.ceil(shards), 1), FAN_OUT)
+
+
+def route_for(entries: float) -> Route:
+    """The route to enough shards for about so many entries."""
+    return route_to(entries / ENTRIES_PER_SHARD)
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """``rows`` has the sorted ``keys`` and the ``values`` of each of ``count`` shards."""
+    """Packs of sorted keys and their counts, stored in buckets that a join need not move."""
 
-    rows: DataFrame
-    count: int
+    spark: SparkSession
+    folder: str
+    route: Route
+    buckets: int
 
     @classmethod
-    def write(cls, entries: DataFrame, folder: str) -> ShardedTable:
-        """Shard stored ``key, value`` rows into a folder, in buckets that a join need not move."""
-        spark, count = entries.sparkSession, entries.count() // ENTRIES_PER_SHARD + 1
-        buckets, schema = shuffle_partitions(spark), f"shard long, {_LISTS}"
-        dealt = entries.mapInArrow(partial(_deal, shards=count), schema)
-        merged = dealt.repartition(buckets, "shard").groupBy("shard").applyInArrow(_merge, schema)
-        write_buckets(merged, folder, buckets, ["shard"])
-        return cls(read_buckets(spark, folder, merged.schema, buckets, ["shard"]), count)
-
-    def fetch(self, blocks: DataFrame, wishes: Wishes, at_most: int) -> DataFrame:
-        """``block, keys, values``: the entries that each block wants, a row per shard.
+    def sized_for(cls, spark: SparkSession, folder: str, entries: float) -> ShardedTable:
+        """An empty table in a new folder, for about so many entries."""
+        route = route_for(entries)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        wanted = max(route.shards // _SHARDS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+        return cls(spark, folder, route, min(wanted, route.shards, most))
+
+    def add(self, packs: DataFrame) -> None:
+        """Store packs that the table's route has cut. Their keys must be new."""
+        dealt = packs.select("shard", "pack").repartition(self.buckets, "shard")
+        append_buckets(dealt, self.folder, self.buckets, ["shard"])
+
+    def fetch(self, blocks: DataFrame, wishes: Wishes, at_most: int, back: Route) -> DataFrame:
+        """The counts that each block wants, in packs for the shard ``back`` of the block's id.
 
         The blocks want ``at_most`` so many keys in all. A shard is copied until no copy has to
-        answer more than a task can hold.
+        answer more than a task can hold. Read the packs with :func:`answers_to`.
         """
-        copies = max(math.ceil(at_most / self.count / REQUESTS_PER_TASK), 1)
-        ask = partial(_ask, wishes=wishes, shards=self.count)
-        requests = blocks.mapInArrow(ask, "shard long, keys array<long>, block long")
-        shards, key = self.rows, ["shard"]
+        copies = max(math.ceil(at_most / self.route.shards / REQUESTS_PER_TASK), 1)
+        ask = partial(_ask, wishes=wishes, route=self.route)
+        requests, key = self.route.deliver(blocks.mapInArrow(ask, PACKS)), ["shard"]
+        shards = read_buckets(self.spark, self.folder, StructType.fromDDL(PACKS), self.buckets, key)
         if copies > 1:
-            requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+            requests = requests.withColumn("copy", F.pmod(F.xxhash64("pack"), F.lit(copies)))
             shards = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             key.append("copy")
         paired = requests.groupBy(key).cogroup(shards.groupBy(key))
-        return paired.applyInArrow(_answer, f"block long, {_LISTS}")
-
-
-def flat(lists: pa.Table, name: str) -> np.ndarray:
-    """The elements of a column of lists, end to end."""
-    return lists[name].combine_chunks().flatten().to_numpy()
-
-
-def _by_shard(shards: int, keys: np.ndarray, **more: np.ndarray) -> dict[str, pa.Array]:
-    """Cut sorted keys into even ranges."""
-    shard = ((keys >> 33) + 2**30) * shards >> 31
-    starts, ends = runs(shard)
-    lists = {name: as_lists(values, ends - starts) for name, values in more.items()}
-    return {"shard": shard[starts], "keys": as_lists(keys, ends - starts), **lists}
-
-
-def _deal(batches: Batches, shards: int) -> Batches:
-    while some := list(islice(batches, _BATCHES_DEALT_AT_ONCE)):
-        keys, values = (column.to_numpy() for column in pa.concat_batches(some).columns)
-        order = np.argsort(keys)
-        yield pa.record_batch(_by_shard(shards, keys[order], values=values[order]))
-
-
-def _merge(shard: pa.Table) -> pa.Table:
-    order = np.argsort(flat(shard, "keys"))
-    lists = {name: as_lists(flat(shard, name)[order], [len(order)]) for name in ("keys", "values")}
-    return pa.table({"shard": shard["shard"][:1], **lists})
-
-
-def _ask(batches: Batches, wishes: Wishes, shards: int) -> Batches:
-    for block, wanted in wishes(batches):
-        keys = np.sort(wanted & -KINDS)
-        lists = _by_shard(shards, keys[run_starts(keys)])
-        yield pa.record_batch({**lists, "block": np.full(len(lists["shard"]), block)})
-
-
-def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, wanted = flat(shard, "keys"), flat(requests, "keys")
-    firsts, afters = runs(keys & -KINDS)
-    held = np.append(keys[firsts] & -KINDS, KINDS - 1)
-    places = np.searchsorted(held[:-1], wanted)
-    hits = np.flatnonzero(held[places] == wanted)
-    hit, kind = ragged_index((afters - firsts)[places[hits]])
-    entries = firsts[places[hits]][hit] + kind
-
-    ends = np.cumsum(requests["keys"].combine_chunks().value_lengths().to_numpy())
-    counts = np.diff(np.searchsorted(hits[hit], ends), prepend=0)
-    lists = {name: as_lists(flat(shard, name)[entries], counts) for name in ("keys", "values")}
-    return pa.table({"block": requests["block"], **lists})
+        answers = paired.applyInArrow(lambda asked, held: _answer(asked, held, back), PACKS)
+        return back.deliver(answers)
+
+
+def answers_to(block: np.uint64, n_keys: int, packs: pa.Table) -> np.ndarray:
+    """A row per key that a block wanted and a column per kind, with 0 where there is no count."""
+    parts = list(parts_in(packs))
+    largest = max((values.max() for _, _, values in parts), default=0)
+    counts = np.zeros(n_keys * KINDS, np.min_scalar_type(largest))
+    for blocks, cells, values in parts:
+        own = slice(np.searchsorted(blocks, block), np.searchsorted(blocks, block, "right"))
+        counts[cells[own].view(np.int64)] = values[own]
+    return counts.reshape(n_keys, KINDS)
+
+
+def _ask(batches: Batches, wishes: Wishes, route: Route) -> Batches:
+    for block, keys in wishes(batches):
+        yield route.deal([keys, np.full(len(keys), block), np.arange(len(keys), dtype=np.uint64)])
+
+
+class _SortedHashes:
+    """Hashes lie evenly, so their leading bits lead close to them without a binary search."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._hashes = hashes
+        self._shift = max(int(hashes[-1] - hashes[0]).bit_length() - len(hashes).bit_length(), 0)
+        self._starts = offsets_of(np.bincount(self._slots(hashes))).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the wanted hashes that are held, and their places among those held."""
+        near = wanted.clip(self._hashes[0], self._hashes[-1])
+        found = self._starts[self._slots(near)].astype(np.int64)
+        short = np.flatnonzero(self._hashes[found] < near)
+        while len(short):
+            found[short] += 1
+            short = short[self._hashes[found[short]] < near[short]]
+        hits = np.flatnonzero(self._hashes[found] == wanted)
+        return hits, found[hits]
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes - self._hashes[0]) >> self._shift).view(np.int64)
+
+
+def _answer(requests: pa.Table, shard: pa.Table, back: Route) -> pa.Table:
+    if not (len(requests) and len(shard)):
+        return pa.table(back.deal([_NOTHING]))
+    keys, values = in_order(rows_in(shard))
+    firsts, afters = runs(keys & KEY_BITS)
+    held, sizes = _SortedHashes(keys[firsts] & KEY_BITS), (afters - firsts).astype(np.uint8)
+    kinds = keys.astype(np.uint8) & (KINDS - 1)
+
+    def reply(wanted: np.ndarray, blocks: np.ndarray, places: np.ndarray) -> Columns:
+        hits, found = held.find(wanted)
+        starts = offsets_of(sizes[found])
+        hit = np.repeat(np.arange(len(hits)), sizes[found])
+        entries, asked = (firsts[found] - starts[:-1])[hit] + np.arange(len(hit)), hits[hit]
+        return [blocks[asked], places[asked] * KINDS + kinds[entries], values[entries]]
+
+    return pa.table(back.deal(in_order(joined(starmap(reply, parts_in(requests))))))

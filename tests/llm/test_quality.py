@@ -83,6 +83,8 @@ class TextbookModel:
 def test_perplexities_match_the_recursive_definition(monkeypatch, order, min_count, keys, waves):
     for limit in ("ENTRIES_PER_SHARD", "REQUESTS_PER_TASK"):
         monkeypatch.setattr(shards, limit, keys)
+    monkeypatch.setattr(shards, "FAN_OUT", 16)
+    monkeypatch.setattr(kneser_ney, "MIN_WAVE_BYTES", 1)
     model = kneser_ney.train_language_model(documents(enumerate(TRAINING)), order, min_count, waves)
     textbook = TextbookModel(TRAINING, order, min_count)
     texts = [None, " ", "NEVER seen!", "w1 w2 " * 20, *TRAINING[50::20]]
