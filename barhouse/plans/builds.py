@@ -12,7 +12,10 @@ from barhouse.operators.ranking import needs_slices
 from barhouse.operators.revisions import price_revision_history
 from barhouse.operators.splits import split_adjusted_prices
 from barhouse.plans.warehouse import Warehouse, frees_scratch
+from barhouse.schemas import CARRIED_BAR, FEATURES
 from barhouse.sources.backlog import Backlog
+from barhouse.sources.buckets import stage_histories
+from barhouse.sources.scratch import stage
 
 
 def build_fact(warehouse: Warehouse, prices: DataFrame) -> None:
@@ -20,47 +23,55 @@ def build_fact(warehouse: Warehouse, prices: DataFrame) -> None:
     warehouse.fact.replace(models.fact_stock_daily(prices))
 
 
+def fact_histories(warehouse: Warehouse) -> DataFrame:
+    """What the models need of the fact table, laid out so that none of them shuffles by ticker."""
+    return stage_histories(warehouse.fact.read().select("ticker", *CARRIED_BAR.names))
+
+
 def build_metrics(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Store the metrics of all bars in ``fact``."""
+    """Store the metrics of all bars in ``fact``, which are the fact table's if there is one."""
     warehouse.metrics.replace(models.stock_daily_metrics(fact))
-    _mark_current(warehouse, warehouse.metrics_backlog)
+    _mark_current(warehouse, warehouse.metrics_backlog, fact)
 
 
 @frees_scratch
 def build_mart(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Store the feature mart of all bars in ``fact``.
+    """Store the feature mart of all bars in ``fact``, which are the fact table's if there is one.
 
-    If there is a fact table to refresh from, the rows that take a rank but are not listed are kept.
+    In that case the rows that take a rank but are not listed are kept too, for later refreshes.
     """
     warehouse.mart_backlog.note_everything()
-    mart = models.mart_stock_features(fact, warehouse.strict_mart)
-    warehouse.mart.replace(mart, in_date_order=needs_slices(fact))
+    features = models.with_features(fact).select(*FEATURES.names)
     if not warehouse.fact.is_new():
-        unlisted = models.with_features(fact).where(~models.in_mart(warehouse.strict_mart))
-        warehouse.unlisted_features.replace(unlisted)
-    _mark_current(warehouse, warehouse.mart_backlog)
+        features = stage(features)
+        warehouse.unlisted_features.replace(features.where(~models.in_mart(warehouse.strict_mart)))
+    mart = models.rank_into_mart(features, warehouse.strict_mart)
+    warehouse.mart.replace(mart, in_date_order=needs_slices(features))
+    _mark_current(warehouse, warehouse.mart_backlog, fact)
 
 
-def build_tails(warehouse: Warehouse) -> None:
-    """Store the end of each history in the fact table, from which refreshes resume."""
-    warehouse.tails.replace(tails.tails_of(warehouse.fact.read()))
+def build_tails(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Store the end of each history in ``fact``, from which refreshes resume."""
+    warehouse.tails.replace(tails.tails_of(fact))
 
 
-def _mark_current(warehouse: Warehouse, backlog: Backlog) -> None:
+def _mark_current(warehouse: Warehouse, backlog: Backlog, fact: DataFrame) -> None:
     """No model may be newer than the tails. If one is already up to date, so are they."""
     backlogs = warehouse.metrics_backlog, warehouse.mart_backlog
     are_current = warehouse.tails.exists() and any(map(Backlog.is_caught_up, backlogs))
     if not (are_current or warehouse.fact.is_new()):
-        build_tails(warehouse)
+        build_tails(warehouse, fact)
     backlog.clear()
 
 
+@frees_scratch
 def build_models(warehouse: Warehouse) -> None:
     """Build the fact table from the current bars of the price table, then metrics and mart."""
     build_fact(warehouse, current_bars(warehouse.prices.read()))
     warehouse.fact_backlog.clear()
-    build_metrics(warehouse, warehouse.fact.read())
-    build_mart(warehouse, warehouse.fact.read())
+    histories = fact_histories(warehouse)
+    build_metrics(warehouse, histories)
+    build_mart(warehouse, histories)
 
 
 @frees_scratch

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -106,17 +106,17 @@ def _mart(warehouse: Warehouse) -> _Model:
 @frees_scratch
 def _refresh(warehouse: Warehouse, *wanted: _Model) -> None:
     """The tails advance before a backlog is cleared, so they are never older than any model."""
-    behind = []
+    behind, histories = [], cache(builds.fact_histories)
     for model in wanted:
         if model.backlog.covers_everything() or any(table.is_empty() for table in model.tables):
-            model.build(warehouse, warehouse.fact.read())
+            model.build(warehouse, histories(warehouse))
         elif not model.backlog.is_empty():
             behind.append(model)
     if not behind:
         return
 
     if not warehouse.tails.exists():
-        builds.build_tails(warehouse)
+        builds.build_tails(warehouse, warehouse.fact.read())
     changes = reduce(DataFrame.union, (model.backlog.entries() for model in behind))
     changed = ChangedHistories(warehouse, changes)
     for model in behind:

@@ -16,6 +16,7 @@ from barhouse.operators.dedupe import current_bars_by_ticker
 from barhouse.operators.sizing import input_bytes
 from barhouse.schemas import BAR_KEY
 from barhouse.sources import files
+from barhouse.sources.scratch import new_folder
 
 _BYTES_PER_BUCKET = 64 * 2**20
 
@@ -44,6 +45,20 @@ def read_buckets(
         return spark.table(name)
 
 
+def stage_histories(bars: DataFrame) -> DataFrame:
+    """Shuffle and sort bars once, into scratch buckets that any number of windows can share."""
+    spark, buckets = bars.sparkSession, _buckets_for(bars)
+    folder = new_folder(spark, "histories")
+    write_buckets(bars.repartition(buckets, "ticker"), folder, buckets, BAR_KEY)
+    return read_buckets(spark, folder, bars.schema, buckets, BAR_KEY)
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    spark, by_size = rows.sparkSession, math.ceil(input_bytes(rows) / _BYTES_PER_BUCKET)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
+
+
 @contextmanager
 def _declared(
     spark: SparkSession, folder: str, schema: StructType, buckets: int, order: Sequence[str]
@@ -95,9 +110,7 @@ class BucketedBars:
 
     def replace(self, prices: DataFrame) -> None:
         """Lay out stored ``prices``. One shuffle drops superseded rows and fills the buckets."""
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        by_size = math.ceil(input_bytes(prices) / _BYTES_PER_BUCKET)
-        buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), most)
+        buckets = _buckets_for(prices)
         bars = current_bars_by_ticker(prices.to(self.schema), partitions=buckets)
         write_buckets(bars, self.path, buckets, BAR_KEY)
         files.touch(self.spark, f"{self.path}/_BUCKETS_{buckets}")
