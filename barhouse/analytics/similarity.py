@@ -76,6 +76,10 @@ def similar_tickers(
     tiled, not cut short. Every correlation is exact; a pair right at the threshold is missed with
     probability ``miss_rate``, and a closer one less often. Whether a pair is found depends on its
     two vectors alone. Each further bit halves the buckets and takes about a sixth more bands.
+
+    Comparisons grow with the square of the market, so choose ``bits`` near log2 of its size. At the
+    default threshold and miss rate, 16 bits take 53 bands and suit about 65,000 tickers, 20 bits
+    take 100 and suit a million, and 24 bits take 188 and suit 16 million.
     """
     dates = latest_dates(bars, WINDOW_DAYS)
     moves = F.array_min("vector") < F.array_max("vector")
