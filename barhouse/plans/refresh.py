@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
+from barhouse.operators.unions import union_by_ticker
 from barhouse.plans import builds
 from barhouse.plans.stale import ChangedHistories, TickerSpans
 from barhouse.plans.warehouse import Warehouse, frees_scratch
 from barhouse.schemas import BAR_KEY, FEATURES, METRICS
 from barhouse.sources.backlog import Backlog
-from barhouse.sources.scratch import stage
 from barhouse.sources.table import Table
 
 
@@ -132,7 +132,7 @@ def merge_metrics(warehouse: Warehouse, changed: ChangedHistories) -> None:
     stored = changed.stored_in(warehouse.metrics)
     gone = stored.join(changed.deleted, [*BAR_KEY], "left_semi")
     changes = merge.changed_rows(stored, fresh, BAR_KEY).drop("old")
-    warehouse.metrics.apply(changes.unionByName(gone.withColumn("action", F.lit(merge.DELETE))))
+    warehouse.metrics.apply(union_by_ticker(changes, gone.withColumn("action", F.lit(merge.DELETE))))
 
 
 def merge_mart(warehouse: Warehouse, changed: ChangedHistories) -> None:
@@ -143,9 +143,10 @@ def merge_mart(warehouse: Warehouse, changed: ChangedHistories) -> None:
     """
     tables = mart, unlisted = warehouse.mart, warehouse.unlisted_features
     reached = models.with_features_or_nulls(changed.bars).where("is_reached")
-    fresh = stage(reached.unionByName(changed.deleted, True).select(*FEATURES.names))
-    listed_before, unlisted_before = (changed.stored_in(table) for table in tables)
-    days = _altered_dates(fresh, listed_before.select(*FEATURES.names).union(unlisted_before))
+    reached = union_by_ticker(reached, changed.deleted)
+    fresh = mart.partitions.stage(reached.select(*FEATURES.names))
+    before = (changed.stored_in(table).select(*FEATURES.names) for table in tables)
+    days = _altered_dates(fresh, union_by_ticker(*before))
     if not days:
         return
 
@@ -155,11 +156,12 @@ def merge_mart(warehouse: Warehouse, changed: ChangedHistories) -> None:
         table.read_dates(days).select(*FEATURES.names).join(fresh, [*BAR_KEY], "left_anti")
         for table in tables
     )
-    features = still_listed.union(still_unlisted).union(renewed)
-    ranked = models.rank_into_mart(features, warehouse.strict_mart)
-    mart.replace_dates(days, ranked, in_date_order=needs_slices(features))
+    features = union_by_ticker(still_listed, still_unlisted, renewed)
+    buckets = warehouse.buckets.count()
+    ranked = models.rank_into_mart(features, warehouse.strict_mart, buckets)
+    mart.replace_dates(days, ranked, in_date_order=not buckets and needs_slices(features))
     newly_unlisted = renewed.where(~models.in_mart(warehouse.strict_mart))
-    unlisted.replace_dates(days, still_unlisted.union(newly_unlisted))
+    unlisted.replace_dates(days, union_by_ticker(still_unlisted, newly_unlisted))
 
 
 def _altered_dates(fresh: DataFrame, stored: DataFrame) -> list[date]:

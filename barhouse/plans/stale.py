@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.literals import one_of
 from barhouse.operators import tails
+from barhouse.operators.unions import union_by_ticker
 from barhouse.plans.warehouse import Warehouse
 from barhouse.sources.scratch import stage, stage_and_observe
 from barhouse.sources.table import Table
@@ -27,8 +28,9 @@ class TickerSpans:
     These choices decide only how many unwanted rows come along.
     """
 
-    def __init__(self, spans: DataFrame) -> None:
-        self.rows, dates = stage_and_observe(spans, typical=F.percentile_approx("since", 0.5))
+    def __init__(self, spans: DataFrame, staging: Callable[[DataFrame], DataFrame] = stage) -> None:
+        typical = F.percentile_approx("since", 0.5)
+        self.rows, dates = stage_and_observe(spans, staging, typical=typical)
         self._typical = dates["typical"]
         by_date = self.rows.select("since", "ticker").orderBy("since")
         self._earliest = by_date.limit(MAX_NAMED_TICKERS + 1).collect()
@@ -58,8 +60,8 @@ class TickerSpans:
             return rows
         if crowded_since < self._typical:
             older = dated(crowded_since, self._typical)
-            rows = rows.unionByName(older.join(self._early, "ticker", "left_semi"))
-        return rows.unionByName(dated(max(crowded_since, self._typical), None))
+            rows = union_by_ticker(rows, older.join(self._early, "ticker", "left_semi"))
+        return union_by_ticker(rows, dated(max(crowded_since, self._typical), None))
 
     @cached_property
     def _early(self) -> DataFrame:
@@ -76,9 +78,11 @@ class ChangedHistories:
 
     def __init__(self, warehouse: Warehouse, changes: DataFrame) -> None:
         self._snapshot, self._tails = warehouse.tails, warehouse.tails.read()
-        self._spans = TickerSpans(tails.resume_points(changes, self._tails))
+        beside_fact = warehouse.fact.partitions.stage
+        self._spans = TickerSpans(tails.resume_points(changes, self._tails), beside_fact)
         self._rows, reached = stage_and_observe(
             tails.resumed_histories(self._spans.rows, self._spans.read(warehouse.fact)),
+            beside_fact,
             days=F.collect_set(F.when(F.col("is_reached"), F.col("trade_date"))),
             deletions=F.count_if(~F.col("is_bar")),
         )

@@ -37,7 +37,8 @@ def stream_load(
 
 def take_prices(warehouse: LiveWarehouse, prices: DataFrame) -> None:
     """Merge new, late and corrected prices into the fact table, then refresh the mart."""
-    warehouse.fact.upsert(current_bars(prices), update_if=merge.is_later("run_ts"))
+    bars = current_bars(prices, warehouse.settle_buckets(prices))
+    warehouse.fact.upsert(bars, update_if=merge.is_later("run_ts"))
     refresh_mart(warehouse)
 
 
