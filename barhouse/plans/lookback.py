@@ -62,7 +62,7 @@ def refresh_mart(warehouse: Warehouse, lookback: MartLookback = CHAINED) -> None
     stored = lookback_slice(mart, mart, lookback.days)
     is_update = F.col("action") == merge.UPDATE
     prev_close = F.when(is_update, F.col("old.prev_close")).otherwise(F.col("prev_close"))
-    fresh = models.mart_stock_features(recent, lookback.strict)
+    fresh = models.mart_stock_features(recent, lookback.strict, warehouse.buckets.count())
     changes = merge.changed_rows(stored, fresh, BAR_KEY).withColumn("prev_close", prev_close)
     warehouse.mart_backlog.note_everything()
     mart.apply(changes.drop("old"))

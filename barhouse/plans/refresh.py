@@ -57,7 +57,8 @@ def refresh_fact(
 
     def take_in(source: DataFrame, stored: DataFrame) -> DataFrame:
         compare = merge.changed_rows if corrections else merge.new_rows
-        return fact.apply(compare(stored, models.fact_stock_daily(current_bars(source)), BAR_KEY))
+        bars = current_bars(source, warehouse.settle_buckets(source))
+        return fact.apply(compare(stored, models.fact_stock_daily(bars), BAR_KEY))
 
     if prices is not None:
         return take_in(prices, fact.read_near(prices))

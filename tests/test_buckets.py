@@ -102,3 +102,9 @@ def test_rows_without_a_ticker_keep_their_place_in_a_bucketed_mart(warehouse):
     with settings({BUCKETS_SETTING: "2"}):
         builds.build_mart(warehouse, bars)
     assert_same_rows(warehouse.mart.read(), models.mart_stock_features(bars))
+
+
+def test_a_first_lookback_refresh_shuffles_prices_once_and_no_model(warehouse, shuffles_of):
+    lookback.refresh_models(warehouse, frame(STORED))
+    assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (1, 0)
+    assert_equals_rebuild(warehouse)
