@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barhouse.operators import merge, models
 from barhouse.operators.dedupe import current_bars
 from barhouse.operators.ranking import needs_slices
+from barhouse.operators.sizing import fits_broadcast
 from barhouse.operators.unions import union_by_ticker
 from barhouse.plans import builds
 from barhouse.plans.stale import ChangedHistories, TickerSpans
@@ -61,7 +62,10 @@ def refresh_fact(
         return fact.apply(compare(stored, models.fact_stock_daily(bars), BAR_KEY))
 
     if prices is not None:
-        return take_in(prices, fact.read_near(prices))
+        stored = fact.read_near(prices)
+        if not (corrections or fact.is_new() or fits_broadcast(prices)):
+            prices = merge.on_dates_with_new_bars(stored, prices)
+        return take_in(prices, stored)
     if backlog.covers_everything() or fact.is_empty():
         changes = take_in(warehouse.prices.read(), fact.read())
     elif backlog.is_empty():

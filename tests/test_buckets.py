@@ -108,3 +108,13 @@ def test_a_first_lookback_refresh_shuffles_prices_once_and_no_model(warehouse, s
     lookback.refresh_models(warehouse, frame(STORED))
     assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (1, 0)
     assert_equals_rebuild(warehouse)
+
+
+def test_a_batch_loses_only_the_dates_that_are_stored_in_full():
+    days = [session(n) for n in (-20_000, *range(140))]
+    stored = [(ticker, day) for ticker in ("AAA", "BBB") for day in days] + [(None, days[3])]
+    new = [("CCC", day) for day in days[::2]] + [("AAA", None)]
+    keys = "ticker string, trade_date date"
+    kept = merge.on_dates_with_new_bars(frame(stored, keys), frame(stored + new * 2, keys))
+    wanted = {*days[::2], days[3], None}
+    assert_same_rows(kept, frame([bar for bar in stored + new * 2 if bar[1] in wanted], keys))
