@@ -158,7 +158,8 @@ def retract_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each bar, its metrics and its rank once closed days have been deleted."""
     inputs = Inputs(spark, data_dir)
     warehouse = _with_models(inputs)
-    before = stage(models.ranked_keys(warehouse.fact.read(), warehouse.mart.read()))
+    ranks = models.ranked_keys(warehouse.fact.read(), warehouse.mart.read())
+    before = warehouse.fact.partitions.stage(ranks)
     retractions.retract_closed_days(warehouse, inputs.holidays)
     tables = warehouse.prices, warehouse.fact, warehouse.metrics, warehouse.mart
     return models.retraction_report(before, *(table.read() for table in tables))

@@ -118,3 +118,14 @@ def test_a_batch_loses_only_the_dates_that_are_stored_in_full():
     kept = merge.on_dates_with_new_bars(frame(stored, keys), frame(stored + new * 2, keys))
     wanted = {*days[::2], days[3], None}
     assert_same_rows(kept, frame([bar for bar in stored + new * 2 if bar[1] in wanted], keys))
+
+
+def test_retracting_a_whole_month_and_reporting_it_shuffles_no_model(bucketed, shuffles_of):
+    tables = _, fact, _, mart = bucketed.prices, bucketed.fact, bucketed.metrics, bucketed.mart
+    before = fact.partitions.stage(models.ranked_keys(fact.read(), mart.read()))
+    retractions.retract_dates(bucketed, [session(50), *fact.partitions.days_of(202601)])
+    report = models.retraction_report(before, *(table.read() for table in tables))
+    report.explain("formatted")
+    assert shuffles_of("return_50d", "ma_50", "old_momentum_rank") == 0
+    assert report.where("price_rows = 0").count() == 2 * 20 + 3
+    assert_equals_rebuild(bucketed)
