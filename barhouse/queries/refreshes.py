@@ -25,7 +25,8 @@ EARLIER_REFRESHES = (LAST_REFRESH, datetime(2026, 6, 16, tzinfo=UTC))
 
 def _fact_at(prices: DataFrame, instant: datetime) -> Warehouse:
     warehouse = scratch_warehouse(prices.sparkSession)
-    builds.build_fact(warehouse, current_bars(loaded_before(prices, instant)))
+    loaded = loaded_before(prices, instant)
+    builds.build_fact(warehouse, current_bars(loaded, warehouse.settle_buckets(loaded)))
     return warehouse
 
 

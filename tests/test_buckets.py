@@ -129,3 +129,13 @@ def test_retracting_a_whole_month_and_reporting_it_shuffles_no_model(bucketed, s
     assert shuffles_of("return_50d", "ma_50", "old_momentum_rank") == 0
     assert report.where("price_rows = 0").count() == 2 * 20 + 3
     assert_equals_rebuild(bucketed)
+
+
+def test_corrections_shuffle_each_load_once_and_no_model(spark, tmp_path, shuffles_of):
+    last_refresh = evening_of(session(62))
+    correction = price("DAILY", session(58), 1.0, run_ts=last_refresh)
+    inputs = write_inputs(tmp_path, stock_prices=[*STORED, *ARRIVING, correction])
+    report = refreshes.propagate_corrections(spark, inputs, last_refresh)
+    report.explain("formatted")
+    assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (2, 0)
+    assert tuples(report, "action", "close") == [("insert", 120), ("insert", 500), ("update", 1)]
