@@ -94,5 +94,6 @@ def audit_mart(warehouse: Warehouse) -> DataFrame:
         "is_breakout_candidate": "wrong_breakouts",
         "momentum_rank": "wrong_ranks",
     }
-    expected = models.mart_stock_features(warehouse.fact.read(), warehouse.strict_mart)
+    buckets = warehouse.buckets.count()
+    expected = models.mart_stock_features(warehouse.fact.read(), warehouse.strict_mart, buckets)
     return quality.drift_audit(warehouse.mart.read(), expected, counters)

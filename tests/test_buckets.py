@@ -139,3 +139,10 @@ def test_corrections_shuffle_each_load_once_and_no_model(spark, tmp_path, shuffl
     report.explain("formatted")
     assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (2, 0)
     assert tuples(report, "action", "close") == [("insert", 120), ("insert", 500), ("update", 1)]
+
+
+def test_an_audit_of_the_mart_shuffles_no_features(bucketed, shuffles_of):
+    audit = lookback.audit_mart(bucketed)
+    audit.explain("formatted")
+    assert shuffles_of("vol_20d") == 0
+    assert tuples(audit, "wrong_ranks", "wrong_volatility") == [(0, 0)] * 11
