@@ -146,3 +146,11 @@ def test_an_audit_of_the_mart_shuffles_no_features(bucketed, shuffles_of):
     audit.explain("formatted")
     assert shuffles_of("vol_20d") == 0
     assert tuples(audit, "wrong_ranks", "wrong_volatility") == [(0, 0)] * 11
+
+
+def test_daily_totals_by_name_shuffle_no_tickers(spark, bucketed, shuffles_of):
+    *_, name = bucketed.publish("bucketed")
+    totals = models.daily_totals(spark.table(name), "return_20d")
+    totals.explain("formatted")
+    assert shuffles_of("ticker") == 0
+    assert tuples(totals, "tickers") == [(1,), *[(2,)] * 10]
