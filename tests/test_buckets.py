@@ -154,3 +154,10 @@ def test_daily_totals_by_name_shuffle_no_tickers(spark, bucketed, shuffles_of):
     totals.explain("formatted")
     assert shuffles_of("ticker") == 0
     assert tuples(totals, "tickers") == [(1,), *[(2,)] * 10]
+
+
+def test_a_late_bar_is_merged_without_shuffling_features(bucketed, shuffles_of, large_inputs):
+    refresh.refresh_fact(bucketed, frame(STORED + ARRIVING))
+    refresh.refresh_mart(bucketed)
+    assert shuffles_of("vol_20d") == 0
+    assert_same_rows(bucketed.mart.read(), models.mart_stock_features(frame(STORED + ARRIVING)))
