@@ -161,3 +161,12 @@ def test_a_late_bar_is_merged_without_shuffling_features(bucketed, shuffles_of,
     refresh.refresh_mart(bucketed)
     assert shuffles_of("vol_20d") == 0
     assert_same_rows(bucketed.mart.read(), models.mart_stock_features(frame(STORED + ARRIVING)))
+
+
+def test_a_chained_lookback_is_merged_without_shuffling_features(bucketed, shuffles_of):
+    refresh.refresh_fact(bucketed, frame(ARRIVING))
+    lookback.refresh_mart(bucketed, lookback.CHAINED)
+    assert shuffles_of("vol_20d") == 0
+    rebuilt = models.mart_stock_features(frame(STORED + ARRIVING))
+    assert_same_rows(bucketed.mart.read().drop("prev_close"), rebuilt.drop("prev_close"))
+    assert bucketed.mart.read().where("prev_close = 500").isEmpty()
