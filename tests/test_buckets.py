@@ -170,3 +170,9 @@ def test_a_chained_lookback_is_merged_without_shuffling_features(bucketed, shuff
     rebuilt = models.mart_stock_features(frame(STORED + ARRIVING))
     assert_same_rows(bucketed.mart.read().drop("prev_close"), rebuilt.drop("prev_close"))
     assert bucketed.mart.read().where("prev_close = 500").isEmpty()
+
+
+def test_a_build_shuffles_prices_once_and_no_model(bucketed, shuffles_of):
+    builds.build_models(bucketed)
+    assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (1, 0)
+    assert_equals_rebuild(bucketed)
