@@ -176,3 +176,10 @@ def test_a_build_shuffles_prices_once_and_no_model(bucketed, shuffles_of):
     builds.build_models(bucketed)
     assert (shuffles_of("open"), shuffles_of("vol_20d", "ma_50")) == (1, 0)
     assert_equals_rebuild(bucketed)
+
+
+def test_a_standalone_lookback_shuffles_no_features(bucketed, shuffles_of):
+    refresh.refresh_fact(bucketed, frame(ARRIVING))
+    lookback.refresh_mart(bucketed, lookback.STANDALONE)
+    assert shuffles_of("vol_20d") == 0
+    assert_same_rows(bucketed.mart.read(), models.mart_stock_features(frame(STORED)))
