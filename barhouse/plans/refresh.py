@@ -137,7 +137,8 @@ def merge_metrics(warehouse: Warehouse, changed: ChangedHistories) -> None:
     stored = changed.stored_in(warehouse.metrics)
     gone = stored.join(changed.deleted, [*BAR_KEY], "left_semi")
     changes = merge.changed_rows(stored, fresh, BAR_KEY).drop("old")
-    warehouse.metrics.apply(union_by_ticker(changes, gone.withColumn("action", F.lit(merge.DELETE))))
+    deletes = gone.withColumn("action", F.lit(merge.DELETE))
+    warehouse.metrics.apply(union_by_ticker(changes, deletes))
 
 
 def merge_mart(warehouse: Warehouse, changed: ChangedHistories) -> None:

@@ -89,6 +89,9 @@ class ChangedHistories:
         self.days: list[date] = reached["days"]
         self.bars = self._rows.where("is_bar")
         self.deleted = self._rows.where(~F.col("is_bar") & F.lit(reached["deletions"] > 0))
+        if reached["deletions"] and warehouse.buckets.count():
+            # Staged apart, so that their union with the fresh rows stays in its buckets.
+            self.deleted = beside_fact(self.deleted)
 
     def stored_in(self, model: Table) -> DataFrame:
         """A model's rows for all reached bars and deleted keys, among some others."""

@@ -61,7 +61,12 @@ def shuffles_of(monkeypatch, capsys):
     shuffles = []
 
     def explained(write):
-        return lambda writer, target: writer._df.explain("formatted") or write(writer, target)
+        def explain_and_write(writer, target):
+            # Spark may keep a needless repartition at the top of a plan, but not under a write.
+            writer._df.mapInArrow(lambda batches: batches, writer._df.schema).explain("formatted")
+            write(writer, target)
+
+        return explain_and_write
 
     def count(*names):
         found = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
